@@ -1,0 +1,39 @@
+"""The outage table, appended to as indicator reports are published."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from gridgauge.defaults import HEAVY_RAIN_MM, YEAR
+from gridgauge.plans.outage_table import OUTAGE_SCHEMA, OutageLookups, SourcePaths
+from gridgauge.sources.indicators import select_indicators
+from gridgauge.streaming.inputs import replay
+from gridgauge.streaming.job import StreamJob
+
+
+def stream_outage_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = YEAR
+) -> DataFrame:
+    """Stream the indicator rows of a data folder into a stored outage table."""
+    sources = SourcePaths.in_folder(spark, data_dir)
+    lookups = OutageLookups.for_year(spark, sources, year, HEAVY_RAIN_MM)
+    job = OutageTableJob(spark, lookups, output_dir, year)
+    return job.catch_up(replay(spark, data_dir, "indicator_rows", job.folder))
+
+
+class OutageTableJob(StreamJob):
+    """Joins raw indicator rows to fixed lookups. Spark's file sink commits each batch once."""
+
+    def __init__(
+        self, spark: SparkSession, lookups: OutageLookups, folder: str | None = None, year: int = YEAR
+    ):
+        super().__init__(spark, folder)
+        self.lookups = lookups
+        self.year = year
+        self.path = f"{self.folder}/outages"
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(OUTAGE_SCHEMA).parquet(self.path)
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        table = self.lookups.attach(select_indicators(stream, self.year))
+        return table.writeStream.format("parquet").option("path", self.path)
