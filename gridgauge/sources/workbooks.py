@@ -42,13 +42,16 @@ def decode_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_workbooks(spark: SparkSession, path: str, formats: Sequence[str] = ("xlsx",)) -> DataFrame:
-    """Decode a folder or landed table of workbooks once. Fails if it holds no workbook."""
+    """The sheet rows of a folder or landed table of workbooks."""
+    return decode_workbooks(read_files(spark, path, list(READERS)), formats)
+
+
+def decode_workbooks(files: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """``sheet_rows``, decoded once for all later steps. Fails if no file is a workbook."""
     is_workbook = F.col("file_path").rlike(r"\.xlsx?\z")
-    rows, found = materialize_measuring(
-        sheet_rows(read_files(spark, path, list(READERS)), formats), any=F.bool_or(is_workbook)
-    )
+    rows, found = materialize_measuring(sheet_rows(files, formats), any=F.bool_or(is_workbook))
     if not found["any"]:
-        raise SourceError(f"No .xls or .xlsx workbook was found in {path}.")
+        raise SourceError("There is no .xls or .xlsx workbook among the files.")
     return rows
 
 

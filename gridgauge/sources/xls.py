@@ -3,7 +3,7 @@
 import struct
 from collections.abc import Iterator, Sequence
 
-_SIGNATURE = bytes.fromhex("D0CF11E0A1B11AE1")
+SIGNATURE = bytes.fromhex("D0CF11E0A1B11AE1")
 _LAST_SECTOR = 0xFFFFFFFA
 _MINI_SECTOR_BYTES = 64
 
@@ -31,7 +31,7 @@ def read_sheets(content: bytes) -> list[tuple[str, list[tuple[int, int, str]]]]:
 
 def _workbook_stream(content: bytes) -> bytes:
     """Follow the container's chains of sectors to the stream named ``Workbook``."""
-    if not content.startswith(_SIGNATURE):
+    if not content.startswith(SIGNATURE):
         raise ValueError("not a compound file")
     shift, directory, cutoff, mini_table, more = struct.unpack_from("<H16xI4xII4xI", content, 30)
     sectors = _cut(content, 1 << shift)[1:]
