@@ -1,13 +1,17 @@
 """Errors that tell an operator what to fix."""
 
 
-class SourceError(Exception):
+class GridGaugeError(Exception):
+    """A job cannot go on, for a reason that its message explains."""
+
+
+class SourceError(GridGaugeError):
     """An input is absent or cannot be used."""
 
 
-class SetupError(Exception):
+class SetupError(GridGaugeError):
     """The Spark session lacks a setting that the job needs."""
 
 
-class ReconciliationError(Exception):
+class ReconciliationError(GridGaugeError):
     """What a job wrote does not add up to what it read."""

@@ -45,10 +45,8 @@ def format_decimal_comma(number: Column) -> Column:
     """The shortest text that keeps the value, without exponent: ``0,5`` or ``12000000,0``."""
     # Spark prints this range without an exponent.
     prints_plainly = (number == 0) | ((F.abs(number) >= 1e-3) & (F.abs(number) < 1e7))
-    text = F.when(prints_plainly, number.cast("string")).when(
-        number.isNotNull(),
-        F.concat(F.when(number < 0, "-").otherwise(""), _spell_out(F.abs(number))),
-    )
+    spelt = F.get(F.transform(_exact_scientific_forms(number), _without_exponent), 0)
+    text = F.when(prints_plainly, number.cast("string")).when(number.isNotNull(), spelt)
     return F.replace(text, F.lit("."), F.lit(","))
 
 
@@ -57,17 +55,18 @@ def _any_number(text: Column) -> Column:
     return F.when(text.rlike(_ANY_NUMBER) & (F.abs(number) < math.inf), number)
 
 
-def _spell_out(positive: Column) -> Column:
-    """Write a very large or very small number digit by digit."""
-    fifteen, sixteen, seventeen = (F.format_string(f"%.{n}e", positive) for n in (14, 15, 16))
-    scientific = (
-        F.when(fifteen.try_cast("double") == positive, fifteen)
-        .when(sixteen.try_cast("double") == positive, sixteen)
-        .otherwise(seventeen)
-    )
-    digits = F.regexp_replace(scientific, r"\.|0*e.*", "")
+def _exact_scientific_forms(number: Column) -> Column:
+    """The texts such as ``1.2e+07`` that read back as the number, shortest first."""
+    formats = F.split(F.lit(" ".join(f"%.{decimals}e" for decimals in range(17))), " ")
+    texts = F.transform(formats, lambda pattern: F.printf(pattern, number))
+    return F.filter(texts, lambda text: text.try_cast("double") == number)
+
+
+def _without_exponent(scientific: Column) -> Column:
+    digits = F.regexp_replace(scientific, r"^-|\.|e.*", "")
     whole_digits = F.substring_index(scientific, "e", -1).try_cast("int") + 1
     fraction = F.regexp_replace(F.substr(digits, whole_digits + 1), "^$", "0")
-    return F.when(
+    unsigned = F.when(
         whole_digits > 0, F.concat(F.rpad(digits, whole_digits, "0"), F.lit("."), fraction)
     ).otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits))
+    return F.concat(F.when(scientific.startswith("-"), "-").otherwise(""), unsigned)

@@ -16,11 +16,10 @@ def with_columns_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle a scan over all cores if it has too few splits for the work that follows.
+    """Shuffle a small scan over all cores, for work that costs far more than reading.
 
-    A large input has splits to spare, and is left alone.
+    Its few row groups would otherwise leave most cores idle. A scan that has more splits than
+    there are cores is left alone.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() * 2 > cores:
-        return rows
-    return rows.repartition(cores, key)
+    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, key)

@@ -1,8 +1,22 @@
-"""Support for the few steps that run Python inside tasks."""
+"""Getting work to the executors."""
 
 import sys
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent Spark actions at once, so that small ones don't leave the cluster idle.
+
+    Returns their results in order. If steps fail, the first one's error is raised once all end.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
 
 
 def ship_with_tasks(*module_names: str) -> None:

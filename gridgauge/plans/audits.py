@@ -7,7 +7,7 @@ from gridgauge.defaults import YEAR
 from gridgauge.functions.statistics import sum_or_zero
 from gridgauge.plans.outage_parts import OutageParts
 from gridgauge.plans.outage_table import MISSES, warn_of_misses
-from gridgauge.sources.population import population
+from gridgauge.sources.population import load_population
 from gridgauge.storage.workspace import materialize
 
 # Each kind of unmatched key: its column, and whether the crosswalk is the side that has it.
@@ -66,7 +66,7 @@ def unmatched_join_keys(spark: SparkSession, data_dir: str, year: int = YEAR) ->
     keys = (
         keys_of(parts.crosswalk(), ["set_id", "municipality_code", "state"], is_crosswalk=True)
         .union(keys_of(parts.reports(), ["set_id"]))
-        .union(keys_of(population(spark, data_dir), ["municipality_code"]))
+        .union(keys_of(load_population(spark, data_dir), ["municipality_code"]))
         .union(keys_of(parts.weather(), ["state"]))
     )
     counted = keys.groupBy("key_column", "key_value").agg(

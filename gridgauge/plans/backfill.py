@@ -2,15 +2,17 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridgauge.defaults import HEAVY_RAIN_MM, INDICATORS, REPORT_YEARS
+from gridgauge.operators.tasks import side_by_side
 from gridgauge.plans.outage_table import OUTAGE_COLUMNS, OUTAGE_SCHEMA, OutageLookups, SourcePaths
 from gridgauge.plans.weather import state_weather
 from gridgauge.sources.indicators import read_indicators, select_indicators
-from gridgauge.sources.stations import read_station_files
+from gridgauge.sources.stations import read_station_archive
 from gridgauge.storage import filesystem
 from gridgauge.storage.tables import PartitionedTable
 from gridgauge.storage.workspace import new_folder
@@ -42,28 +44,33 @@ def backfill(
     indicators: Sequence[str] = INDICATORS,
     heavy_rain_mm: float = HEAVY_RAIN_MM,
 ) -> DataFrame:
-    """Build those of ``years`` that are not yet complete, or all with ``rebuild``.
+    """Build those of ``years`` that are not yet complete, or all of them with ``rebuild``.
 
-    Each year is committed on its own, so a stopped run loses at most one. Returns the table.
+    Each year is committed on its own, and stays if the run stops later. Returns the table.
     """
     folders = {year: f"{table_dir}/year={year}" for year in years}
-    pending = [year for year in years if rebuild or not filesystem.is_complete(spark, folders[year])]
-    if pending:
-        files = read_station_files(spark, sources.station_files)
-        files = files.filter(F.substring("file_path", 1, 4).isin(*map(str, pending)))
-        lookups = OutageLookups.load(spark, sources, state_weather(files, heavy_rain_mm))
+    pending = [y for y in years if rebuild or not filesystem.is_complete(spark, folders[y])]
+
+    def read_weather() -> DataFrame:
+        files = read_station_archive(spark, sources.station_files, pending)
+        return state_weather(files, heavy_rain_mm)
 
-        # The source is parsed once and set down by year, so each year reads only its own rows.
+    def stage_reports() -> PartitionedTable:
+        """Parse the source once and set it down by year, so that each year reads only its own."""
         rows = read_indicators(spark, sources.indicator_rows)
-        reports = select_indicators(rows, pending, indicators)
-        staging = new_folder(spark, "reports-by-year")
-        reports.write.partitionBy("year").parquet(staging)
-        staged = PartitionedTable(spark, staging, reports.schema.toDDL(), "year")
+        reports, folder = select_indicators(rows, pending, indicators), new_folder(spark, "reports")
+        reports.write.partitionBy("year").parquet(folder)
+        return PartitionedTable(spark, folder, reports.schema.toDDL(), "year")
 
-        reported = staged.partitions()
-        for year in pending:
-            if str(year) in reported or filesystem.exists(spark, folders[year]):
-                table = lookups.attach(staged.read([year])).drop("year")
-                table.write.mode("overwrite").parquet(folders[year])
-                log.info("Stored the outage table of %d", year)
+    def store(year: int) -> None:
+        if str(year) in staged.partitions() or filesystem.exists(spark, folders[year]):
+            table = lookups.attach(staged.read([year])).drop("year")
+            table.write.mode("overwrite").parquet(folders[year])
+            log.info("Stored the outage table of %d", year)
+
+    if pending:
+        lookups, staged = side_by_side(
+            spark, lambda: OutageLookups.load(spark, sources, read_weather), stage_reports
+        )
+        side_by_side(spark, *(partial(store, year) for year in pending))
     return PartitionedTable(spark, table_dir, OUTAGE_SCHEMA, "year").read().select(*OUTAGE_COLUMNS)

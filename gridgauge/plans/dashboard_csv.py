@@ -1,5 +1,7 @@
 """The CSV form of the outage table that the dashboard reads."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +32,14 @@ _INTEGERS = ("year", "month", "heavy_rain_hours", "station_count")
 _FORMAT = {**DIALECT, "encoding": UTF_8, "lineSep": "\n"}
 
 
-def write_dashboard_csv(table: DataFrame, folder: str) -> None:
-    """Write the table as a folder of CSV files with decimal commas, replacing older output."""
+def with_decimal_commas(rows: DataFrame) -> DataFrame:
+    """Turn every floating-point column into the text that the export holds."""
+    return rows.select(*(_as_text(name) if kind == "double" else name for name, kind in rows.dtypes))
 
-    def field(name: str) -> Column:
-        return format_decimal_comma(F.col(name)) if name in _DECIMALS else F.col(name)
 
-    fields = table.select(*(field(name).alias(header) for name, header in HEADERS.items()))
+def write_dashboard_csv(table: DataFrame, folder: str) -> None:
+    """Write the table as a folder of CSV files with decimal commas, replacing older output."""
+    fields = with_decimal_commas(table.select(*HEADERS)).toDF(*HEADERS.values())
     fields.write.mode("overwrite").options(
         **_FORMAT, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv(folder)
@@ -56,3 +59,8 @@ def read_dashboard_csv(spark: SparkSession, folder: str) -> DataFrame:
     return reader.csv(folder).select(
         *(typed(name).alias(name) for name in HEADERS), F.col(HEADERS["value"]).alias("value_text")
     )
+
+
+@cache
+def _as_text(name: str) -> Column:
+    return format_decimal_comma(F.col(name)).alias(name)

@@ -15,7 +15,7 @@ from gridgauge.defaults import INDICATORS, YEAR
 from gridgauge.plans.weather import state_weather
 from gridgauge.sources.crosswalk import crosswalk, set_states
 from gridgauge.sources.indicators import indicator_rows, select_indicators
-from gridgauge.sources.population import population
+from gridgauge.sources.population import load_population
 from gridgauge.sources.stations import station_files
 
 
@@ -50,7 +50,7 @@ class OutageParts:
     def municipalities(self) -> DataFrame:
         """One row per code: its greatest name and population, and its number of ``listings``."""
         return (
-            population(self.spark, self.data_dir)
+            load_population(self.spark, self.data_dir)
             .groupBy("municipality_code")
             .agg(
                 F.max("municipality_name").alias("municipality_name"),

@@ -1,17 +1,23 @@
 """The outage table: each report, once per municipality served, with population and weather."""
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, fields
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridgauge.defaults import HEAVY_RAIN_MM, INDICATORS, YEAR
 from gridgauge.operators.joins import Lookup, left_join
-from gridgauge.plans.dashboard_csv import HEADERS, read_dashboard_csv, write_dashboard_csv
+from gridgauge.operators.tasks import side_by_side
+from gridgauge.plans.dashboard_csv import (
+    HEADERS,
+    read_dashboard_csv,
+    with_decimal_commas,
+    write_dashboard_csv,
+)
 from gridgauge.plans.weather import STATE_MONTH, checked_state_weather
-from gridgauge.sources.crosswalk import read_crosswalk
+from gridgauge.sources.crosswalk import read_crosswalk, report_fanout
 from gridgauge.sources.indicators import read_indicators, select_indicators
 from gridgauge.sources.layout import require_source, source_path
 from gridgauge.sources.population import national_population, read_population_sheets
@@ -60,11 +66,20 @@ class OutageLookups:
     weather: Lookup
 
     @classmethod
-    def load(cls, spark: SparkSession, sources: SourcePaths, weather: DataFrame) -> "OutageLookups":
-        """Read the crosswalk and the population, to go with the given state weather."""
+    def load(
+        cls, spark: SparkSession, sources: SourcePaths, read_weather: Callable[[], DataFrame]
+    ) -> "OutageLookups":
+        """Compute the crosswalk, the population and the given state weather side by side."""
         links = read_crosswalk(spark, sources.set_municipalities).drop("crosswalk_name")
-        population = national_population(read_population_sheets(spark, sources.population_sheets))
-        return cls(Lookup.of(links), Lookup.of(population), Lookup.of(weather))
+        sheets = read_population_sheets(spark, sources.population_sheets)
+        *lookups, _ = side_by_side(
+            spark,
+            lambda: Lookup.of(links),
+            lambda: Lookup.of(national_population(sheets)),
+            lambda: Lookup.of(read_weather()),
+            lambda: report_fanout(links),
+        )
+        return cls(*lookups)
 
     @classmethod
     def for_year(
@@ -72,7 +87,12 @@ class OutageLookups:
     ) -> "OutageLookups":
         """The lookups of one year. Fails if that year has no readable station file."""
         files = read_station_files(spark, sources.station_files, year)
-        return cls.load(spark, sources, checked_state_weather(files, year, heavy_rain_mm))
+        return cls.load(spark, sources, lambda: checked_state_weather(files, year, heavy_rain_mm))
+
+    def as_text(self) -> "OutageLookups":
+        """The lookups with their numbers formatted for export, once rather than in every copy."""
+        lookups = (self.crosswalk, self.population, self.weather)
+        return OutageLookups(*(replace(one, rows=with_decimal_commas(one.rows)) for one in lookups))
 
     def attach(self, reports: DataFrame) -> DataFrame:
         """Join typed reports, batch or streaming, into rows of the outage table.
@@ -118,10 +138,10 @@ def build(
     for name, path in asdict(sources).items():
         require_source(spark, path, name)
     reports = select_indicators(read_indicators(spark, sources.indicator_rows), year, indicators)
-    table = OutageLookups.for_year(spark, sources, year, heavy_rain_mm).attach(reports)
+    lookups = OutageLookups.for_year(spark, sources, year, heavy_rain_mm)
 
     observed, observation = observe(
-        table,
+        lookups.as_text().attach(with_decimal_commas(reports)),
         rows=F.count("*"),
         indicators=F.size(F.collect_set("indicator")),
         states=F.size(F.collect_set("state")),
@@ -137,7 +157,7 @@ def build(
         written["states"],
         output_dir,
     )
-    return table
+    return lookups.attach(reports)
 
 
 def warn_of_misses(counts: Mapping[str, int]) -> None:

@@ -12,7 +12,7 @@ from gridgauge.operators.shaping import with_columns_once
 from gridgauge.plans.current_values import set_months
 from gridgauge.plans.outage_parts import OutageParts
 from gridgauge.sources.crosswalk import crosswalk
-from gridgauge.sources.population import population
+from gridgauge.sources.population import load_population
 from gridgauge.storage.workspace import materialize
 
 MAX_NAME_EDITS = 2
@@ -23,7 +23,7 @@ def suggest_municipality_codes(
     spark: SparkSession, data_dir: str, max_edits: int = MAX_NAME_EDITS
 ) -> DataFrame:
     """For each crosswalk code that finds no population, the municipality with the closest name."""
-    municipalities = population(spark, data_dir).dropna(subset="municipality_code")
+    municipalities = load_population(spark, data_dir).dropna(subset="municipality_code")
     unmatched = crosswalk(spark, data_dir).join(municipalities, "municipality_code", "anti")
     wanted = materialize(_folded_names(unmatched, "crosswalk_name"))
     known = materialize(_folded_names(municipalities, "municipality_name")).toDF("code", "name")

@@ -11,7 +11,7 @@ from gridgauge.functions.statistics import correlation, ratio_if_positive, slope
 from gridgauge.operators.least_squares import fit_by_group
 from gridgauge.plans.current_values import MEASURE_COLUMNS, set_months
 from gridgauge.plans.outage_parts import OutageParts
-from gridgauge.sources.population import population
+from gridgauge.sources.population import load_population
 from gridgauge.storage.workspace import materialize
 
 COMPARED_MEASURES = ("mean_rain_mm", "max_gust_ms", "heavy_rain_hours")
@@ -45,6 +45,25 @@ def rain_vs_frequency(spark: SparkSession, data_dir: str, year: int = YEAR) -> D
     )
 
 
+def rain_effect_within_states(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Whether a state's wetter months are its worse ones, per outage indicator.
+
+    Comparing a state with itself leaves out what else sets states apart, such as their grids.
+    """
+    parts = OutageParts(spark, data_dir, year)
+    rain, figure = F.col("mean_rain_mm"), F.col("figure")
+    return (
+        _state_month_figures(parts, OUTAGE_INDICATORS)
+        .join(parts.weather(), ["state", "month"])
+        .groupBy("state", "indicator")
+        .agg(
+            F.count("*").alias("month_count"),
+            correlation(rain, figure).alias("correlation"),
+            (100 * slope(rain, figure)).alias("change_per_100_mm"),
+        )
+    )
+
+
 def weather_indicator_correlations(
     spark: SparkSession, data_dir: str, year: int = YEAR
 ) -> DataFrame:
@@ -92,7 +111,7 @@ def external_cause_share(spark: SparkSession, data_dir: str, year: int = YEAR) -
     return shares.join(weather, ["state", "month"], "left")
 
 
-def outage_factor_regression(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def outage_driver_regression(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Regress log duration and log frequency on rain, gusts and town size together."""
     parts = OutageParts(spark, data_dir, year)
     targets = (
@@ -101,7 +120,7 @@ def outage_factor_regression(spark: SparkSession, data_dir: str, year: int = YEA
         .groupBy("indicator", "set_id", "month")
         .agg(F.log1p(F.avg("value")).alias("target"))
     )
-    inhabited = population(spark, data_dir).filter(F.col("population") > 0)
+    inhabited = load_population(spark, data_dir).filter(F.col("population") > 0)
     town_sizes = (
         parts.crosswalk()
         .join(inhabited.select("municipality_code", "population").distinct(), "municipality_code")

@@ -1,8 +1,9 @@
 """The crosswalk: many-to-many links from sets to the municipalities that they serve."""
 
 import logging
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridgauge.functions.text import clean
@@ -44,8 +45,7 @@ def read_crosswalk(spark: SparkSession, path: str) -> DataFrame:
         rows = read_landed(spark, path, "set_municipalities")
     else:
         rows = read_delimited(spark, path, HEADERS, LATIN_1)
-    cleaned = rows.select(*(clean(F.col(name)).alias(name) for name in HEADERS))
-    return cleaned.withColumnRenamed("uf", "state")
+    return rows.select(*_cleaned_columns())
 
 
 def set_states(links: DataFrame) -> DataFrame:
@@ -79,3 +79,8 @@ def report_fanout(links: DataFrame) -> None:
         profile.set_count,
         profile.multi_municipality_sets,
     )
+
+
+@cache
+def _cleaned_columns() -> tuple[Column, ...]:
+    return tuple(clean(F.col(name)).alias("state" if name == "uf" else name) for name in HEADERS)

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,43 +11,48 @@ from gridgauge.errors import SourceError
 from gridgauge.operators.shaping import spread
 from gridgauge.sources.layout import FILE_SCHEMA, is_landed, require_path
 from gridgauge.storage import filesystem
+from gridgauge.storage.tables import local_rows
 from gridgauge.storage.workspace import new_folder, observe
 
 log = logging.getLogger(__name__)
 
 
 def read_files(spark: SparkSession, path: str, extensions: Sequence[str]) -> DataFrame:
-    """A landed table of files, or the files of a raw folder that have one of the extensions."""
+    """A landed table of files, or a raw folder, which must hold a file with such an extension."""
     require_path(spark, path)
     if is_landed(path):
         return spread(spark.read.schema(FILE_SCHEMA).parquet(path), "file_path")
-    return scan_files(spark, path, extensions)
+    return scan_files(spark, path, extensions, required=True)
 
 
 def scan_files(
-    spark: SparkSession, folders: str, extensions: Sequence[str], path_parts: int = 1
+    spark: SparkSession,
+    folders: str,
+    extensions: Sequence[str],
+    path_parts: int = 1,
+    required: bool = False,
 ) -> DataFrame:
     """Read each file directly inside the folders that a path or glob pattern names.
 
-    ``file_path`` keeps the last ``path_parts`` parts of each path. Fails if there is no file.
+    ``file_path`` keeps the last ``path_parts`` parts of each path.
     """
-    pattern = extension_glob(extensions)
+    pattern = f"*.{glob_choice(extensions)}"
     found = filesystem.matching_paths(spark, folders)
     scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(found)
-    listed = [unquote(uri) for uri in scan.inputFiles()]
-    if not listed:
+    listed = [(unquote(uri),) for uri in scan.inputFiles()]
+    if required and not listed:
         raise SourceError(f"No {pattern} file was found in {folders}.")
 
     # Spark lists a file of zero bytes but gives it no row, so those are added back.
     files = as_file_rows(scan, path_parts)
-    listing = spark.createDataFrame(pa.table({"path": listed}))
-    empty = listing.select(_path_end(path_parts)).join(files, "file_path", "anti")
-    return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
+    listing = local_rows(spark, listed, "path string").select(_path_end(path_parts))
+    empty = listing.join(files, "file_path", "anti").withColumn("file_bytes", F.lit(b""))
+    return files.unionByName(empty, allowMissingColumns=True)
 
 
-def extension_glob(extensions: Sequence[str]) -> str:
-    """The glob pattern for names with one of the extensions."""
-    return "*.{" + ",".join(extensions) + "}"
+def glob_choice(options: Sequence) -> str:
+    """The glob pattern that matches any of the options."""
+    return "{" + ",".join(map(str, options)) + "}"
 
 
 def as_file_rows(scan: DataFrame, path_parts: int) -> DataFrame:

@@ -13,7 +13,7 @@ from gridgauge.functions.text import clean, fold_text, is_missing
 from gridgauge.sources.files import report_skipped
 from gridgauge.sources.layout import is_landed, read_landed, source_path
 from gridgauge.sources.workbooks import READERS, read_workbooks
-from gridgauge.storage.workspace import materialize
+from gridgauge.storage.workspace import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +39,7 @@ def load_population(
     spark: SparkSession, data_dir: str, min_rows: int = NATIONAL_MIN_ROWS
 ) -> DataFrame:
     """Population by municipality code, from the table inside the national workbook."""
-    municipalities = population(spark, data_dir, min_rows)
-    report_population(municipalities)
-    return municipalities
+    return national_population(population_sheets(spark, data_dir), min_rows)
 
 
 def load_regional_population(
@@ -84,11 +82,6 @@ def population_load_audit(
     )
 
 
-def population(spark: SparkSession, data_dir: str, min_rows: int = NATIONAL_MIN_ROWS) -> DataFrame:
-    """The national population table of a data folder."""
-    return national_population(population_sheets(spark, data_dir), min_rows)
-
-
 def population_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet rows of the national workbooks in a data folder."""
     return read_population_sheets(spark, source_path(spark, data_dir, "population_sheets"))
@@ -123,12 +116,15 @@ def national_population(rows: DataFrame, min_rows: int = NATIONAL_MIN_ROWS) -> D
     absent = [" + ".join(tokens) for name, tokens in COLUMN_TOKENS.items() if header[name] is None]
     if absent:
         raise SourceError(f"The header at {place} has no column for {absent}.")
-    log.info("Population: header found at %s", place)
 
     table = rows.filter(
         (F.col("sheet_index") == header.sheet_index) & (F.col("row_index") > header.row_index)
     ).withColumns({name: F.lit(header[name]) for name in COLUMN_TOKENS})
-    return table.filter(_is_kept()).select(*_population_columns())
+    municipalities, loaded = materialize_measuring(
+        table.filter(_is_kept()).select(*_population_columns()), rows=F.count("*")
+    )
+    log.info("Population: %d municipalities loaded from %s", loaded["rows"], place)
+    return municipalities
 
 
 def population_of_each_workbook(rows: DataFrame, min_rows: int = REGIONAL_MIN_ROWS) -> DataFrame:
@@ -183,11 +179,6 @@ def workbook_headers(rows: DataFrame, min_rows: int) -> DataFrame:
     )
 
 
-def report_population(municipalities: DataFrame) -> None:
-    """Log how many municipalities were loaded."""
-    log.info("Population: %d municipalities loaded", municipalities.count())
-
-
 def _choose_workbook(rows: DataFrame) -> Row:
     """The preferred workbook (the first ``.xls``, else ``.xlsx``), and whether it has rivals."""
     path = F.col("file_path")

@@ -4,7 +4,9 @@ A file starts with eight ``KEY:;value`` lines and a header, and then has a line
 order of the columns differs between files, so each is read by its own header.
 """
 
-from functools import cache
+import operator
+from collections.abc import Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from gridgauge.functions.numbers import parse_measure
 from gridgauge.functions.text import strip
 from gridgauge.operators.shaping import spread, with_columns_once
 from gridgauge.sources.delimited import LATIN_1
-from gridgauge.sources.files import report_skipped, scan_files
+from gridgauge.sources.files import glob_choice, read_files, report_skipped, scan_files
 from gridgauge.sources.layout import is_landed, read_landed, require_path, source_path
 from gridgauge.storage import filesystem
 from gridgauge.storage.workspace import materialize
@@ -80,18 +82,25 @@ def station_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_files(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """The station files of a data folder, for one year or for all."""
-    return read_station_files(spark, source_path(spark, data_dir, "station_files"), year)
+    path = source_path(spark, data_dir, "station_files")
+    return read_station_files(spark, path, year) if year else read_station_archive(spark, path)
 
 
-def read_station_files(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
-    """Read a landed table, a raw archive of year folders, or the raw folder of ``year`` itself."""
-    require_path(spark, path)
+def read_station_files(spark: SparkSession, path: str, year: int) -> DataFrame:
+    """One year's files, from a landed table, a raw archive, or the year's raw folder itself."""
     if is_landed(path):
-        files = only_station_files(read_landed(spark, path, "station_files"), year)
+        return read_station_archive(spark, path, [year])
+    return in_year_folder(read_files(spark, year_folder(spark, path, year), EXTENSIONS), year)
+
+
+def read_station_archive(spark: SparkSession, path: str, years: Sequence[int] = ()) -> DataFrame:
+    """The files of the given years, or of all, from a landed table or raw folders by year."""
+    if is_landed(path):
+        files = only_station_files(read_landed(spark, path, "station_files"), years)
         return spread(files, "file_path")
-    if year is None:
-        return scan_files(spark, f"{path}/{'[0-9]' * 4}", EXTENSIONS, path_parts=2)
-    return in_year_folder(scan_files(spark, year_folder(spark, path, year), EXTENSIONS), year)
+    require_path(spark, path)
+    folders = glob_choice(years) if years else "[0-9]" * 4
+    return scan_files(spark, f"{path}/{folders}", EXTENSIONS, path_parts=2)
 
 
 def year_folder(spark: SparkSession, path: str, year: int) -> str:
@@ -104,18 +113,18 @@ def in_year_folder(files: DataFrame, year: int) -> DataFrame:
     return files.withColumn("file_path", F.concat(F.lit(f"{year}/"), "file_path"))
 
 
-def only_station_files(files: DataFrame, year: int | None = None) -> DataFrame:
-    """Ignore files in subfolders, with other endings, or outside the folder of ``year``."""
+def only_station_files(files: DataFrame, years: Sequence[int] = ()) -> DataFrame:
+    """Ignore files in subfolders, with other endings, or outside the folders of ``years``."""
     path = F.col("file_path")
-    files = files.filter(path.rlike(rf"\A[0-9]{{4}}/[^/]*\.(?:{'|'.join(EXTENSIONS)})\z"))
-    return files if year is None else files.filter(path.startswith(f"{year}/"))
+    if years:
+        files = files.filter(reduce(operator.or_, (path.startswith(f"{year}/") for year in years)))
+    return files.filter(path.rlike(rf"\A[0-9]{{4}}/[^/]*\.(?:{'|'.join(EXTENSIONS)})\z"))
 
 
 def inspect_files(files: DataFrame, preamble_lines: int = PREAMBLE_LINES) -> DataFrame:
     """One row per file: its metadata, column positions and body, or the ``reason`` to skip it."""
     text = F.decode("file_bytes", LATIN_1)
-    for line_end in ("\r\n", "\r"):
-        text = F.replace(text, F.lit(line_end), F.lit("\n"))
+    text = F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
     parts = F.col("parts")
     header_line, body = F.get(parts, preamble_lines), F.get(parts, preamble_lines + 1)
     sections = with_columns_once(files, parts=F.split(text, "\n", preamble_lines + 2)).select(

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gridgauge.defaults import HEAVY_RAIN_MM
 from gridgauge.functions.statistics import count_at_least, sum_or_zero
-from gridgauge.sources.feed import feed_stations, usable_messages, with_state
+from gridgauge.sources.feed import feed_stations, with_state
 from gridgauge.streaming.feed_ingest import LATE_AFTER_SECONDS, delay_seconds
 from gridgauge.streaming.inputs import replay
 from gridgauge.streaming.job import StreamJob
@@ -49,11 +49,16 @@ class DailyWeatherJob(StreamJob):
 
     def take(self, messages: DataFrame, batch_id: int) -> None:
         """Bring the daily table up to date with a batch of raw messages."""
-        usable = usable_messages(messages, self.readings.measures)
-        is_late = delay_seconds() > LATE_AFTER_SECONDS
-        log.info("Batch %d: %d messages ignored as late", batch_id, usable.filter(is_late).count())
-        days = self.readings.append(usable.filter(~is_late), batch_id)
-        self.state_days.replace(state_days(self.readings.in_force(days), self.register))
+        is_timely = delay_seconds() <= LATE_AFTER_SECONDS
+        batch = self.readings.append(
+            messages,
+            batch_id,
+            late=F.count_if(~is_timely),
+            changed_days=F.collect_set(F.when(is_timely, F.col("day"))),
+        )
+        log.info("Batch %d: %d messages ignored as late", batch_id, batch["late"])
+        readings = self.readings.in_force(batch["changed_days"], counts=is_timely)
+        self.state_days.replace(state_days(readings, self.register))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.take)

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridgauge.sources.files import as_file_rows, extension_glob
+from gridgauge.sources.files import as_file_rows, glob_choice
 from gridgauge.sources.indicators import read_indicators
 from gridgauge.sources.layout import SCHEMAS, is_landed, read_landed, source_path
 from gridgauge.sources.stations import EXTENSIONS, in_year_folder, year_folder
@@ -27,7 +27,7 @@ def watch_station_folder(
     """Stream the raw station files that land in a year's folder."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(
-        pathGlobFilter=extension_glob(EXTENSIONS), maxFilesPerTrigger=files_per_batch
+        pathGlobFilter=f"*.{glob_choice(EXTENSIONS)}", maxFilesPerTrigger=files_per_batch
     )
     return in_year_folder(as_file_rows(reader.load(year_folder(spark, path, year)), 1), year)
 

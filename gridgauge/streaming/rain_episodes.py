@@ -10,7 +10,6 @@ from gridgauge.defaults import HEAVY_RAIN_MM
 from gridgauge.functions.dates import day_of, timestamp_of
 from gridgauge.functions.statistics import count_at_least
 from gridgauge.operators.runs import group_chains
-from gridgauge.sources.feed import usable_messages
 from gridgauge.storage.workspace import materialize_measuring
 from gridgauge.streaming.inputs import replay
 from gridgauge.streaming.job import StreamJob
@@ -58,7 +57,7 @@ class RainEpisodesJob(StreamJob):
 
     def take(self, messages: DataFrame, batch_id: int) -> None:
         """Bring the episodes up to date with a batch of raw messages."""
-        days = self.readings.append(usable_messages(messages, self.readings.measures), batch_id)
+        days = self.readings.append(messages, batch_id)["days"]
         if not days:
             return
         logged = self.readings.table.read(days).filter(F.col("batch") == batch_id)

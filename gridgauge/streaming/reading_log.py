@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridgauge.functions.dates import day_of
-from gridgauge.sources.feed import latest_readings
+from gridgauge.sources.feed import latest_readings, usable_messages
 from gridgauge.storage.tables import PartitionedTable
 
 
@@ -25,17 +25,20 @@ class ReadingLog:
         )
         self.table = PartitionedTable(spark, f"{folder}/readings", schema, "day")
 
-    def append(self, messages: DataFrame, batch_id: int) -> list[date]:
-        """Log a batch, and return the days that it has readings for."""
-        return self.table.append(messages.withColumn("day", _day()), batch_id)["partitions"]
+    def append(self, messages: DataFrame, batch_id: int, **metrics: Column) -> dict:
+        """Log a batch of raw messages. Returns its ``days``, and any other named aggregates."""
+        usable = usable_messages(messages, self.measures).withColumn("day", _day())
+        logged = self.table.append(usable, batch_id, **metrics)
+        return {"days": logged.pop("partitions"), **logged}
 
     def days(self) -> set[date]:
         """The days that have readings."""
         return set(map(date.fromisoformat, self.table.partitions()))
 
-    def in_force(self, days: Collection[date]) -> DataFrame:
-        """The latest reading of each station and hour on these days, with its ``day``."""
-        return latest_readings(self.table.read(days), self.measures).withColumn("day", _day())
+    def in_force(self, days: Collection[date], counts: Column | bool = True) -> DataFrame:
+        """Per station and hour of these days, the latest message that counts, with its ``day``."""
+        messages = self.table.read(days).filter(F.lit(counts))
+        return latest_readings(messages, self.measures).withColumn("day", _day())
 
 
 def with_adjacent_days(days: Collection[date]) -> set[date]:

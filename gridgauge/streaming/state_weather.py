@@ -41,5 +41,5 @@ class StateWeatherJob(StreamJob):
         return self.store.table.read().select(*STATE_MONTH, *WEATHER_MEASURES)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        files = only_station_files(stream, self.year)
+        files = only_station_files(stream, [self.year])
         return files.writeStream.foreachBatch(lambda batch, _: self.store.add(batch))

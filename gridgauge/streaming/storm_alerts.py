@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridgauge.defaults import HEAVY_RAIN_MM
-from gridgauge.sources.feed import feed_stations, observed_at, usable_messages, with_state
+from gridgauge.sources.feed import feed_stations, observed_at, with_state
 from gridgauge.streaming.inputs import replay
 from gridgauge.streaming.job import StreamJob
 from gridgauge.streaming.reading_log import ReadingLog, with_adjacent_days
@@ -41,7 +41,7 @@ class StormAlertsJob(StreamJob):
 
     def take(self, messages: DataFrame, batch_id: int) -> None:
         """Bring the alerts up to date with a batch of raw messages."""
-        days = self.readings.append(usable_messages(messages, self.readings.measures), batch_id)
+        days = self.readings.append(messages, batch_id)["days"]
         # A gust reaches across midnight, both into the days to redo and out of them.
         affected = with_adjacent_days(days)
         alerts = storm_alerts(self.readings.in_force(with_adjacent_days(affected)), self.register)

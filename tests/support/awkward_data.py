@@ -158,6 +158,8 @@ def _archive(random: Random) -> list[tuple]:
     whole = station_file("AA", "X", "X1", ["2025/03/09;0200 UTC;3;4"])
     files = {
         "2025/clock change.csv": whole,
+        "2025/clock change (1).csv": whole,
+        "2024/misfiled.csv": whole,
         "2025/empty.csv": b"",
         "2025/cut.CSV": whole[: whole.index(b"Data;")],
         "2025/header only.csv": station_file("AA", "Y", "Y1", []).rstrip(),

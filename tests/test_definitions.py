@@ -15,6 +15,7 @@ from gridgauge.plans import (
     quarantine,
     report_history,
     service_areas,
+    source_quality,
     states,
     upsert,
     weather,
@@ -65,6 +66,9 @@ DEFINITIONS = {
     report_history.missing_indicator_months: "missing_indicator_months",
     service_areas.suggest_municipality_codes: "municipality_code_suggestions",
     service_areas.service_area_groups: "service_area_groups",
+    source_quality.inconsistent_set_months: "inconsistent_set_months",
+    source_quality.utility_reporting_delays: "utility_reporting_delays",
+    source_quality.duplicate_station_files: "duplicate_station_files",
     states.rank_states_by_duration: "states_by_duration",
     states.rank_states_by_frequency: "states_by_frequency",
     states.consumer_weighted_state_means: "consumer_weighted_state_means",
@@ -75,6 +79,7 @@ DEFINITIONS = {
     weather.station_month_weather: "station_month_weather",
     weather.weather_coverage: "weather_coverage",
     weather_effects.rain_vs_frequency: "rain_vs_frequency",
+    weather_effects.rain_effect_within_states: "rain_effect_within_states",
     weather_effects.weather_indicator_correlations: "weather_indicator_correlations",
     weather_effects.external_cause_share: "external_cause_share",
     weather_quality.screened_state_weather: "screened_state_weather",
