@@ -53,8 +53,27 @@ def salted_left_join(
     """
     keys = list(keys)
     hot_keys = lookup.groupBy(keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    salt = F.pmod(F.xxhash64(*lookup.columns), F.coalesce("_salts", F.lit(1)))
-    salted = lookup.join(hot_keys.filter("_salts > 1"), keys, "left").withColumn("_salt", salt)
+    salt = F.pmod(F.xxhash64(*lookup.columns, "_bundle"), F.coalesce("_salts", F.lit(1)))
+    salted = (
+        _bundle_copies(lookup, rows_per_salt)
+        .join(hot_keys.filter("_salts > 1"), keys, "left")
+        .withColumn("_salt", salt)
+    )
     salts_in_use = salted.filter("_salts > 1").select(*keys, "_salt").distinct()
     visits = facts.join(salts_in_use, keys, "left").fillna({"_salt": 0})
-    return visits.join(salted.drop("_salts"), [*keys, "_salt"], "left").drop("_salt")
+    return (
+        visits.join(salted, [*keys, "_salt"], "left")
+        .withColumn("_copies", F.explode_outer(F.sequence(F.lit(1), "_copies")))
+        .drop("_salt", "_salts", "_bundle", "_copies")
+    )
+
+
+def _bundle_copies(rows: DataFrame, size: int) -> DataFrame:
+    """Replace identical rows by numbered bundles of them, which a hash can tell apart.
+
+    A random salt would do that too, but would deal the rows out differently in a retried task.
+    """
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    starts = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(size)))
+    copies = F.least(F.col("_copies") - F.col("_bundle"), F.lit(size))
+    return counted.withColumn("_bundle", starts).withColumn("_copies", copies)

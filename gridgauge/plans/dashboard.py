@@ -41,7 +41,7 @@ def dashboard_extract(
     )
     level = level_name("state", "month", ("state_month", "state", "month", "all"))
     folder = output_dir or new_folder(spark, "dashboard-extract")
-    return overwrite_table(summary.select(level, "*"), folder)
+    return overwrite_table(summary.select(level, "*"), f"{folder}/summary")
 
 
 def _municipalities_of_groups(periods: DataFrame, parts: OutageParts) -> DataFrame:

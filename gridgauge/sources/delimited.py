@@ -15,6 +15,8 @@ DIALECT = {"sep": ";", "header": True, "quote": '"', "escape": '"'}
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
+_ENDS_WITHIN_QUOTES = r'\A(?:(?:"[^"]*+")*+(?!")[^;]*+;)*+(?:"[^"]*+")*+"'
+
 
 def read_delimited(
     spark: SparkSession,
@@ -22,14 +24,18 @@ def read_delimited(
     headers: Mapping[str, str],
     encoding: str,
     optional: Collection[str] = (),
-    quoted_line_breaks: bool = False,
+    quoted_line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read the columns that ``headers`` maps to header names, all as text.
 
     Names are matched once stripped, in any order. Other columns, unnamed ones too, are dropped.
-    Allow ``quoted_line_breaks`` only where needed, since such a file cannot be split.
+    Files with ``quoted_line_breaks`` cannot be split among tasks. Unless the caller knows
+    whether there are any, a first pass over the lines finds out.
     """
     require_path(spark, path)
+    if quoted_line_breaks is None:
+        lines = spark.read.text(path)
+        quoted_line_breaks = not lines.filter(lines.value.rlike(_ENDS_WITHIN_QUOTES)).isEmpty()
     table = spark.read.options(
         **DIALECT, encoding=encoding, multiLine=quoted_line_breaks, enforceSchema=False
     ).csv(path)

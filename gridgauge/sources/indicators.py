@@ -56,7 +56,9 @@ def indicator_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_indicators(spark, source_path(spark, data_dir, "indicator_rows"))
 
 
-def read_indicators(spark: SparkSession, path: str, quoted_line_breaks: bool = False) -> DataFrame:
+def read_indicators(
+    spark: SparkSession, path: str, quoted_line_breaks: bool | None = None
+) -> DataFrame:
     """Read raw indicator rows from a landed table or from UTF-8 CSV."""
     if is_landed(path):
         return read_landed(spark, path, "indicator_rows")

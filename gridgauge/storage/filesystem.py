@@ -14,6 +14,16 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether a path is the folder or lies within it."""
+
+    def qualified(name: str) -> str:
+        filesystem, location = _locate(spark, name)
+        return filesystem.makeQualified(location).toString().rstrip("/") + "/"
+
+    return qualified(path).startswith(qualified(folder))
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob pattern matches."""
     filesystem, location = _locate(spark, pattern)
@@ -43,5 +53,5 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gridgauge.errors import SetupError
+from gridgauge.storage import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -18,9 +19,10 @@ def shared_root(spark: SparkSession) -> str:
     A local session without that setting gets a temporary folder, which goes when Python exits.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or _local_folder(context.master))
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if in_use is None or (configured and not filesystem.contains(spark, configured, in_use)):
+        folder = configured or _local_folder(context.master)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -1,11 +1,12 @@
 """Comparing results as bags of rows, with a tolerance for floating-point sums."""
 
+import re
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridgauge.definitions import definition
 from gridgauge.sources.layout import SCHEMAS
@@ -44,6 +45,11 @@ def assert_matches_definition(actual: DataFrame, name: str, data_dir: str) -> No
     assert_rows(actual, rows_of(expected))
 
 
+def skipped_files(spark: SparkSession, job_log: pytest.LogCaptureFixture) -> DataFrame:
+    """The table of skipped files that the last such warning points to."""
+    return spark.read.parquet(re.findall(r"with its reason in (\S+)", job_log.text)[-1])
+
+
 def _tolerant(value):
     return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
 

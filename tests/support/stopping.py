@@ -1,0 +1,27 @@
+"""Stopping a job partway, as a lost cluster would."""
+
+import itertools
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
+
+class Stopped(Exception):
+    """The simulated stop."""
+
+
+@contextmanager
+def stop_after_write(number: int) -> Iterator[None]:
+    """Expect the enclosed job to be stopped right after its n-th Parquet write."""
+    write, writes = DataFrameWriter.parquet, itertools.count(1)
+
+    def write_then_stop(*arguments, **options):
+        write(*arguments, **options)
+        if next(writes) == number:
+            raise Stopped("simulated stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+        patch.setattr(DataFrameWriter, "parquet", write_then_stop)
+        yield
