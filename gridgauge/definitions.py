@@ -31,7 +31,8 @@ def _steps(name: str) -> list[str]:
 
 def _expand(sql: str, macros: dict[str, str]) -> str:
     for name, body in macros.items():
-        sql = re.sub(rf"\b{name}{_ARGUMENT}", lambda call: f"({body.replace('cell', call[1])})", sql)
+        calls = re.compile(rf"\b{name}{_ARGUMENT}")
+        sql = calls.sub(lambda call, body=body: f"({body.replace('cell', call[1])})", sql)
     return sql
 
 

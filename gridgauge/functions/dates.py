@@ -4,7 +4,7 @@ Jobs count time in plain integers, which no session time zone can shift: an *hou
 number of hours since 1970, and a *period* the number of months since the year 0.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,11 +58,6 @@ def first_hour(day: date) -> int:
     return (day - _EPOCH).days * 24
 
 
-def date_of_hour(hour: int) -> date:
-    """The inverse of ``first_hour``, for any hour of the day."""
-    return _EPOCH + timedelta(days=hour // 24)
-
-
 def period_of(year: Column, month: Column) -> Column:
     """Number the months so that January follows December."""
     return year * 12 + month - 1
@@ -78,6 +73,11 @@ def year_month() -> Column:
     return (F.col("year") * 100 + F.col("month")).alias("year_month")
 
 
+def every_month() -> Column:
+    """Generator: repeat the row for the months 1 to 12."""
+    return F.explode(F.sequence(F.lit(1), F.lit(12)).cast("array<long>"))
+
+
 def hours_in_month(year: int, month: Column) -> Column:
     """24 times the days of a calendar month."""
     last_day = F.last_day(F.make_date(F.lit(year), month.cast("int"), F.lit(1)))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from gridgauge.functions.text import WHITE_SPACE
 
 _DIGITS = r"\A[0-9]+\z"
-_EVERYDAY_NUMBER = r"\A-?(?:[0-9]{1,18}\.?|\.[0-9])[0-9]{0,18}\z"
+_EVERYDAY_MEASURE = r"\A-?(?:[0-9]{1,18}[.,]?|[.,][0-9])[0-9]{0,18}\z"
+_EVERYDAY_GROUPED = r"\A-?(?:[0-9][0-9.]{0,18},?|,[0-9])[0-9]{0,18}\z"
 _ANY_NUMBER = r"(?U)\A\s*[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 
 
@@ -26,19 +27,12 @@ def parse_whole_number(text: Column) -> Column:
 
 def parse_grouped_number(text: Column) -> Column:
     """A number whose dots mark thousands: ``1.234,56`` is 1234.56, and ``1.57`` is 157."""
-    return parse_measure(F.replace(text, F.lit("."), F.lit("")))
+    return _parse_decimal(text, _EVERYDAY_GROUPED, F.replace(text, F.lit("."), F.lit("")))
 
 
 def parse_measure(text: Column) -> Column:
     """A finite number with a decimal comma or point and no thousands mark; else null."""
-    dotted = F.replace(text, F.lit(","), F.lit("."))
-    number = (
-        F.when(text == "0", 0.0)
-        .when(text == "", None)
-        .when(dotted.rlike(_EVERYDAY_NUMBER), dotted.try_cast("double"))
-        .otherwise(_any_number(dotted))
-    )
-    return number + 0.0  # Adding zero turns minus zero into zero.
+    return _parse_decimal(text, _EVERYDAY_MEASURE, text)
 
 
 def format_decimal_comma(number: Column) -> Column:
@@ -50,6 +44,17 @@ def format_decimal_comma(number: Column) -> Column:
     return F.replace(text, F.lit("."), F.lit(","))
 
 
+def _parse_decimal(text: Column, everyday: str, ungrouped: Column) -> Column:
+    dotted = F.replace(ungrouped, F.lit(","), F.lit("."))
+    number = (
+        F.when(text == "0", 0.0)
+        .when(text == "", None)
+        .when(text.rlike(everyday), dotted.try_cast("double"))
+        .otherwise(_any_number(dotted))
+    )
+    return number + 0.0  # Adding zero turns minus zero into zero.
+
+
 def _any_number(text: Column) -> Column:
     number = F.btrim(text, F.lit(WHITE_SPACE)).try_cast("double")
     return F.when(text.rlike(_ANY_NUMBER) & (F.abs(number) < math.inf), number)

@@ -85,6 +85,7 @@ def _examples(durations: DataFrame) -> DataFrame:
     level = F.col("level")
     overall = F.avg(level).over(series.rangeBetween(Window.unboundedPreceding, -1))
     same_season = F.avg(level).over(series.rangeBetween(-13, -11))
+    past = F.array(F.lag(level).over(series), overall, F.coalesce(same_season, overall))
     return (
         durations.withColumn("level", F.log(F.greatest("value", F.lit(0.0)) + LOG_OFFSET))
         .select(
@@ -95,7 +96,7 @@ def _examples(durations: DataFrame) -> DataFrame:
             (F.lag("period").over(series) == F.col("period") - 1).alias("follows_on"),
             F.lag("value").over(series).alias("previous_dec"),
             (F.col("value") >= BAD_MONTH_HOURS).alias("is_bad"),
-            F.array(F.lag(level).over(series), overall, F.coalesce(same_season, overall)).alias("past"),
+            past.alias("past"),
         )
         .filter("follows_on")
     )

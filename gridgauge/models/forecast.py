@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridgauge.defaults import YEAR
+from gridgauge.functions.dates import every_month
 from gridgauge.plans.current_values import current_series
 from gridgauge.storage.workspace import materialize_measuring
 
@@ -67,8 +68,7 @@ def forecast_year(durations: DataFrame, year: int) -> DataFrame:
     )
     trust = F.col("history") / (F.col("history") + FLAT_PRIOR_MONTHS)
     wave = 2 * trust * (F.col("cosine") * F.cos(angle) + F.col("sine") * F.sin(angle))
-    every_month = F.explode(F.sequence(F.lit(1), F.lit(12)).cast("array<long>"))
-    return models.withColumn("month", every_month).select(
+    return models.withColumn("month", every_month()).select(
         "set_id",
         month,
         F.greatest(F.exp(F.col("level") + wave) - LOG_OFFSET, F.lit(0.0)).alias("forecast_dec"),

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridgauge.operators.joins import splittable_join
 from gridgauge.operators.tasks import ship_with_tasks
 from gridgauge.storage.workspace import materialize
 
@@ -40,7 +41,7 @@ def bootstrap_mean_interval(
         F.count("*").alias("units"), (F.sum("sum") / F.sum("n")).alias("mean")
     )
     block = F.pmod(F.xxhash64("id"), F.ceil(F.col("units") / units_per_block)).alias("block")
-    dealt = units.join(groups, "group").groupBy("group", block)
+    dealt = splittable_join(units, groups, ["group"]).groupBy("group", block)
     blocks = dealt.agg(F.sort_array(F.collect_list(F.struct("id", "sum", "n"))).alias("members"))
     layouts = (
         dealt.agg(F.count("*").alias("size"))
@@ -48,7 +49,7 @@ def bootstrap_mean_interval(
         .agg(F.sort_array(F.collect_list(F.struct("block", "size"))).alias("layout"))
     )
     # A block is little data but much work, so the blocks must not be coalesced by size.
-    tasks = blocks.join(layouts, "group").repartition(
+    tasks = splittable_join(blocks, layouts, ["group"]).repartition(
         units.sparkSession.sparkContext.defaultParallelism, "group", "block"
     )
     draws = tasks.select(
@@ -58,7 +59,7 @@ def bootstrap_mean_interval(
         F.col("layout.size").alias("sizes"),
         F.col("members.sum").alias("sums"),
         F.col("members.n").alias("counts"),
-    ).mapInArrow(_draw, "group string, resample long, sum double, n double")
+    ).mapInArrow(_draw_blocks, "group string, resample long, sum double, n double")
 
     tail = (1 - confidence) / 2
     means = draws.groupBy("group", "resample").agg((F.sum("sum") / F.sum("n")).alias("drawn"))
@@ -70,21 +71,21 @@ def bootstrap_mean_interval(
     return groups.join(bounds, "group").withColumnRenamed("group", group)
 
 
-def _draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's contribution to every resample."""
+def _draw_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            (block,) = batch.slice(row, 1).to_pylist()
-            sizes = np.array(block["sizes"])
-            members = np.array([block["sums"], block["counts"]], dtype=float)
-            shared = np.random.default_rng([block["seed"], 0])
-            own = np.random.default_rng([block["seed"], 1 + block["position"]])
-            quotas = shared.multinomial(sizes.sum(), sizes / sizes.sum(), RESAMPLES)
-            sums, counts = np.transpose(
-                [
-                    members.take(own.integers(members.shape[1], size=quota), axis=1).sum(axis=1)
-                    for quota in quotas[:, block["position"]]
-                ]
-            )
-            groups, resamples = [block["group"]] * RESAMPLES, np.arange(RESAMPLES)
-            yield pa.record_batch({"group": groups, "resample": resamples, "sum": sums, "n": counts})
+            yield _draw(**batch.slice(row, 1).to_pylist()[0])
+
+
+def _draw(
+    group: str, seed: int, position: int, sizes: list[int], sums: list[float], counts: list[float]
+) -> pa.RecordBatch:
+    """What the block at ``position`` among blocks of these ``sizes`` adds to every resample."""
+    shared, own = (np.random.default_rng([seed, stream]) for stream in (0, 1 + position))
+    quotas = shared.multinomial(sum(sizes), np.divide(sizes, sum(sizes)), RESAMPLES)[:, position]
+    members = np.array([sums, counts], dtype=float)
+    drawn = np.array(
+        [members.take(own.integers(len(sums), size=quota), axis=1).sum(axis=1) for quota in quotas]
+    )
+    columns = [[group] * RESAMPLES, np.arange(RESAMPLES), drawn[:, 0], drawn[:, 1]]
+    return pa.record_batch(columns, names=["group", "resample", "sum", "n"])

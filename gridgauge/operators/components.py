@@ -1,8 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
-never adds edges, and needs few steps even for long chains. Between steps each task contracts
-the edges that it holds, which saves most of the steps.
+never adds edges, and needs few steps even for long chains. Between steps each task merges the
+edges that it holds into stars, which saves most of the steps.
 
 Throughout, an edge leads from a ``node`` to a smaller ``parent``.
 """
@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridgauge.operators.joins import splittable_join
 from gridgauge.operators.tasks import ship_with_tasks
 from gridgauge.storage.workspace import materialize
 
@@ -28,7 +29,8 @@ def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
     )
     while True:
         # Rebalancing keeps a parent's edges together unless they are too many for one task.
-        edges = materialize(edges.hint("rebalance", "parent").mapInArrow(_contract, edges.schema))
+        together = edges.hint("rebalance", "parent")
+        edges = materialize(together.mapInArrow(_local_stars, edges.schema))
         if _are_stars(edges):
             return edges.withColumnRenamed("parent", "component")
         edges = _small_star(materialize(_large_star(edges)))
@@ -38,13 +40,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge on to its parent's smallest parent."""
     above = _smallest_parents(edges).withColumnRenamed("node", "parent")
     parent = F.coalesce("smallest", "parent").alias("parent")
-    return edges.join(above, "parent", "left").select("node", parent)
+    return splittable_join(edges, above, ["parent"], "left").select("node", parent)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave every node its smallest parent, and hang its other parents from that one."""
     node = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    rehung = edges.join(_smallest_parents(edges), "node")
+    rehung = splittable_join(edges, _smallest_parents(edges), ["node"])
     return rehung.select(node.alias("node"), F.col("smallest").alias("parent")).distinct()
 
 
@@ -59,7 +61,7 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.groupBy("end").agg(is_unsettled.alias("unsettled")).filter("unsettled").isEmpty()
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace one task's edges by stars that connect the same nodes."""
     held = list(batches)
     if not held:

@@ -26,7 +26,8 @@ def similar_texts(
         .withColumn("_letters", F.substr(right_text, start + 1, end - start))
     )
     own_length = F.length(left_text)
-    is_reachable = (F.abs(shift) <= piece) & (F.abs(own_length - length - shift) <= max_edits - piece)
+    edits_before, edits_after = F.abs(shift), F.abs(own_length - length - shift)
+    is_reachable = (edits_before <= piece) & (edits_after <= max_edits - piece)
     probes = (
         left.withColumn("_length", each(own_length - max_edits, own_length + max_edits))
         .withColumn("_piece", each(0, max_edits))

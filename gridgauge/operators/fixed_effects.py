@@ -35,7 +35,7 @@ def entity_effects(rows: DataFrame, entity: str, time: str, value: str, times: i
         cells = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cells, "amount": sums.flat[cells]})
 
-    partials = series.select(time, value, "mean").mapInArrow(partial_sums, "cell long, amount double")
+    partials = series.drop(entity).mapInArrow(partial_sums, "cell long, amount double")
     equations = np.zeros((times, times + 2))
     for cell, amount in partials.groupBy("cell").agg(F.sum("amount")).collect():
         equations.flat[cell] = amount

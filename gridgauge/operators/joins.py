@@ -1,4 +1,4 @@
-"""Left joins to lookup tables of any size."""
+"""Joins that hold up when a table is large or one key has much of its rows."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridgauge.functions.statistics import sum_or_zero
+from gridgauge.operators.shaping import with_columns_once
 from gridgauge.storage.workspace import materialize_measuring
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
@@ -43,6 +44,23 @@ def left_join(
     return salted_left_join(facts, lookup.rows, keys)
 
 
+def splittable_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equality join whose hot keys adaptive execution is free to split over many tasks.
+
+    Spark splits a skewed join only if each side comes straight from a shuffle and no later step
+    relies on the join's partitioning. A side that was just aggregated by the join key breaks the
+    first condition. Hiding where the keys came from, before and after the join, meets both.
+    """
+
+    def with_opaque_keys(rows: DataFrame) -> DataFrame:
+        return with_columns_once(rows, **{key: F.col(key) for key in keys})
+
+    joined = with_opaque_keys(left).join(with_opaque_keys(right), list(keys), how)
+    return with_opaque_keys(joined).select(joined.columns)
+
+
 def salted_left_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
@@ -54,15 +72,13 @@ def salted_left_join(
     keys = list(keys)
     hot_keys = lookup.groupBy(keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     salt = F.pmod(F.xxhash64(*lookup.columns, "_bundle"), F.coalesce("_salts", F.lit(1)))
-    salted = (
-        _bundle_copies(lookup, rows_per_salt)
-        .join(hot_keys.filter("_salts > 1"), keys, "left")
-        .withColumn("_salt", salt)
-    )
+    bundles = _bundle_copies(lookup, rows_per_salt)
+    salted = splittable_join(bundles, hot_keys.filter("_salts > 1"), keys, "left")
+    salted = salted.withColumn("_salt", salt)
     salts_in_use = salted.filter("_salts > 1").select(*keys, "_salt").distinct()
-    visits = facts.join(salts_in_use, keys, "left").fillna({"_salt": 0})
+    visits = splittable_join(facts, salts_in_use, keys, "left").fillna({"_salt": 0})
     return (
-        visits.join(salted, [*keys, "_salt"], "left")
+        splittable_join(visits, salted, [*keys, "_salt"], "left")
         .withColumn("_copies", F.explode_outer(F.sequence(F.lit(1), "_copies")))
         .drop("_salt", "_salts", "_bundle", "_copies")
     )

@@ -16,6 +16,7 @@ from gridgauge.functions.geography import (
     curve_position,
     great_circle_km,
 )
+from gridgauge.operators.joins import splittable_join
 from gridgauge.operators.ordering import first_rows
 from gridgauge.storage.workspace import materialize_measuring
 
@@ -45,11 +46,11 @@ def nearest_neighbours(points: DataFrame, id_column: str, count: int) -> DataFra
         .agg(F.sort_array(F.collect_list(F.struct(*order, "distance_km"))).alias("nearest"))
     )
     others = F.slice(F.filter("nearest", lambda near: near.neighbour != F.col(id_column)), 1, count)
-    return (
-        points.join(nearest, _SITE)
-        .select(id_column, F.posexplode(others).alias("position", "near"))
-        .select(id_column, (F.col("position") + 1).alias("place"), "near.neighbour", "near.distance_km")
+    chosen = splittable_join(points, nearest, _SITE).select(
+        id_column, F.posexplode(others).alias("position", "near")
     )
+    place = (F.col("position") + 1).alias("place")
+    return chosen.select(id_column, place, "near.neighbour", "near.distance_km")
 
 
 def _with_search_radius(points: DataFrame, count: int) -> DataFrame:

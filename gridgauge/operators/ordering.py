@@ -42,7 +42,8 @@ def with_running_totals(
     """
     group_range = [*keys, "_range"]
     ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    so_far = Window.partitionBy(group_range).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within_range = Window.partitionBy(group_range).orderBy(*order)
+    so_far = within_range.rowsBetween(Window.unboundedPreceding, 0)
     # Range bounds are sampled anew by each action, so both uses below must read one result.
     summed = materialize(
         ranges.withColumns({f"_within_{name}": F.sum(name).over(so_far) for name in amounts})

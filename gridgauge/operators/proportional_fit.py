@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridgauge.operators.joins import splittable_join
 from gridgauge.storage.workspace import materialize
 
 
@@ -26,7 +27,8 @@ def fit_to_margins(cells: DataFrame, margins: Mapping[str, str], passes: int) ->
     weighted = cells.withColumn("_factor", F.lit(1.0))
     for _ in range(passes):
         first_factors = materialize(factors(first, weighted))
-        weighted = cells.join(factors(second, cells.join(first_factors, first)), second)
+        second_factors = factors(second, splittable_join(cells, first_factors, [first]))
+        weighted = splittable_join(cells, second_factors, [second])
 
-    scaled = weighted.join(first_factors.withColumnRenamed("_factor", "_other"), first)
+    scaled = splittable_join(weighted, first_factors.toDF(first, "_other"), [first])
     return scaled.select(*cells.columns, (F.col("_factor") * F.col("_other")).alias("amount"))

@@ -54,7 +54,9 @@ def chronic_outage_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("period")
         .agg(F.min("value").alias("limit"))
     )
-    bad_months = durations.join(limits, "period").filter(F.col("value") > F.col("limit"))
+    # There is one limit for each month of the decade at most.
+    compared = durations.join(F.broadcast(limits), "period")
+    bad_months = compared.filter(F.col("value") > F.col("limit"))
     streaks = group_chains(bad_months, ["set_id"], "period", longest_step=1).agg(
         period_start(F.min("period")).alias("first_month"),
         period_start(F.max("period")).alias("last_month"),

@@ -25,7 +25,9 @@ def join_miss_audit(spark: SparkSession, data_dir: str, year: int = YEAR) -> Dat
     parts = OutageParts(spark, data_dir, year)
     reports = parts.reports().groupBy("set_id", "month").agg(F.count("*").alias("reports"))
     # Only whether a lookup failed matters, so links that fail alike are counted together.
-    found = [F.when(F.isnotnull(name), True).alias(name) for name in ("municipality_code", "population")]
+    found = [
+        F.when(F.isnotnull(name), True).alias(name) for name in ("municipality_code", "population")
+    ]
     links = parts.links().groupBy("set_id", "state", *found).agg(F.sum("copies").alias("copies"))
     table = reports.join(links, "set_id", "left").join(parts.weather(), ["state", "month"], "left")
     audit = materialize(

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from gridgauge.defaults import HEAVY_RAIN_MM, INDICATORS, REPORT_YEARS
 from gridgauge.operators.tasks import side_by_side
-from gridgauge.plans.outage_table import OUTAGE_COLUMNS, OUTAGE_SCHEMA, OutageLookups, SourcePaths
+from gridgauge.plans.outage_table import (
+    OUTAGE_COLUMNS,
+    OUTAGE_SCHEMA,
+    OutageLookups,
+    SourcePaths,
+    balance_for_writing,
+)
 from gridgauge.plans.weather import state_weather
 from gridgauge.sources.indicators import read_indicators, select_indicators
 from gridgauge.sources.stations import read_station_archive
@@ -59,7 +65,7 @@ def backfill(
         """Parse the source once and set it down by year, so that each year reads only its own."""
         rows = read_indicators(spark, sources.indicator_rows)
         reports, folder = select_indicators(rows, pending, indicators), new_folder(spark, "reports")
-        reports.write.partitionBy("year").parquet(folder)
+        balance_for_writing(reports).write.partitionBy("year").parquet(folder)
         return PartitionedTable(spark, folder, reports.schema.toDDL(), "year")
 
     def store(year: int) -> None:

@@ -85,8 +85,8 @@ def worst_sets_per_state(
         .agg(F.count_distinct("municipality_code").alias("municipality_count"))
     )
     sets = annual_set_continuity(spark, data_dir, year).dropna(subset="dec_total")
-    worst = first_rows(sets.join(presence, "set_id"), ["state"], _worst_first("dec_total", 6), count)
-    return worst.select(
+    contenders = sets.join(presence, "set_id")
+    return first_rows(contenders, ["state"], _worst_first("dec_total", 6), count).select(
         "state", "place", "set_id", "utility", "dec_total", "dec_months", "municipality_count"
     )
 

@@ -34,7 +34,7 @@ _FORMAT = {**DIALECT, "encoding": UTF_8, "lineSep": "\n"}
 
 def with_decimal_commas(rows: DataFrame) -> DataFrame:
     """Turn every floating-point column into the text that the export holds."""
-    return rows.select(*(_as_text(name) if kind == "double" else name for name, kind in rows.dtypes))
+    return rows.select([_as_text(name) if kind == "double" else name for name, kind in rows.dtypes])
 
 
 def write_dashboard_csv(table: DataFrame, folder: str) -> None:

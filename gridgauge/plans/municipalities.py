@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridgauge.defaults import INDICATORS, YEAR
 from gridgauge.functions.statistics import correlation, ratio_if_positive, slope
+from gridgauge.operators.joins import splittable_join
 from gridgauge.plans.outage_parts import OutageParts, mean_parts, pooled_mean
 
 # The smallest population of each size class.
@@ -54,7 +55,7 @@ def municipality_profiles(parts: OutageParts, indicators: Sequence[str] = INDICA
     sets = parts.values(indicators).groupBy("set_id").agg(*mean_parts("DEC"), *mean_parts("FEC"))
     served = parts.crosswalk().select("set_id", "municipality_code").dropna().distinct()
     outages = (
-        served.join(sets, "set_id")
+        splittable_join(served, sets, ["set_id"])
         .groupBy("municipality_code")
         .agg(
             F.count("*").alias("set_count"),

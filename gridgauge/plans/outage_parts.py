@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridgauge.defaults import INDICATORS, YEAR
+from gridgauge.operators.joins import splittable_join
 from gridgauge.plans.weather import state_weather
 from gridgauge.sources.crosswalk import crosswalk, set_states
 from gridgauge.sources.indicators import indicator_rows, select_indicators
@@ -61,7 +62,9 @@ class OutageParts:
 
     def links(self) -> DataFrame:
         """Crosswalk rows with their population, and the ``copies`` that each makes of a report."""
-        linked = self.crosswalk().join(self.municipalities(), "municipality_code", "left")
+        linked = splittable_join(
+            self.crosswalk(), self.municipalities(), ["municipality_code"], "left"
+        )
         copies = F.coalesce("listings", F.lit(1)).alias("copies")
         return linked.select("set_id", "state", "municipality_code", "population", copies)
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, fields, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,15 +138,16 @@ def build(
     Every source is checked before older output is replaced. The job keeps no state, so a run
     that stopped is simply started again.
     """
-    for name, path in asdict(sources).items():
-        require_source(spark, path, name)
+    paths = asdict(sources)
+    side_by_side(spark, *(partial(require_source, spark, paths[name], name) for name in paths))
+    for path in paths.values():
         if filesystem.contains(spark, output_dir, path):
             raise SourceError(f"The source {path} would be replaced by an export to {output_dir}.")
     reports = select_indicators(read_indicators(spark, sources.indicator_rows), year, indicators)
     lookups = OutageLookups.for_year(spark, sources, year, heavy_rain_mm)
 
     observed, observation = observe(
-        lookups.as_text().attach(with_decimal_commas(reports)),
+        lookups.as_text().attach(with_decimal_commas(balance_for_writing(reports))),
         rows=F.count("*"),
         indicators=F.size(F.collect_set("indicator")),
         states=F.size(F.collect_set("state")),
@@ -164,6 +166,15 @@ def build(
     return lookups.attach(reports)
 
 
+def balance_for_writing(reports: DataFrame) -> DataFrame:
+    """Even out the reports over tasks, and so over files, before they are multiplied and written.
+
+    A year fills only a few splits of its source, and the narrow reports are far cheaper to
+    shuffle than the wide rows are to write.
+    """
+    return reports.hint("rebalance", "set_id", "indicator", "month")
+
+
 def warn_of_misses(counts: Mapping[str, int]) -> None:
     """Warn once for each kind of failed lookup that occurred."""
     for kind, (_, cause) in MISSES.items():

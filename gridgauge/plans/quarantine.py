@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridgauge.errors import ReconciliationError
+from gridgauge.operators.tasks import side_by_side
 from gridgauge.sources.indicators import indicator_rows, report_fault, type_reports, valid_reports
 from gridgauge.storage.tables import overwrite_table
 from gridgauge.storage.workspace import new_folder
@@ -31,14 +32,16 @@ def quarantine_indicator_rows(
 
 def quarantine(rows: DataFrame, folder: str) -> SortedRows:
     """Write both tables under ``folder``, and check that together they hold every row read."""
+    spark = rows.sparkSession
     judged = type_reports(rows.withColumn("raw", F.struct(*rows.columns)), keep=["raw"])
-    faulty = judged.select("raw.*", report_fault().alias("reason")).dropna(subset="reason")
-    stored = SortedRows(
-        overwrite_table(valid_reports(rows), f"{folder}/valid"),
-        overwrite_table(faulty, f"{folder}/quarantine"),
+    malformed = judged.select("raw.*", report_fault().alias("reason")).dropna(subset="reason")
+    valid, faulty = side_by_side(
+        spark,
+        lambda: overwrite_table(valid_reports(rows), f"{folder}/valid"),
+        lambda: overwrite_table(malformed, f"{folder}/quarantine"),
     )
-    read, kept, set_aside = rows.count(), stored.valid.count(), stored.faulty.count()
+    read, kept, set_aside = side_by_side(spark, rows.count, valid.count, faulty.count)
     if kept + set_aside != read:
-        raise ReconciliationError(f"Read {read} rows, but stored {kept} valid and {set_aside} faulty.")
+        raise ReconciliationError(f"Read {read} rows but stored {kept} valid, {set_aside} faulty.")
     log.info("Reports: %d read, %d valid, %d set aside in %s", read, kept, set_aside, folder)
-    return stored
+    return SortedRows(valid, faulty)

@@ -7,6 +7,7 @@ from gridgauge.defaults import YEAR
 from gridgauge.functions.text import fold_text
 from gridgauge.operators.components import connected_components
 from gridgauge.operators.edit_distance import similar_texts
+from gridgauge.operators.joins import splittable_join
 from gridgauge.operators.proportional_fit import fit_to_margins
 from gridgauge.operators.shaping import with_columns_once
 from gridgauge.plans.current_values import set_months
@@ -18,13 +19,15 @@ from gridgauge.storage.workspace import materialize
 MAX_NAME_EDITS = 2
 ALLOCATION_PASSES = 10
 
+_BY_CODE = ["municipality_code"]
+
 
 def suggest_municipality_codes(
     spark: SparkSession, data_dir: str, max_edits: int = MAX_NAME_EDITS
 ) -> DataFrame:
     """For each crosswalk code that finds no population, the municipality with the closest name."""
     municipalities = load_population(spark, data_dir).dropna(subset="municipality_code")
-    unmatched = crosswalk(spark, data_dir).join(municipalities, "municipality_code", "anti")
+    unmatched = splittable_join(crosswalk(spark, data_dir), municipalities, _BY_CODE, "anti")
     wanted = materialize(_folded_names(unmatched, "crosswalk_name"))
     known = materialize(_folded_names(municipalities, "municipality_name")).toDF("code", "name")
 
@@ -34,11 +37,14 @@ def suggest_municipality_codes(
     figures = ("distance", "suggested_code", "candidate_count")
     closest = (
         matches.groupBy("folded_name", "distance")
-        .agg(F.min("code").alias("suggested_code"), F.count_distinct("code").alias("candidate_count"))
+        .agg(
+            F.min("code").alias("suggested_code"),
+            F.count_distinct("code").alias("candidate_count"),
+        )
         .groupBy("folded_name")
         .agg(F.min(F.struct(*figures)).alias("best"))
     )
-    return wanted.join(closest, "folded_name", "left").select(
+    return splittable_join(wanted, closest, ["folded_name"], "left").select(
         "municipality_code",
         "folded_name",
         "best.suggested_code",
@@ -51,8 +57,9 @@ def service_area_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the sets that share municipalities, directly or through other sets."""
     links = crosswalk(spark, data_dir).select("set_id", "municipality_code").dropna(subset="set_id")
     # Tying each set to the first set of its municipality connects them all without pairing them.
-    first_sets = links.dropna().groupBy("municipality_code").agg(F.min("set_id").alias("first_set"))
-    components = connected_components(links.join(first_sets, "municipality_code"), "set_id", "first_set")
+    first_sets = links.dropna().groupBy(_BY_CODE).agg(F.min("set_id").alias("first_set"))
+    ties = splittable_join(links, first_sets, _BY_CODE)
+    components = connected_components(ties, "set_id", "first_set")
 
     # Each municipality is counted once, with its first set.
     sets = (
@@ -69,7 +76,7 @@ def service_area_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = grouped.groupBy("group_id").agg(
         F.count("*").alias("set_count"), F.sum("codes").alias("municipality_count")
     )
-    return grouped.join(sizes, "group_id").select(
+    return splittable_join(grouped, sizes, ["group_id"]).select(
         "set_id", "group_id", "set_count", "municipality_count"
     )
 
@@ -77,21 +84,17 @@ def service_area_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def allocate_consumers(
     spark: SparkSession, data_dir: str, year: int = YEAR, passes: int = ALLOCATION_PASSES
 ) -> DataFrame:
-    """Share each set's consumers and outage hours among its municipalities, guided by population."""
+    """Share each set's consumers and outage hours among its municipalities, by population."""
     parts = OutageParts(spark, data_dir, year)
     sets = (
         set_months(spark, data_dir, ["DEC", "NumCon"], year)
         .groupBy("set_id")
         .agg(F.avg("consumers").alias("mean_consumers"), F.sum("dec_value").alias("dec_total"))
     )
-    pairs = (
-        parts.crosswalk()
-        .select("set_id", "municipality_code")
-        .distinct()
-        .join(sets, "set_id")
-        .join(parts.municipalities().select("municipality_code", "population"), "municipality_code")
-        .filter((F.col("mean_consumers") > 0) & (F.col("population") > 0))
-    )
+    served = parts.crosswalk().select("set_id", "municipality_code").distinct()
+    towns = parts.municipalities().select("municipality_code", "population")
+    pairs = splittable_join(served, sets.filter(F.col("mean_consumers") > 0), ["set_id"])
+    pairs = splittable_join(pairs, towns.filter(F.col("population") > 0), _BY_CODE)
     margins = {"municipality_code": "population", "set_id": "mean_consumers"}
     return fit_to_margins(pairs, margins, passes).select(
         "set_id",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridgauge.defaults import INDICATORS
 from gridgauge.functions.dates import period_start
 from gridgauge.functions.statistics import ratio_if_positive
+from gridgauge.operators.joins import splittable_join
 from gridgauge.plans.current_values import MEASURE_COLUMNS, REPORT_KEY, set_months, with_period
 from gridgauge.plans.outage_parts import OutageParts
 from gridgauge.sources.indicators import indicator_rows, valid_reports
@@ -37,7 +38,7 @@ def inconsistent_set_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def utility_reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per utility and year: how long its figures took to appear, and how many changed afterwards."""
+    """Per utility and year: how long its figures took to appear, and how many changed later."""
     figures = (
         valid_reports(indicator_rows(spark, data_dir), INDICATORS)
         .dropna(subset=["utility", "published_on"])
@@ -78,7 +79,7 @@ def duplicate_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("file_path").alias("original_path"), F.count("*").alias("copies")
     )
     return (
-        digests.join(originals, same_content)
+        splittable_join(digests, originals, same_content)
         .filter(F.col("file_path") != F.col("original_path"))
         .select("file_path", "original_path", "copies")
     )
@@ -96,8 +97,8 @@ def regional_population_differences(spark: SparkSession, data_dir: str) -> DataF
             F.max("population").alias("highest_regional"),
         )
     )
-    national = F.col("population")
-    widest_gap = F.greatest(national - F.col("lowest_regional"), F.col("highest_regional") - national)
+    national, lowest, highest = map(F.col, ("population", "lowest_regional", "highest_regional"))
+    widest_gap = F.greatest(national - lowest, highest - national)
     municipalities = OutageParts(spark, data_dir).municipalities()
     return regional.join(municipalities, "municipality_code", "left").select(
         *regional.columns,

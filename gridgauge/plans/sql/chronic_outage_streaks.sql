@@ -5,7 +5,9 @@ WITH bad AS (
     WHERE indicator = 'DEC'
     QUALIFY value > quantile_disc(value, 0.9) OVER (PARTITION BY year, month)
 ), marked AS (
-    SELECT *, 12 * year + month - row_number() OVER (PARTITION BY set_id ORDER BY year, month) AS run
+    SELECT
+        *,
+        12 * year + month - row_number() OVER (PARTITION BY set_id ORDER BY year, month) AS run
     FROM bad
 )
 SELECT

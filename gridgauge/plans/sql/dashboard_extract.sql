@@ -5,7 +5,9 @@ WITH levelled AS (
         o.month AS own_month,
         CASE WHEN level LIKE 'state%' THEN o.state END AS state,
         CASE WHEN level LIKE '%month' THEN o.month END AS month
-    FROM (SELECT *, unnest(['state_month', 'state', 'month', 'all']) AS level FROM outage_table) AS o
+    FROM (
+        SELECT *, unnest(['state_month', 'state', 'month', 'all']) AS level FROM outage_table
+    ) AS o
     WHERE o.state IS NOT NULL
 ), numbered AS (
     SELECT

@@ -12,6 +12,7 @@ WITH days AS (
 )
 SELECT
     set_id, indicator, year, month,
-    row_number() OVER (PARTITION BY set_id, indicator, year, month ORDER BY published_on) AS revision,
+    row_number() OVER (PARTITION BY set_id, indicator, year, month ORDER BY published_on)
+        AS revision,
     published_on, previous_published_on, old_value, new_value
 FROM steps WHERE new_value <> old_value

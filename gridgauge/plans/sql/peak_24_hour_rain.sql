@@ -8,7 +8,8 @@ WITH totals AS (
         sum(rain_mm) OVER span AS rain_24h_mm,
         count(*) OVER span AS hours_counted
     FROM feed_readings WHERE rain_mm IS NOT NULL
-    WINDOW span AS (PARTITION BY station_code ORDER BY observed_at RANGE INTERVAL 23 HOURS PRECEDING)
+    WINDOW span AS (
+        PARTITION BY station_code ORDER BY observed_at RANGE INTERVAL 23 HOURS PRECEDING)
 )
 SELECT * FROM totals
 QUALIFY 1 = row_number() OVER (

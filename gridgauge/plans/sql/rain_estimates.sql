@@ -7,7 +7,8 @@ WITH readings AS (
     SELECT * FROM (
         SELECT
             station_code,
-            unnest(generate_series(min(observed_at), max(observed_at), INTERVAL 1 HOUR)) AS observed_at
+            unnest(generate_series(min(observed_at), max(observed_at), INTERVAL 1 HOUR))
+                AS observed_at
         FROM readings GROUP BY station_code
     ) ANTI JOIN measured USING (station_code, observed_at)
 )

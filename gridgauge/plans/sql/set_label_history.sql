@@ -10,10 +10,14 @@ WITH labelled AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY set_id ORDER BY first_day)
-        - row_number() OVER (PARTITION BY set_id, folded_name, folded_utility ORDER BY first_day) AS run
+        - row_number() OVER (PARTITION BY set_id, folded_name, folded_utility ORDER BY first_day)
+            AS run
     FROM labelled WHERE folded_name <> '' AND folded_utility <> ''
 ), versions AS (
-    SELECT set_id, folded_name, folded_utility, run, min(first_day) AS valid_from, count(*) AS month_count
+    SELECT
+        set_id, folded_name, folded_utility, run,
+        min(first_day) AS valid_from,
+        count(*) AS month_count
     FROM marked GROUP BY ALL
 )
 SELECT

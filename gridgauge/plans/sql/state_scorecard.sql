@@ -4,7 +4,10 @@ WITH rain AS (
     FROM (SELECT DISTINCT state, month, mean_rain_mm FROM state_values) GROUP BY state
 ), towns AS (
     SELECT state, median(population) AS median_population
-    FROM (SELECT state, municipality_code, max(population) AS population FROM outage_table GROUP BY ALL)
+    FROM (
+        SELECT state, municipality_code, max(population) AS population
+        FROM outage_table GROUP BY ALL
+    )
     GROUP BY state
 )
 SELECT

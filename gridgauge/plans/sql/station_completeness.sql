@@ -7,7 +7,8 @@ WITH present AS (
 ), expected AS (
     SELECT
         station_code,
-        unnest(range(TIMESTAMP '2025-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 HOUR)) AS observed_at
+        unnest(range(TIMESTAMP '2025-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 HOUR))
+            AS observed_at
     FROM (SELECT DISTINCT station_code FROM present)
 ), hours AS (
     SELECT

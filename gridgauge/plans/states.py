@@ -97,10 +97,10 @@ def consumer_weighted_state_means(
         .agg(*(F.avg(value_of(code)).alias(code) for code in INDICATORS))
         .join(parts.set_states(), "set_id")
     )
-    weighted = set_months.unpivot(["state", "NumCon"], list(OUTAGE_INDICATORS), "indicator", "value")
     weight = F.col("NumCon")
     return (
-        weighted.dropna()
+        set_months.unpivot(["state", "NumCon"], list(OUTAGE_INDICATORS), "indicator", "value")
+        .dropna()
         .groupBy("state", "indicator")
         .agg(
             F.count("*").alias("set_months"),

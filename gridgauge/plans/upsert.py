@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridgauge.functions.dates import year_month
 from gridgauge.operators.ordering import greatest_row
+from gridgauge.operators.tasks import side_by_side
 from gridgauge.plans.current_values import PRECEDENCE, REPORT_KEY, WINNER_COLUMNS
 from gridgauge.plans.quarantine import quarantine
 from gridgauge.sources.deliveries import delivered_rows
@@ -27,8 +28,11 @@ def upsert_indicator_deliveries(
     """Store the current values, merge the delivered files in, and show what became of each key."""
     folder = output_dir or new_folder(spark, "current-values")
     store = CurrentValueStore(spark, f"{folder}/current_values")
-    store.start(valid_reports(indicator_rows(spark, data_dir)))
-    delivered = quarantine(materialize(delivered_rows(spark, data_dir)), f"{folder}/deliveries")
+    _, delivered = side_by_side(
+        spark,
+        lambda: store.start(valid_reports(indicator_rows(spark, data_dir))),
+        lambda: quarantine(materialize(delivered_rows(spark, data_dir)), f"{folder}/deliveries"),
+    )
     store.merge(delivered.valid)
     return store.read()
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridgauge.defaults import HEAVY_RAIN_MM, YEAR
 from gridgauge.functions.statistics import sum_or_zero
+from gridgauge.operators.tasks import side_by_side
 from gridgauge.sources.stations import (
     STATION_COLUMNS,
     hourly_readings,
@@ -56,9 +57,11 @@ def state_weather(files: DataFrame, heavy_rain_mm: float = HEAVY_RAIN_MM) -> Dat
 def checked_state_weather(files: DataFrame, year: int, heavy_rain_mm: float) -> DataFrame:
     """``state_weather`` that reports on its files, still reading each of them only once."""
     parts = materialize(file_months(files, heavy_rain_mm))
-    found = require_readable(parts.select("file_path", "reason").distinct(), year)
-    weather, made = materialize_measuring(
-        state_months(station_months(parts)), rows=F.count("*"), states=F.size(F.collect_set("state"))
+    coverage = {"rows": F.count("*"), "states": F.size(F.collect_set("state"))}
+    found, (weather, made) = side_by_side(
+        files.sparkSession,
+        lambda: require_readable(parts.select("file_path", "reason").distinct(), year),
+        lambda: materialize_measuring(state_months(station_months(parts)), **coverage),
     )
     log.info("Weather: %d files, %d states, %d state-months", found, made["states"], made["rows"])
     return weather

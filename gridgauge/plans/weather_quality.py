@@ -1,11 +1,14 @@
 """How completely stations cover each month, and state weather from the well-covered ones."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridgauge.defaults import HEAVY_RAIN_MM, YEAR
-from gridgauge.functions.dates import day_of, hour_at, hours_in_month
+from gridgauge.functions.dates import day_of, every_month, hours_in_month
 from gridgauge.functions.statistics import count_at_least, sum_or_zero
+from gridgauge.operators.shaping import with_columns_once
 from gridgauge.sources.feed import feed_readings, feed_stations, with_state, without_sentinels
 from gridgauge.sources.stations import hourly_readings, inspect_files, station_files
 
@@ -20,22 +23,29 @@ def screened_state_weather(
 ) -> DataFrame:
     """State weather from archive and live stations, without sentinels, repeats or thin months."""
     columns = ("state", "station_code", "hour", *_MEASURES)
-    archive = without_sentinels(archive_hours(spark, data_dir, year), _MEASURES)
+    archive = without_sentinels(_archive_hours(spark, data_dir, year), _MEASURES)
     live = with_state(feed_readings(spark, data_dir, _MEASURES), feed_stations(spark, data_dir))
     live = live.filter(F.year(day_of(F.col("hour"))) == year)
-    hours = (
+    hour = F.col("hour")
+    # With a slot for each hour, one row per day is all that needs shuffling.
+    slots = (F.max(F.when(F.col("slot") == slot, F.col("rain_mm"))) for slot in range(24))
+    days = (
         archive.select(*columns)
         .unionByName(live.select(*columns))
         .dropna(subset="state")
-        .groupBy("state", "station_code", "hour")
-        .agg(*(F.max(name).alias(name) for name in _MEASURES))
+        .withColumn("slot", F.pmod(hour, 24))
+        .groupBy("state", "station_code", day_of(hour).alias("day"))
+        .agg(F.array(*slots).alias("rains"), F.max("gust_ms").alias("gust_ms"))
     )
-    month = F.month(day_of(F.col("hour"))).cast("long").alias("month")
-    stations = hours.groupBy("state", "station_code", month).agg(
-        F.count("rain_mm").alias("rain_hours"),
-        F.sum("rain_mm").alias("rain_mm"),
-        F.max("gust_ms").alias("gust_ms"),
-        count_at_least(F.col("rain_mm"), heavy_rain_mm).alias("heavy_hours"),
+    stations = (
+        days.withColumn("rain_mm", F.explode_outer("rains"))
+        .groupBy("state", "station_code", F.month("day").cast("long").alias("month"))
+        .agg(
+            F.count("rain_mm").alias("rain_hours"),
+            F.sum("rain_mm").alias("rain_mm"),
+            F.max("gust_ms").alias("gust_ms"),
+            count_at_least(F.col("rain_mm"), heavy_rain_mm).alias("heavy_hours"),
+        )
     )
     used = F.col("rain_hours") * 100 >= hours_in_month(year, F.col("month")) * MIN_COVERAGE_PERCENT
     return stations.groupBy("state", "month").agg(
@@ -49,46 +59,46 @@ def screened_state_weather(
 
 def station_completeness(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """For each archived station and month of the year: hours present, repeats and longest gap."""
-    hours = (
-        archive_hours(spark, data_dir, year)
-        .groupBy("station_code", "month", "hour")
-        .agg(F.count("*").alias("rows"), F.bool_or(F.col("rain_mm") >= 0).alias("has_rain"))
-    )
-    month, hour = F.col("month"), F.col("hour")
-    expected = hours_in_month(year, month)
-    month_start = hour_at(F.make_date(F.lit(year), month.cast("int"), F.lit(1)))
-    # A station has at most a year of hours by now, and the steps below reuse this one shuffle.
-    previous = F.lag(hour).over(Window.partitionBy("station_code").orderBy(hour))
-    gap_before = hour - F.greatest(previous + 1, month_start)
-    gap_after = month_start + expected - 1 - F.max(hour)
-    months = (
-        hours.withColumn("gap_before", gap_before)
-        .groupBy("station_code", "month")
+    # A day's hours are the 24 bits of one number, midnight first, so only days are shuffled.
+    bit = F.expr("shiftleft(1, int(23 - pmod(hour, 24)))")
+    stations = (
+        _archive_hours(spark, data_dir, year)
+        .groupBy("station_code", "month", F.day(day_of(F.col("hour"))).alias("day"))
         .agg(
-            F.struct(
-                F.count("*").alias("hours_present"),
-                F.count_if("has_rain").alias("hours_with_rain_value"),
-                (F.sum("rows") - F.count("*")).alias("repeated_rows"),
-                F.greatest(F.max("gap_before"), gap_after).alias("longest_gap_hours"),
-            ).alias("figures")
+            F.count("*").alias("rows"),
+            F.bit_or(bit).alias("present"),
+            F.bit_or(F.when(F.col("rain_mm") >= 0, bit).otherwise(0)).alias("with_rain"),
         )
+        .groupBy("station_code")
+        .agg(F.collect_list(F.struct("month", "day", "rows", "present", "with_rain")).alias("days"))
     )
-    calendars = months.groupBy("station_code").agg(
-        F.map_from_entries(F.collect_list(F.struct("month", "figures"))).alias("by_month")
+    month = F.col("month")
+    months = stations.withColumn("month", every_month()).withColumn(
+        "days", F.filter("days", lambda day: day.month == month)
+    )
+
+    def total(amount: Callable[[Column], Column]) -> Column:
+        return F.aggregate("days", F.lit(0).cast("long"), lambda so_far, day: so_far + amount(day))
+
+    expected = hours_in_month(year, month)
+    bits_by_day = F.map_from_arrays("days.day", "days.present")
+    calendar = F.transform(
+        F.sequence(F.lit(1), (expected / 24).cast("int")),
+        lambda day: F.lpad(F.bin(F.coalesce(F.col("bits_by_day")[day], F.lit(0))), 24, "0"),
     )
-    every_month = F.explode(F.sequence(F.lit(1), F.lit(12)).cast("array<long>"))
-    figures = F.col("by_month")[month]
-    counts = ("hours_present", "hours_with_rain_value", "repeated_rows")
-    return calendars.withColumn("month", every_month).select(
+    longest_gap = F.array_max(F.split(F.array_join(calendar, ""), "1+"))
+    return with_columns_once(months, bits_by_day=bits_by_day).select(
         "station_code",
         month,
         expected.alias("hours_expected"),
-        *(F.coalesce(figures[name], F.lit(0)).alias(name) for name in counts),
-        F.coalesce(figures["longest_gap_hours"], expected).alias("longest_gap_hours"),
+        total(lambda day: F.bit_count(day.present)).alias("hours_present"),
+        total(lambda day: F.bit_count(day.with_rain)).alias("hours_with_rain_value"),
+        total(lambda day: day.rows - F.bit_count(day.present)).alias("repeated_rows"),
+        F.length(longest_gap).cast("long").alias("longest_gap_hours"),
     )
 
 
-def archive_hours(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+def _archive_hours(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     """The archive's readings that have a station code and a valid hour within the year."""
     readings = hourly_readings(inspect_files(station_files(spark, data_dir, year)))
     return readings.filter(F.col("year") == year).dropna(subset=["station_code", "hour"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridgauge.defaults import HEAVY_RAIN_MM, YEAR
 from gridgauge.functions.dates import year_month
+from gridgauge.operators.tasks import side_by_side
 from gridgauge.plans.weather import (
     STATE_MONTH,
     WEATHER_MEASURES,
@@ -20,7 +21,7 @@ from gridgauge.sources.files import report_skipped
 from gridgauge.sources.stations import station_files
 from gridgauge.storage import filesystem
 from gridgauge.storage.tables import PartitionedTable
-from gridgauge.storage.workspace import new_folder
+from gridgauge.storage.workspace import materialize_measuring, new_folder
 
 # Files that arrive from this moment on are late for the first run.
 FIRST_RUN_AT = datetime(2026, 2, 1)
@@ -76,7 +77,7 @@ class WeatherStore:
 
     def add(self, files: DataFrame) -> None:
         """Parse the files that the ledger lacks, and revise the state-months that they reach."""
-        run = len(filesystem.matching_paths(self.spark, f"{self._run_folder('*')}/_SUCCESS"))
+        run = len(self._finished_runs())
         if run:
             self._publish(run - 1)
             files = files.join(self._ledger().select("file_path").distinct(), "file_path", "anti")
@@ -91,28 +92,36 @@ class WeatherStore:
             return
         ledger = self._ledger()
         taken = ledger.filter(F.col("run") == run)
-        report_skipped(taken, "station files")
+        affected = taken.filter(counts_toward_weather()).select(*STATE_MONTH)
+        side_by_side(
+            self.spark,
+            lambda: self._revise(affected, ledger),
+            lambda: report_skipped(taken, "station files"),
+        )
+        filesystem.write_text(self.spark, marker, "")
 
-        affected = taken.filter(counts_toward_weather()).select(*STATE_MONTH).distinct()
+    def _revise(self, affected: DataFrame, ledger: DataFrame) -> None:
+        """Compute the affected state-months anew from the ledger, and keep all others."""
+        keys = list(STATE_MONTH)
+        affected, reach = materialize_measuring(
+            affected.distinct(), months=F.collect_set(year_month())
+        )
         stations = station_months(
-            ledger.join(affected, list(STATE_MONTH), "semi"),
-            first_run=F.min("run"),
-            last_run=F.max("run"),
+            ledger.join(affected, keys, "semi"), first_run=F.min("run"), last_run=F.max("run")
         )
         fresh = state_months(stations, first_run=F.min("first_run"), last_run=F.max("last_run"))
-
-        def swap_in(stored: DataFrame) -> DataFrame:
-            untouched = stored.join(affected, list(STATE_MONTH), "anti")
-            return untouched.unionByName(fresh.select("*", year_month()))
-
-        months = taken.filter(counts_toward_weather()).agg(F.collect_set(year_month())).first()[0]
-        self.table.revise(months, swap_in)
-        filesystem.write_text(self.spark, marker, "")
+        fresh = fresh.select("*", year_month())
+        self.table.revise(
+            reach["months"], lambda stored: stored.join(affected, keys, "anti").unionByName(fresh)
+        )
 
     def _ledger(self) -> DataFrame:
-        markers = filesystem.matching_paths(self.spark, f"{self._run_folder('*')}/_SUCCESS")
         reader = self.spark.read.schema(_LEDGER_SCHEMA).option("basePath", f"{self.folder}/ledger")
-        return reader.parquet(*(marker.removesuffix("/_SUCCESS") for marker in markers))
+        return reader.parquet(*self._finished_runs())
+
+    def _finished_runs(self) -> list[str]:
+        markers = filesystem.matching_paths(self.spark, f"{self._run_folder('*')}/_SUCCESS")
+        return [marker.removesuffix("/_SUCCESS") for marker in markers]
 
     def _run_folder(self, run: int | str) -> str:
         return f"{self.folder}/ledger/run={run}"

@@ -16,7 +16,8 @@ from gridgauge.sources.layout import source_path
 
 # A field is any number of quoted stretches (a doubled quote joins two), then unquoted text.
 _FIELD = r'(?:"[^"]*+")*+(?:[^;\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\A﻿|\r?\n|\z){_FIELD}(?:;{_FIELD})*+"
+# A record starts anywhere but at a leading byte-order mark, an empty line or the file's end.
+_RECORD = r"(?!\A\x{FEFF}|\r?\n|\z)" + f"{_FIELD}(?:;{_FIELD})*+"
 
 
 def ingest_indicator_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,8 @@ def _fields(record: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     """Drop the opening and closing quotes, and halve the doubled ones between."""
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
+    unquoted = F.regexp_replace(field, r'\A"|"("?)', "$1")
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def _position(header_name: str) -> Column:

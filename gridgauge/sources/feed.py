@@ -71,7 +71,8 @@ def without_sentinels(readings: DataFrame, measures: Sequence[str]) -> DataFrame
 
 def latest_readings(messages: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Keep the last message received for each station and hour; the greatest id breaks ties."""
-    return greatest_row(messages, ["station_code", "hour"], ["received_at", "message_id", *measures])
+    ranked_by = ["received_at", "message_id", *measures]
+    return greatest_row(messages, ["station_code", "hour"], ranked_by)
 
 
 def with_state(rows: DataFrame, register: DataFrame) -> DataFrame:

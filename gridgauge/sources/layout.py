@@ -68,7 +68,7 @@ def require_source(spark: SparkSession, path: str, name: str) -> None:
     """Fail if a source is absent, or is landed without one of its columns."""
     require_path(spark, path)
     if is_landed(path):
-        stored = spark.read.parquet(path).columns
-        absent = [column for column in read_landed(spark, path, name).columns if column not in stored]
+        declared, stored = read_landed(spark, path, name), spark.read.parquet(path)
+        absent = [column for column in declared.columns if column not in stored.columns]
         if absent:
             raise SourceError(f"{path} is no {name} table: it lacks the columns {absent}.")

@@ -31,7 +31,6 @@ COLUMN_TOKENS = {
     "population_column": ("POPULACAO",),
 }
 
-POPULATION_COLUMNS = ("municipality_code", "municipality_name", "population")
 _SHEET = ["file_path", "sheet_index"]
 
 

@@ -3,7 +3,8 @@ WITH decoded AS (
     -- A blob prints other bytes as \xHH. As the JSON escape \u00HH, that reads as Latin-1.
     SELECT
         file_path,
-        CAST('"' || replace(CAST(file_bytes AS VARCHAR), '\x', '\u00') || '"' AS JSON) ->> '$' AS text
+        CAST('"' || replace(CAST(file_bytes AS VARCHAR), '\x', '\u00') || '"' AS JSON) ->> '$'
+            AS text
     FROM station_files
     WHERE regexp_full_match(file_path, '\d{4}/[^/]*\.(csv|CSV)')
 ), split AS (

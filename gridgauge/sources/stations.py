@@ -28,7 +28,12 @@ EXTENSIONS = ("csv", "CSV")
 PREAMBLE_LINES = 8
 
 # Our column names, and the key of the preamble line that holds each.
-TEXT_KEYS = {"region": "REGIAO", "state": "UF", "station": "ESTACAO", "station_code": "CODIGO (WMO)"}
+TEXT_KEYS = {
+    "region": "REGIAO",
+    "state": "UF",
+    "station": "ESTACAO",
+    "station_code": "CODIGO (WMO)",
+}
 MEASURE_KEYS = {"latitude": "LATITUDE", "longitude": "LONGITUDE", "altitude_m": "ALTITUDE"}
 
 # What the stripped header name of each wanted column looks like.

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,11 @@ class PartitionedTable:
         folders = filesystem.matching_paths(self.spark, self._folder("*"))
         return {folder.rsplit("=", 1)[1] for folder in folders}
 
+    def dates_from(self, first: date) -> list[date]:
+        """The partitions from this date on, of a table that is divided by date."""
+        self.recover()
+        return [day for day in map(date.fromisoformat, self.partitions()) if day >= first]
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The whole table, or the given partitions without listing the files of the others."""
         stored = self.partitions()

@@ -15,7 +15,8 @@ _SCHEMA = (
     "message_id bigint, station_code string, observed_at timestamp_ntz, delay_seconds bigint, "
     "rain_mm double, gust_ms double, received_on date, route string, batch bigint"
 )
-_RESULT = ("message_id", "station_code", "observed_at", "delay_seconds", "route", "rain_mm", "gust_ms")
+_MEASURES = ("rain_mm", "gust_ms")
+_RESULT = ("message_id", "station_code", "observed_at", "delay_seconds", "route", *_MEASURES)
 
 
 def stream_feed_ingest(
@@ -45,17 +46,17 @@ class FeedIngestJob(StreamJob):
         received_on = F.col("received_at").cast("date")
         days = messages.agg(F.collect_set(received_on)).first()[0]
         known = self.messages.read(days).filter(F.col("batch") < batch_id).select("message_id")
-        typed = type_messages(messages, ["rain_mm", "gust_ms"])
+        typed = type_messages(messages, _MEASURES)
         route = (
             F.when(F.isnull("station_code") | F.isnull("hour"), "invalid")
             .when(F.col("delay_seconds") > LATE_AFTER_SECONDS, "late")
             .otherwise("timely")
         )
         new = (
-            typed.distinct()
-            .join(known, "message_id", "anti")
-            .select("*", observed_at(), F.floor(delay_seconds()).cast("long").alias("delay_seconds"))
-            .withColumns({"route": route, "received_on": received_on})
+            typed.join(known, "message_id", "anti")
+            .distinct()
+            .withColumn("delay_seconds", F.floor(delay_seconds()).cast("long"))
+            .withColumns({"observed_at": observed_at(), "route": route, "received_on": received_on})
         )
         self.messages.append(new.select(*_RESULT, "received_on"), batch_id, split_by=["route"])
 

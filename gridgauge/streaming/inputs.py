@@ -41,7 +41,10 @@ def replay(
     under the job's folder, once, so that a resumed job meets the same files again.
     """
     path = source_path(spark, data_dir, name)
-    rows = read_indicators(spark, path) if name == "indicator_rows" else read_landed(spark, path, name)
+    if name == "indicator_rows":
+        rows = read_indicators(spark, path)
+    else:
+        rows = read_landed(spark, path, name)
     if not is_landed(path) or len(rows.inputFiles()) < batches:
         path = f"{job_folder}/arrivals"
         if not filesystem.is_complete(spark, path):

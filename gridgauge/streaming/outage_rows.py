@@ -24,7 +24,11 @@ class OutageTableJob(StreamJob):
     """Joins raw indicator rows to fixed lookups. Spark's file sink commits each batch once."""
 
     def __init__(
-        self, spark: SparkSession, lookups: OutageLookups, folder: str | None = None, year: int = YEAR
+        self,
+        spark: SparkSession,
+        lookups: OutageLookups,
+        folder: str | None = None,
+        year: int = YEAR,
     ):
         super().__init__(spark, folder)
         self.lookups = lookups

@@ -1,7 +1,5 @@
 """Each live station's wet hours, chained into episodes."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -62,8 +60,7 @@ class RainEpisodesJob(StreamJob):
             return
         logged = self.readings.table.read(days).filter(F.col("batch") == batch_id)
         changes = logged.groupBy("station_code").agg(F.min("hour").alias("first_change"))
-        first_month = min(with_adjacent_days(days)).replace(day=1)
-        months = [m for m in self.episodes.partitions() if date.fromisoformat(m) >= first_month]
+        months = self.episodes.dates_from(min(with_adjacent_days(days)).replace(day=1))
         self.episodes.revise(months, lambda stored: self._redo(stored, changes))
 
     def _redo(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -78,7 +75,7 @@ class RainEpisodesJob(StreamJob):
         kept = stored.join(starts, "station_code", "left").filter(
             F.isnull("redo_from") | (F.col("last_hour") < F.col("redo_from"))
         )
-        days = [day for day in self.readings.days() if day >= earliest["day"]]
+        days = self.readings.table.dates_from(earliest["day"])
         recent = self.readings.in_force(days).join(starts, "station_code")
         redone = rain_episodes(recent.filter(F.col("hour") >= F.col("redo_from")))
         end_month = F.trunc(day_of(F.col("last_hour")), "month")

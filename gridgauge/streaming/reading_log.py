@@ -31,10 +31,6 @@ class ReadingLog:
         logged = self.table.append(usable, batch_id, **metrics)
         return {"days": logged.pop("partitions"), **logged}
 
-    def days(self) -> set[date]:
-        """The days that have readings."""
-        return set(map(date.fromisoformat, self.table.partitions()))
-
     def in_force(self, days: Collection[date], counts: Column | bool = True) -> DataFrame:
         """Per station and hour of these days, the latest message that counts, with its ``day``."""
         messages = self.table.read(days).filter(F.lit(counts))

@@ -68,7 +68,7 @@ class SilencesJob(StreamJob):
         )
         if earliest["month"] is None:
             return
-        months = [m for m in self.silences.partitions() if date.fromisoformat(m) >= earliest["month"]]
+        months = self.silences.dates_from(earliest["month"])
         self.silences.revise(
             months, lambda stored: _join_spans(spans.unionByName(stored.select(spans.columns)))
         )

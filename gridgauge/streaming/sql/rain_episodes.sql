@@ -8,7 +8,8 @@ WITH wet AS (
 ), marked AS (
     SELECT
         *,
-        count(*) FILTER (after_pause) OVER (PARTITION BY station_code ORDER BY observed_at) AS episode
+        count(*) FILTER (after_pause)
+            OVER (PARTITION BY station_code ORDER BY observed_at) AS episode
     FROM wet
 )
 SELECT

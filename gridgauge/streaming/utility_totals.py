@@ -10,7 +10,8 @@ from gridgauge.streaming.inputs import replay
 from gridgauge.streaming.job import StreamJob
 
 _REPORTS_SCHEMA = (
-    "set_id string, year bigint, duration struct<published_on: date, value: double, utility: string>, "
+    "set_id string, year bigint, "
+    "duration struct<published_on: date, value: double, utility: string>, "
     "consumers struct<published_on: date, value: double>, year_month bigint, batch bigint"
 )
 _TOTALS_SCHEMA = (
@@ -47,13 +48,13 @@ class UtilityTotalsJob(StreamJob):
 
     def take(self, rows: DataFrame, batch_id: int) -> None:
         """Bring the totals up to date with a batch of raw indicator rows."""
-        indicator = F.col("indicator")
+        is_duration = F.col("indicator") == "DEC"
         reports = valid_reports(rows, ["DEC", "NumCon"]).select(
             "set_id",
             "year",
             year_month(),
-            F.when(indicator == "DEC", F.struct("published_on", "value", "utility")).alias("duration"),
-            F.when(indicator == "NumCon", F.struct("published_on", "value")).alias("consumers"),
+            F.when(is_duration, F.struct("published_on", "value", "utility")).alias("duration"),
+            F.when(~is_duration, F.struct("published_on", "value")).alias("consumers"),
         )
         months = self.reports.append(_in_force(reports), batch_id)["partitions"]
         if not months:

@@ -25,7 +25,9 @@ from tests.support.building import (
 SETS = ["1", "01", "10", "9", "a", "A", "é", "  ", "4300001", *map(str, range(20, 36))]
 STATES = ["AA", "AA", "BB", "CC", "aa", "DD"]
 CODES = [f"43{number:05}" for number in range(1, 40)]
-NAMES = ["São João", "SAO JOAO", "Sao Joana", "Itá", "Ita", "Uá", "A", "Alto Alegre", "Alta Alegria"]
+NAMES = [
+    "São João", "SAO JOAO", "Sao Joana", "Itá", "Ita", "Uá", "A", "Alto Alegre", "Alta Alegria",
+]
 INDICATORS = ["DEC", "FEC", "DECXN", "FECXN", "NumCon"]
 JUNK = [None, "", " ", "NA", "nan", "inf", "1d", "0x1p3", "1,2,3", "-", "1e999", "٣"]
 
@@ -130,7 +132,11 @@ def _population(random: Random) -> list[tuple]:
         for code in CODES[:-4] + CODES[:6]
         for size in [random.choice(sizes)]
     ]
-    odd_codes = [["AA", "4", "n. 123456 (2)", "Longa", "9"], ["AA", "43", "sem", "Itá", "9"], ["AA"]]
+    odd_codes = [
+        ["AA", "4", "n. 123456 (2)", "Longa", "9"],
+        ["AA", "43", "sem", "Itá", "9"],
+        ["AA"],
+    ]
     title = ["Códigos", None, "Municípios", "População"]
     table = [title, [], POPULATION_HEADER, *listed, *odd_codes, POPULATION_HEADER, *towns(500)]
     return [
@@ -150,8 +156,9 @@ def _archive(random: Random) -> list[tuple]:
                 rain = random.choice(["0", "0", ",2", "1.5", "9,9", "10", "12,4"])
                 gust = random.choice(["", "-9999", str(random.randrange(4000) / 100)])
                 time = random.choice([f"{hour:02}00 UTC", f"{hour:02}:00"])
-                cells = (f"{year}/{month}/{day:02}", time, *[rain, gust][:: 1 if rain_first else -1])
-                made.append(";".join(c if c and c < "Ā" else "" for c in _spoil(random, cells)))
+                measures = (rain, gust) if rain_first else (gust, rain)
+                cells = _spoil(random, (f"{year}/{month}/{day:02}", time, *measures))
+                made.append(";".join(cell or "" for cell in cells))
         return made
 
     swapped = " Data ;hora utc;rajada;Precipitação;PRECIPITACAO 2"

@@ -102,7 +102,8 @@ def station_file(state, name, code, lines, header=STATION_HEADER, line_end="\n")
         "ALTITUDE:;41,18",
         "DATA DE FUNDACAO:;22/09/00",
     ]
-    return "".join(line + line_end for line in [*preamble, header, *lines]).encode("latin-1")
+    text = "".join(line + line_end for line in [*preamble, header, *lines])
+    return text.encode("latin-1", "ignore")
 
 
 def csv_file(rows: Iterable[Sequence], encoding: str = "utf-8", **dialect) -> bytes:
@@ -122,12 +123,13 @@ def xlsx_file(sheets: dict[str, list[list] | str], shared_strings: str = "") ->
     tabs, links = "", f'<Relationship Id="s" Type="{relations}/sharedStrings" Target="/xl/s.xml"/>'
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for position, (name, rows) in enumerate(sheets.items()):
-            part = f"worksheets/sheet{len(sheets) - position}.xml"
+        for tab, (name, rows) in enumerate(sheets.items()):
+            part = f"worksheets/sheet{len(sheets) - tab}.xml"
             data = rows if isinstance(rows, str) else "".join(map(_xml_row, rows))
-            archive.writestr(f"xl/{part}", f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>")
-            tabs += f'<sheet name="{name}" r:id="r{position}"/>'
-            links += f'<Relationship Id="r{position}" Type="{relations}/worksheet" Target="{part}"/>'
+            xml = f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>"
+            archive.writestr(f"xl/{part}", xml)
+            tabs += f'<sheet name="{name}" r:id="r{tab}"/>'
+            links += f'<Relationship Id="r{tab}" Type="{relations}/worksheet" Target="{part}"/>'
         workbook = f'<workbook {main} xmlns:r="{relations}"><sheets>{tabs}</sheets></workbook>'
         archive.writestr("xl/workbook.xml", workbook)
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")

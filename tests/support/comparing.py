@@ -14,13 +14,18 @@ from gridgauge.sources.layout import SCHEMAS
 
 def defined_table(name: str, data_dir: str) -> pa.Table:
     """Evaluate a SQL definition over the landed tables of a data folder."""
+    return sql_table(definition(name), data_dir)
+
+
+def sql_table(sql: str, data_dir: str) -> pa.Table:
+    """Evaluate DuckDB SQL over the landed tables of a data folder."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
-        return database.sql(definition(name)).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
@@ -29,19 +34,19 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
-def assert_rows(actual: DataFrame | list[tuple], expected: list[tuple]) -> None:
+def assert_rows(actual: DataFrame | pa.Table | list[tuple], expected: list[tuple]) -> None:
     """The same rows, each as often, in any order."""
-    rows = rows_of(actual) if isinstance(actual, DataFrame) else actual
+    rows = actual if isinstance(actual, list) else rows_of(actual)
     for got, wanted in zip(sorted(rows, key=_sort_key), sorted(expected, key=_sort_key)):
         assert got == wanted or got == tuple(map(_tolerant, wanted)), f"{got} is not {wanted}"
     assert len(rows) == len(expected), f"{len(rows)} rows instead of {len(expected)}"
 
 
-def assert_matches_definition(actual: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_definition(actual: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """The same columns and rows as a SQL definition, which must give some."""
     expected = defined_table(name, data_dir)
     assert expected.num_rows, f"{name} is empty, so the comparison would show nothing"
-    assert actual.columns == expected.column_names
+    assert actual.schema.names == expected.schema.names
     assert_rows(actual, rows_of(expected))
 
 

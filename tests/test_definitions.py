@@ -35,6 +35,7 @@ from gridgauge.streaming import (
     utility_totals,
 )
 from tests.support.comparing import assert_matches_definition
+from tests.support.running import run_ahead
 
 DEFINITIONS = {
     anomalies.outlier_set_months: "outlier_set_months",
@@ -108,14 +109,17 @@ DEFINITIONS = {
     utility_totals.stream_utility_year_to_date: "utility_year_totals",
 }
 
-each_job = pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
-@each_job
-def test_on_sample_data(spark, sample_dir, job):
-    assert_matches_definition(job(spark, sample_dir), DEFINITIONS[job], sample_dir)
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    yield from run_ahead(request, lambda job: job(spark, data_dir).toArrow())
 
-@each_job
-def test_on_awkward_data(spark, awkward_dir, job):
-    assert_matches_definition(job(spark, awkward_dir), DEFINITIONS[job], awkward_dir)
+
+@pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
+def test_job_matches_its_definition(results, data_dir, job):
+    assert_matches_definition(results[job].result(), DEFINITIONS[job], data_dir)

@@ -41,8 +41,8 @@ def tuples(table: pd.DataFrame, *columns: str) -> list[tuple]:
 def test_allocation_equals_ten_passes_of_scaling(spark, data_dir):
     pairs = defined("allocation_pairs", data_dir).assign(amount=1.0)
     for _ in range(10):
-        pairs.amount *= pairs.population / pairs.groupby("municipality_code").amount.transform("sum")
-        pairs.amount *= pairs.mean_consumers / pairs.groupby("set_id").amount.transform("sum")
+        for key, margin in (("municipality_code", "population"), ("set_id", "mean_consumers")):
+            pairs.amount *= pairs[margin] / pairs.groupby(key).amount.transform("sum")
     pairs["hours"] = pairs.amount * pairs.dec_total
     expected = tuples(pairs, "set_id", "municipality_code", "amount", "hours")
     assert_rows(allocate_consumers(spark, data_dir), expected)
@@ -73,14 +73,15 @@ def test_adjusted_levels_equal_alternating_means(spark, data_dir):
 def test_intervals_surround_the_ranked_means(spark, data_dir):
     intervals = state_duration_intervals(spark, data_dir).toPandas()
     columns = ("state", "set_count", "mean_value")
-    assert_rows(tuples(intervals, *columns), tuples(defined("states_by_duration", data_dir), *columns))
+    ranked = defined("states_by_duration", data_dir)
+    assert_rows(tuples(intervals, *columns), tuples(ranked, *columns))
     assert intervals.mean_value.between(intervals.lower_bound, intervals.upper_bound).all()
     assert intervals.query("set_count == 1").eval("lower_bound == upper_bound").all()
 
 
 def test_quantile_estimates_are_values_near_their_rank(spark, data_dir):
-    groups = {}
-    for utility, indicator, value in tuples(defined("indicators", data_dir), "utility", "indicator", "value"):
+    reports, groups = defined("indicators", data_dir), {}
+    for utility, indicator, value in tuples(reports, "utility", "indicator", "value"):
         groups.setdefault((utility, indicator), []).append(value)
     for row in sketches.approx_indicator_quantiles(spark, data_dir).collect():
         values = np.sort(groups.pop((row.utility, row.indicator)))
@@ -121,7 +122,8 @@ def test_clusters_are_stable_and_tighter_than_quarters(spark, sample_dir):
     rows = current("FEC", sample_dir).query("year == 2025 and value >= 0")
     years = rows.pivot(index="set_id", columns="month", values="value").dropna()
     years = years[years.sum(axis=1) > 0]
-    result = cluster_seasonal_profiles(spark, sample_dir).toPandas().set_index("set_id").sort_index()
+    result = cluster_seasonal_profiles(spark, sample_dir).toPandas()
+    result = result.set_index("set_id").sort_index()
     assert list(result.index) == list(years.index)
     assert np.allclose(result.fec_total, years.sum(axis=1))
     assert (result.peak_month == years.idxmax(axis=1)).all()

@@ -29,7 +29,7 @@ def check(spark):
 
 def test_strip_removes_only_outer_white_space(check):
     cases = {" a ": "a", "\ta b\xa0": "a b", "  ": "", "": "", "à": "à", " é\x85": "é", None: None}
-    check(text.strip, cases | {"\x00a​": "\x00a​"})
+    check(text.strip, cases | {"\x00a\N{ZERO WIDTH SPACE}": "\x00a\N{ZERO WIDTH SPACE}"})
 
 
 def test_clean_tests_for_missing_tokens_before_stripping(check):
@@ -39,7 +39,8 @@ def test_clean_tests_for_missing_tokens_before_stripping(check):
 
 def test_fold_text(check):
     cases = {" Município ": "MUNICIPIO", "São  João": "SAO  JOAO", "Nº": "No", "m²": "M2", "Ø": ""}
-    check(text.fold_text, cases | {"Straße ½": "STRASSE 12", "Pará": "PARA", None: None})
+    cases |= {"Straße ½": "STRASSE 12", "Para\N{COMBINING ACUTE ACCENT}": "PARA", None: None}
+    check(text.fold_text, cases)
 
 
 def test_fold_text_agrees_with_unicode_for_every_character(check):

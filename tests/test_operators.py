@@ -16,7 +16,7 @@ from gridgauge.operators.bootstrap import bootstrap_mean_interval
 from gridgauge.operators.components import connected_components
 from gridgauge.operators.edit_distance import similar_texts
 from gridgauge.operators.fixed_effects import entity_effects
-from gridgauge.operators.joins import Lookup, left_join, salted_left_join
+from gridgauge.operators.joins import Lookup, left_join, salted_left_join, splittable_join
 from gridgauge.operators.kmeans import refine_clusters
 from gridgauge.operators.nearest import nearest_neighbours
 from gridgauge.operators.ordering import with_running_totals
@@ -54,6 +54,21 @@ def test_salting_spreads_a_hot_key_over_tasks(facts_and_links):
     assert max(loads.values()) < 300
 
 
+def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, settings):
+    settings(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    rows = spark.range(0, 40_000, numPartitions=8).selectExpr("id", "if(id % 9 > 0, 0, id) AS key")
+    joined = splittable_join(rows, rows.groupBy("key").count(), ["key"])
+    loads = joined.groupBy("key", F.spark_partition_id()).agg(F.count("*"), F.sum("id")).collect()
+    assert sum(load[2] for load in loads) == 40_000
+    assert max(load[2] for load in loads) < 10_000
+
+
 def test_running_totals_equal_a_plain_window(spark):
     random = Random(0)
     rows = [(random.choice("aaaabc"), random.randrange(9), n, random.random()) for n in range(500)]
@@ -67,7 +82,7 @@ def test_running_totals_equal_a_plain_window(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_a_clique(spark):
-    names = [f"{prefix}{number}" for prefix in ("é", "Z", "", "\U0001f600") for number in range(150)]
+    names = [f"{prefix}{n}" for prefix in ("é", "Z", "", "\U0001f600") for n in range(150)]
     Random(0).shuffle(names)
     chain, star, clique = names[:400], names[400:590], names[590:]
     pairs = [*itertools.pairwise(chain), *itertools.product(clique, clique), ("alone", "alone")]
@@ -99,7 +114,8 @@ def scattered_places() -> list[tuple[float, float]]:
     places += [(random.gauss(0, 1e-5), random.gauss(0, 1e-5)) for _ in range(150)]
     places += [(-23.5, -46.6)] * 150 + [(-23.5, -46.61), (-0.0, 0.0), (0.0, -0.0)]
     places += [(40.0 + north, 10.0 + east) for north in range(5) for east in range(5)]
-    places += [(90.0, 0.0), (90.0, 77.0), (-90.0, 5.0), (10.0, 180.0), (10.0, -180.0), (10.0, -179.9)]
+    places += [(90.0, 0.0), (90.0, 77.0), (-90.0, 5.0)]
+    places += [(10.0, 180.0), (10.0, -180.0), (10.0, -179.9)]
     random.shuffle(places)
     return places
 
@@ -118,7 +134,8 @@ def test_nearest_neighbours_are_exact(spark, places):
     for name, here in points.items():
         others = [(round(km(here, there), 6), other) for other, there in points.items()]
         nearest = [other for _, other in sorted(others) if other != name][:3]
-        expected += [(name, n, other, km(here, points[other])) for n, other in enumerate(nearest, 1)]
+        for place, other in enumerate(nearest, start=1):
+            expected.append((name, place, other, km(here, points[other])))
     rows = [(name, *place) for name, place in points.items()]
     table = local_rows(spark, rows, "id string, latitude double, longitude double")
     assert_rows(nearest_neighbours(table, "id", 3), expected)

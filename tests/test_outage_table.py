@@ -9,7 +9,12 @@ import pytest
 from gridgauge import cli
 from gridgauge.errors import SourceError
 from gridgauge.plans import audits, states, weather
-from gridgauge.plans.outage_table import SourcePaths, build, build_outage_table, export_dashboard_csv
+from gridgauge.plans.outage_table import (
+    SourcePaths,
+    build,
+    build_outage_table,
+    export_dashboard_csv,
+)
 from gridgauge.sources import crosswalk, indicators
 from gridgauge.streaming.outage_rows import stream_outage_table
 from tests.support.building import (
@@ -197,7 +202,8 @@ def test_building_from_the_command_line(command_line, raw_dir, tmp_path):
 
 def test_running_a_job_from_the_command_line(spark, command_line, raw_dir, tmp_path, capsys):
     saved = tmp_path / "audit"
-    assert command_line("run", "indicator_filter_audit", raw_dir, "--year=2024", "--save", saved) == 0
+    status = command_line("run", "indicator_filter_audit", raw_dir, "--year=2024", "--save", saved)
+    assert status == 0
     assert_rows(spark.read.parquet(str(saved)), [(10, 9, 0, 0, 0, 1)])
     assert command_line("run", "load_crosswalk", raw_dir, "--year=2024") == 1
     assert command_line("run", "clean_feed_readings", raw_dir) == 1

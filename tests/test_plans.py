@@ -15,6 +15,7 @@ from tests.support.building import (
     write_tables,
     xlsx_file,
 )
+from tests.support.running import run_ahead
 
 
 @pytest.fixture
@@ -42,8 +43,13 @@ def barren_dir(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def barren_results(request, spark, barren_dir):
+    yield from run_ahead(request, lambda job: job(spark, barren_dir).collect())
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_every_job_copes_with_having_nothing_to_do(spark, barren_dir, job):
+def test_every_job_copes_with_having_nothing_to_do(barren_results, job):
     always_reported = {
         "load_population": 500,
         "unmatched_join_keys": 500,
@@ -59,7 +65,7 @@ def test_every_job_copes_with_having_nothing_to_do(spark, barren_dir, job):
         "output_summary": 1,
         "population_vs_duration": 1,
     }
-    assert len(job(spark, barren_dir).collect()) == always_reported.get(job.__name__, 0)
+    assert len(barren_results[job].result()) == always_reported.get(job.__name__, 0)
 
 
 def test_small_lookups_are_joined_without_a_shuffle(spark, sample_dir, plan_of):
@@ -83,4 +89,5 @@ def test_a_ranking_reads_only_the_columns_it_needs(spark, sample_dir, plan_of):
 
 def test_hot_groups_are_reduced_before_the_shuffle(spark, sample_dir, plan_of):
     assert "partial_max" in plan_of(current_values.current_indicator_values(spark, sample_dir))
-    assert "row_number(), 10, Partial" in plan_of(continuity.worst_sets_per_state(spark, sample_dir))
+    top_ten = continuity.worst_sets_per_state(spark, sample_dir)
+    assert "row_number(), 10, Partial" in plan_of(top_ten)

@@ -17,7 +17,7 @@ from gridgauge.storage import workspace
 from gridgauge.storage.tables import PartitionedTable, local_rows
 from tests.support.building import file_rows, report, station_file
 from tests.support.comparing import assert_matches_definition, assert_rows
-from tests.support.stopping import Stopped, stop_after_write
+from tests.support.running import Stopped, stop_after_write
 
 
 def data_files(folder: Path) -> set[Path]:
@@ -58,7 +58,9 @@ def test_rows_that_go_missing_in_the_quarantine_are_noticed(spark, awkward_dir,
         quarantine.quarantine_indicator_rows(spark, awkward_dir)
 
 
-@pytest.mark.parametrize("batches", [[[0, 1, 2, 3]], [[3], [2], [1], [0]], [[0, 2], [1, 3], [0, 2]]])
+@pytest.mark.parametrize(
+    "batches", [[[0, 1, 2, 3]], [[3], [2], [1], [0]], [[0, 2], [1, 3], [0, 2]]]
+)
 def test_merging_ignores_order_batching_and_repeats(spark, tmp_path, batches):
     def reports(rows):
         return valid_reports(local_rows(spark, rows, SCHEMAS["indicator_rows"]))
@@ -94,7 +96,7 @@ def test_merging_ignores_order_batching_and_repeats(spark, tmp_path, batches):
         (refresh_weather_from_new_files, "refreshed_weather", [1, 2, 3, 2, 3]),
     ],
 )
-def test_a_job_that_stops_again_and_again_ends_the_same(spark, awkward_dir, tmp_path, job, name, stops):
+def test_repeated_stops_change_nothing(spark, awkward_dir, tmp_path, job, name, stops):
     for number in stops:
         with stop_after_write(number):
             job(spark, awkward_dir, str(tmp_path))

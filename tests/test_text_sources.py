@@ -26,7 +26,10 @@ def test_indicator_columns_are_bound_by_stripped_name(spark, tmp_path, job_log):
     folder = write_files(tmp_path, {"indicator_rows.csv": content})
     assert_rows(
         indicators.load_indicators(spark, folder, year=2024, indicators=["DEC", "FECIP"]),
-        [("007", 'Sul; "Ação"', None, "DEC", 2024, 1, 1234.5), ("007", "N", "U", "FECIP", 2024, 2, 1.0)],
+        [
+            ("007", 'Sul; "Ação"', None, "DEC", 2024, 1, 1234.5),
+            ("007", "N", "U", "FECIP", 2024, 2, 1.0),
+        ],
     )
     assert "3 rows read, 2 kept" in job_log.text
 
@@ -65,8 +68,8 @@ def test_the_crosswalk_is_latin_1(spark, tmp_path, job_log):
 
 
 def test_each_delivery_is_read_by_its_own_header(spark, tmp_path, job_log):
-    names = ['a;b', '"', '""', 'say "x"', "two\r\n\r\nlines", "NA", "x" * 100_000 + '"' * 20_000]
-    rows = [report(str(number), "DEC", 2026, 3, "1,5", name=name) for number, name in enumerate(names)]
+    names = ["a;b", '"', '""', 'say "x"', "two\r\n\r\nlines", "NA", "x" * 100_000 + '"' * 20_000]
+    rows = [report(str(n), "DEC", 2026, 3, "1,5", name=name) for n, name in enumerate(names)]
     # The last three files are corrupted on purpose.
     files = {
         "quoted.csv": csv_file([HEADER, *rows], "utf-8-sig"),
@@ -89,7 +92,11 @@ def test_each_delivery_is_read_by_its_own_header(spark, tmp_path, job_log):
     )
     assert_rows(
         skipped_files(spark, job_log),
-        [("empty.csv", "empty"), ("no value.csv", "no_column_VlrIndiceEnviado"), ("latin.csv", "not_utf8")],
+        [
+            ("empty.csv", "empty"),
+            ("no value.csv", "no_column_VlrIndiceEnviado"),
+            ("latin.csv", "not_utf8"),
+        ],
     )
 
 

@@ -113,10 +113,14 @@ def test_a_looping_xls_file_is_refused():
 
 
 def test_each_regional_workbook_is_searched_on_its_own(spark, tmp_path, job_log):
-    turned = ["Nome", "População residente", " Cód. UF ", "Código do município"]
+    turned = [
+        ["Nome", "População residente", " Cód. UF ", "Código do município"],
+        ["Itá ", "7.500", "7", "n. 12"],
+        ["X", "9(1)", "7", "1"],
+    ]
     files = {
         "a.xlsx": xlsx_file({"Capa": [["x"]], "Lista": [TITLE, [], POPULATION_HEADER, *towns(2)]}),
-        "b.xlsx": xlsx_file({"M": [turned, ["Itá ", "7.500", "7", "n. 12"], ["X", "9(1)", "7", "1"]]}),
+        "b.xlsx": xlsx_file({"M": turned}),
         "short.xlsx": xlsx_file({"M": [POPULATION_HEADER, *towns(1)]}),
         "title.xlsx": xlsx_file({"M": [[" ".join(TITLE)], POPULATION_HEADER, *towns(2)]}),
         "zero.xlsx": b"",
@@ -184,7 +188,7 @@ def test_a_header_needs_500_codes_below_it(spark, tmp_path, job_log, listed, loa
     [
         ("a.ods", [POPULATION_HEADER, *towns(500)], "no .xls or .xlsx workbook"),
         ("a.xls", [POPULATION_HEADER, *towns(499)], r"Its sheets are \['Folha'\]"),
-        ("a.xls", [[" ".join(TITLE)], POPULATION_HEADER, *towns(500)], "row 0 has no column .*NOME"),
+        ("a.xls", [[" ".join(TITLE)], POPULATION_HEADER, *towns(500)], "row 0 has no .*NOME"),
     ],
 )
 def test_an_unusable_national_workbook_fails(spark, tmp_path, path, rows, message):
