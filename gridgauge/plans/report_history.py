@@ -39,19 +39,20 @@ def indicator_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def set_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successive names and owners of each set, ignoring case, accents and padding."""
-    labelled = with_columns_once(
-        current_series(spark, data_dir, ["DEC"], with_labels=True),
-        folded_name=fold_text(F.col("set_name")),
-        folded_utility=fold_text(F.col("utility")),
-    ).filter((F.col("folded_name") != "") & (F.col("folded_utility") != ""))
-    label = F.struct("folded_name", "folded_utility")
-    versions = group_runs(
-        labelled, ["set_id"], "period", lambda series: F.lag(label).over(series) == label
-    ).agg(
-        F.first(label).alias("label"),
-        period_start(F.min("period")).alias("valid_from"),
-        F.count("*").alias("month_count"),
+    months = current_series(spark, data_dir, ["DEC"], with_labels=True).select(
+        "set_id",
+        F.struct("set_name", "utility").alias("label"),
+        period_start(F.col("period")).alias("valid_from"),
+        F.lit(1).alias("month_count"),
     )
+    # Merging identical spellings first leaves far fewer labels to fold.
+    folded = F.struct(
+        fold_text(F.col("label.set_name")).alias("folded_name"),
+        fold_text(F.col("label.utility")).alias("folded_utility"),
+    )
+    spellings = with_columns_once(_merge_equal_labels(months), label=folded)
+    is_labelled = (F.col("label.folded_name") != "") & (F.col("label.folded_utility") != "")
+    versions = _merge_equal_labels(spellings.filter(is_labelled))
     return versions.select(
         "set_id",
         F.col("run").alias("version"),
@@ -78,3 +79,15 @@ def missing_indicator_months(spark: SparkSession, data_dir: str) -> DataFrame:
         period_start(resumed - 1).alias("last_missing"),
         (resumed - first).alias("month_count"),
     )
+
+
+def _merge_equal_labels(spans: DataFrame) -> DataFrame:
+    """Join each set's successive spans that have the same ``label``."""
+    label = F.col("label")
+    return group_runs(
+        spans, ["set_id"], "valid_from", lambda series: F.lag(label).over(series) == label
+    ).agg(
+        F.first(label).alias("label"),
+        F.min("valid_from").alias("valid_from"),
+        F.sum("month_count").alias("month_count"),
+    )

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from gridgauge.functions import cells, dates, numbers, statistics, text
 from gridgauge.functions.geography import great_circle_km
 from gridgauge.storage.tables import local_rows
+from gridgauge.storage.workspace import materialize
 from tests.support.comparing import rows_of
 
 
 @pytest.fixture
 def check(spark):
     def check_cases(function, cases: dict, kind: str = "string"):
-        inputs = local_rows(spark, [(given,) for given in cases], f"given {kind}")
+        # Stored input makes tasks evaluate the expression; local rows would be left to the planner.
+        inputs = materialize(local_rows(spark, [(given,) for given in cases], f"given {kind}"))
         results = [row[0] for row in rows_of(inputs.select(function(F.col("given"))))]
         assert dict(zip(cases, results)) == cases
 
