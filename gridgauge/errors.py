@@ -9,6 +9,10 @@ class SourceError(GridGaugeError):
     """An input is absent or cannot be used."""
 
 
+class OutputError(GridGaugeError):
+    """Writing to the chosen place would destroy something else."""
+
+
 class SetupError(GridGaugeError):
     """The Spark session lacks a setting that the job needs."""
 

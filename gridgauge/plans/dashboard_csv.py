@@ -1,12 +1,13 @@
 """The CSV form of the outage table that the dashboard reads."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridgauge.errors import OutputError
 from gridgauge.functions.numbers import format_decimal_comma, parse_measure
+from gridgauge.functions.reuse import built_once
 from gridgauge.sources.delimited import DIALECT, UTF_8
+from gridgauge.storage.filesystem import count_matching
 
 # The outage table's columns in order, and the dashboard's header for each.
 HEADERS = {
@@ -30,6 +31,7 @@ HEADERS = {
 _DECIMALS = ("value", "population", "mean_rain_mm", "max_gust_ms")
 _INTEGERS = ("year", "month", "heavy_rain_hours", "station_count")
 _FORMAT = {**DIALECT, "encoding": UTF_8, "lineSep": "\n"}
+_EXPORT_FILES = "{part-*.csv,_*,.*.crc}"
 
 
 def with_decimal_commas(rows: DataFrame) -> DataFrame:
@@ -38,7 +40,13 @@ def with_decimal_commas(rows: DataFrame) -> DataFrame:
 
 
 def write_dashboard_csv(table: DataFrame, folder: str) -> None:
-    """Write the table as a folder of CSV files with decimal commas, replacing older output."""
+    """Write the table as a folder of CSV files with decimal commas, replacing an older export.
+
+    Refuses a folder that holds anything else, since that would be lost too.
+    """
+    spark = table.sparkSession
+    if count_matching(spark, f"{folder}/*") > count_matching(spark, f"{folder}/{_EXPORT_FILES}"):
+        raise OutputError(f"{folder} holds more than an earlier export, so it is not replaced.")
     fields = with_decimal_commas(table.select(*HEADERS)).toDF(*HEADERS.values())
     fields.write.mode("overwrite").options(
         **_FORMAT, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
@@ -61,6 +69,6 @@ def read_dashboard_csv(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _as_text(name: str) -> Column:
     return format_decimal_comma(F.col(name)).alias(name)

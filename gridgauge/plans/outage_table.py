@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridgauge.defaults import HEAVY_RAIN_MM, INDICATORS, YEAR
-from gridgauge.errors import SourceError
 from gridgauge.operators.joins import Lookup, left_join
 from gridgauge.operators.tasks import side_by_side
 from gridgauge.plans.dashboard_csv import (
@@ -24,7 +23,6 @@ from gridgauge.sources.indicators import read_indicators, select_indicators
 from gridgauge.sources.layout import require_source, source_path
 from gridgauge.sources.population import national_population, read_population_sheets
 from gridgauge.sources.stations import read_station_files
-from gridgauge.storage import filesystem
 from gridgauge.storage.workspace import new_folder, observe
 
 log = logging.getLogger(__name__)
@@ -140,9 +138,6 @@ def build(
     """
     paths = asdict(sources)
     side_by_side(spark, *(partial(require_source, spark, paths[name], name) for name in paths))
-    for path in paths.values():
-        if filesystem.contains(spark, output_dir, path):
-            raise SourceError(f"The source {path} would be replaced by an export to {output_dir}.")
     reports = select_indicators(read_indicators(spark, sources.indicator_rows), year, indicators)
     lookups = OutageLookups.for_year(spark, sources, year, heavy_rain_mm)
 

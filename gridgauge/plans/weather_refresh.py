@@ -47,9 +47,8 @@ def refresh_weather_from_new_files(
     """Store the weather of the early files, add the late ones, and show what they touched."""
     files = station_files(spark, data_dir, year)
     store = WeatherStore(spark, output_dir or new_folder(spark, "state-weather"))
-    cutoff = F.lit(first_run_at.isoformat()).cast("timestamp_ntz")
-    store.add(files.filter(F.col("modified_at") < cutoff))
-    store.add(files)
+    store.refresh(files.filter(F.col("modified_at") < first_run_at.isoformat()))
+    store.refresh(files)
     outcome = (
         F.when(F.col("first_run") > 0, "inserted")
         .when(F.col("last_run") > 0, "updated")
@@ -75,12 +74,24 @@ class WeatherStore:
         path = f"{self.folder}/state_months"
         return PartitionedTable(self.spark, path, _WEATHER_SCHEMA, "year_month")
 
+    def refresh(self, archive: DataFrame) -> None:
+        """Take in what is new among all the files of an archive.
+
+        Paths and times alone show when the first new file arrived. Filtering on that lets the
+        scan skip the content of all earlier files.
+        """
+        if self._finished_runs():
+            arrived = F.col("modified_at")
+            first_new = self._not_taken(archive).agg(F.min(arrived).cast("string")).first()[0]
+            archive = archive.filter(arrived.isNull() | (arrived >= first_new))
+        self.add(archive)
+
     def add(self, files: DataFrame) -> None:
         """Parse the files that the ledger lacks, and revise the state-months that they reach."""
         run = len(self._finished_runs())
         if run:
             self._publish(run - 1)
-            files = files.join(self._ledger().select("file_path").distinct(), "file_path", "anti")
+            files = self._not_taken(files)
         totals = file_months(files, self.heavy_rain_mm)
         totals.write.mode("overwrite").parquet(self._run_folder(run))
         self._publish(run)
@@ -115,6 +126,9 @@ class WeatherStore:
             reach["months"], lambda stored: stored.join(affected, keys, "anti").unionByName(fresh)
         )
 
+    def _not_taken(self, files: DataFrame) -> DataFrame:
+        return files.join(self._ledger().select("file_path").distinct(), "file_path", "anti")
+
     def _ledger(self) -> DataFrame:
         reader = self.spark.read.schema(_LEDGER_SCHEMA).option("basePath", f"{self.folder}/ledger")
         return reader.parquet(*self._finished_runs())

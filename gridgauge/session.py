@@ -11,6 +11,8 @@ SETTINGS = {
     # Raw text compresses tenfold and is costly to parse, so modest inputs deserve many tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A row of a landed file table is a whole file, so the usual 4096 rows can fill a heap.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Split a hot join key even where that costs a later step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for each column expression triples the time to build a plan.

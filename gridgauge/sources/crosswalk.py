@@ -1,11 +1,11 @@
 """The crosswalk: many-to-many links from sets to the municipalities that they serve."""
 
 import logging
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridgauge.functions.reuse import built_once
 from gridgauge.functions.text import clean
 from gridgauge.sources.delimited import LATIN_1, read_delimited
 from gridgauge.sources.layout import is_landed, read_landed, source_path
@@ -81,6 +81,6 @@ def report_fanout(links: DataFrame) -> None:
     )
 
 
-@cache
+@built_once
 def _cleaned_columns() -> tuple[Column, ...]:
     return tuple(clean(F.col(name)).alias("state" if name == "uf" else name) for name in HEADERS)

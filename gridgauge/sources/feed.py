@@ -1,13 +1,13 @@
 """The live feed: hourly messages from stations, and the register of those stations."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridgauge.functions.dates import hour_at, parse_date, parse_hour_of_day, timestamp_of
 from gridgauge.functions.numbers import parse_measure
+from gridgauge.functions.reuse import built_once
 from gridgauge.functions.text import clean
 from gridgauge.operators.ordering import greatest_row
 from gridgauge.operators.shaping import with_columns_once
@@ -85,13 +85,13 @@ def observed_at() -> Column:
     return timestamp_of(F.col("hour")).alias("observed_at")
 
 
-@cache
+@built_once
 def _typed_fields() -> dict[str, Column]:
     hour = hour_at(parse_date(F.col("date_text")), parse_hour_of_day(F.col("hour_text")))
     return {"hour": hour} | {name: parse_measure(F.col(text)) for name, text in MEASURES.items()}
 
 
-@cache
+@built_once
 def _register_columns() -> tuple[Column, ...]:
     return (
         F.col("station_code"),

@@ -11,11 +11,13 @@ from gridgauge.errors import SourceError
 from gridgauge.operators.shaping import spread
 from gridgauge.sources.layout import FILE_SCHEMA, is_landed, require_path
 from gridgauge.storage import filesystem
-from gridgauge.storage.tables import local_rows
+from gridgauge.storage.tables import local_rows, overwrite_table
 from gridgauge.storage.workspace import new_folder, observe
 
 log = logging.getLogger(__name__)
 
+_FILES_NAMED_IN_WARNING = 10
+
 
 def read_files(spark: SparkSession, path: str, extensions: Sequence[str]) -> DataFrame:
     """A landed table of files, or a raw folder, which must hold a file with such an extension."""
@@ -57,10 +59,9 @@ def glob_choice(options: Sequence) -> str:
 
 def as_file_rows(scan: DataFrame, path_parts: int) -> DataFrame:
     """Give the rows of a ``binaryFile`` scan or stream the columns of a landed table."""
-    modified_at = F.to_utc_timestamp("modificationTime", F.current_timezone())
     return scan.select(
         _path_end(path_parts),
-        modified_at.cast("timestamp_ntz").alias("modified_at"),
+        F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )
 
@@ -69,27 +70,18 @@ def report_skipped(verdicts: DataFrame, kind: str) -> int:
     """Store the ``file_path`` and ``reason`` of each skipped file, warn, and count them.
 
     Rows without a reason are files that were read. The list goes to a table because it can be
-    as long as the input; the warning says where that is.
+    as long as the input. The warning names the first few, and says where the rest are.
     """
-    skipped, observation = observe(
-        verdicts.filter(F.col("reason").isNotNull()).select("file_path", "reason"),
-        files=F.count("*"),
-        reasons=F.sort_array(F.collect_set("reason")),
-        example=F.min("file_path"),
-    )
+    skipped = verdicts.select("file_path", "reason").dropna(subset="reason")
+    observed, observation = observe(skipped, files=F.count("*"))
     folder = new_folder(verdicts.sparkSession, "skipped-files")
-    skipped.write.parquet(folder)
-    found = observation.get
-    if found["files"]:
-        log.warning(
-            "Skipped %d %s (%s), such as %s. Each is listed with its reason in %s",
-            found["files"],
-            kind,
-            ", ".join(found["reasons"]),
-            found["example"],
-            folder,
-        )
-    return found["files"]
+    stored = overwrite_table(observed, folder)
+    count = observation.get["files"]
+    if count:
+        first = stored.orderBy("file_path").take(_FILES_NAMED_IN_WARNING)
+        named = "".join(f"\n  {path}: {reason}" for path, reason in first)
+        log.warning("Skipped %d %s, listed with reasons in %s%s", count, kind, folder, named)
+    return count
 
 
 def _path_end(parts: int) -> Column:

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from gridgauge.defaults import INDICATORS, REPORT_YEARS, YEAR
 from gridgauge.functions.dates import parse_publication_date
 from gridgauge.functions.numbers import parse_grouped_number, parse_whole_number
+from gridgauge.functions.reuse import built_once
 from gridgauge.functions.text import clean
 from gridgauge.operators.shaping import with_columns_once
 from gridgauge.sources.delimited import UTF_8, read_delimited
@@ -134,7 +134,7 @@ def report_filters(rows: DataFrame, year: int, indicators: Sequence[str]) -> Non
     log.info("Indicators: %d rows read, %d kept for %d", audit.rows_read, audit.rows_kept, year)
 
 
-@cache
+@built_once
 def _typed_columns() -> dict[str, Column]:
     return {
         "set_id": clean(F.col("set_id")),

@@ -1,7 +1,6 @@
 """Municipal population, from workbooks whose table starts at an unknown sheet and row."""
 
 import logging
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from gridgauge.errors import SourceError
 from gridgauge.functions.cells import contains_all, municipality_code, position_of, row_has_tokens
 from gridgauge.functions.numbers import parse_grouped_number
+from gridgauge.functions.reuse import built_once
 from gridgauge.functions.text import clean, fold_text, is_missing
 from gridgauge.sources.files import report_skipped
 from gridgauge.sources.layout import is_landed, read_landed, source_path
@@ -192,12 +192,12 @@ def _rows_below(rows: DataFrame, headers: DataFrame) -> DataFrame:
     return rows.join(headers, _SHEET).filter(F.col("row_index") > F.col("header_row"))
 
 
-@cache
+@built_once
 def _looks_like_header() -> Column:
     return row_has_tokens(F.col("cells"), HEADER_TOKENS)
 
 
-@cache
+@built_once
 def _header_traits() -> tuple[Column, ...]:
     def find(tokens: tuple[str, ...]) -> Column:
         return position_of(F.col("names"), lambda name: contains_all(name, tokens))
@@ -208,13 +208,13 @@ def _header_traits() -> tuple[Column, ...]:
     )
 
 
-@cache
+@built_once
 def _is_kept() -> Column:
     has_codes = ~is_missing(_cell("state_column")) & ~is_missing(_cell("code_column"))
     return has_codes & parse_grouped_number(_cell("population_column")).isNotNull()
 
 
-@cache
+@built_once
 def _population_columns() -> tuple[Column, ...]:
     return (
         municipality_code(_cell("state_column"), _cell("code_column")).alias("municipality_code"),

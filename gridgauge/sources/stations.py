@@ -6,7 +6,7 @@ order of the columns differs between files, so each is read by its own header.
 
 import operator
 from collections.abc import Sequence
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from gridgauge.errors import SourceError
 from gridgauge.functions.cells import metadata_value, position_of
 from gridgauge.functions.dates import hour_at, parse_date, parse_hour_of_day, timestamp_of
 from gridgauge.functions.numbers import parse_measure
+from gridgauge.functions.reuse import built_once
 from gridgauge.functions.text import strip
 from gridgauge.operators.shaping import spread, with_columns_once
 from gridgauge.sources.delimited import LATIN_1
@@ -187,7 +188,7 @@ def require_readable(verdicts: DataFrame, year: int) -> int:
     return found
 
 
-@cache
+@built_once
 def _metadata() -> dict[str, Column]:
     preamble = F.col("preamble")
     texts = {name: metadata_value(preamble, key) for name, key in TEXT_KEYS.items()}
@@ -195,7 +196,7 @@ def _metadata() -> dict[str, Column]:
     return texts | {name: parse_measure(text) for name, text in measures.items()}
 
 
-@cache
+@built_once
 def _positions() -> dict[str, Column]:
     def find(pattern: str) -> Column:
         return position_of(F.col("header"), lambda name: name.rlike(pattern))
@@ -203,7 +204,7 @@ def _positions() -> dict[str, Column]:
     return {name: find(pattern) for name, pattern in COLUMN_PATTERNS.items()}
 
 
-@cache
+@built_once
 def _typed_cells() -> dict[str, Column]:
     return {
         "day": parse_date(F.get("cells", "date_position")),

@@ -30,6 +30,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """How many paths a glob pattern matches."""
+    filesystem, location = _locate(spark, pattern)
+    return len(filesystem.globStatus(location) or ())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, or ``''`` if there is no such file."""
     filesystem, location = _locate(spark, path)

@@ -52,7 +52,7 @@ def assert_matches_definition(actual: DataFrame | pa.Table, name: str, data_dir:
 
 def skipped_files(spark: SparkSession, job_log: pytest.LogCaptureFixture) -> DataFrame:
     """The table of skipped files that the last such warning points to."""
-    return spark.read.parquet(re.findall(r"with its reason in (\S+)", job_log.text)[-1])
+    return spark.read.parquet(re.findall(r"with reasons in (\S+)", job_log.text)[-1])
 
 
 def _tolerant(value):

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from gridgauge import cli
-from gridgauge.errors import SourceError
+from gridgauge.errors import OutputError, SourceError
 from gridgauge.plans import audits, states, weather
 from gridgauge.plans.outage_table import (
     SourcePaths,
@@ -114,7 +114,7 @@ def test_the_table_is_built_exported_and_reported(spark, raw_dir, tmp_path, job_
     assert "20;N;U;4300002;Beta;RS;2025;1;NumCon;3000,0;120000,0;10,0;7,5;2;2" in records
     assert "30;N;U;4200003;;SC;2025;2;FEC;0,5;;;;;" in records
     for line in (
-        "Skipped 1 station files (empty)",
+        "2025/4.csv: empty",
         "1 rows without municipality",
         "2 rows without population",
         "2 rows without weather",
@@ -155,14 +155,14 @@ def test_any_text_and_number_survives_the_export(spark, raw_dir, tmp_path):
 
 
 def test_a_rerun_replaces_older_output(spark, raw_dir, tmp_path):
-    output = write_files(tmp_path / "export", {"stale.csv": b"stale"})
+    output = write_files(tmp_path / "export", {"part-9.csv": b"stale", "_temporary/0": b""})
     build(spark, SourcePaths.in_folder(spark, raw_dir), output, 2025, ["FECIP"], heavy_rain_mm=9)
     records = exported_records(Path(output))
     assert [(record[8], record[13]) for record in records] == [("FECIP", "3")] * 2
 
 
 def test_an_unusable_source_leaves_older_output_alone(spark, raw_dir, tmp_path):
-    output = write_files(tmp_path / "export", {"earlier.csv": b"earlier"})
+    output = write_files(tmp_path / "export", {"part-0.csv": b"earlier"})
     sources = SourcePaths.in_folder(spark, raw_dir)
     write_parquet(tmp_path / "wrong.parquet", "feed_stations", [])
     for fault, message in [
@@ -172,11 +172,11 @@ def test_an_unusable_source_leaves_older_output_alone(spark, raw_dir, tmp_path):
     ]:
         with pytest.raises(SourceError, match=message):
             build(spark, replace(sources, **fault), output)
-    assert Path(output, "earlier.csv").exists()
+    assert Path(output, "part-0.csv").exists()
 
 
 def test_the_export_may_not_replace_a_source(spark, raw_dir):
-    with pytest.raises(SourceError, match="would be replaced"):
+    with pytest.raises(OutputError, match="not replaced"):
         build_outage_table(spark, raw_dir, raw_dir)
     assert Path(raw_dir, "indicator_rows.csv").exists()
 
