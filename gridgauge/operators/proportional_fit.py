@@ -5,14 +5,22 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridgauge.operators.joins import splittable_join
+from gridgauge.operators.joins import BROADCAST_LIMIT_BYTES, splittable_join
 from gridgauge.storage.workspace import materialize
 
+# What a row of factors takes beside its key.
+_ROW_BYTES = 32
 
-def fit_to_margins(cells: DataFrame, margins: Mapping[str, str], passes: int) -> DataFrame:
+
+def fit_to_margins(
+    cells: DataFrame,
+    margins: Mapping[str, str],
+    passes: int,
+    broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
     """Give each cell an ``amount``, starting from 1 and scaling to both margins in each pass.
 
-    ``margins`` maps each of the two key columns, in the order of scaling, to the column that
+    ``margins`` maps each of the two text keys, in the order of scaling, to the column that
     holds the positive total for that key. An amount is always the product of one factor per
     key, so the passes only compute factors, by sums that split a hot key over many tasks.
     """
@@ -20,15 +28,22 @@ def fit_to_margins(cells: DataFrame, margins: Mapping[str, str], passes: int) ->
         raise ValueError("Fitting takes at least one pass.")
     first, second = margins
     cells = materialize(cells)
+    # A key's table of factors has the same size in every pass, so it is measured once.
+    sizes = (F.count_distinct(key) * (F.max(F.octet_length(key)) + _ROW_BYTES) for key in margins)
+    size_bytes = dict(zip(margins, cells.agg(*map(F.zeroifnull, sizes)).first()))
 
     def factors(key: str, weighted: DataFrame) -> DataFrame:
         return weighted.groupBy(key).agg((F.max(margins[key]) / F.sum("_factor")).alias("_factor"))
 
+    def attach(rows: DataFrame, key: str, table: DataFrame) -> DataFrame:
+        if size_bytes[key] <= broadcast_limit_bytes:
+            return rows.join(F.broadcast(table), key)
+        return splittable_join(rows, table, [key])
+
     weighted = cells.withColumn("_factor", F.lit(1.0))
     for _ in range(passes):
         first_factors = materialize(factors(first, weighted))
-        second_factors = factors(second, splittable_join(cells, first_factors, [first]))
-        weighted = splittable_join(cells, second_factors, [second])
+        weighted = attach(cells, second, factors(second, attach(cells, first, first_factors)))
 
-    scaled = splittable_join(weighted, first_factors.toDF(first, "_other"), [first])
+    scaled = attach(weighted, first, first_factors.toDF(first, "_other"))
     return scaled.select(*cells.columns, (F.col("_factor") * F.col("_other")).alias("amount"))

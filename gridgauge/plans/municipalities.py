@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from gridgauge.defaults import INDICATORS, YEAR
 from gridgauge.functions.statistics import correlation, ratio_if_positive, slope
 from gridgauge.operators.joins import splittable_join
+from gridgauge.operators.tasks import side_by_side
 from gridgauge.plans.outage_parts import OutageParts, mean_parts, pooled_mean
+from gridgauge.storage.workspace import materialize
 
 # The smallest population of each size class.
 BAND_STARTS = (0, 5_000, 20_000, 100_000, 500_000)
@@ -52,7 +54,8 @@ def duration_by_population_band(
 
 def municipality_profiles(parts: OutageParts, indicators: Sequence[str] = INDICATORS) -> DataFrame:
     """Profile the municipalities served by a set that reported one of the indicators."""
-    sets = parts.values(indicators).groupBy("set_id").agg(*mean_parts("DEC"), *mean_parts("FEC"))
+    totals = parts.values(indicators).groupBy("set_id").agg(*mean_parts("DEC"), *mean_parts("FEC"))
+    sets, towns = side_by_side(parts.spark, lambda: materialize(totals), parts.municipalities)
     served = parts.crosswalk().select("set_id", "municipality_code").dropna().distinct()
     outages = (
         splittable_join(served, sets, ["set_id"])
@@ -63,7 +66,7 @@ def municipality_profiles(parts: OutageParts, indicators: Sequence[str] = INDICA
             pooled_mean("FEC").alias("mean_fec"),
         )
     )
-    return outages.join(parts.municipalities(), "municipality_code", "left").select(
+    return outages.join(towns, "municipality_code", "left").select(
         "municipality_code",
         "municipality_name",
         "population",

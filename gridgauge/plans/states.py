@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridgauge.defaults import INDICATORS, OUTAGE_INDICATORS, YEAR
 from gridgauge.functions.statistics import ratio_if_positive
 from gridgauge.operators.bootstrap import bootstrap_mean_interval
+from gridgauge.operators.tasks import side_by_side
 from gridgauge.plans.current_values import current_series
 from gridgauge.plans.outage_parts import (
     OutageParts,
@@ -139,7 +140,7 @@ def rank_states(parts: OutageParts, indicator: str) -> DataFrame:
     municipalities. It is there to show how much that choice matters.
     """
     reports, copies = F.col("reports"), F.col("copies")
-    sets = (
+    totals = (
         parts.values([indicator])
         .groupBy("set_id")
         .agg(
@@ -148,8 +149,9 @@ def rank_states(parts: OutageParts, indicator: str) -> DataFrame:
             F.sum(reports).alias("reports"),
         )
     )
+    sets, state_copies = side_by_side(parts.spark, lambda: materialize(totals), parts.state_copies)
     states = (
-        sets.join(parts.state_copies().dropna(subset="state"), "set_id")
+        sets.join(state_copies.dropna(subset="state"), "set_id")
         .groupBy("state")
         .agg(
             pooled_mean().alias("mean_value"),

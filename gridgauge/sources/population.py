@@ -139,7 +139,7 @@ def header_candidates(rows: DataFrame, min_rows: int) -> DataFrame:
     """Score the rows that look like a header, and mark the one to use in each workbook."""
     candidates = (
         rows.filter(_looks_like_header())
-        .withColumn("names", F.transform("cells", fold_text))
+        .withColumn("names", _folded_cells())
         .select(*_SHEET, "sheet_name", "row_index", *_header_traits())
     )
     # Counting up each column in one pass avoids pairing every candidate with every later row.
@@ -197,6 +197,11 @@ def _looks_like_header() -> Column:
     return row_has_tokens(F.col("cells"), HEADER_TOKENS)
 
 
+@built_once
+def _folded_cells() -> Column:
+    return F.transform("cells", fold_text)
+
+
 @built_once
 def _header_traits() -> tuple[Column, ...]:
     def find(tokens: tuple[str, ...]) -> Column:

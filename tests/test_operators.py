@@ -20,6 +20,7 @@ from gridgauge.operators.joins import Lookup, left_join, salted_left_join, split
 from gridgauge.operators.kmeans import refine_clusters
 from gridgauge.operators.nearest import nearest_neighbours
 from gridgauge.operators.ordering import with_running_totals
+from gridgauge.operators.proportional_fit import fit_to_margins
 from gridgauge.storage.tables import local_rows
 from tests.support.comparing import assert_rows, rows_of
 
@@ -170,6 +171,14 @@ def test_bootstrap_bounds_lie_near_the_true_percentiles(spark, units_per_block):
     assert_rows(intervals(rows[::-1]), result)
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
+def test_a_full_table_fits_both_margins_at_once(spark, broadcast_limit):
+    rows = [(f"r{height}", f"c{width}", height, width) for height in (1, 3) for width in (2, 4, 6)]
+    cells = local_rows(spark, rows, "row string, column string, height double, width double")
+    fitted = fit_to_margins(cells, {"row": "height", "column": "width"}, 2, broadcast_limit)
+    assert_rows(fitted, [(*row, row[2] / 4 * row[3]) for row in rows])
+
+
 def test_least_squares_tells_unique_fits_from_the_rest(spark):
     xy = np.random.default_rng(0).normal(size=(50, 2)) * [1e-3, 1e4] + [5, 1e6]
     rows = [("plane", x, y, 1 + 200 * x - 3e-4 * y) for x, y in xy]
