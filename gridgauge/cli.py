@@ -1,4 +1,4 @@
-"""The command line: build the outage table, or run any job on a data folder."""
+"""The command line: build the outage table, land raw sources, or run any job."""
 
 import argparse
 import inspect
@@ -10,6 +10,7 @@ from gridgauge.errors import GridGaugeError
 from gridgauge.jobs import JOBS
 from gridgauge.plans.outage_table import SourcePaths, build
 from gridgauge.session import build_session
+from gridgauge.sources.landing import land_sources
 
 log = logging.getLogger("gridgauge")
 
@@ -46,6 +47,11 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--codes", nargs="+", default=INDICATORS, help="indicators to keep")
     building.add_argument("--heavy-rain-mm", type=float, default=HEAVY_RAIN_MM)
 
+    landing = commands.add_parser("land", help="store a folder's raw sources as Parquet tables")
+    landing.set_defaults(command=_land)
+    landing.add_argument("raw_dir", metavar="RAW_DIR")
+    landing.add_argument("landed_dir", metavar="LANDED_DIR")
+
     running = commands.add_parser("run", help="run one job on a data folder")
     running.set_defaults(command=_run)
     running.add_argument("job", choices=_JOBS, metavar="JOB")
@@ -69,6 +75,10 @@ def _build(arguments: argparse.Namespace) -> None:
     build(build_session(), sources, arguments.output_dir, *parameters)
 
 
+def _land(arguments: argparse.Namespace) -> None:
+    land_sources(build_session(), arguments.raw_dir, arguments.landed_dir)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = _JOBS[arguments.job]
     given = {"year": arguments.year, "output_dir": arguments.output_dir}

@@ -40,12 +40,15 @@ def crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_crosswalk(spark: SparkSession, path: str) -> DataFrame:
-    """Read and clean the crosswalk from a landed table or from Latin-1 CSV."""
+    """Read and clean the crosswalk."""
+    return read_crosswalk_rows(spark, path).select(*_cleaned_columns())
+
+
+def read_crosswalk_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw crosswalk rows from a landed table or from Latin-1 CSV."""
     if is_landed(path):
-        rows = read_landed(spark, path, "set_municipalities")
-    else:
-        rows = read_delimited(spark, path, HEADERS, LATIN_1)
-    return rows.select(*_cleaned_columns())
+        return read_landed(spark, path, "set_municipalities")
+    return read_delimited(spark, path, HEADERS, LATIN_1)
 
 
 def set_states(links: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from gridgauge.sources.files import read_files, report_skipped
 from gridgauge.sources.indicators import HEADERS, OPTIONAL_COLUMNS, type_reports
 from gridgauge.sources.layout import source_path
 
+EXTENSIONS = ("csv", "CSV")
+
 # A field is any number of quoted stretches (a doubled quote joins two), then unquoted text.
 _FIELD = r'(?:"[^"]*+")*+(?:[^;\r\n]++|\r(?!\n))*+'
 # A record starts anywhere but at a leading byte-order mark, an empty line or the file's end.
@@ -32,7 +34,7 @@ def delivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder or landed table of files into raw indicator rows, reporting skipped files."""
-    files = inspect_deliveries(read_files(spark, path, ("csv", "CSV")))
+    files = inspect_deliveries(read_files(spark, path, EXTENSIONS))
     report_skipped(files, "indicator files")
     return split_deliveries(files)
 

@@ -38,13 +38,18 @@ SCHEMAS = {
 }
 
 
+def find_source(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Where the data folder keeps a source, if it does, preferring the landed form."""
+    paths = (f"{data_dir}/{name}{ending}" for ending in (".parquet", ".csv", ""))
+    return next((path for path in paths if filesystem.exists(spark, path)), None)
+
+
 def source_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where the data folder keeps a source, preferring the landed form."""
-    for ending in (".parquet", ".csv", ""):
-        path = f"{data_dir}/{name}{ending}"
-        if filesystem.exists(spark, path):
-            return path
-    raise SourceError(f"{data_dir} has no {name}.parquet, {name}.csv or folder {name}.")
+    """Where the data folder keeps a source that it must have."""
+    path = find_source(spark, data_dir, name)
+    if path is None:
+        raise SourceError(f"{data_dir} has no {name}.parquet, {name}.csv or folder {name}.")
+    return path
 
 
 def is_landed(path: str) -> bool:

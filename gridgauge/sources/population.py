@@ -92,6 +92,7 @@ def read_population_sheets(spark: SparkSession, path: str) -> DataFrame:
         return read_landed(spark, path, "population_sheets")
     rows = read_workbooks(spark, path, list(READERS))
     report_skipped(rows, "workbooks")
+    # A damaged workbook keeps its empty row, so that no other edition silently takes its place.
     return rows.drop("reason")
 
 

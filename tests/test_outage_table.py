@@ -4,10 +4,12 @@ import csv
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from gridgauge import cli
 from gridgauge.errors import OutputError, SourceError
+from gridgauge.operators.joins import Lookup
 from gridgauge.plans import audits, states, weather
 from gridgauge.plans.outage_table import (
     SourcePaths,
@@ -28,7 +30,7 @@ from tests.support.building import (
     write_tables,
     xlsx_file,
 )
-from tests.support.comparing import assert_rows
+from tests.support.comparing import assert_matches_definition, assert_rows, defined_table, rows_of
 
 WEATHER = (10.0, 7.5, 2, 2)
 NOTHING = (None,) * 5
@@ -140,6 +142,14 @@ def test_jobs_on_raw_files(spark, raw_dir, job, expected):
     assert_rows(job(spark, raw_dir), expected)
 
 
+@pytest.mark.parametrize("job", [build_outage_table, stream_outage_table])
+@pytest.mark.usefixtures("like_a_cluster")
+def test_lookups_too_large_to_broadcast_give_the_same_table(spark, awkward_dir, monkeypatch, job):
+    measure = Lookup.of
+    monkeypatch.setattr(Lookup, "of", lambda rows: replace(measure(rows), size_bytes=10**12))
+    assert_matches_definition(job(spark, awkward_dir), "outage_table", awkward_dir)
+
+
 def test_any_text_and_number_survives_the_export(spark, raw_dir, tmp_path):
     names = ["a\r\nb", "a\rb", " 0.10 ", "#c", '"', 'a\\"b;', "ação", "x" * 5000]
     values = ["1e23", "-1,5e-7", "12345678,9", "0", "1e7", ",001", "1e-320", "1e300"]
@@ -200,6 +210,31 @@ def test_building_from_the_command_line(command_line, raw_dir, tmp_path):
     assert len(exported_records(tmp_path / "export")) == 8
 
 
+def test_the_sample_gives_the_same_table_raw_and_landed_again(
+    spark, command_line, sample_dir, tmp_path
+):
+    def rows(name: str) -> list[tuple]:
+        return rows_of(pq.read_table(f"{sample_dir}/{name}.parquet"))
+
+    national = defined_table("preferred_workbook", sample_dir)["file_path"][0].as_py()
+    sheets = {}
+    for path, _, name, _, cells in sorted(rows("population_sheets")):
+        if path == national:
+            sheets.setdefault(name, []).append([cell or "" for cell in cells])
+    # The names in the crosswalk are never used, and not all of them fit Latin-1.
+    links = [(set_id, code, "é", state) for set_id, code, _, state in rows("set_municipalities")]
+    files = {
+        "indicator_rows.csv": csv_file([indicators.HEADERS.values(), *rows("indicator_rows")]),
+        "set_municipalities.csv": csv_file([crosswalk.HEADERS.values(), *links], "latin-1"),
+        "population_sheets/national.xlsx": xlsx_file(sheets),
+        **{f"station_files/{path}": content for path, _, content in rows("station_files")},
+    }
+    raw, landed = write_files(tmp_path / "raw", files), str(tmp_path / "landed")
+    assert command_line("land", raw, landed) == 0
+    for data_dir in (raw, landed):
+        assert_matches_definition(build_outage_table(spark, data_dir), "outage_table", sample_dir)
+
+
 def test_running_a_job_from_the_command_line(spark, command_line, raw_dir, tmp_path, capsys):
     saved = tmp_path / "audit"
     status = command_line("run", "indicator_filter_audit", raw_dir, "--year=2024", "--save", saved)
