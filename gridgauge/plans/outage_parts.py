@@ -36,7 +36,7 @@ class OutageParts:
         """Each distinct value of a set, indicator and month, with its number of ``reports``."""
         return (
             self.reports(indicators)
-            .groupBy("set_id", "indicator", "month", "value")
+            .groupBy("set_id", "indicator", "year", "month", "value")
             .agg(F.count("*").alias("reports"))
         )
 

@@ -35,12 +35,12 @@ def state_scorecard(spark: SparkSession, data_dir: str, year: int = YEAR) -> Dat
     parts = OutageParts(spark, data_dir, year)
     sets = materialize(
         parts.values()
-        .groupBy("set_id")
+        .groupBy("year", "set_id")
         .agg(*mean_parts("DEC"), *mean_parts("FEC"), month_bits().alias("months"))
     )
     outages = (
         sets.join(parts.set_states(), "set_id")
-        .groupBy("state")
+        .groupBy("year", "state")
         .agg(
             pooled_mean("DEC").alias("mean_dec"),
             pooled_mean("FEC").alias("mean_fec"),
@@ -50,7 +50,7 @@ def state_scorecard(spark: SparkSession, data_dir: str, year: int = YEAR) -> Dat
     rain = F.when(has_month(F.col("months"), F.col("month")), F.col("mean_rain_mm"))
     with_rain = (
         outages.join(parts.weather(), "state", "left")
-        .groupBy("state", "mean_dec", "mean_fec")
+        .groupBy("year", "state", "mean_dec", "mean_fec")
         .agg(F.avg(rain).alias("mean_rain_mm"))
     )
     # The exact median is safe here: only the codes of one workbook sheet have a population.
@@ -142,7 +142,7 @@ def rank_states(parts: OutageParts, indicator: str) -> DataFrame:
     reports, copies = F.col("reports"), F.col("copies")
     totals = (
         parts.values([indicator])
-        .groupBy("set_id")
+        .groupBy("year", "set_id")
         .agg(
             *mean_parts(),
             F.sum(F.col("value") * reports).alias("reported_sum"),
@@ -152,7 +152,7 @@ def rank_states(parts: OutageParts, indicator: str) -> DataFrame:
     sets, state_copies = side_by_side(parts.spark, lambda: materialize(totals), parts.state_copies)
     states = (
         sets.join(state_copies.dropna(subset="state"), "set_id")
-        .groupBy("state")
+        .groupBy("year", "state")
         .agg(
             pooled_mean().alias("mean_value"),
             F.count("*").alias("set_count"),
@@ -164,6 +164,6 @@ def rank_states(parts: OutageParts, indicator: str) -> DataFrame:
 
 
 def _rank_among_states(mean: str) -> Column:
-    """Greatest first, over one row per state. Rounding lets equal means tie despite noise."""
-    rank = F.rank().over(Window.orderBy(F.round(mean, 6).desc()))
+    """Greatest first, over a row per state and year. Rounding lets equal means tie."""
+    rank = F.rank().over(Window.partitionBy("year").orderBy(F.round(mean, 6).desc()))
     return F.when(F.isnotnull(mean), rank.cast("long"))

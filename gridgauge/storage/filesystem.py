@@ -1,5 +1,8 @@
 """Small file operations through Hadoop, so that any store Spark can read will do."""
 
+import time
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -58,6 +61,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Give files modification times that rise by a second each, ending now."""
+    now = int(time.time())
+    for seconds_ago, path in enumerate(reversed(paths)):
+        filesystem, location = _locate(spark, path)
+        filesystem.setTimes(location, (now - seconds_ago) * 1000, -1)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

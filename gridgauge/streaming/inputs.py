@@ -48,9 +48,14 @@ def replay(
     if not is_landed(path) or len(rows.inputFiles()) < batches:
         path = f"{job_folder}/arrivals"
         if not filesystem.is_complete(spark, path):
-            pieces = batches * spark.sparkContext.defaultParallelism
-            rows.write.mode("overwrite").option(
-                "maxRecordsPerFile", math.ceil(rows.count() / pieces)
-            ).parquet(path)
+            _cut_into_files(rows, path, batches * spark.sparkContext.defaultParallelism)
         rows = read_landed(spark, path, name)
     return watch_table(spark, path, name, math.ceil(len(rows.inputFiles()) / batches))
+
+
+def _cut_into_files(rows: DataFrame, folder: str, count: int) -> None:
+    """A stream takes files oldest first, so dating them by name keeps the rows' stored order."""
+    spark = rows.sparkSession
+    rows_per_file = math.ceil(rows.count() / count)
+    rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    filesystem.date_in_order(spark, sorted(filesystem.matching_paths(spark, f"{folder}/part-*")))

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridgauge.defaults import HEAVY_RAIN_MM, YEAR
-from gridgauge.plans.outage_table import OUTAGE_SCHEMA, OutageLookups, SourcePaths
+from gridgauge.plans.outage_table import (
+    OUTAGE_SCHEMA,
+    OutageLookups,
+    SourcePaths,
+    balance_for_writing,
+)
 from gridgauge.sources.indicators import select_indicators
 from gridgauge.streaming.inputs import replay
 from gridgauge.streaming.job import StreamJob
@@ -39,5 +44,5 @@ class OutageTableJob(StreamJob):
         return self.spark.read.schema(OUTAGE_SCHEMA).parquet(self.path)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        table = self.lookups.attach(select_indicators(stream, self.year))
+        table = self.lookups.attach(balance_for_writing(select_indicators(stream, self.year)))
         return table.writeStream.format("parquet").option("path", self.path)

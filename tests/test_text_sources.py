@@ -70,7 +70,7 @@ def test_the_crosswalk_is_latin_1(spark, tmp_path, job_log):
 def test_each_delivery_is_read_by_its_own_header(spark, tmp_path, job_log):
     names = ["a;b", '"', '""', 'say "x"', "two\r\n\r\nlines", "NA", "x" * 100_000 + '"' * 20_000]
     rows = [report(str(n), "DEC", 2026, 3, "1,5", name=name) for n, name in enumerate(names)]
-    # The last three files are corrupted on purpose.
+    # The last three files are made up to be unusable.
     files = {
         "quoted.csv": csv_file([HEADER, *rows], "utf-8-sig"),
         "turned #1.CSV": b"\n" + csv_file([HEADER[::-1], rows[0][::-1], [], ["x"]]).rstrip(),

@@ -36,7 +36,7 @@ def test_every_kind_of_xlsx_cell(spark, tmp_path, job_log):
         '<c t="str"><f>A1</f><v>N/A</v></c></row>'
     )
     workbook = xlsx_file({"Vazia": [], "Dados": data, "Fim": [["", "z"]]}, shared)
-    # All but the first file are corrupted or misnamed on purpose.
+    # All but the first file are made up to be damaged or misnamed.
     files = {"a.xlsx": workbook, "cut.xlsx": workbook[:-40], "old.xls": b"x", "b.XLSX": workbook}
     folder = write_tables(tmp_path, regional_workbooks=file_rows(files))
     assert_rows(
@@ -105,7 +105,7 @@ def test_every_kind_of_xls_cell():
 
 
 def test_a_looping_xls_file_is_refused():
-    # Corrupted on purpose: the directory's sector is made its own successor.
+    # Made-up damage: the directory's sector becomes its own successor.
     content = bytearray(legacy_workbook())
     content[516:520] = struct.pack("<I", 1)
     with pytest.raises(ValueError, match="loops"):
