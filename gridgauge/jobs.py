@@ -100,6 +100,7 @@ JOBS = (
     states.rank_states_by_frequency,
     states.consumer_weighted_state_means,
     states.state_scorecard,
+    states.state_rank_sensitivity,
     states.state_year_over_year,
     states.state_duration_intervals,
     upsert.upsert_indicator_deliveries,

@@ -55,7 +55,7 @@ def backfill(
     Each year is committed on its own, and stays if the run stops later. Returns the table.
     """
     folders = {year: f"{table_dir}/year={year}" for year in years}
-    pending = [y for y in years if rebuild or not filesystem.is_complete(spark, folders[y])]
+    pending = [y for y in years if rebuild or not filesystem.is_marked(spark, folders[y])]
 
     def read_weather() -> DataFrame:
         files = read_station_archive(spark, sources.station_files, pending)
@@ -72,6 +72,7 @@ def backfill(
         if str(year) in staged.partitions() or filesystem.exists(spark, folders[year]):
             table = lookups.attach(staged.read([year])).drop("year")
             table.write.mode("overwrite").parquet(folders[year])
+            filesystem.mark(spark, folders[year])
             log.info("Stored the outage table of %d", year)
 
     if pending:

@@ -1,12 +1,13 @@
 """Which states have the longest and the most frequent power cuts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridgauge.defaults import INDICATORS, OUTAGE_INDICATORS, YEAR
+from gridgauge.defaults import OUTAGE_INDICATORS, YEAR
 from gridgauge.functions.statistics import ratio_if_positive
 from gridgauge.operators.bootstrap import bootstrap_mean_interval
-from gridgauge.operators.tasks import side_by_side
 from gridgauge.plans.current_values import current_series
 from gridgauge.plans.outage_parts import (
     OutageParts,
@@ -88,19 +89,23 @@ def state_duration_intervals(spark: SparkSession, data_dir: str, year: int = YEA
 
 
 def consumer_weighted_state_means(
-    spark: SparkSession, data_dir: str, year: int = YEAR
+    spark: SparkSession,
+    data_dir: str,
+    year: int = YEAR,
+    indicators: Sequence[str] = OUTAGE_INDICATORS,
 ) -> DataFrame:
     """Each outage indicator's mean per state, weighting a set's month by its consumers."""
     parts = OutageParts(spark, data_dir, year)
+    codes = [*indicators, "NumCon"]
     set_months = (
-        parts.values()
+        parts.values(codes)
         .groupBy("set_id", "month")
-        .agg(*(F.avg(value_of(code)).alias(code) for code in INDICATORS))
+        .agg(*(F.avg(value_of(code)).alias(code) for code in codes))
         .join(parts.set_states(), "set_id")
     )
     weight = F.col("NumCon")
     return (
-        set_months.unpivot(["state", "NumCon"], list(OUTAGE_INDICATORS), "indicator", "value")
+        set_months.unpivot(["state", "NumCon"], list(indicators), "indicator", "value")
         .dropna()
         .groupBy("state", "indicator")
         .agg(
@@ -111,6 +116,19 @@ def consumer_weighted_state_means(
     )
 
 
+def state_rank_sensitivity(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Each state's rank by duration if sets count equally, by municipalities or by consumers."""
+    weighted = consumer_weighted_state_means(spark, data_dir, year, ["DEC"])
+    means = rank_states_by_duration(spark, data_dir, year).join(weighted, "state", "left")
+    ranks = {
+        "rank_by_sets": F.col("state_rank"),
+        "rank_by_municipalities": _rank_among_states("row_mean"),
+        "rank_by_consumers": _rank_among_states("weighted_mean"),
+    }
+    ranked = means.withColumn("year", F.lit(year)).withColumns(ranks)
+    return ranked.select("state", *ranks, (F.greatest(*ranks) - F.least(*ranks)).alias("spread"))
+
+
 def state_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's monthly duration and frequency against a year earlier, over the same sets."""
     same_month = Window.partitionBy("set_id", "indicator", "month").orderBy("year")
@@ -140,7 +158,7 @@ def rank_states(parts: OutageParts, indicator: str) -> DataFrame:
     municipalities. It is there to show how much that choice matters.
     """
     reports, copies = F.col("reports"), F.col("copies")
-    totals = (
+    sets = (
         parts.values([indicator])
         .groupBy("year", "set_id")
         .agg(
@@ -149,9 +167,8 @@ def rank_states(parts: OutageParts, indicator: str) -> DataFrame:
             F.sum(reports).alias("reports"),
         )
     )
-    sets, state_copies = side_by_side(parts.spark, lambda: materialize(totals), parts.state_copies)
     states = (
-        sets.join(state_copies.dropna(subset="state"), "set_id")
+        sets.join(parts.state_copies().dropna(subset="state"), "set_id")
         .groupBy("year", "state")
         .agg(
             pooled_mean().alias("mean_value"),

@@ -49,11 +49,10 @@ class CurrentValueStore:
 
     def start(self, reports: DataFrame) -> None:
         """Write the starting table from valid reports, unless an earlier run finished that."""
-        marker = f"{self.path}/_STARTED"
-        if not filesystem.exists(self.spark, marker):
+        if not filesystem.is_marked(self.spark, self.path, "STARTED"):
             winners = greatest_row(reports, REPORT_KEY, PRECEDENCE)
             self._table.replace(_stored_form(winners.withColumn("outcome", F.lit("unchanged"))))
-            filesystem.write_text(self.spark, marker, "")
+            filesystem.mark(self.spark, self.path, "STARTED")
 
     def merge(self, reports: DataFrame) -> None:
         """Let valid reports compete with the stored rows, rewriting only the months they name.

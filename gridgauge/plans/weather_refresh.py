@@ -61,7 +61,7 @@ def refresh_weather_from_new_files(
 class WeatherStore:
     """Monthly state weather, and a ledger of every file taken with its monthly totals.
 
-    The ledger is several hundred times smaller than the files, and is all that a later run needs.
+    At a dozen rows per file, the ledger is all that a later run needs of the earlier files.
     """
 
     spark: SparkSession
@@ -94,12 +94,12 @@ class WeatherStore:
             files = self._not_taken(files)
         totals = file_months(files, self.heavy_rain_mm)
         totals.write.mode("overwrite").parquet(self._run_folder(run))
+        filesystem.mark(self.spark, self._run_folder(run))
         self._publish(run)
 
     def _publish(self, run: int) -> None:
         """Carry a run from the ledger into the table, unless that has been done."""
-        marker = f"{self._run_folder(run)}/_PUBLISHED"
-        if filesystem.exists(self.spark, marker):
+        if filesystem.is_marked(self.spark, self._run_folder(run), "PUBLISHED"):
             return
         ledger = self._ledger()
         taken = ledger.filter(F.col("run") == run)
@@ -109,7 +109,7 @@ class WeatherStore:
             lambda: self._revise(affected, ledger),
             lambda: report_skipped(taken, "station files"),
         )
-        filesystem.write_text(self.spark, marker, "")
+        filesystem.mark(self.spark, self._run_folder(run), "PUBLISHED")
 
     def _revise(self, affected: DataFrame, ledger: DataFrame) -> None:
         """Compute the affected state-months anew from the ledger, and keep all others."""
@@ -134,8 +134,7 @@ class WeatherStore:
         return reader.parquet(*self._finished_runs())
 
     def _finished_runs(self) -> list[str]:
-        markers = filesystem.matching_paths(self.spark, f"{self._run_folder('*')}/_SUCCESS")
-        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+        return filesystem.marked_folders(self.spark, self._run_folder("*"))
 
     def _run_folder(self, run: int | str) -> str:
         return f"{self.folder}/ledger/run={run}"

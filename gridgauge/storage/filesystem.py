@@ -12,9 +12,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to this folder ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
+def mark(spark: SparkSession, folder: str, stage: str = "COMPLETE") -> None:
+    """Record that the work on a folder has reached a stage. Overwriting the folder undoes that."""
+    write_text(spark, f"{folder}/_{stage}", "")
+
+
+def is_marked(spark: SparkSession, folder: str, stage: str = "COMPLETE") -> bool:
+    """Whether ``mark`` has recorded the stage for this folder."""
+    return exists(spark, f"{folder}/_{stage}")
+
+
+def marked_folders(spark: SparkSession, pattern: str, stage: str = "COMPLETE") -> list[str]:
+    """The folders that match a glob pattern and have reached the stage."""
+    return [marker.rsplit("/", 1)[0] for marker in matching_paths(spark, f"{pattern}/_{stage}")]
 
 
 def contains(spark: SparkSession, folder: str, path: str) -> bool:

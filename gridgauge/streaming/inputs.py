@@ -47,8 +47,9 @@ def replay(
         rows = read_landed(spark, path, name)
     if not is_landed(path) or len(rows.inputFiles()) < batches:
         path = f"{job_folder}/arrivals"
-        if not filesystem.is_complete(spark, path):
+        if not filesystem.is_marked(spark, path):
             _cut_into_files(rows, path, batches * spark.sparkContext.defaultParallelism)
+            filesystem.mark(spark, path)
         rows = read_landed(spark, path, name)
     return watch_table(spark, path, name, math.ceil(len(rows.inputFiles()) / batches))
 

@@ -73,6 +73,7 @@ DEFINITIONS = {
     states.rank_states_by_duration: "states_by_duration",
     states.rank_states_by_frequency: "states_by_frequency",
     states.consumer_weighted_state_means: "consumer_weighted_state_means",
+    states.state_rank_sensitivity: "state_rank_sensitivity",
     states.state_scorecard: "state_scorecard",
     states.state_year_over_year: "state_year_over_year",
     upsert.upsert_indicator_deliveries: "values_after_deliveries",

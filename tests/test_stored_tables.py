@@ -130,7 +130,7 @@ def test_a_backfill_finishes_and_rebuilds_year_by_year(spark, awkward_dir, tmp_p
     backfill(spark, sources, folder, years=[2023, 2024])
     finished = data_files(tmp_path / "year=2023")
     # A year whose write stopped before its commit ended has files but no marker.
-    (tmp_path / "year=2024/_SUCCESS").unlink()
+    (tmp_path / "year=2024/_COMPLETE").unlink()
     unfinished = data_files(tmp_path / "year=2024")
     assert_matches_definition(backfill(spark, sources, folder), "outages_of_all_years", awkward_dir)
     assert data_files(tmp_path / "year=2023") == finished
