@@ -16,27 +16,32 @@ MIN_DONOR_DISTANCE_KM = 1.0
 
 
 def peak_24_hour_rain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each live station's wettest 24 hours that end in each month; the earliest on ties."""
-    day_so_far = Window.partitionBy("station_code").orderBy("hour").rangeBetween(-23, 0)
-    day = day_of(F.col("hour"))
+    """Each live station's wettest 24 hours that end in each month; the earliest on ties.
+
+    Every month is searched on its own, with a copy of the last 23 hours before it. So a task
+    never holds more than a month of one station, however long its history.
+    """
+    own_month, month_reached = (F.trunc(day_of(F.col("hour") + h), "month") for h in (0, 23))
+    station_month = ["station_code", "month_start"]
+    day_so_far = Window.partitionBy(station_month).orderBy("hour").rangeBetween(-23, 0)
     totals = (
         feed_readings(spark, data_dir, ["rain_mm"])
         .dropna(subset="rain_mm")
+        .withColumn("month_start", F.explode(F.array_distinct(F.array(own_month, month_reached))))
         .select(
-            "station_code",
-            F.year(day).cast("long").alias("year"),
-            F.month(day).cast("long").alias("month"),
+            *station_month,
             "hour",
             F.sum("rain_mm").over(day_so_far).alias("rain_24h_mm"),
             F.count("*").over(day_so_far).alias("hours_counted"),
         )
+        .filter(F.col("month_start") == own_month)
     )
     wettest_first = F.struct(-F.round("rain_24h_mm", 6), "hour", "rain_24h_mm", "hours_counted")
-    peaks = totals.groupBy("station_code", "year", "month").agg(F.min(wettest_first).alias("peak"))
+    peaks = totals.groupBy(station_month).agg(F.min(wettest_first).alias("peak"))
     return peaks.select(
         "station_code",
-        "year",
-        "month",
+        F.year("month_start").cast("long").alias("year"),
+        F.month("month_start").cast("long").alias("month"),
         timestamp_of(F.col("peak.hour")).alias("ended_at"),
         "peak.rain_24h_mm",
         "peak.hours_counted",

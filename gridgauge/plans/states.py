@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridgauge.defaults import OUTAGE_INDICATORS, YEAR
 from gridgauge.functions.statistics import ratio_if_positive
 from gridgauge.operators.bootstrap import bootstrap_mean_interval
+from gridgauge.operators.tasks import side_by_side
 from gridgauge.plans.current_values import current_series
 from gridgauge.plans.outage_parts import (
     OutageParts,
@@ -34,11 +35,14 @@ def rank_states_by_frequency(spark: SparkSession, data_dir: str, year: int = YEA
 def state_scorecard(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """One line per state: outage duration and frequency with ranks, rain, and median town size."""
     parts = OutageParts(spark, data_dir, year)
-    sets = materialize(
+    set_totals = (
         parts.values()
         .groupBy("year", "set_id")
         .agg(*mean_parts("DEC"), *mean_parts("FEC"), month_bits().alias("months"))
     )
+    sets, weather, links = side_by_side(
+        spark, lambda: materialize(set_totals), lambda: materialize(parts.weather()), parts.links
+    )
     outages = (
         sets.join(parts.set_states(), "set_id")
         .groupBy("year", "state")
@@ -50,14 +54,13 @@ def state_scorecard(spark: SparkSession, data_dir: str, year: int = YEAR) -> Dat
     )
     rain = F.when(has_month(F.col("months"), F.col("month")), F.col("mean_rain_mm"))
     with_rain = (
-        outages.join(parts.weather(), "state", "left")
+        outages.join(weather, "state", "left")
         .groupBy("year", "state", "mean_dec", "mean_fec")
         .agg(F.avg(rain).alias("mean_rain_mm"))
     )
     # The exact median is safe here: only the codes of one workbook sheet have a population.
     town_sizes = (
-        parts.links()
-        .join(sets, "set_id", "semi")
+        links.join(sets, "set_id", "semi")
         .select("state", "municipality_code", "population")
         .dropna()
         .distinct()

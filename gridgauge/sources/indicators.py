@@ -78,7 +78,7 @@ def select_indicators(
     rows: DataFrame, years: int | Sequence[int] = YEAR, indicators: Sequence[str] = INDICATORS
 ) -> DataFrame:
     """Type the raw rows of the given years and indicators that have a month and a value."""
-    in_scope = in_years(with_indicators(rows, indicators), years)
+    in_scope = with_indicators(in_years(rows, years), indicators)
     measured = F.col("month").between(1, 12) & F.col("value").isNotNull()
     return type_reports(in_scope).filter(measured).select(*INDICATOR_COLUMNS)
 
@@ -91,7 +91,9 @@ def with_indicators(rows: DataFrame, indicators: Sequence[str]) -> DataFrame:
 def in_years(rows: DataFrame, years: int | Sequence[int]) -> DataFrame:
     """Keep the raw rows of one year, or of several."""
     wanted = [years] if isinstance(years, int) else years
-    return rows.filter(_typed_columns()["year"].isin(*wanted))
+    # A scan cannot test a parsed year, but it can skip the blocks that plainly name other years.
+    is_other = F.col("year_text").isin([str(year) for year in REPORT_YEARS if year not in wanted])
+    return rows.filter(~is_other & _typed_columns()["year"].isin(*wanted))
 
 
 def valid_reports(rows: DataFrame, indicators: Sequence[str] | None = None) -> DataFrame:

@@ -129,11 +129,10 @@ def only_station_files(files: DataFrame, years: Sequence[int] = ()) -> DataFrame
 
 def inspect_files(files: DataFrame, preamble_lines: int = PREAMBLE_LINES) -> DataFrame:
     """One row per file: its metadata, column positions and body, or the ``reason`` to skip it."""
-    text = F.decode("file_bytes", LATIN_1)
-    text = F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
+    head_and_body = F.split(F.decode("file_bytes", LATIN_1), r"\r\n?|\n", preamble_lines + 2)
     parts = F.col("parts")
     header_line, body = F.get(parts, preamble_lines), F.get(parts, preamble_lines + 1)
-    sections = with_columns_once(files, parts=F.split(text, "\n", preamble_lines + 2)).select(
+    sections = with_columns_once(files, parts=head_and_body).select(
         "file_path",
         F.substring("file_path", 1, 4).try_cast("long").alias("folder_year"),
         (parts == F.array(F.lit(""))).alias("is_empty"),
@@ -162,7 +161,7 @@ def hourly_readings(inspected: DataFrame, keep_every_file: bool = False) -> Data
     With ``keep_every_file``, blank lines and files without readings leave a row of nulls, so
     that a single pass can account for all files.
     """
-    lines = F.when(F.isnull("reason"), F.split("body", "\n"))
+    lines = F.when(F.isnull("reason"), _lines(F.col("body")))
     about_file = ("file_path", "folder_year", "reason", *STATION_COLUMNS)
     rows = inspected.select(*about_file, *COLUMN_PATTERNS, F.explode_outer(lines).alias("line"))
     if not keep_every_file:
@@ -188,6 +187,11 @@ def require_readable(verdicts: DataFrame, year: int) -> int:
     return found
 
 
+def _lines(text: Column) -> Column:
+    """Splitting at a single character needs no pattern matching, so that case is set apart."""
+    return F.when(text.contains("\r"), F.split(text, "[\r\n]+")).otherwise(F.split(text, "\n"))
+
+
 @built_once
 def _metadata() -> dict[str, Column]:
     preamble = F.col("preamble")

@@ -46,17 +46,13 @@ class FeedIngestJob(StreamJob):
         received_on = F.col("received_at").cast("date")
         days = messages.agg(F.collect_set(received_on)).first()[0]
         known = self.messages.read(days).filter(F.col("batch") < batch_id).select("message_id")
-        typed = type_messages(messages, _MEASURES)
-        route = (
-            F.when(F.isnull("station_code") | F.isnull("hour"), "invalid")
-            .when(F.col("delay_seconds") > LATE_AFTER_SECONDS, "late")
-            .otherwise("timely")
-        )
+        # Copies are dropped within each task first, so that no message floods the join.
         new = (
-            typed.join(known, "message_id", "anti")
-            .distinct()
-            .withColumn("delay_seconds", F.floor(delay_seconds()).cast("long"))
-            .withColumns({"observed_at": observed_at(), "route": route, "received_on": received_on})
+            type_messages(messages, _MEASURES)
+            .dropDuplicates(["message_id"])
+            .join(known, "message_id", "anti")
+            .transform(with_route)
+            .withColumns({"observed_at": observed_at(), "received_on": received_on})
         )
         self.messages.append(new.select(*_RESULT, "received_on"), batch_id, split_by=["route"])
 
@@ -64,6 +60,17 @@ class FeedIngestJob(StreamJob):
         return stream.writeStream.foreachBatch(self.take)
 
 
+def with_route(messages: DataFrame) -> DataFrame:
+    """Add each typed message's ``delay_seconds``, rounded down, and its ``route``."""
+    route = (
+        F.when(F.isnull("station_code") | F.isnull("hour"), "invalid")
+        .when(F.col("delay_seconds") > LATE_AFTER_SECONDS, "late")
+        .otherwise("timely")
+    )
+    delayed = messages.withColumn("delay_seconds", F.floor(delay_seconds()).cast("long"))
+    return delayed.withColumn("route", route)
+
+
 def delay_seconds() -> Column:
     """The exact time from the hour that a typed message observed to its receipt."""
     return (F.col("received_at") - timestamp_of(F.col("hour"))).cast("decimal(18, 6)")

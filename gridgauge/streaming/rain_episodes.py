@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from gridgauge.defaults import HEAVY_RAIN_MM
 from gridgauge.functions.dates import day_of, timestamp_of
 from gridgauge.functions.statistics import count_at_least
-from gridgauge.operators.runs import group_chains
-from gridgauge.storage.workspace import materialize_measuring
+from gridgauge.operators.joins import Lookup, left_join
+from gridgauge.sources.feed import latest_readings
 from gridgauge.streaming.inputs import replay
 from gridgauge.streaming.job import StreamJob
 from gridgauge.streaming.reading_log import ReadingLog, with_adjacent_days
@@ -66,18 +66,19 @@ class RainEpisodesJob(StreamJob):
     def _redo(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         is_touched = F.col("last_hour") >= F.col("first_change") - MAX_PAUSE_HOURS
         redo_from = F.min(F.least("first_change", F.when(is_touched, F.col("first_hour"))))
-        starts, earliest = materialize_measuring(
+        starts = Lookup.of(
             changes.join(stored, "station_code", "left")
             .groupBy("station_code")
-            .agg(redo_from.alias("redo_from")),
-            day=day_of(F.min("redo_from")),
+            .agg(redo_from.alias("redo_from"))
         )
-        kept = stored.join(starts, "station_code", "left").filter(
+        kept = left_join(stored, starts, ["station_code"]).filter(
             F.isnull("redo_from") | (F.col("last_hour") < F.col("redo_from"))
         )
-        days = self.readings.table.dates_from(earliest["day"])
-        recent = self.readings.in_force(days).join(starts, "station_code")
-        redone = rain_episodes(recent.filter(F.col("hour") >= F.col("redo_from")))
+        # One station's late message reopens old days, but only its own hours are shuffled again.
+        log = self.readings.table
+        days = log.dates_from(starts.rows.agg(day_of(F.min("redo_from"))).first()[0])
+        messages = left_join(log.read(days), starts, ["station_code"]).filter("hour >= redo_from")
+        redone = rain_episodes(latest_readings(messages, ["rain_mm"]))
         end_month = F.trunc(day_of(F.col("last_hour")), "month")
         return kept.drop("redo_from").unionByName(redone.withColumn("end_month", end_month))
 
@@ -88,7 +89,10 @@ class RainEpisodesJob(StreamJob):
 def rain_episodes(readings: DataFrame) -> DataFrame:
     """Chain the wet hours among readings that hold one row per station and hour."""
     rain = F.col("rain_mm")
-    chains = group_chains(readings.filter(rain > 0), ["station_code"], "hour", MAX_PAUSE_HOURS)
+    # The extra minute keeps a pause of exactly the longest length inside the session.
+    pause = f"{MAX_PAUSE_HOURS} hours 1 minute"
+    session = F.session_window(F.timestamp_seconds(F.col("hour") * 3600), pause)
+    chains = readings.filter(rain > 0).groupBy("station_code", session)
     return chains.agg(
         F.min("hour").alias("first_hour"),
         F.max("hour").alias("last_hour"),
@@ -96,4 +100,4 @@ def rain_episodes(readings: DataFrame) -> DataFrame:
         F.sum(rain).alias("total_rain_mm"),
         F.max(rain).alias("peak_rain_mm"),
         count_at_least(rain, HEAVY_RAIN_MM).alias("heavy_rain_hours"),
-    ).drop("run")
+    ).drop("session_window")

@@ -87,6 +87,11 @@ def test_a_ranking_reads_only_the_columns_it_needs(spark, sample_dir, plan_of):
     assert not re.search("set_name|utility|published_text|crosswalk_name", scanned)
 
 
+def test_other_years_are_ruled_out_in_the_scan(spark, sample_dir, plan_of):
+    plan = plan_of(states.consumer_weighted_state_means(spark, sample_dir, year=2024))
+    assert re.search(r"PushedFilters: .*Not\(In\(year_text, \[2020,2021,2022,2023,2025,", plan)
+
+
 def test_hot_groups_are_reduced_before_the_shuffle(spark, sample_dir, plan_of):
     assert "partial_max" in plan_of(current_values.current_indicator_values(spark, sample_dir))
     top_ten = continuity.worst_sets_per_state(spark, sample_dir)
