@@ -14,6 +14,7 @@ from gridgauge.functions.text import WHITE_SPACE
 _DIGITS = r"\A[0-9]+\z"
 _EVERYDAY_MEASURE = r"\A-?(?:[0-9]{1,18}[.,]?|[.,][0-9])[0-9]{0,18}\z"
 _EVERYDAY_GROUPED = r"\A-?(?:[0-9][0-9.]{0,18},?|,[0-9])[0-9]{0,18}\z"
+_THOUSANDS = r"(?U)\A\s*[+-]?[1-9][0-9]{0,2}\.[0-9]{3}\s*\z"
 _ANY_NUMBER = r"(?U)\A\s*[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 
 
@@ -35,6 +36,11 @@ def parse_measure(text: Column) -> Column:
     return _parse_decimal(text, _EVERYDAY_MEASURE, text)
 
 
+def parse_decimal_point(text: Column) -> Column:
+    """A number whose one dot cannot mark thousands, such as ``1.57`` or ``0.125``; else null."""
+    return F.when(text.contains(".") & ~text.rlike(_THOUSANDS), _any_number(text))
+
+
 def format_decimal_comma(number: Column) -> Column:
     """The shortest text that keeps the value, without exponent: ``0,5`` or ``12000000,0``."""
     # Spark prints this range without an exponent.

@@ -12,11 +12,13 @@ from gridgauge.plans import (
     municipalities,
     outage_table,
     quarantine,
+    rain_indices,
     report_history,
     service_areas,
     sketches,
     source_quality,
     states,
+    trends,
     upsert,
     weather,
     weather_effects,
@@ -35,6 +37,7 @@ from gridgauge.sources import (
 from gridgauge.streaming import (
     daily_weather,
     feed_ingest,
+    feed_traffic,
     outage_rows,
     rain_episodes,
     silences,
@@ -77,12 +80,14 @@ JOBS = (
     live_rain.peak_24_hour_rain,
     live_rain.nearest_stations,
     live_rain.fill_rain_from_neighbours,
+    live_rain.check_rain_gauges,
     municipalities.municipality_outage_profile,
     municipalities.population_vs_duration,
     municipalities.duration_by_population_band,
     outage_table.build_outage_table,
     outage_table.export_dashboard_csv,
     quarantine.quarantine_indicator_rows,
+    rain_indices.station_rain_indices,
     report_history.set_label_history,
     report_history.indicator_revision_log,
     report_history.missing_indicator_months,
@@ -101,8 +106,11 @@ JOBS = (
     states.consumer_weighted_state_means,
     states.state_scorecard,
     states.state_rank_sensitivity,
+    states.state_ranks_with_decimal_points,
     states.state_year_over_year,
     states.state_duration_intervals,
+    trends.set_duration_trends,
+    trends.state_change_breakdown,
     upsert.upsert_indicator_deliveries,
     weather.load_state_weather,
     weather.station_month_weather,
@@ -122,6 +130,7 @@ JOBS = (
     seasons.cluster_seasonal_profiles,
     daily_weather.stream_daily_state_weather,
     feed_ingest.stream_feed_ingest,
+    feed_traffic.stream_feed_traffic,
     outage_rows.stream_outage_table,
     rain_episodes.stream_rain_episodes,
     silences.stream_station_silences,

@@ -18,7 +18,7 @@ def annual_set_continuity(spark: SparkSession, data_dir: str, year: int | None =
     duration, frequency = F.col("dec_value"), F.col("fec_value")
     had_outages = duration.isNotNull() & (frequency > 0)
     return (
-        set_months(spark, data_dir, year=year, with_utility=True)
+        set_months(spark, data_dir, years=year, with_utility=True)
         .groupBy("set_id", "year")
         .agg(
             F.max_by("utility", F.when(F.isnotnull("utility"), F.col("month"))).alias("utility"),

@@ -62,12 +62,12 @@ def set_months(
     spark: SparkSession,
     data_dir: str,
     indicators: Sequence[str] = tuple(MEASURE_COLUMNS),
-    year: int | None = None,
+    years: int | Sequence[int] | None = None,
     with_utility: bool = False,
 ) -> DataFrame:
     """The values in force side by side, for every set and month that has one of them."""
     rows = indicator_rows(spark, data_dir)
-    reports = valid_reports(rows if year is None else in_years(rows, year), indicators)
+    reports = valid_reports(rows if years is None else in_years(rows, years), indicators)
     report = F.struct(*PRECEDENCE[: 3 if with_utility else 2])
     # Choosing the winners and turning them into columns share one aggregation.
     winners = reports.groupBy("set_id", "year", "month").agg(

@@ -1,6 +1,6 @@
-"""Rain at the live stations: its peaks, and estimates for the hours that a station missed."""
+"""Rain at the live stations: its peaks, and what the neighbours say of gaps and faulty gauges."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridgauge.defaults import YEAR
@@ -14,6 +14,11 @@ NEIGHBOURS = 3
 # Nearer donors weigh as if they were this far, so that none has an infinite weight.
 MIN_DONOR_DISTANCE_KM = 1.0
 
+# A gauge is suspect if it differs from its neighbours by more than this factor, and the wetter
+# side had more than this much rain in the month.
+SUSPECT_FACTOR = 4
+MIN_TELLING_RAIN_MM = 20.0
+
 
 def peak_24_hour_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live station's wettest 24 hours that end in each month; the earliest on ties.
@@ -64,21 +69,65 @@ def fill_rain_from_neighbours(spark: SparkSession, data_dir: str, year: int = YE
         .filter(F.year(day_of(F.col("hour"))) == year)
         .select("station_code", "hour", "rain_mm")
     )
-    donors = readings.dropna().withColumnRenamed("station_code", "neighbour_code")
+    gaps, neighbours = _hours_without_rain_value(readings), nearest_stations(spark, data_dir)
+    estimates = _with_neighbours_estimate(gaps, readings.dropna(), neighbours, "hour")
+    return estimates.select("station_code", observed_at(), "donor_count", "estimated_rain_mm")
+
+
+def check_rain_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each live station's monthly rain with what its neighbours saw on the same days.
+
+    A blocked gauge sends valid zeros, which no check of a single station can tell from drought.
+    Days are compared by their mean rain per hour reported, so gaps bias neither side.
+    """
+    days = materialize(
+        feed_readings(spark, data_dir, ["rain_mm"])
+        .dropna(subset="rain_mm")
+        .groupBy("station_code", day_of(F.col("hour")).alias("day"))
+        .agg(F.avg("rain_mm").alias("rain_mm"), F.count("*").alias("hours"))
+    )
+    own_days = days.withColumnRenamed("rain_mm", "own_rain_mm")
+    hours = F.col("hours")
+    months = (
+        _with_neighbours_estimate(own_days, days, nearest_stations(spark, data_dir), "day")
+        .filter(F.col("donor_count") > 0)
+        .groupBy("station_code", F.trunc("day", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("days_compared"),
+            F.sum(F.col("own_rain_mm") * hours).alias("measured_mm"),
+            F.sum(F.col("estimated_rain_mm") * hours).alias("expected_mm"),
+        )
+    )
+
+    def dwarfs(larger: str, smaller: str) -> Column:
+        limit = F.greatest(F.col(smaller) * SUSPECT_FACTOR, F.lit(MIN_TELLING_RAIN_MM))
+        return F.round(F.col(larger) - limit, 6) > 0
+
+    verdict = (
+        F.when(dwarfs("expected_mm", "measured_mm"), "too_dry")
+        .when(dwarfs("measured_mm", "expected_mm"), "too_wet")
+        .otherwise("plausible")
+    )
+    return months.withColumn("verdict", verdict)
+
+
+def _with_neighbours_estimate(
+    wanted: DataFrame, measured: DataFrame, neighbours: DataFrame, time: str
+) -> DataFrame:
+    """Add the weighted mean of the neighbours' ``rain_mm`` to each wanted station and time."""
+    donors = measured.select(F.col("station_code").alias("neighbour_code"), time, "rain_mm")
     rain = F.col("rain_mm")
     distance = F.greatest("distance_km", F.lit(MIN_DONOR_DISTANCE_KM))
     weight = F.when(rain.isNotNull(), 1 / (distance * distance))
-    estimates = (
-        _hours_without_rain_value(readings)
-        .join(nearest_stations(spark, data_dir), "station_code")
-        .join(donors, ["neighbour_code", "hour"], "left")
-        .groupBy("station_code", "hour")
+    return (
+        wanted.join(neighbours, "station_code")
+        .join(donors, ["neighbour_code", time], "left")
+        .groupBy(wanted.columns)
         .agg(
             F.count(rain).alias("donor_count"),
             (F.sum(rain * weight) / F.sum(weight)).alias("estimated_rain_mm"),
         )
     )
-    return estimates.select("station_code", observed_at(), "donor_count", "estimated_rain_mm")
 
 
 def _hours_without_rain_value(readings: DataFrame) -> DataFrame:

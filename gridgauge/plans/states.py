@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridgauge.defaults import OUTAGE_INDICATORS, YEAR
+from gridgauge.functions.numbers import parse_decimal_point
 from gridgauge.functions.statistics import ratio_if_positive
 from gridgauge.operators.bootstrap import bootstrap_mean_interval
 from gridgauge.operators.tasks import side_by_side
@@ -19,6 +20,7 @@ from gridgauge.plans.outage_parts import (
     value_of,
 )
 from gridgauge.sources.crosswalk import crosswalk, set_states
+from gridgauge.sources.indicators import indicator_rows, select_indicators
 from gridgauge.storage.workspace import materialize
 
 
@@ -132,6 +134,45 @@ def state_rank_sensitivity(spark: SparkSession, data_dir: str, year: int = YEAR)
     return ranked.select("state", *ranks, (F.greatest(*ranks) - F.least(*ranks)).alias("spread"))
 
 
+def state_ranks_with_decimal_points(
+    spark: SparkSession, data_dir: str, year: int = YEAR, indicator: str = "DEC"
+) -> DataFrame:
+    """Each state's mean and rank as loaded, and if a figure such as ``1.57`` is not read as 157.
+
+    A few such slips are enough to lift a state's mean above those of states that are worse off.
+    """
+    rows = indicator_rows(spark, data_dir)
+    meant = F.col("meant")
+    sets = (
+        select_indicators(rows, year, [indicator], keep=["value_text"])
+        .groupBy("year", "set_id", "month", "value")
+        .agg(F.min(parse_decimal_point(F.col("value_text"))).alias("meant"))
+        .groupBy("year", "set_id")
+        .agg(
+            *mean_parts(),
+            F.sum(F.coalesce(meant, "value")).alias("repaired_sum"),
+            F.count_if(meant != F.col("value")).alias("slips"),
+        )
+    )
+    states = (
+        sets.join(set_states(crosswalk(spark, data_dir)), "set_id")
+        .groupBy("year", "state")
+        .agg(
+            F.sum("slips").alias("slip_count"),
+            pooled_mean().alias("loaded_mean"),
+            (F.sum("repaired_sum") / F.sum("value_count")).alias("repaired_mean"),
+        )
+    )
+    return states.select(
+        "state",
+        "slip_count",
+        "loaded_mean",
+        _rank_among_states("loaded_mean").alias("loaded_rank"),
+        "repaired_mean",
+        _rank_among_states("repaired_mean").alias("repaired_rank"),
+    )
+
+
 def state_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's monthly duration and frequency against a year earlier, over the same sets."""
     same_month = Window.partitionBy("set_id", "indicator", "month").orderBy("year")

@@ -1,6 +1,6 @@
 """How completely stations cover each month, and state weather from the well-covered ones."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,22 +23,12 @@ def screened_state_weather(
 ) -> DataFrame:
     """State weather from archive and live stations, without sentinels, repeats or thin months."""
     columns = ("state", "station_code", "hour", *_MEASURES)
-    archive = without_sentinels(_archive_hours(spark, data_dir, year), _MEASURES)
+    archive = without_sentinels(archive_hours(spark, data_dir, year), _MEASURES)
     live = with_state(feed_readings(spark, data_dir, _MEASURES), feed_stations(spark, data_dir))
     live = live.filter(F.year(day_of(F.col("hour"))) == year)
-    hour = F.col("hour")
-    # With a slot for each hour, one row per day is all that needs shuffling.
-    slots = (F.max(F.when(F.col("slot") == slot, F.col("rain_mm"))) for slot in range(24))
-    days = (
-        archive.select(*columns)
-        .unionByName(live.select(*columns))
-        .dropna(subset="state")
-        .withColumn("slot", F.pmod(hour, 24))
-        .groupBy("state", "station_code", day_of(hour).alias("day"))
-        .agg(F.array(*slots).alias("rains"), F.max("gust_ms").alias("gust_ms"))
-    )
+    pooled = archive.select(*columns).unionByName(live.select(*columns)).dropna(subset="state")
     stations = (
-        days.withColumn("rain_mm", F.explode_outer("rains"))
+        greatest_rain_per_hour(pooled, ["state", "station_code"], F.max("gust_ms").alias("gust_ms"))
         .groupBy("state", "station_code", F.month("day").cast("long").alias("month"))
         .agg(
             F.count("rain_mm").alias("rain_hours"),
@@ -62,7 +52,7 @@ def station_completeness(spark: SparkSession, data_dir: str, year: int = YEAR) -
     # A day's hours are the 24 bits of one number, midnight first, so only days are shuffled.
     bit = F.expr("shiftleft(1, int(23 - pmod(hour, 24)))")
     stations = (
-        _archive_hours(spark, data_dir, year)
+        archive_hours(spark, data_dir, year)
         .groupBy("station_code", "month", F.day(day_of(F.col("hour"))).alias("day"))
         .agg(
             F.count("*").alias("rows"),
@@ -98,7 +88,21 @@ def station_completeness(spark: SparkSession, data_dir: str, year: int = YEAR) -
     )
 
 
-def _archive_hours(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+def greatest_rain_per_hour(readings: DataFrame, keys: Sequence[str], *daily: Column) -> DataFrame:
+    """24 rows for each key and ``day``: an hour's greatest ``rain_mm``, and the daily aggregates.
+
+    With a slot for each hour, one row per day is all that needs shuffling.
+    """
+    slots = (F.max(F.when(F.col("slot") == slot, F.col("rain_mm"))) for slot in range(24))
+    return (
+        readings.withColumn("slot", F.pmod("hour", 24))
+        .groupBy(*keys, day_of(F.col("hour")).alias("day"))
+        .agg(F.array(*slots).alias("rain_mm"), *daily)
+        .withColumn("rain_mm", F.explode_outer("rain_mm"))
+    )
+
+
+def archive_hours(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     """The archive's readings that have a station code and a valid hour within the year."""
     readings = hourly_readings(inspect_files(station_files(spark, data_dir, year)))
     return readings.filter(F.col("year") == year).dropna(subset=["station_code", "hour"])

@@ -75,12 +75,15 @@ def type_reports(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def select_indicators(
-    rows: DataFrame, years: int | Sequence[int] = YEAR, indicators: Sequence[str] = INDICATORS
+    rows: DataFrame,
+    years: int | Sequence[int] = YEAR,
+    indicators: Sequence[str] = INDICATORS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Type the raw rows of the given years and indicators that have a month and a value."""
     in_scope = with_indicators(in_years(rows, years), indicators)
     measured = F.col("month").between(1, 12) & F.col("value").isNotNull()
-    return type_reports(in_scope).filter(measured).select(*INDICATOR_COLUMNS)
+    return type_reports(in_scope, keep).filter(measured).select(*keep, *INDICATOR_COLUMNS)
 
 
 def with_indicators(rows: DataFrame, indicators: Sequence[str]) -> DataFrame:

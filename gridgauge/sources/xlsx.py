@@ -39,7 +39,7 @@ def _cells(sheet: Element, shared: list[str]) -> Iterator[tuple[int, int, str]]:
     row_number = 0
     for row in sheet.iterfind("{*}sheetData/{*}row"):
         row_number, column_number = int(row.get("r", row_number + 1)), 0
-        for cell in row.iterfind("{*}c"):
+        for cell in _children(row, "c"):
             address = _ADDRESS.fullmatch(cell.get("r", ""))
             if address:
                 row_number, column_number = int(address[2]), _column_number(address[1])
@@ -49,22 +49,31 @@ def _cells(sheet: Element, shared: list[str]) -> Iterator[tuple[int, int, str]]:
 
 
 def _column_number(letters: str) -> int:
-    return sum((ord(letter) - 64) * 26**power for power, letter in enumerate(reversed(letters)))
+    number = 0
+    for letter in letters:
+        number = 26 * number + ord(letter) - ord("A") + 1
+    return number
 
 
 def _cell_text(cell: Element, shared: list[str]) -> str:
     if cell.get("t") == "inlineStr":
-        return "".join(map(_rich_text, cell.iterfind("{*}is")))
-    stored = cell.findtext("{*}v", "")
+        return "".join(map(_rich_text, _children(cell, "is")))
+    stored = "".join(value.text or "" for value in _children(cell, "v"))
     return shared[int(stored)] if stored and cell.get("t") == "s" else _unescape(stored)
 
 
 def _rich_text(item: Element) -> str:
     """Plain text or formatted runs, without the phonetic hints that may stand beside them."""
-    pieces = item.findall("{*}t") + item.findall("{*}r/{*}t")
+    pieces = (piece for run in (item, *_children(item, "r")) for piece in _children(run, "t"))
     return "".join(_unescape(piece.text or "") for piece in pieces)
 
 
+def _children(parent: Element, name: str) -> list[Element]:
+    """Naming the parent's own namespace spares the slow search that a wildcard needs."""
+    namespace, brace, _ = parent.tag.rpartition("}")
+    return parent.findall(namespace + brace + name)
+
+
 def _unescape(text: str) -> str:
     """Resolve escapes such as ``_x000D_``, each of which is one UTF-16 code unit."""
     if "_x" not in text:

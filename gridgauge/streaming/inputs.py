@@ -33,22 +33,29 @@ def watch_station_folder(
 
 
 def replay(
-    spark: SparkSession, data_dir: str, name: str, job_folder: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    job_folder: str,
+    batches: int = REPLAY_BATCHES,
+    order_by: str | None = None,
 ) -> DataFrame:
     """Stream the rows of a stored source, unchanged, in about this many batches.
 
-    A table of many files is streamed where it lies. Any other source is first cut into files
-    under the job's folder, once, so that a resumed job meets the same files again.
+    A table of many files is streamed where it lies, unless it is to be put in order. Any other
+    source is first cut into files under the job's folder, once, so that a resumed job meets the
+    same files again.
     """
     path = source_path(spark, data_dir, name)
     if name == "indicator_rows":
         rows = read_indicators(spark, path)
     else:
         rows = read_landed(spark, path, name)
-    if not is_landed(path) or len(rows.inputFiles()) < batches:
+    if order_by or not is_landed(path) or len(rows.inputFiles()) < batches:
         path = f"{job_folder}/arrivals"
         if not filesystem.is_marked(spark, path):
-            _cut_into_files(rows, path, batches * spark.sparkContext.defaultParallelism)
+            ordered = rows.orderBy(order_by) if order_by else rows
+            _cut_into_files(ordered, path, batches * spark.sparkContext.defaultParallelism)
             filesystem.mark(spark, path)
         rows = read_landed(spark, path, name)
     return watch_table(spark, path, name, math.ceil(len(rows.inputFiles()) / batches))

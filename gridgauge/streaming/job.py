@@ -1,10 +1,11 @@
 """What all streaming jobs have in common.
 
-Corrections and redeliveries count however late they come, so no watermark may drop input, and
-Spark's state store could never forget anything. These jobs keep their state in partitioned
-tables instead, of which each batch reads and rewrites only the parts that it can affect.
+For most of them, corrections and redeliveries count however late they come. No watermark may
+then drop input, so Spark's state store could never forget anything. Such jobs keep their state
+in partitioned tables, of which each batch reads and rewrites only the parts that it can affect.
 """
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from gridgauge.storage.tables import PartitionedTable
 from gridgauge.storage.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A stream, its checkpoint and its tables, all under one folder.
@@ -31,7 +34,11 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that has arrived so far, stop, and return the stored result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        query = self.start(stream, availableNow=True)
+        query.awaitTermination()
+        for progress in query.recentProgress:
+            if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                log.warning("Batch %d left out input behind the watermark", progress.batchId)
         return self.read()
 
     @abstractmethod

@@ -13,10 +13,12 @@ from gridgauge.plans import (
     municipalities,
     outage_table,
     quarantine,
+    rain_indices,
     report_history,
     service_areas,
     source_quality,
     states,
+    trends,
     upsert,
     weather,
     weather_effects,
@@ -27,6 +29,7 @@ from gridgauge.sources import crosswalk, deliveries, feed, indicators, populatio
 from gridgauge.streaming import (
     daily_weather,
     feed_ingest,
+    feed_traffic,
     outage_rows,
     rain_episodes,
     silences,
@@ -56,12 +59,14 @@ DEFINITIONS = {
     live_rain.peak_24_hour_rain: "peak_24_hour_rain",
     live_rain.nearest_stations: "nearest_stations",
     live_rain.fill_rain_from_neighbours: "rain_estimates",
+    live_rain.check_rain_gauges: "rain_gauge_checks",
     municipalities.municipality_outage_profile: "municipality_outage_profile",
     municipalities.population_vs_duration: "population_vs_duration",
     municipalities.duration_by_population_band: "duration_by_population_band",
     outage_table.build_outage_table: "outage_table",
     outage_table.export_dashboard_csv: "exported_outages",
     quarantine.quarantine_indicator_rows: "quarantined_rows",
+    rain_indices.station_rain_indices: "station_rain_indices",
     report_history.set_label_history: "set_label_history",
     report_history.indicator_revision_log: "indicator_revision_log",
     report_history.missing_indicator_months: "missing_indicator_months",
@@ -75,7 +80,10 @@ DEFINITIONS = {
     states.consumer_weighted_state_means: "consumer_weighted_state_means",
     states.state_rank_sensitivity: "state_rank_sensitivity",
     states.state_scorecard: "state_scorecard",
+    states.state_ranks_with_decimal_points: "state_ranks_with_decimal_points",
     states.state_year_over_year: "state_year_over_year",
+    trends.set_duration_trends: "set_duration_trends",
+    trends.state_change_breakdown: "state_change_breakdown",
     upsert.upsert_indicator_deliveries: "values_after_deliveries",
     weather.load_state_weather: "state_weather",
     weather.station_month_weather: "station_month_weather",
@@ -102,6 +110,7 @@ DEFINITIONS = {
     stations.station_file_layouts: "station_file_layouts",
     daily_weather.stream_daily_state_weather: "daily_state_weather",
     feed_ingest.stream_feed_ingest: "routed_messages",
+    feed_traffic.stream_feed_traffic: "feed_traffic",
     outage_rows.stream_outage_table: "outage_table",
     rain_episodes.stream_rain_episodes: "rain_episodes",
     silences.stream_station_silences: "station_silences",

@@ -66,6 +66,12 @@ def test_grouped_numbers_lose_every_dot(check):
     check(numbers.parse_grouped_number, valid | junk)
 
 
+def test_a_dot_is_a_decimal_point_only_if_it_cannot_mark_thousands(check):
+    points = {"1.57": 1.57, " 0.125": 0.125, ".500": 0.5, "1234.567": 1234.567, "-2.5": -2.5}
+    others = ["1.234", "-12.000 ", "1.234,5", "1.234.567", "1,57", "157", ".", "", None]
+    check(numbers.parse_decimal_point, points | dict.fromkeys(others))
+
+
 def test_measures_agree_with_python_on_random_text(check):
     def measure(given: str) -> float | None:
         try:
