@@ -13,13 +13,3 @@ def with_columns_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
     others = [name for name in rows.columns if name not in columns]
     return rows.select(*others, F.inline(F.array(fields)))
-
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle a small scan over all cores, for work that costs far more than reading.
-
-    Its few row groups would otherwise leave most cores idle. A scan that has more splits than
-    there are cores is left alone.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, key)

@@ -18,7 +18,7 @@ from gridgauge.plans.outage_table import (
 )
 from gridgauge.plans.weather import state_weather
 from gridgauge.sources.indicators import read_indicators, select_indicators
-from gridgauge.sources.stations import read_station_archive
+from gridgauge.sources.stations import STATION_FORMAT, read_station_archive
 from gridgauge.storage import filesystem
 from gridgauge.storage.tables import PartitionedTable
 from gridgauge.storage.workspace import new_folder
@@ -58,7 +58,7 @@ def backfill(
     pending = [y for y in years if rebuild or not filesystem.is_marked(spark, folders[y])]
 
     def read_weather() -> DataFrame:
-        files = read_station_archive(spark, sources.station_files, pending)
+        files = read_station_archive(spark, sources.station_files, pending, STATION_FORMAT)
         return state_weather(files, heavy_rain_mm)
 
     def stage_reports() -> PartitionedTable:

@@ -19,11 +19,11 @@ from gridgauge.plans.dashboard_csv import (
 )
 from gridgauge.plans.weather import STATE_MONTH, checked_state_weather
 from gridgauge.sources.crosswalk import read_crosswalk, report_fanout
-from gridgauge.sources.indicators import read_indicators, select_indicators
+from gridgauge.sources.indicators import read_indicators, report_kept, select_indicators
 from gridgauge.sources.layout import require_source, source_path
 from gridgauge.sources.population import national_population, read_population_sheets
 from gridgauge.sources.stations import read_station_files
-from gridgauge.storage.workspace import new_folder, observe
+from gridgauge.storage.workspace import materialize_measuring, new_folder, observe
 
 log = logging.getLogger(__name__)
 
@@ -138,11 +138,20 @@ def build(
     """
     paths = asdict(sources)
     side_by_side(spark, *(partial(require_source, spark, paths[name], name) for name in paths))
-    reports = select_indicators(read_indicators(spark, sources.indicator_rows), year, indicators)
-    lookups = OutageLookups.for_year(spark, sources, year, heavy_rain_mm)
+    rows = read_indicators(spark, sources.indicator_rows)
+    # The year's reports are parsed once, for both the export and the returned table.
+    (reports, counted), read, lookups = side_by_side(
+        spark,
+        lambda: materialize_measuring(
+            balance_for_writing(select_indicators(rows, year, indicators)), kept=F.count("*")
+        ),
+        rows.count,
+        lambda: OutageLookups.for_year(spark, sources, year, heavy_rain_mm),
+    )
+    report_kept(read, counted["kept"], year)
 
     observed, observation = observe(
-        lookups.as_text().attach(with_decimal_commas(balance_for_writing(reports))),
+        lookups.as_text().attach(with_decimal_commas(reports)),
         rows=F.count("*"),
         indicators=F.size(F.collect_set("indicator")),
         states=F.size(F.collect_set("state")),

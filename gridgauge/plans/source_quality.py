@@ -11,7 +11,7 @@ from gridgauge.plans.current_values import MEASURE_COLUMNS, REPORT_KEY, set_mont
 from gridgauge.plans.outage_parts import OutageParts
 from gridgauge.sources.indicators import indicator_rows, valid_reports
 from gridgauge.sources.population import load_regional_population
-from gridgauge.sources.stations import station_files
+from gridgauge.sources.stations import whole_archive
 from gridgauge.storage.workspace import materialize
 
 # A figure first published more than this many days after the end of its month is late.
@@ -67,7 +67,7 @@ def duplicate_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     same_content = ["folder", "digest"]
     # Only digests are shuffled, never the files.
     digests = materialize(
-        station_files(spark, data_dir)
+        whole_archive(spark, data_dir)
         .filter(F.length("file_bytes") > 0)
         .select(
             "file_path",

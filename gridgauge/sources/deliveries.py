@@ -1,4 +1,4 @@
-"""Later deliveries of indicator reports: many small CSV files, each with its own header.
+"""Later deliveries of indicator reports: many CSV files, each with its own header.
 
 Spark's CSV reader applies one header to a whole folder and fails on a file that lacks a
 column. So each file is split into records and fields here, and read by its own header.
@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 from gridgauge.functions.cells import position_of
 from gridgauge.functions.text import strip
 from gridgauge.operators.shaping import with_columns_once
+from gridgauge.sources.delimited import UTF_8
 from gridgauge.sources.files import read_files, report_skipped
 from gridgauge.sources.indicators import HEADERS, OPTIONAL_COLUMNS, type_reports
 from gridgauge.sources.layout import source_path
+from gridgauge.sources.pieces import TextFormat
 
 EXTENSIONS = ("csv", "CSV")
 
 # A field is any number of quoted stretches (a doubled quote joins two), then unquoted text.
 _FIELD = r'(?:"[^"]*+")*+(?:[^;\r\n]++|\r(?!\n))*+'
+_FIELDS = f"{_FIELD}(?:;{_FIELD})*+"
 # A record starts anywhere but at a leading byte-order mark, an empty line or the file's end.
-_RECORD = r"(?!\A\x{FEFF}|\r?\n|\z)" + f"{_FIELD}(?:;{_FIELD})*+"
+_RECORD = r"(?!\A\x{FEFF}|\r?\n|\z)" + _FIELDS
+_LINE = _FIELDS + r"(?:\r?\n|\z)"
+
+DELIVERY_FORMAT = TextFormat(UTF_8, head=r"\x{FEFF}?(?:\r?\n)*+" + _LINE, record=_LINE)
 
 
 def ingest_indicator_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +40,8 @@ def delivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder or landed table of files into raw indicator rows, reporting skipped files."""
-    files = inspect_deliveries(read_files(spark, path, EXTENSIONS))
-    report_skipped(files, "indicator files")
+    files = inspect_deliveries(read_files(spark, path, EXTENSIONS, DELIVERY_FORMAT))
+    report_skipped(files.select("file_path", "reason").distinct(), "indicator files")
     return split_deliveries(files)
 
 

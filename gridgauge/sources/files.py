@@ -1,4 +1,4 @@
-"""Folders of small files, read as one row per file."""
+"""Folders of files, read as one row per file, or per piece of a file if ``cut_as`` is given."""
 
 import logging
 from collections.abc import Sequence
@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridgauge.errors import SourceError
-from gridgauge.operators.shaping import spread
 from gridgauge.sources.layout import FILE_SCHEMA, is_landed, require_path
+from gridgauge.sources.pieces import TextFormat, spread_files
 from gridgauge.storage import filesystem
 from gridgauge.storage.tables import local_rows, overwrite_table
 from gridgauge.storage.workspace import new_folder, observe
@@ -19,18 +19,21 @@ log = logging.getLogger(__name__)
 _FILES_NAMED_IN_WARNING = 10
 
 
-def read_files(spark: SparkSession, path: str, extensions: Sequence[str]) -> DataFrame:
+def read_files(
+    spark: SparkSession, path: str, extensions: Sequence[str], cut_as: TextFormat | None = None
+) -> DataFrame:
     """A landed table of files, or a raw folder, which must hold a file with such an extension."""
     require_path(spark, path)
     if is_landed(path):
-        return spread(spark.read.schema(FILE_SCHEMA).parquet(path), "file_path")
-    return scan_files(spark, path, extensions, required=True)
+        return spread_files(spark.read.schema(FILE_SCHEMA).parquet(path), cut_as)
+    return scan_files(spark, path, extensions, cut_as, required=True)
 
 
 def scan_files(
     spark: SparkSession,
     folders: str,
     extensions: Sequence[str],
+    cut_as: TextFormat | None = None,
     path_parts: int = 1,
     required: bool = False,
 ) -> DataFrame:
@@ -49,7 +52,7 @@ def scan_files(
     files = as_file_rows(scan, path_parts)
     listing = local_rows(spark, listed, "path string").select(_path_end(path_parts))
     empty = listing.join(files, "file_path", "anti").withColumn("file_bytes", F.lit(b""))
-    return files.unionByName(empty, allowMissingColumns=True)
+    return spread_files(files, cut_as).unionByName(empty, allowMissingColumns=True)
 
 
 def glob_choice(options: Sequence) -> str:

@@ -12,6 +12,7 @@ from gridgauge.functions.numbers import parse_grouped_number, parse_whole_number
 from gridgauge.functions.reuse import built_once
 from gridgauge.functions.text import clean
 from gridgauge.operators.shaping import with_columns_once
+from gridgauge.operators.tasks import side_by_side
 from gridgauge.sources.delimited import UTF_8, read_delimited
 from gridgauge.sources.layout import is_landed, read_landed, source_path
 
@@ -40,8 +41,9 @@ def load_indicators(
 ) -> DataFrame:
     """The typed reports of one year for the indicators in scope, repeats included."""
     rows = indicator_rows(spark, data_dir)
-    report_filters(rows, year, indicators)
-    return select_indicators(rows, year, indicators)
+    reports = select_indicators(rows, year, indicators)
+    report_kept(*side_by_side(spark, rows.count, reports.count), year)
+    return reports
 
 
 def indicator_filter_audit(
@@ -133,10 +135,9 @@ def filter_audit(rows: DataFrame, year: int, indicators: Sequence[str]) -> DataF
     )
 
 
-def report_filters(rows: DataFrame, year: int, indicators: Sequence[str]) -> None:
+def report_kept(read: int, kept: int, year: int) -> None:
     """Log how many raw rows there are and how many the filters keep."""
-    audit = filter_audit(rows, year, indicators).first()
-    log.info("Indicators: %d rows read, %d kept for %d", audit.rows_read, audit.rows_kept, year)
+    log.info("Indicators: %d rows read, %d kept for %d", read, kept, year)
 
 
 @built_once

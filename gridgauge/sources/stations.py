@@ -18,16 +18,20 @@ from gridgauge.functions.dates import hour_at, parse_date, parse_hour_of_day, ti
 from gridgauge.functions.numbers import parse_measure
 from gridgauge.functions.reuse import built_once
 from gridgauge.functions.text import strip
-from gridgauge.operators.shaping import spread, with_columns_once
+from gridgauge.operators.shaping import with_columns_once
 from gridgauge.sources.delimited import LATIN_1
 from gridgauge.sources.files import glob_choice, read_files, report_skipped, scan_files
 from gridgauge.sources.layout import is_landed, read_landed, require_path, source_path
+from gridgauge.sources.pieces import TextFormat, spread_files
 from gridgauge.storage import filesystem
 from gridgauge.storage.workspace import materialize
 
 EXTENSIONS = ("csv", "CSV")
 PREAMBLE_LINES = 8
 
+_LINE = r"[^\r\n]*+(?:\r\n?|\n|\z)"
+STATION_FORMAT = TextFormat(LATIN_1, head=f"(?:{_LINE}){{{PREAMBLE_LINES + 1}}}", record=_LINE)
+
 # Our column names, and the key of the preamble line that holds each.
 TEXT_KEYS = {
     "region": "REGIAO",
@@ -51,7 +55,7 @@ STATION_COLUMNS = ("state", "station", "station_code")
 def load_station_readings(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Every hourly line of the readable files in one year's folder, typed but not filtered."""
     files = inspect_files(station_files(spark, data_dir, year))
-    require_readable(materialize(files.select("file_path", "reason")), year)
+    require_readable(materialize(files.select("file_path", "reason").distinct()), year)
     return hourly_readings(files).select(
         "file_path",
         *STATION_COLUMNS,
@@ -65,19 +69,19 @@ def load_station_readings(spark: SparkSession, data_dir: str, year: int = YEAR)
 
 def rejected_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station files of any year that cannot be read, each with its reason."""
-    files = inspect_files(station_files(spark, data_dir))
+    files = inspect_files(whole_archive(spark, data_dir))
     return files.filter(F.isnotnull("reason")).select("file_path", "reason")
 
 
 def station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the preamble of each readable file says about its station."""
-    files = inspect_files(station_files(spark, data_dir)).filter(F.isnull("reason"))
+    files = inspect_files(whole_archive(spark, data_dir)).filter(F.isnull("reason"))
     return files.select("file_path", "folder_year", *TEXT_KEYS, *MEASURE_KEYS)
 
 
 def station_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each readable file keeps its date, hour, rain and gust columns."""
-    files = inspect_files(station_files(spark, data_dir)).filter(F.isnull("reason"))
+    files = inspect_files(whole_archive(spark, data_dir)).filter(F.isnull("reason"))
     return files.select(
         "file_path",
         F.size(F.array_remove("header", "")).alias("named_columns"),
@@ -86,27 +90,34 @@ def station_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def station_files(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
-    """The station files of a data folder, for one year or for all."""
-    path = source_path(spark, data_dir, "station_files")
-    return read_station_files(spark, path, year) if year else read_station_archive(spark, path)
+def whole_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each station file of a data folder, of any year."""
+    return read_station_archive(spark, source_path(spark, data_dir, "station_files"))
+
+
+def station_files(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    """One year's station files of a data folder, to be parsed. A large one may come in pieces."""
+    return read_station_files(spark, source_path(spark, data_dir, "station_files"), year)
 
 
 def read_station_files(spark: SparkSession, path: str, year: int) -> DataFrame:
-    """One year's files, from a landed table, a raw archive, or the year's raw folder itself."""
+    """One year's files and pieces, from a landed table, a raw archive, or the year's raw folder."""
     if is_landed(path):
-        return read_station_archive(spark, path, [year])
-    return in_year_folder(read_files(spark, year_folder(spark, path, year), EXTENSIONS), year)
+        return read_station_archive(spark, path, [year], STATION_FORMAT)
+    files = read_files(spark, year_folder(spark, path, year), EXTENSIONS, STATION_FORMAT)
+    return in_year_folder(files, year)
 
 
-def read_station_archive(spark: SparkSession, path: str, years: Sequence[int] = ()) -> DataFrame:
+def read_station_archive(
+    spark: SparkSession, path: str, years: Sequence[int] = (), cut_as: TextFormat | None = None
+) -> DataFrame:
     """The files of the given years, or of all, from a landed table or raw folders by year."""
     if is_landed(path):
         files = only_station_files(read_landed(spark, path, "station_files"), years)
-        return spread(files, "file_path")
+        return spread_files(files, cut_as)
     require_path(spark, path)
     folders = glob_choice(years) if years else "[0-9]" * 4
-    return scan_files(spark, f"{path}/{folders}", EXTENSIONS, path_parts=2)
+    return scan_files(spark, f"{path}/{folders}", EXTENSIONS, cut_as, path_parts=2)
 
 
 def year_folder(spark: SparkSession, path: str, year: int) -> str:

@@ -7,7 +7,8 @@ from gridgauge.defaults import HEAVY_RAIN_MM, YEAR
 from gridgauge.plans.weather import STATE_MONTH, WEATHER_MEASURES
 from gridgauge.plans.weather_refresh import WeatherStore
 from gridgauge.sources.layout import is_landed, source_path
-from gridgauge.sources.stations import only_station_files
+from gridgauge.sources.pieces import spread_files
+from gridgauge.sources.stations import STATION_FORMAT, only_station_files
 from gridgauge.streaming.inputs import replay, watch_station_folder
 from gridgauge.streaming.job import StreamJob
 
@@ -40,6 +41,9 @@ class StateWeatherJob(StreamJob):
     def read(self) -> DataFrame:
         return self.store.table.read().select(*STATE_MONTH, *WEATHER_MEASURES)
 
+    def take(self, files: DataFrame, _batch_id: int) -> None:
+        """Bring the weather up to date with a batch of files."""
+        self.store.add(spread_files(files, STATION_FORMAT))
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        files = only_station_files(stream, [self.year])
-        return files.writeStream.foreachBatch(lambda batch, _: self.store.add(batch))
+        return only_station_files(stream, [self.year]).writeStream.foreachBatch(self.take)
