@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gridgauge.errors import SourceError
 from gridgauge.functions.text import WHITE_SPACE
+from gridgauge.operators.ordering import with_running_totals
+from gridgauge.operators.shaping import with_columns_once
 from gridgauge.sources.layout import require_path
 
 # Semicolons between fields, a header row, and quotes escaped by doubling.
@@ -15,6 +17,9 @@ DIALECT = {"sep": ";", "header": True, "quote": '"', "escape": '"'}
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
+# The largest file that is left to a single task.
+ONE_TASK_BYTES = 128 * 1024 * 1024
+
 _ENDS_WITHIN_QUOTES = r'\A(?:(?:"[^"]*+")*+(?!")[^;]*+;)*+(?:"[^"]*+")*+"'
 
 
@@ -24,21 +29,14 @@ def read_delimited(
     headers: Mapping[str, str],
     encoding: str,
     optional: Collection[str] = (),
-    quoted_line_breaks: bool | None = None,
+    one_task_bytes: int = ONE_TASK_BYTES,
 ) -> DataFrame:
     """Read the columns that ``headers`` maps to header names, all as text.
 
     Names are matched once stripped, in any order. Other columns, unnamed ones too, are dropped.
-    Files with ``quoted_line_breaks`` cannot be split among tasks. Unless the caller knows
-    whether there are any, a first pass over the lines finds out.
     """
     require_path(spark, path)
-    if quoted_line_breaks is None:
-        lines = spark.read.text(path)
-        quoted_line_breaks = not lines.filter(lines.value.rlike(_ENDS_WITHIN_QUOTES)).isEmpty()
-    table = spark.read.options(
-        **DIALECT, encoding=encoding, multiLine=quoted_line_breaks, enforceSchema=False
-    ).csv(path)
+    table = _read_table(spark, path, encoding, one_task_bytes)
     found = {name.strip(WHITE_SPACE): name for name in reversed(table.columns)}
     absent = [
         name for column, name in headers.items() if name not in found and column not in optional
@@ -50,3 +48,58 @@ def read_delimited(
         for column, name in headers.items()
     }
     return table.select(*(text.alias(column) for column, text in columns.items()))
+
+
+def _read_table(spark: SparkSession, path: str, encoding: str, one_task_bytes: int) -> DataFrame:
+    """Spark's reader cannot split a file with quoted line breaks, so a first pass looks for any."""
+    broken_lines = spark.read.text(path).filter(F.col("value").rlike(_ENDS_WITHIN_QUOTES))
+    largest = broken_lines.agg(F.max("_metadata.file_size")).first()[0] or 0
+    options = {**DIALECT, "encoding": encoding, "multiLine": largest > 0, "enforceSchema": False}
+    table = spark.read.options(**options).csv(path)
+    if largest <= one_task_bytes:
+        return table
+
+    records = _records(spark, path, encoding)
+    if records.filter(F.col("number") == 1).select("text").distinct().count() > 1:
+        raise SourceError(f"The files of {path} do not share one header.")
+    schema = ", ".join(f"field_{position} string" for position in range(len(table.columns)))
+    fields = F.from_csv("text", schema, DIALECT)
+    parsed = with_columns_once(records.filter(F.col("number") > 1), fields=fields)
+    return parsed.select("fields.*").toDF(*table.columns)
+
+
+def _records(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """The ``text`` of each record, and the ``number`` of its first line within its file.
+
+    Lines with an odd number of quotes open and close records in turn. A running count of them
+    therefore tells every task which lines belong together, wherever the file was split.
+    """
+    lines = with_running_totals(_lines(spark, path, encoding), ["file"], ["place"], ["odd", "used"])
+    is_odd, ends_open = F.col("odd") == 1, F.col("running_odd") % 2 == 1
+    is_stray = ~F.col("text").rlike(_ENDS_WITHIN_QUOTES) | (F.col("total_odd") % 2 == 1)
+    stray = lines.filter(is_odd & ends_open & is_stray).agg(F.min("file")).first()[0]
+    if stray:
+        raise SourceError(f"{stray} has an unpaired quote, so its records cannot be told apart.")
+
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))
+    rejoined = (
+        lines.filter(is_odd | ends_open)
+        .groupBy("file", F.ceil(F.col("running_odd") / 2))
+        .agg(F.min("running_used").alias("number"), F.array_join(in_order.text, "\n").alias("text"))
+    )
+    single = lines.filter(~is_odd & ~ends_open & (F.col("used") == 1))
+    records = rejoined.select("number", "text").union(single.select("running_used", "text"))
+    return records.withColumn("text", F.regexp_replace("text", r"\A\x{FEFF}|\r\z", ""))
+
+
+def _lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """Each line with its ``place``, and 1 in ``odd`` or ``used`` for odd quotes or any text."""
+    raw, text = F.col("value"), F.col("text")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        (raw if encoding == UTF_8 else F.decode(raw.cast("binary"), encoding)).alias("text"),
+    )
+    return lines.withColumns(
+        {"odd": F.regexp_count(text, F.lit('"')) % 2, "used": (~text.isin("", "\r")).cast("int")}
+    )

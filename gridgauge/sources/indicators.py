@@ -58,13 +58,11 @@ def indicator_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_indicators(spark, source_path(spark, data_dir, "indicator_rows"))
 
 
-def read_indicators(
-    spark: SparkSession, path: str, quoted_line_breaks: bool | None = None
-) -> DataFrame:
+def read_indicators(spark: SparkSession, path: str) -> DataFrame:
     """Read raw indicator rows from a landed table or from UTF-8 CSV."""
     if is_landed(path):
         return read_landed(spark, path, "indicator_rows")
-    return read_delimited(spark, path, HEADERS, UTF_8, OPTIONAL_COLUMNS, quoted_line_breaks)
+    return read_delimited(spark, path, HEADERS, UTF_8, OPTIONAL_COLUMNS)
 
 
 def type_reports(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -29,6 +29,7 @@ from gridgauge.storage.workspace import materialize
 EXTENSIONS = ("csv", "CSV")
 PREAMBLE_LINES = 8
 
+_USUAL_HEAD_BYTES = 2048
 _LINE = r"[^\r\n]*+(?:\r\n?|\n|\z)"
 STATION_FORMAT = TextFormat(LATIN_1, head=f"(?:{_LINE}){{{PREAMBLE_LINES + 1}}}", record=_LINE)
 
@@ -140,18 +141,18 @@ def only_station_files(files: DataFrame, years: Sequence[int] = ()) -> DataFrame
 
 def inspect_files(files: DataFrame, preamble_lines: int = PREAMBLE_LINES) -> DataFrame:
     """One row per file: its metadata, column positions and body, or the ``reason`` to skip it."""
-    head_and_body = F.split(F.decode("file_bytes", LATIN_1), r"\r\n?|\n", preamble_lines + 2)
-    parts = F.col("parts")
-    header_line, body = F.get(parts, preamble_lines), F.get(parts, preamble_lines + 1)
-    sections = with_columns_once(files, parts=head_and_body).select(
+    headed = with_columns_once(files, head=_head(F.col("file_bytes"), preamble_lines + 1))
+    head, parts = F.col("head"), F.col("parts")
+    header_line, after_header = F.get(parts, preamble_lines), F.get(parts, preamble_lines + 1)
+    sections = with_columns_once(headed, parts=F.split(head, r"\r\n?|\n")).select(
         "file_path",
         F.substring("file_path", 1, 4).try_cast("long").alias("folder_year"),
-        (parts == F.array(F.lit(""))).alias("is_empty"),
+        (head == "").alias("is_empty"),
         # A final line end starts no new line.
-        (body.isNull() & (header_line.isNull() | (header_line == ""))).alias("is_short"),
+        (after_header.isNull() & (header_line.isNull() | (header_line == ""))).alias("is_short"),
         F.array_join(F.slice(parts, 1, preamble_lines), "\n").alias("preamble"),
         F.transform(F.split(header_line, ";"), strip).alias("header"),
-        body.alias("body"),
+        F.decode(F.substr("file_bytes", F.length(head) + 1), LATIN_1).alias("body"),
     )
     reason = (
         F.when(F.col("is_empty"), "empty")
@@ -198,6 +199,16 @@ def require_readable(verdicts: DataFrame, year: int) -> int:
     return found
 
 
+def _head(content: Column, lines: int) -> Column:
+    """The first lines of a file. The rest is decoded only if they run past its first bytes."""
+    first_lines = rf"\A(?>(?:{_LINE}){{{lines}}})"
+    start = F.decode(F.substring(content, 1, _USUAL_HEAD_BYTES), LATIN_1)
+    return F.coalesce(
+        F.regexp_substr(start, F.lit(first_lines + r"(?!\z)")),
+        F.regexp_extract(F.decode(content, LATIN_1), first_lines, 0),
+    )
+
+
 def _lines(text: Column) -> Column:
     """Splitting at a single character needs no pattern matching, so that case is set apart."""
     return F.when(text.contains("\r"), F.split(text, "[\r\n]+")).otherwise(F.split(text, "\n"))

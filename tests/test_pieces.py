@@ -1,13 +1,24 @@
 """Large files are parsed in pieces, and give the same rows as when they are whole."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
+from gridgauge.errors import SourceError
 from gridgauge.plans.weather import load_state_weather, weather_coverage
 from gridgauge.sources import deliveries, stations
+from gridgauge.sources.delimited import LATIN_1, UTF_8, read_delimited
 from gridgauge.sources.indicators import HEADERS
 from gridgauge.sources.pieces import cut_files
-from tests.support.building import csv_file, file_rows, report, station_file, write_tables
+from tests.support.building import (
+    csv_file,
+    file_rows,
+    report,
+    station_file,
+    write_files,
+    write_tables,
+)
 from tests.support.comparing import assert_rows, rows_of, skipped_files
 
 
@@ -61,3 +72,51 @@ def test_a_huge_delivery_is_taken_or_skipped_whole(spark, tmp_path, job_log):
     assert_rows(reports.groupBy("file_path", "set_name").count(), [("a.csv", "a\nb", 40_000)])
     skipped = [("b.csv", "not_utf8"), ("c.csv", f"no_column_{HEADERS['set_id']}")]
     assert_rows(skipped_files(spark, job_log), skipped)
+
+
+def test_a_preamble_of_any_length_is_read_whole(spark, tmp_path):
+    # One of these lengths ends the first 2048 bytes between the header's CR and LF.
+    names = ["N" * length for length in [*range(1800, 1900), 50_000]]
+    files = {
+        f"2025/{len(name)}.csv": station_file("AA", name, "A1", ["2025/1/1;;2;3"], line_end="\r\n")
+        for name in names
+    }
+    data_dir = write_tables(tmp_path, station_files=file_rows(files))
+    readings = stations.load_station_readings(spark, data_dir)
+    assert_rows(readings.select("station", "rain_mm"), [(name, 2.0) for name in names])
+
+
+@pytest.mark.parametrize(
+    "encoding, codec, line_end", [(UTF_8, "utf-8-sig", "\r\n"), (LATIN_1, "latin-1", "\n")]
+)
+def test_quoted_line_breaks_are_read_across_splits(
+    spark, tmp_path, settings, like_a_cluster, encoding, codec, line_end
+):
+    random = Random(3)
+    texts = ["São", 'a "b"', "a;b", "a\nb", "\n\n\n", 'a\r\n"b";\nc', "x\n" * 300, "A;B"]
+    rows = [(str(number), *random.choices(texts, k=2)) for number in range(400)]
+    header = ["N", " A", "B"]
+    files = {
+        f"{half}.csv": csv_file([header, [], *rows[half::2]], codec, lineterminator=line_end)
+        for half in (0, 1)
+    }
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    headers = {"number": "N", "first": "A", "second": "B"}
+    table = read_delimited(spark, write_files(tmp_path, files), headers, encoding, one_task_bytes=0)
+    assert table.rdd.getNumPartitions() > len(files)
+    assert_rows(table, rows)
+
+
+@pytest.mark.parametrize(
+    "second_file, message",
+    [
+        # These files are broken on purpose.
+        (b'A\n5" pipe\n6" pipe\n', "b.csv has an unpaired quote"),
+        (b'A\n"never closed\nb\n', "b.csv has an unpaired quote"),
+        (b"A;B\n1;2\n", "do not share one header"),
+    ],
+)
+def test_a_split_read_refuses_to_guess(spark, tmp_path, second_file, message):
+    folder = write_files(tmp_path, {"a.csv": b'A\n"a\nb"\n', "b.csv": second_file})
+    with pytest.raises(SourceError, match=message):
+        read_delimited(spark, folder, {"first": "A"}, UTF_8, one_task_bytes=0)
