@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from gridgauge.defaults import HEAVY_RAIN_MM, INDICATORS, YEAR
 from gridgauge.errors import GridGaugeError
@@ -58,6 +60,14 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("data_dir", metavar="DATA_DIR")
     running.add_argument("--year", type=int, help="for a job that covers one year")
     running.add_argument("--output-dir", help="where a job that maintains tables keeps them")
+    running.add_argument(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="any other parameter of the job, as JSON or as an ISO date",
+    )
     running.add_argument("--save", help="write the result to this new Parquet folder")
     return parser
 
@@ -83,11 +93,21 @@ def _run(arguments: argparse.Namespace) -> None:
     job = _JOBS[arguments.job]
     given = {"year": arguments.year, "output_dir": arguments.output_dir}
     options = {name: value for name, value in given.items() if value is not None}
-    unknown = sorted(options.keys() - inspect.signature(job).parameters.keys())
+    parameters, texts = inspect.signature(job).parameters, dict(arguments.set)
+    unknown = sorted((options | texts).keys() - parameters.keys())
     if unknown:
         raise GridGaugeError(f"The job {arguments.job} takes no {' or '.join(unknown)}.")
+    options |= {name: _value(parameters[name], text) for name, text in texts.items()}
     result = job(build_session(), arguments.data_dir, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
         result.show(truncate=40)
+
+
+def _value(parameter: inspect.Parameter, text: str):
+    default = parameter.default
+    try:
+        return default.fromisoformat(text) if isinstance(default, date) else json.loads(text)
+    except ValueError:
+        raise GridGaugeError(f"{text!r} is no value for {parameter.name}.") from None

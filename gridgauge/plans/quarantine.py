@@ -4,11 +4,10 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridgauge.errors import ReconciliationError
 from gridgauge.operators.tasks import side_by_side
-from gridgauge.sources.indicators import indicator_rows, report_fault, type_reports, valid_reports
+from gridgauge.sources.indicators import faulty_rows, indicator_rows, valid_reports
 from gridgauge.storage.tables import overwrite_table
 from gridgauge.storage.workspace import new_folder
 
@@ -33,12 +32,10 @@ def quarantine_indicator_rows(
 def quarantine(rows: DataFrame, folder: str) -> SortedRows:
     """Write both tables under ``folder``, and check that together they hold every row read."""
     spark = rows.sparkSession
-    judged = type_reports(rows.withColumn("raw", F.struct(*rows.columns)), keep=["raw"])
-    malformed = judged.select("raw.*", report_fault().alias("reason")).dropna(subset="reason")
     valid, faulty = side_by_side(
         spark,
         lambda: overwrite_table(valid_reports(rows), f"{folder}/valid"),
-        lambda: overwrite_table(malformed, f"{folder}/quarantine"),
+        lambda: overwrite_table(faulty_rows(rows), f"{folder}/quarantine"),
     )
     read, kept, set_aside = side_by_side(spark, rows.count, valid.count, faulty.count)
     if kept + set_aside != read:

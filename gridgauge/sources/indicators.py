@@ -1,7 +1,7 @@
 """The monthly indicator file: one report per set, indicator and month."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,18 +102,14 @@ def in_years(rows: DataFrame, years: int | Sequence[int]) -> DataFrame:
 def valid_reports(rows: DataFrame, indicators: Sequence[str] | None = None) -> DataFrame:
     """The well-formed reports among raw rows, of any year, optionally for some indicators."""
     wanted = rows if indicators is None else with_indicators(rows, indicators)
-    return type_reports(wanted).filter(report_fault().isNull())
+    reports = type_reports(wanted)
+    return reports.filter(_first_fault(reports).isNull())
 
 
-def report_fault() -> Column:
-    """The first thing wrong with a typed report, or null if it is valid."""
-    return (
-        F.when(_fails(F.col("year").between(REPORT_YEARS[0], REPORT_YEARS[-1])), "bad_year")
-        .when(F.isnull("indicator"), "no_indicator")
-        .when(_fails(F.col("month").between(1, 12)), "bad_month")
-        .when(F.isnull("value"), "bad_value")
-        .when(F.isnull("set_id"), "no_set")
-    )
+def faulty_rows(rows: DataFrame) -> DataFrame:
+    """The raw rows that are no valid reports, as given, each with its ``reason``."""
+    reason = _first_fault(_typed_columns())
+    return rows.filter(reason.isNotNull()).withColumn("reason", reason)
 
 
 def filter_audit(rows: DataFrame, year: int, indicators: Sequence[str]) -> DataFrame:
@@ -152,5 +148,15 @@ def _typed_columns() -> dict[str, Column]:
     }
 
 
+def _first_fault(typed: DataFrame | Mapping[str, Column]) -> Column:
+    return (
+        F.when(_fails(typed["year"].isin(*REPORT_YEARS)), "bad_year")
+        .when(typed["indicator"].isNull(), "no_indicator")
+        .when(_fails(typed["month"].isin(*range(1, 13))), "bad_month")
+        .when(typed["value"].isNull(), "bad_value")
+        .when(typed["set_id"].isNull(), "no_set")
+    )
+
+
 def _fails(condition: Column) -> Column:
     return ~condition.eqNullSafe(True)

@@ -116,6 +116,7 @@ def test_the_table_is_built_exported_and_reported(spark, raw_dir, tmp_path, job_
     assert "20;N;U;4300002;Beta;RS;2025;1;NumCon;3000,0;120000,0;10,0;7,5;2;2" in records
     assert "30;N;U;4200003;;SC;2025;2;FEC;0,5;;;;;" in records
     for line in (
+        "10 rows read, 6 kept",
         "2025/4.csv: empty",
         "1 rows without municipality",
         "2 rows without population",
@@ -244,3 +245,11 @@ def test_running_a_job_from_the_command_line(spark, command_line, raw_dir, tmp_p
     assert command_line("run", "clean_feed_readings", raw_dir) == 1
     assert command_line("list") == 0
     assert "rank_states_by_duration" in capsys.readouterr().out
+
+
+def test_setting_any_parameter_from_the_command_line(spark, command_line, raw_dir, tmp_path):
+    job, saved = ("run", "load_state_weather", raw_dir), tmp_path / "weather"
+    assert command_line(*job, "--set", "heavy_rain_mm", "9", "--save", saved) == 0
+    assert_rows(spark.read.parquet(str(saved)).select("heavy_rain_hours"), [(3,)])
+    assert command_line(*job, "--set", "heavy_rain_mm", "much") == 1
+    assert command_line(*job, "--set", "colour", "1") == 1
