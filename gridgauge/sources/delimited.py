@@ -17,8 +17,10 @@ DIALECT = {"sep": ";", "header": True, "quote": '"', "escape": '"'}
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
-# The largest file that is left to a single task.
-ONE_TASK_BYTES = 128 * 1024 * 1024
+# Rejoining records across splits takes about this many times the work of a plain read. It pays
+# only for a file that is larger than a task should get, and on a cluster with cores to spare.
+REJOINING_COST = 25
+ONE_TASK_BYTES = 1024 * 1024 * 1024
 
 _ENDS_WITHIN_QUOTES = r'\A(?:(?:"[^"]*+")*+(?!")[^;]*+;)*+(?:"[^"]*+")*+"'
 
@@ -29,14 +31,15 @@ def read_delimited(
     headers: Mapping[str, str],
     encoding: str,
     optional: Collection[str] = (),
-    one_task_bytes: int = ONE_TASK_BYTES,
+    always_split: bool = False,
 ) -> DataFrame:
     """Read the columns that ``headers`` maps to header names, all as text.
 
     Names are matched once stripped, in any order. Other columns, unnamed ones too, are dropped.
+    A file with quoted line breaks is split among tasks where that pays, or with ``always_split``.
     """
     require_path(spark, path)
-    table = _read_table(spark, path, encoding, one_task_bytes)
+    table = _read_table(spark, path, encoding, always_split)
     found = {name.strip(WHITE_SPACE): name for name in reversed(table.columns)}
     absent = [
         name for column, name in headers.items() if name not in found and column not in optional
@@ -50,13 +53,16 @@ def read_delimited(
     return table.select(*(text.alias(column) for column, text in columns.items()))
 
 
-def _read_table(spark: SparkSession, path: str, encoding: str, one_task_bytes: int) -> DataFrame:
+def _read_table(spark: SparkSession, path: str, encoding: str, always_split: bool) -> DataFrame:
     """Spark's reader cannot split a file with quoted line breaks, so a first pass looks for any."""
-    broken_lines = spark.read.text(path).filter(F.col("value").rlike(_ENDS_WITHIN_QUOTES))
-    largest = broken_lines.agg(F.max("_metadata.file_size")).first()[0] or 0
+    line, file_size = F.col("value"), F.col("_metadata.file_size")
+    is_broken = line.contains('"') & line.rlike(_ENDS_WITHIN_QUOTES)
+    sizes = F.max(F.when(is_broken, file_size)), F.sum(F.octet_length(line))
+    largest, total = spark.read.text(path).agg(*map(F.zeroifnull, sizes)).first()
     options = {**DIALECT, "encoding": encoding, "multiLine": largest > 0, "enforceSchema": False}
     table = spark.read.options(**options).csv(path)
-    if largest <= one_task_bytes:
+    rejoining_per_core = REJOINING_COST * total / spark.sparkContext.defaultParallelism
+    if largest <= max(ONE_TASK_BYTES, rejoining_per_core) and not always_split:
         return table
 
     records = _records(spark, path, encoding)
@@ -100,6 +106,5 @@ def _lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
         (raw if encoding == UTF_8 else F.decode(raw.cast("binary"), encoding)).alias("text"),
     )
-    return lines.withColumns(
-        {"odd": F.regexp_count(text, F.lit('"')) % 2, "used": (~text.isin("", "\r")).cast("int")}
-    )
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    return lines.withColumns({"odd": quotes % 2, "used": (~text.isin("", "\r")).cast("int")})

@@ -108,8 +108,7 @@ def valid_reports(rows: DataFrame, indicators: Sequence[str] | None = None) -> D
 
 def faulty_rows(rows: DataFrame) -> DataFrame:
     """The raw rows that are no valid reports, as given, each with its ``reason``."""
-    reason = _first_fault(_typed_columns())
-    return rows.filter(reason.isNotNull()).withColumn("reason", reason)
+    return with_columns_once(rows, reason=_first_fault(_typed_columns())).dropna(subset="reason")
 
 
 def filter_audit(rows: DataFrame, year: int, indicators: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridgauge.functions.dates import day_of, hour_at, timestamp_of
 from gridgauge.operators.joins import Lookup, left_join
@@ -15,6 +15,10 @@ from gridgauge.streaming.job import StreamJob
 # How far a message's time of receipt may lag behind that of messages in earlier batches.
 MAX_DISORDER = "2 days"
 
+# Every batch commits each state partition, and a few thousand counts need only a few of them.
+STATE_PARTITIONS = 8
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _FIGURES = ("deliveries", "late", "invalid", "max_delay_seconds")
 
 
@@ -46,6 +50,16 @@ class FeedTrafficJob(StreamJob):
             "month_start",
         )
 
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so the session keeps its own."""
+        settings = stream.sparkSession.conf
+        usual = settings.get(_PARTITIONS_SETTING)
+        settings.set(_PARTITIONS_SETTING, STATE_PARTITIONS)
+        try:
+            return super().start(stream, **trigger)
+        finally:
+            settings.set(_PARTITIONS_SETTING, usual)
+
     def read(self) -> DataFrame:
         """The latest update of each state and hour. Unregistered stations have a null state."""
         latest = greatest_row(self.updates.read(), ["state", "hour"], ["batch", *_FIGURES])

@@ -102,7 +102,8 @@ def test_quoted_line_breaks_are_read_across_splits(
     }
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
     headers = {"number": "N", "first": "A", "second": "B"}
-    table = read_delimited(spark, write_files(tmp_path, files), headers, encoding, one_task_bytes=0)
+    folder = write_files(tmp_path, files)
+    table = read_delimited(spark, folder, headers, encoding, always_split=True)
     assert table.rdd.getNumPartitions() > len(files)
     assert_rows(table, rows)
 
@@ -119,4 +120,4 @@ def test_quoted_line_breaks_are_read_across_splits(
 def test_a_split_read_refuses_to_guess(spark, tmp_path, second_file, message):
     folder = write_files(tmp_path, {"a.csv": b'A\n"a\nb"\n', "b.csv": second_file})
     with pytest.raises(SourceError, match=message):
-        read_delimited(spark, folder, {"first": "A"}, UTF_8, one_task_bytes=0)
+        read_delimited(spark, folder, {"first": "A"}, UTF_8, always_split=True)
