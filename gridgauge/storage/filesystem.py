@@ -1,7 +1,9 @@
 """Small file operations through Hadoop, so that any store Spark can read will do."""
 
 import time
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +51,32 @@ def count_matching(spark: SparkSession, pattern: str) -> int:
     return len(filesystem.globStatus(location) or ())
 
 
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files lie at or under a path, and their total size."""
+    filesystem, location = _locate(spark, path)
+    summary = filesystem.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder, and return the full URI by which any machine finds it."""
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name under ``parent``, and remove it when the block ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, or ``''`` if there is no such file."""
     filesystem, location = _locate(spark, path)
