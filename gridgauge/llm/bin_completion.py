@@ -4,14 +4,14 @@ Items of one length are interchangeable, so a plan is a list of fillings, each w
 bins that are filled that way. Its size depends on the capacity, and not on the number of items.
 """
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
 Filling = tuple[int, ...]
 Plan = list[tuple[Filling, int]]
 
-SEARCH_STEPS = 3_000_000
+SEARCH_STEPS = 500_000
 
 
 def bin_count(plan: Plan) -> int:
@@ -87,15 +87,18 @@ class _Search:
 
     def __init__(self, histogram: Mapping[int, int], capacity: int, steps: int, spare: int):
         self.left = +Counter(histogram)
+        self.sizes = sorted(self.left)
         self.capacity, self.steps, self.spare = capacity, steps, spare
 
     def place(self, filling: Filling, bins: int) -> None:
         """Fill so many bins, or empty them again if the number is negative."""
         self.spare -= bins * (self.capacity - sum(filling))
         for size in filling:
+            if size not in self.left:
+                insort(self.sizes, size)
             self.left[size] -= bins
             if not self.left[size]:
-                del self.left[size]
+                del self.left[size], self.sizes[bisect_left(self.sizes, size)]
 
     def choices(self) -> Iterator[tuple[Filling, int]]:
         """Fillings around the largest item, fullest first: for as many bins as can be, then one."""
@@ -106,9 +109,9 @@ class _Search:
                     yield filling, bins
 
     def _undominated_fillings(self) -> Iterator[Filling]:
-        largest = max(self.left)
+        largest = self.sizes[-1]
         room = self.capacity - largest
-        self.steps -= 1 + len(self.left) // 16
+        self.steps -= 1
         if self._has_more(room, (largest,)):
             yield largest, room
             return
@@ -124,14 +127,16 @@ class _Search:
         pending = [(start, room, min(room, start[-1]))]
         while pending and self.steps > 0:
             filling, room, limit = pending.pop()
+            self.steps -= 1
             if not room:
                 yield filling
-                continue
-            size = next((s for s in range(limit, 0, -1) if self._has_more(s, filling)), 0)
-            self.steps -= 4 + limit - size
-            if size:
-                pending.append((filling, room, size - 1))
-                pending.append(((*filling, size), room - size, min(room - size, size)))
+            elif limit >= self.sizes[0]:
+                size = self.sizes[bisect_right(self.sizes, limit) - 1]
+                fewest_items = -(-room // size)
+                if fewest_items * self.sizes[0] <= room:
+                    pending.append((filling, room, size - 1))
+                    if self._has_more(size, filling):
+                        pending.append(((*filling, size), room - size, min(room - size, size)))
 
     def _is_dominated(self, filling: Filling, waste: int) -> bool:
         """Whether one item outside the bin fits in place of some that together are no larger."""
