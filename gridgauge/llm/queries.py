@@ -1,13 +1,41 @@
 """Each operator applied to the whole tables of a data folder, with its usual settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridgauge.llm import minhash, packing, token_files, winnowing
+from gridgauge.llm import (
+    minhash,
+    packing,
+    pii,
+    quality,
+    secrets,
+    spans,
+    tag_paths,
+    token_files,
+    toxicity,
+    winnowing,
+)
+from gridgauge.llm.boosting import BoostedTrees
 from gridgauge.llm.tables import read_corpus, read_table
 from gridgauge.llm.tokenizing import tokenizer_file
+from gridgauge.llm.training import fold
 from gridgauge.storage.workspace import new_folder
 
+GOOD_QUALITY_FROM = 0.3
+TOXIC_FROM = 0.7
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likely secrets, with counts and a digest of those found by fixed rules."""
+    return _span_report(secrets.find_secrets(read_corpus(spark, data_dir)), secrets.RULE_KINDS)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data, with counts and a digest of what fixed rules find."""
+    return _span_report(pii.find_personal_data(read_corpus(spark, data_dir)), pii.RULE_KINDS)
+
 
 def token_file_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -45,3 +73,43 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document, by a model that has not seen the labels of one third of them."""
+    documents, held_out = read_corpus(spark, data_dir), fold(3) == 1
+    model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels").filter(~held_out))
+    return _score_report(documents, held_out, toxicity.toxicity_score(model, "text"), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document, by a model that has not seen the labels of one fifth of them."""
+    score = quality.quality_score(quality_model(spark, data_dir), "text")
+    return _score_report(read_corpus(spark, data_dir), fold(5) == 0, score, GOOD_QUALITY_FROM)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> BoostedTrees:
+    """The model behind ``quality_scores``."""
+    labels = read_table(spark, data_dir, "labels").filter(fold(5) != 0)
+    return quality.fit_quality(read_corpus(spark, data_dir), labels)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, and its length in code points."""
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url", "html")
+    return tag_paths.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _span_report(found: DataFrame, rule_kinds: Sequence[str]) -> DataFrame:
+    every = F.col("spans")
+    return found.select(
+        "doc_id",
+        *(F.size(spans.of_kinds(every, kind)).cast("long").alias(f"n_{kind}") for kind in rule_kinds),
+        F.sha2(spans.listed(spans.of_kinds(every, *rule_kinds)), 256).alias("base_sha256"),
+        spans.listed(every).alias("spans"),
+    )
+
+
+def _score_report(documents: DataFrame, held_out: Column, score: Column, least: float) -> DataFrame:
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= least).cast("int"))
