@@ -1,7 +1,8 @@
 """Token ids of whole texts, from a ``tokenizers`` vocabulary file.
 
 Prose repeats its words, and the library spends most of its time on each occurrence. So a batch of
-texts is cut where no token can cross, and each distinct fragment is encoded once.
+texts is cut where no token can cross, and each distinct fragment is encoded once. A fragment that
+is one plain word needs no further splitting, and goes straight to the tokenizer's model.
 """
 
 import os
@@ -11,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -19,10 +21,11 @@ from gridgauge.errors import SetupError
 from gridgauge.llm.arrays import Ragged, chunks
 
 _BATCH_BYTES = 32 * 1024 * 1024
-_FRAGMENT_BATCH_BYTES = 128 * 1024
+_FRAGMENT_BATCH_BYTES = 512 * 1024
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # A tokenizer gets fragments only if they give it the same ids as the whole of this text.
-_PROBE = "It's A test,  of the 12.5 cuts.\n\nÉté é   ΟΔΟΣ, 漢字 x..., y.\n \tend. "
+_PROBE = "It's A McTest, ÀßÿÖ  of the 12.5 cuts.\n\nÉté é   ΟΔΟΣ, 漢字 x..., y.\n \tend. "
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,9 @@ class Vocabulary:
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
         """Read a tokenizer file. Its size is set by its vocabulary, never by the corpus."""
         definition = Path(path).read_text("utf-8")
-        tokenizer, probe = _build(definition), pa.array([_PROBE])
+        tokenizer = _build(definition)
+        added = [f"a {token.content} b" for token in tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, *added])
         whole, cut = (next(_encode(tokenizer, probe, cut))[1].values for cut in (False, True))
         shared = spark.sparkContext.broadcast(definition)
         return cls(shared, tokenizer.get_vocab_size(), np.array_equal(whole, cut))
@@ -75,7 +80,14 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array, cut: bool) -> Iterator[tuple[
     fragments, first_fragments = zip(*(_fragments(texts[rows], cut) for rows in slices))
     encoded = pa.chunked_array(fragments).dictionary_encode()
     del fragments
-    known = _encode_each(tokenizer, encoded.chunk(0).dictionary.cast(pa.string()))
+    distinct = encoded.chunk(0).dictionary.cast(pa.string())
+    is_word = pc.match_substring_regex(distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False) & cut
+    parts = [
+        *_encode_fully(tokenizer, distinct.filter(~is_word)),
+        *_encode_words(tokenizer, distinct.filter(is_word)),
+    ]
+    by_route = Ragged.of_sizes(*map(np.concatenate, zip(*parts)))
+    known = by_route.take(np.argsort(np.argsort(is_word, kind="stable"), kind="stable"))
     for rows, chunk, first in zip(slices, encoded.chunks, first_fragments, strict=True):
         ids = known.take(chunk.indices.to_numpy())
         yield rows, Ragged(ids.values, ids.bounds[first])
@@ -98,11 +110,26 @@ def _fragments(texts: pa.Array, cut: bool) -> tuple[pa.Array, np.ndarray]:
     return Ragged(data, np.append(starts, len(data))).to_binary(), np.searchsorted(starts, bounds)
 
 
-def _encode_each(tokenizer: Tokenizer, fragments: pa.Array) -> Ragged:
-    ids, sizes = [], []
+def _encode_fully(tokenizer: Tokenizer, fragments: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """For some fragments at a time, their ids end to end and the number for each."""
     for rows in chunks(fragments, _FRAGMENT_BATCH_BYTES):
         some = fragments[rows].to_pylist()
         encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, "<u4"))
-        sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return Ragged.of_sizes(np.concatenate(ids), np.concatenate(sizes))
+        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
+        yield np.array(encoding.ids, "<u4"), sizes
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Like ``_encode_fully``, spelling each letter as the tokenizer would hand it to its model."""
+
+    def spelled(text: str) -> str:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        if tokenizer.pre_tokenizer is None:
+            return text
+        return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    spellings, tokenize = [spelled(chr(code)) for code in range(256)], tokenizer.model.tokenize
+    for rows in chunks(words, _FRAGMENT_BATCH_BYTES):
+        tokens = [tokenize(word.translate(spellings)) for word in words[rows].to_pylist()]
+        ids = [token.id for of_word in tokens for token in of_word]
+        yield np.array(ids, "<u4"), np.array([len(of_word) for of_word in tokens])
