@@ -1,5 +1,6 @@
 """Histogram gradient-boosted trees for a yes-or-no label, held in flat arrays."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,8 +8,9 @@ import numpy as np
 from gridgauge.llm.odds import base_margin, sigmoid
 
 _BINS = 64
+_FEATURE_SHARE = 0.5
 _RIDGE = 1.0
-_LEAST_LEAF_WEIGHT = 0.5
+_LEAST_LEAF_WEIGHT = 0.05
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,11 @@ class BoostedTrees:
     def fit(
         cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.2
     ) -> "BoostedTrees":
-        """Grow the trees level by level under logistic loss. Of equal splits, the first wins."""
+        """Grow the trees level by level under logistic loss.
+
+        Each tree sees a seeded random part of the features, so that the model does not rest on
+        whichever one happens to separate few examples. Of equal splits, the first offered wins.
+        """
         edges = np.array([_bin_edges(column) for column in rows.T])
         binned = np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T)])
         inner, everyone = 2**depth - 1, np.arange(len(rows))
@@ -38,13 +44,15 @@ class BoostedTrees:
             np.zeros((trees, inner)),
             np.zeros((trees, inner + 1)),
         )
-        margins = np.full(len(rows), model.base)
+        margins, chance = np.full(len(rows), model.base), np.random.default_rng(0)
         for tree in range(trees):
             chances = sigmoid(margins)
             slopes, curvatures = chances - labels, chances * (1 - chances)
             nodes = np.zeros(len(rows), np.int64)
+            offered = chance.permutation(len(binned))[: math.ceil(_FEATURE_SHARE * len(binned))]
             for width in 2 ** np.arange(depth):
-                features, bins = _best_splits(binned, nodes, width, slopes, curvatures)
+                chosen, bins = _best_splits(binned[offered], nodes, width, slopes, curvatures)
+                features = offered[chosen]
                 model.features[tree, width - 1 : 2 * width - 1] = features
                 model.thresholds[tree, width - 1 : 2 * width - 1] = edges[features, bins]
                 nodes = 2 * nodes + (binned[features[nodes], everyone] > bins[nodes])

@@ -8,8 +8,9 @@ from gridgauge.llm.arrays import Ragged
 from gridgauge.llm.odds import base_margin, sigmoid
 
 _LEARNING_RATE = 0.3
+_DROPOUT = 0.15
 # The lasso leaves a term without weight where others explain the same examples.
-_LASSO, _RIDGE, _FACTOR_RIDGE = 0.1, 0.01, 0.3
+_LASSO, _RIDGE, _FACTOR_RIDGE = 0.3, 0.1, 1.0
 
 
 @dataclass(frozen=True)
@@ -24,14 +25,20 @@ class FactorizationMachine:
     def fit(
         cls, sets: Ragged, labels: np.ndarray, terms: int, rank: int = 4, epochs: int = 300
     ) -> "FactorizationMachine":
-        """Minimise the penalised logistic loss by full-batch Adam. Rank 0 is a linear model."""
-        start = np.random.default_rng(0).normal(0, 0.05, (rank, terms))
+        """Minimise the penalised logistic loss by full-batch Adam. Rank 0 is a linear model.
+
+        If label 1 is the rarer, its examples weigh more, by the square root of the odds. Each epoch
+        hides a seeded random part of the terms, so that a text with few signs is still recognised.
+        """
+        chance = np.random.default_rng(0)
+        start = chance.normal(0, 0.05, (rank, terms))
         model = cls(np.array([base_margin(labels)]), np.zeros(terms), start)
         parameters = (model.bias, model.weights, model.factors)
         moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
         for epoch in range(1, epochs + 1):
             rate = _LEARNING_RATE * (1 - epoch / (epochs + 1))
-            for values, slope, (mean, square) in zip(parameters, model._slopes(sets, labels), moments):
+            slopes = model._slopes(sets.where(chance.random(len(sets.values)) >= _DROPOUT), labels)
+            for values, slope, (mean, square) in zip(parameters, slopes, moments):
                 mean += 0.1 * (slope - mean)
                 square += 0.05 * (slope**2 - square)
                 spread = np.sqrt(square / (1 - 0.95**epoch)) + 1e-8
@@ -52,7 +59,8 @@ class FactorizationMachine:
 
     def _slopes(self, sets: Ragged, labels: np.ndarray) -> tuple[np.ndarray, ...]:
         chances, sums = self._forward(sets)
-        errors, owners = chances - labels, sets.owners
+        emphasis = max(1, (1 - labels).sum() / max(labels.sum(), 1)) ** 0.5
+        errors, owners = (1 - labels) * chances - emphasis * labels * (1 - chances), sets.owners
 
         def by_term(amounts: np.ndarray) -> np.ndarray:
             return np.bincount(sets.values, amounts[owners], len(self.weights))

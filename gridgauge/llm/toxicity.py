@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridgauge.llm.arrays import Ragged, chunks, text_function
+from gridgauge.llm.arrays import Ragged, chunks, ranges, running_total, text_function
 from gridgauge.llm.factorization import FactorizationMachine
 from gridgauge.llm.tables import scratch_tables
 from gridgauge.llm.training import labelled_sample
@@ -24,6 +24,7 @@ TRAINING_ROWS = 20_000
 MODEL_TERMS = 2048
 
 _STEM_BYTES = (4, 6)
+_DISTINCT_USES = 3
 _COUNTING_BYTES = 2 * 1024 * 1024
 # The G statistic that a term unrelated to the label exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.83
@@ -67,7 +68,7 @@ def fit_toxicity(
 
 
 def toxicity_score(model: ToxicityModel, text: Column | str) -> Column:
-    """The chance that a whole text is toxic. A null or empty text scores by the bias alone."""
+    """From 0 to 1, how likely a whole text is toxic. A null or empty one gets the bias alone."""
 
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.machine.predict(_term_sets(texts, model.terms)))
@@ -76,17 +77,21 @@ def toxicity_score(model: ToxicityModel, text: Column | str) -> Column:
 
 
 def _hashed_terms(texts: pa.Array) -> Ragged:
+    """Each text's distinct terms. A second and a third use of a word or stem are terms too."""
     words = Words.of(texts, NON_ALPHANUMERIC)
     forms = [form.hashes().values for form in (words, *map(words.stems, _STEM_BYTES))]
-    return Ragged(np.column_stack(forms).ravel().view(np.int64), words.bounds * len(forms))
+    is_own_form = np.column_stack([words.lengths > size for size in (0, *_STEM_BYTES)])
+    uses = Ragged(np.column_stack(forms).ravel().view(np.int64), words.bounds * len(forms))
+    distinct, counts = uses.where(is_own_form.ravel()).tally()
+    counts = np.minimum(counts, _DISTINCT_USES)
+    return Ragged(ranges(distinct.values, counts), running_total(counts)[distinct.bounds])
 
 
 def _term_sets(texts: pa.Array, terms: np.ndarray) -> Ragged:
     """Per text, the places in ``terms`` of those that it has."""
     hashed = _hashed_terms(texts)
     places = pc.index_in(hashed.values, pa.array(terms)).fill_null(-1).to_numpy()
-    known = Ragged(places.astype(np.min_scalar_type(len(terms))), hashed.bounds).where(places >= 0)
-    return known.tally()[0]
+    return Ragged(places.astype(np.min_scalar_type(len(terms))), hashed.bounds).where(places >= 0)
 
 
 def _likeness_keys(texts: pa.Array) -> pa.Array:
@@ -102,7 +107,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch["text"], _COUNTING_BYTES):
-                sets = _hashed_terms(batch["text"][rows]).tally()[0]
+                sets = _hashed_terms(batch["text"][rows])
                 labels = batch["label"][rows].to_numpy()[sets.owners]
                 uses = pa.table({"term": sets.values, "label": labels})
                 by_term = uses.group_by("term", use_threads=False)
