@@ -1,64 +1,14 @@
-"""decode_legacy_workbooks, on real .xls files that Spark derives from regional_workbooks.
-
-The table's own .xls files are 512-byte stubs without content. To give the reader something to
-read, every intact .xlsx workbook is saved again in the legacy format. The stubs stay among the
-input, and are reported as damaged.
-"""
+"""A writer of legacy workbooks, to give the reader whole files in tests."""
 
 import re
 import struct
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridgauge.operators.tasks import ship_with_tasks
 from gridgauge.sources import xls
-from gridgauge.sources.files import read_files
-from gridgauge.sources.layout import source_path
-from gridgauge.sources.population import population_of_each_workbook
-from gridgauge.sources.workbooks import decode_workbooks, sheet_rows
-
-ship_with_tasks(__name__)
 
 END_OF_CHAIN, FREE, TABLE_SECTOR = 0xFFFFFFFE, 0xFFFFFFFF, 0xFFFFFFFD
 RECORD_BYTES = 8224
 
 
-def decode_legacy_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The population table of every legacy workbook, in the columns of load_regional_population."""
-    files = read_files(spark, source_path(spark, sf_dir, "regional_workbooks"), ["xls", "xlsx"])
-    return population_of_each_workbook(decode_workbooks(as_legacy_files(files), ["xls"]))
-
-
-def as_legacy_files(files: DataFrame) -> DataFrame:
-    """The given .xls files, and each intact NAME.xlsx saved again as NAME.xlsx.xls."""
-    row = F.struct("sheet_index", "sheet_name", "row_index", "cells")
-    workbooks = (
-        sheet_rows(files)
-        .filter(F.isnull("reason"))
-        .groupBy("file_path")
-        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
-    )
-    saved = workbooks.mapInArrow(_save_all, "file_path string, file_bytes binary")
-    return saved.union(files.filter(F.col("file_path").endswith(".xls")).select(saved.columns))
-
-
-def _save_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for workbook in batch.to_pylist():
-            sheets = {}
-            for row in workbook["rows"]:
-                sheets.setdefault(row["sheet_name"], []).extend(
-                    (row["row_index"], column, text)
-                    for column, text in enumerate(row["cells"])
-                    if text
-                )
-            path = workbook["file_path"] + ".xls"
-            yield pa.record_batch({"file_path": [path], "file_bytes": [save_as_xls(sheets)]})
-
-
 def save_as_xls(sheets: dict[str, list[tuple[int, int, str]]]) -> bytes:
     """A BIFF8 workbook in which whole numbers are stored as numbers and all else as shared text."""
     strings, bodies = {}, []

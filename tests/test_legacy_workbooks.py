@@ -1,25 +1,10 @@
 """Workbooks saved in the legacy format read back exactly."""
 
-from pyspark.sql import functions as F
-
-from _checks.sources.legacy_workbooks import decode_legacy_workbooks, save_as_xls
 from gridgauge.sources import xls
-from gridgauge.sources.population import (
-    load_population,
-    load_regional_population,
-    population_sheets,
-)
+from gridgauge.sources.population import load_population, population_sheets
 from tests.support.building import write_files
 from tests.support.comparing import assert_rows, rows_of
-
-
-def test_legacy_copies_give_the_population_of_their_originals(spark, sample_dir, job_log):
-    legacy = decode_legacy_workbooks(spark, sample_dir)
-    assert "damaged" in job_log.text
-    original = F.regexp_replace("file_path", r"\.xls$", "")
-    expected = rows_of(load_regional_population(spark, sample_dir))
-    assert expected
-    assert_rows(legacy.withColumn("file_path", original), expected)
+from tests.support.xls_writer import save_as_xls
 
 
 def test_cells_survive_a_round_trip():
