@@ -38,15 +38,21 @@ def inconsistent_set_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def utility_reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per utility and year: how long its figures took to appear, and how many changed later."""
+    """Per utility and year: how long its figures took to appear, and how many changed later.
+
+    A figure is credited to the utility that published it first, or the first by name on one day.
+    """
+    publisher = F.when(F.isnotnull("utility"), F.struct("published_on", "utility"))
     figures = (
         valid_reports(indicator_rows(spark, data_dir), INDICATORS)
-        .dropna(subset=["utility", "published_on"])
-        .groupBy("utility", *REPORT_KEY)
+        .dropna(subset="published_on")
+        .groupBy(*REPORT_KEY)
         .agg(
+            F.min(publisher)["utility"].alias("utility"),
             F.min("published_on").alias("first_published"),
             (F.min("value") != F.max("value")).alias("was_changed"),
         )
+        .dropna(subset="utility")
     )
     delay = F.datediff("first_published", F.last_day(period_start(F.col("period"))))
     return (

@@ -43,10 +43,13 @@ def state_scorecard(spark: SparkSession, data_dir: str, year: int = YEAR) -> Dat
         .agg(*mean_parts("DEC"), *mean_parts("FEC"), month_bits().alias("months"))
     )
     sets, weather, links = side_by_side(
-        spark, lambda: materialize(set_totals), lambda: materialize(parts.weather()), parts.links
+        spark,
+        lambda: materialize(set_totals),
+        lambda: materialize(parts.weather()),
+        lambda: materialize(parts.links()),
     )
     outages = (
-        sets.join(parts.set_states(), "set_id")
+        sets.join(set_states(links), "set_id")
         .groupBy("year", "state")
         .agg(
             pooled_mean("DEC").alias("mean_dec"),
@@ -140,27 +143,28 @@ def state_ranks_with_decimal_points(
     """Each state's mean and rank as loaded, and if a figure such as ``1.57`` is not read as 157.
 
     A few such slips are enough to lift a state's mean above those of states that are worse off.
+    Once repaired, a slip and its correction are the same figure and count once.
     """
-    rows = indicator_rows(spark, data_dir)
-    meant = F.col("meant")
+    rows, value = indicator_rows(spark, data_dir, dated=False), F.col("value")
+    repaired = F.coalesce(parse_decimal_point(F.col("value_text")), value)
+    readings = {"loaded": value, "repaired": repaired, "slip": F.when(repaired != value, value)}
+    # Each way of reading a figure is treated as an indicator of its own, with its own repeats.
     sets = (
         select_indicators(rows, year, [indicator], keep=["value_text"])
-        .groupBy("year", "set_id", "month", "value")
-        .agg(F.min(parse_decimal_point(F.col("value_text"))).alias("meant"))
+        .withColumns(readings)
+        .unpivot(["year", "set_id", "month"], list(readings), "indicator", "value")
+        .dropna(subset="value")
+        .distinct()
         .groupBy("year", "set_id")
-        .agg(
-            *mean_parts(),
-            F.sum(F.coalesce(meant, "value")).alias("repaired_sum"),
-            F.count_if(meant != F.col("value")).alias("slips"),
-        )
+        .agg(*(part for name in readings for part in mean_parts(name)))
     )
     states = (
         sets.join(set_states(crosswalk(spark, data_dir)), "set_id")
         .groupBy("year", "state")
         .agg(
-            F.sum("slips").alias("slip_count"),
-            pooled_mean().alias("loaded_mean"),
-            (F.sum("repaired_sum") / F.sum("value_count")).alias("repaired_mean"),
+            F.sum("slip_count").alias("slip_count"),
+            pooled_mean("loaded").alias("loaded_mean"),
+            pooled_mean("repaired").alias("repaired_mean"),
         )
     )
     return states.select(

@@ -4,6 +4,7 @@ import pytest
 
 from gridgauge.plans.live_rain import check_rain_gauges, peak_24_hour_rain
 from gridgauge.plans.rain_indices import station_rain_indices
+from gridgauge.plans.source_quality import utility_reporting_delays
 from gridgauge.plans.states import state_ranks_with_decimal_points
 from gridgauge.plans.trends import set_duration_trends, state_change_breakdown
 from tests.support.building import (
@@ -78,6 +79,27 @@ def test_one_decimal_point_can_turn_the_ranking(spark, tmp_path):
     )
 
 
+def test_a_slip_and_its_correction_count_once(spark, tmp_path):
+    rows = [report("a", "DEC", 2025, *figure) for figure in [(1, "1.57"), (1, "1,57"), (2, "10")]]
+    data_dir = write_tables(tmp_path, indicator_rows=rows, set_municipalities=links(AA=["a"]))
+    assert_rows(state_ranks_with_decimal_points(spark, data_dir), [("AA", 1, 56.19, 1, 5.785, 1)])
+
+
+def test_a_figure_belongs_to_the_utility_that_published_it_first(spark, tmp_path):
+    rows = [
+        report("corrected", "DEC", 2025, 1, "1", "2025-03-03", utility="B"),
+        report("corrected", "DEC", 2025, 1, "2", "2025-08-10", utility="A"),
+        report("a day late", "DEC", 2025, 1, "1", "2025-03-04", utility="D"),
+        report("a day late", "DEC", 2025, 1, "1", "2025-03-04", utility="C"),
+        report("undated", "DEC", 2025, 1, "1", None, utility="E"),
+        report("unsigned", "DEC", 2025, 1, "1", utility=None),
+    ]
+    assert_rows(
+        utility_reporting_delays(spark, write_tables(tmp_path, indicator_rows=rows)),
+        [("B", 2025, 1, 31.0, 31, 0, 1), ("C", 2025, 1, 32.0, 32, 1, 0)],
+    )
+
+
 def test_rain_indices_skip_repeats_sentinels_and_thin_days(spark, tmp_path):
     showers = {1: [",2"] * 5, 2: ["25"], 3: ["50", *["-9999"] * 5], 4: ["2"], 5: [], 6: [",9"]}
     lines = [
