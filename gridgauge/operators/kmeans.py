@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from gridgauge.storage.workspace import materialize
 
-MAX_STEPS = 100
-
 # Squared distances up to this are the rounding noise of a mean of equal vectors.
 _SAME_POINT = 1e-26
 
@@ -46,7 +44,7 @@ def refine_clusters(
 
     grouping = first_grouping
     centres, _ = regroup(grouping, F.lit(None))
-    for _ in range(MAX_STEPS if any(centres) else 0):
+    while any(centres):
         seeds = _fill_empty_cluster(points, vector, centres)
         nearest = _nearest(vector, seeds).cluster
         means, moved = regroup(nearest, grouping)
