@@ -1,14 +1,14 @@
 """Joins that hold up when a table is large or one key has much of its rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridgauge.functions.statistics import sum_or_zero
 from gridgauge.operators.shaping import with_columns_once
-from gridgauge.storage.workspace import materialize_measuring
+from gridgauge.storage.workspace import materialize, materialize_measuring
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 1000
@@ -20,13 +20,14 @@ class Lookup:
 
     rows: DataFrame
     size_bytes: int
+    metrics: Mapping
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Lookup":
-        """Compute the rows once, weighing them by their length as JSON."""
+    def of(cls, rows: DataFrame, /, **metrics: Column) -> "Lookup":
+        """Compute the rows once, with any named aggregates, and weigh them as JSON."""
         weight = sum_or_zero(F.octet_length(F.to_json(F.struct(*rows.columns))))
-        kept, measured = materialize_measuring(rows, size_bytes=weight)
-        return cls(kept, measured["size_bytes"])
+        kept, measured = materialize_measuring(rows, size_bytes=weight, **metrics)
+        return cls(kept, measured["size_bytes"], measured)
 
 
 def left_join(
@@ -67,16 +68,20 @@ def salted_left_join(
     """A shuffled left join that splits keys with very many lookup rows over several tasks.
 
     Adaptive execution splits only the left side of a left join. Here a hot key's lookup rows
-    are dealt out over several salts, and each of its facts visits every salt in use.
+    are dealt out over several salts, and each of its facts visits every salt in use. While the
+    list of those salts is small enough to broadcast, the facts are shuffled only once.
     """
     keys = list(keys)
-    hot_keys = lookup.groupBy(keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    salts = lookup.groupBy(keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    hot_keys = Lookup.of(salts.filter("_salts > 1").dropna(), keys=F.count("*"))
+    if not hot_keys.metrics["keys"]:
+        return splittable_join(facts, lookup, keys, "left")
+
     salt = F.pmod(F.xxhash64(*lookup.columns, "_bundle"), F.coalesce("_salts", F.lit(1)))
     bundles = _bundle_copies(lookup, rows_per_salt)
-    salted = splittable_join(bundles, hot_keys.filter("_salts > 1"), keys, "left")
-    salted = salted.withColumn("_salt", salt)
-    salts_in_use = salted.filter("_salts > 1").select(*keys, "_salt").distinct()
-    visits = splittable_join(facts, salts_in_use, keys, "left").fillna({"_salt": 0})
+    salted = materialize(_plain_left_join(bundles, hot_keys, keys).withColumn("_salt", salt))
+    salts_in_use = Lookup.of(salted.filter("_salts > 1").select(*keys, "_salt").distinct())
+    visits = _plain_left_join(facts, salts_in_use, keys).fillna({"_salt": 0})
     return (
         splittable_join(visits, salted, [*keys, "_salt"], "left")
         .withColumn("_copies", F.explode_outer(F.sequence(F.lit(1), "_copies")))
@@ -84,6 +89,12 @@ def salted_left_join(
     )
 
 
+def _plain_left_join(rows: DataFrame, lookup: Lookup, keys: list[str]) -> DataFrame:
+    if lookup.size_bytes <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(lookup.rows), keys, "left")
+    return splittable_join(rows, lookup.rows, keys, "left")
+
+
 def _bundle_copies(rows: DataFrame, size: int) -> DataFrame:
     """Replace identical rows by numbered bundles of them, which a hash can tell apart.
 

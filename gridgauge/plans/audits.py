@@ -7,7 +7,9 @@ from gridgauge.defaults import YEAR
 from gridgauge.functions.statistics import sum_or_zero
 from gridgauge.plans.outage_parts import OutageParts
 from gridgauge.plans.outage_table import MISSES, warn_of_misses
+from gridgauge.plans.weather import covered_state_months
 from gridgauge.sources.population import load_population
+from gridgauge.sources.stations import station_files
 from gridgauge.storage.workspace import materialize
 
 # Each kind of unmatched key: its column, and whether the crosswalk is the side that has it.
@@ -29,7 +31,9 @@ def join_miss_audit(spark: SparkSession, data_dir: str, year: int = YEAR) -> Dat
         F.when(F.isnotnull(name), True).alias(name) for name in ("municipality_code", "population")
     ]
     links = parts.links().groupBy("set_id", "state", *found).agg(F.sum("copies").alias("copies"))
-    table = reports.join(links, "set_id", "left").join(parts.weather(), ["state", "month"], "left")
+    covered = covered_state_months(station_files(spark, data_dir, year))
+    weather = covered.withColumn("mean_rain_mm", F.lit(True))
+    table = reports.join(links, "set_id", "left").join(weather, ["state", "month"], "left")
     audit = materialize(
         table.agg(
             sum_or_zero(_table_rows()).alias("row_count"),

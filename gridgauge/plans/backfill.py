@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridgauge.defaults import HEAVY_RAIN_MM, INDICATORS, REPORT_YEARS
+from gridgauge.operators.joins import Lookup
 from gridgauge.operators.tasks import side_by_side
 from gridgauge.plans.outage_table import (
     OUTAGE_COLUMNS,
@@ -18,7 +19,7 @@ from gridgauge.plans.outage_table import (
 )
 from gridgauge.plans.weather import state_weather
 from gridgauge.sources.indicators import read_indicators, select_indicators
-from gridgauge.sources.stations import STATION_FORMAT, read_station_archive
+from gridgauge.sources.stations import for_parsing, read_station_archive
 from gridgauge.storage import filesystem
 from gridgauge.storage.tables import PartitionedTable
 from gridgauge.storage.workspace import new_folder
@@ -52,18 +53,19 @@ def backfill(
 ) -> DataFrame:
     """Build those of ``years`` that are not yet complete, or all of them with ``rebuild``.
 
-    Each year is committed on its own, and stays if the run stops later. Returns the table.
+    Each year is committed on its own, and stays if the run stops later. A year without rows is
+    complete too, so a finished backfill reads no source again. Returns the table.
     """
     folders = {year: f"{table_dir}/year={year}" for year in years}
     pending = [y for y in years if rebuild or not filesystem.is_marked(spark, folders[y])]
 
-    def read_weather() -> DataFrame:
-        files = read_station_archive(spark, sources.station_files, pending, STATION_FORMAT)
-        return state_weather(files, heavy_rain_mm)
+    def read_weather() -> Lookup:
+        files = read_station_archive(spark, sources.station_files, pending)
+        return Lookup.of(state_weather(for_parsing(files), heavy_rain_mm))
 
     def stage_reports() -> PartitionedTable:
         """Parse the source once and set it down by year, so that each year reads only its own."""
-        rows = read_indicators(spark, sources.indicator_rows)
+        rows = read_indicators(spark, sources.indicator_rows, dated=False)
         reports, folder = select_indicators(rows, pending, indicators), new_folder(spark, "reports")
         balance_for_writing(reports).write.partitionBy("year").parquet(folder)
         return PartitionedTable(spark, folder, reports.schema.toDDL(), "year")
@@ -72,8 +74,8 @@ def backfill(
         if str(year) in staged.partitions() or filesystem.exists(spark, folders[year]):
             table = lookups.attach(staged.read([year])).drop("year")
             table.write.mode("overwrite").parquet(folders[year])
-            filesystem.mark(spark, folders[year])
             log.info("Stored the outage table of %d", year)
+        filesystem.mark(spark, folders[year])
 
     if pending:
         lookups, staged = side_by_side(

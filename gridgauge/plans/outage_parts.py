@@ -30,7 +30,8 @@ class OutageParts:
 
     def reports(self, indicators: Sequence[str] = INDICATORS) -> DataFrame:
         """The year's typed reports, repeats included."""
-        return select_indicators(indicator_rows(self.spark, self.data_dir), self.year, indicators)
+        rows = indicator_rows(self.spark, self.data_dir, dated=False)
+        return select_indicators(rows, self.year, indicators)
 
     def values(self, indicators: Sequence[str] = INDICATORS) -> DataFrame:
         """Each distinct value of a set, indicator and month, with its number of ``reports``."""

@@ -20,9 +20,10 @@ from gridgauge.plans.dashboard_csv import (
 from gridgauge.plans.weather import STATE_MONTH, checked_state_weather
 from gridgauge.sources.crosswalk import read_crosswalk, report_fanout
 from gridgauge.sources.indicators import read_indicators, report_kept, select_indicators
-from gridgauge.sources.layout import require_source, source_path
+from gridgauge.sources.layout import is_landed, require_source, source_path
 from gridgauge.sources.population import national_population, read_population_sheets
 from gridgauge.sources.stations import read_station_files
+from gridgauge.storage import filesystem
 from gridgauge.storage.workspace import materialize_measuring, new_folder, observe
 
 log = logging.getLogger(__name__)
@@ -68,27 +69,34 @@ class OutageLookups:
 
     @classmethod
     def load(
-        cls, spark: SparkSession, sources: SourcePaths, read_weather: Callable[[], DataFrame]
+        cls, spark: SparkSession, sources: SourcePaths, read_weather: Callable[[], Lookup]
     ) -> "OutageLookups":
         """Compute the crosswalk, the population and the given state weather side by side."""
         links = read_crosswalk(spark, sources.set_municipalities).drop("crosswalk_name")
         sheets = read_population_sheets(spark, sources.population_sheets)
-        *lookups, _ = side_by_side(
-            spark,
-            lambda: Lookup.of(links),
-            lambda: Lookup.of(national_population(sheets)),
-            lambda: Lookup.of(read_weather()),
-            lambda: report_fanout(links),
+
+        def read_links() -> Lookup:
+            lookup = Lookup.of(links)
+            report_fanout(lookup.rows)
+            return lookup
+
+        return cls(
+            *side_by_side(spark, read_links, partial(national_population, sheets), read_weather)
         )
-        return cls(*lookups)
 
     @classmethod
     def for_year(
-        cls, spark: SparkSession, sources: SourcePaths, year: int, heavy_rain_mm: float
+        cls,
+        spark: SparkSession,
+        sources: SourcePaths,
+        year: int,
+        heavy_rain_mm: float,
+        skipped_dir: str | None = None,
     ) -> "OutageLookups":
         """The lookups of one year. Fails if that year has no readable station file."""
         files = read_station_files(spark, sources.station_files, year)
-        return cls.load(spark, sources, lambda: checked_state_weather(files, year, heavy_rain_mm))
+        read_weather = partial(checked_state_weather, files, year, heavy_rain_mm, skipped_dir)
+        return cls.load(spark, sources, read_weather)
 
     def as_text(self) -> "OutageLookups":
         """The lookups with their numbers formatted for export, once rather than in every copy."""
@@ -134,27 +142,23 @@ def build(
     """Turn the four sources into the outage table, and export it to ``output_dir``.
 
     Every source is checked before older output is replaced. The job keeps no state, so a run
-    that stopped is simply started again.
+    that stopped is simply started again. Skipped station files are listed in a table beside the
+    export, whose name is that of the export followed by ``-skipped-files``.
     """
     paths = asdict(sources)
     side_by_side(spark, *(partial(require_source, spark, paths[name], name) for name in paths))
-    rows = read_indicators(spark, sources.indicator_rows)
-    # The year's reports are parsed once, for both the export and the returned table.
-    (reports, counted), read, lookups = side_by_side(
+    skipped_dir = f"{filesystem.qualified(spark, output_dir)}-skipped-files"
+    reports, lookups = side_by_side(
         spark,
-        lambda: materialize_measuring(
-            balance_for_writing(select_indicators(rows, year, indicators)), kept=F.count("*")
-        ),
-        rows.count,
-        lambda: OutageLookups.for_year(spark, sources, year, heavy_rain_mm),
+        lambda: _parse_reports(spark, sources.indicator_rows, year, indicators),
+        lambda: OutageLookups.for_year(spark, sources, year, heavy_rain_mm, skipped_dir),
     )
-    report_kept(read, counted["kept"], year)
 
     observed, observation = observe(
         lookups.as_text().attach(with_decimal_commas(reports)),
         rows=F.count("*"),
         indicators=F.size(F.collect_set("indicator")),
-        states=F.size(F.collect_set("state")),
+        states=F.size(F.collect_set(F.when(F.isnotnull("state"), F.xxhash64("state")))),
         **{kind: F.count("*") - F.count(column) for kind, (column, _) in MISSES.items()},
     )
     write_dashboard_csv(observed, output_dir)
@@ -184,3 +188,18 @@ def warn_of_misses(counts: Mapping[str, int]) -> None:
     for kind, (_, cause) in MISSES.items():
         if counts[kind]:
             log.warning("%d rows %s; most likely %s", counts[kind], kind.replace("_", " "), cause)
+
+
+def _parse_reports(spark: SparkSession, path: str, year: int, codes: Sequence[str]) -> DataFrame:
+    """The year's reports, for both the export and the returned table, in one pass over the rows."""
+    rows, kept = read_indicators(spark, path, dated=False), F.count("*")
+    if is_landed(path):
+        # Parquet knows its row count, and counting on the way would stop it skipping years.
+        balanced = balance_for_writing(select_indicators(rows, year, codes))
+        (reports, counted), read = materialize_measuring(balanced, kept=kept), rows.count()
+    else:
+        rows, observation = observe(rows, read=F.count("*"))
+        reports, counted = materialize_measuring(select_indicators(rows, year, codes), kept=kept)
+        reports, read = balance_for_writing(reports), observation.get["read"]
+    report_kept(read, counted["kept"], year)
+    return reports

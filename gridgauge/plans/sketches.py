@@ -26,7 +26,7 @@ def approx_indicator_quantiles(spark: SparkSession, data_dir: str, year: int = Y
     """The estimated median and upper percentiles of each indicator per utility."""
     estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        select_indicators(indicator_rows(spark, data_dir), year)
+        select_indicators(indicator_rows(spark, data_dir, dated=False), year)
         .groupBy("utility", "indicator")
         .agg(
             F.count("*").alias("row_count"),
@@ -60,7 +60,7 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, year: int = YEAR)
     most_possible = F.lit(int(2 / FREQUENT_SHARE))
     top = F.call_function("approx_top_k", F.col("value"), most_possible, F.lit(FREQUENT_COUNTERS))
     return (
-        select_indicators(indicator_rows(spark, data_dir), year)
+        select_indicators(indicator_rows(spark, data_dir, dated=False), year)
         .groupBy("indicator")
         .agg(top.alias("top"), F.count("*").alias("row_count"))
         .select("indicator", F.inline("top").alias("value", "count_estimate"), "row_count")

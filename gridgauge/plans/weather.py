@@ -1,21 +1,24 @@
 """Hourly archive readings rolled up to stations, and then to states, by month."""
 
 import logging
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridgauge.defaults import HEAVY_RAIN_MM, YEAR
 from gridgauge.functions.statistics import sum_or_zero
-from gridgauge.operators.tasks import side_by_side
+from gridgauge.operators.joins import Lookup
 from gridgauge.sources.stations import (
     STATION_COLUMNS,
+    for_parsing,
     hourly_readings,
     inspect_files,
     require_readable,
     station_files,
+    year_files,
 )
-from gridgauge.storage.workspace import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +30,7 @@ def load_state_weather(
     spark: SparkSession, data_dir: str, year: int = YEAR, heavy_rain_mm: float = HEAVY_RAIN_MM
 ) -> DataFrame:
     """Rain, gusts and hours of heavy rain per state and month, from one year's station files."""
-    return checked_state_weather(station_files(spark, data_dir, year), year, heavy_rain_mm)
+    return checked_state_weather(year_files(spark, data_dir, year), year, heavy_rain_mm).rows
 
 
 def station_month_weather(
@@ -54,17 +57,35 @@ def state_weather(files: DataFrame, heavy_rain_mm: float = HEAVY_RAIN_MM) -> Dat
     return state_months(station_months(_hourly_totals(files, heavy_rain_mm)))
 
 
-def checked_state_weather(files: DataFrame, year: int, heavy_rain_mm: float) -> DataFrame:
-    """``state_weather`` that reports on its files, still reading each of them only once."""
-    parts = materialize(file_months(files, heavy_rain_mm))
-    coverage = {"rows": F.count("*"), "states": F.size(F.collect_set("state"))}
-    found, (weather, made) = side_by_side(
-        files.sparkSession,
-        lambda: require_readable(parts.select("file_path", "reason").distinct(), year),
-        lambda: materialize_measuring(state_months(station_months(parts)), **coverage),
+def checked_state_weather(
+    files: DataFrame, year: int, heavy_rain_mm: float, skipped_dir: str | None = None
+) -> Lookup:
+    """``state_weather`` of whole files, with a report on them from the same pass.
+
+    Each skipped file travels through both aggregations as a group of its own.
+    """
+    verdict, is_skipped = ["file_path", "reason"], F.isnotnull("reason")
+    stations = (
+        _hourly_totals(for_parsing(files), heavy_rain_mm)
+        .filter(counts_toward_weather() | is_skipped)
+        .withColumn("file_path", F.when(is_skipped, F.col("file_path")))
+        .groupBy(*verdict, *STATION_COLUMNS, "year", "month")
+        .agg(*_added_up())
     )
+    both = Lookup.of(
+        state_months(stations, apart_by=verdict),
+        rows=F.count_if(~is_skipped),
+        states=F.size(F.collect_set(F.when(~is_skipped, F.xxhash64("state")))),
+    )
+    found, made = require_readable(files, both.rows, year, skipped_dir), both.metrics
     log.info("Weather: %d files, %d states, %d state-months", found, made["states"], made["rows"])
-    return weather
+    return replace(both, rows=both.rows.filter(~is_skipped).drop(*verdict))
+
+
+def covered_state_months(files: DataFrame) -> DataFrame:
+    """The keys of ``state_weather``, for which no rain or gust need be parsed."""
+    totals = _hourly_totals(files, HEAVY_RAIN_MM)
+    return totals.filter(counts_toward_weather()).select(*STATE_MONTH).distinct()
 
 
 def file_months(files: DataFrame, heavy_rain_mm: float = HEAVY_RAIN_MM) -> DataFrame:
@@ -82,9 +103,11 @@ def station_months(totals: DataFrame, **aggregates: Column) -> DataFrame:
     )
 
 
-def state_months(stations: DataFrame, **aggregates: Column) -> DataFrame:
+def state_months(
+    stations: DataFrame, apart_by: Sequence[str] = (), **aggregates: Column
+) -> DataFrame:
     """Average the stations' rain, but add their heavy hours. Stations are counted by name."""
-    return stations.groupBy(*STATE_MONTH).agg(
+    return stations.groupBy(*STATE_MONTH, *apart_by).agg(
         F.avg("total_rain_mm").alias("mean_rain_mm"),
         F.max("max_gust_ms").alias("max_gust_ms"),
         F.sum("heavy_rain_hours").alias("heavy_rain_hours"),

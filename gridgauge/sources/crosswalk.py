@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridgauge.functions.reuse import built_once
 from gridgauge.functions.text import clean
 from gridgauge.sources.delimited import LATIN_1, read_delimited
-from gridgauge.sources.layout import is_landed, read_landed, source_path
+from gridgauge.sources.layout import is_landed, read_landed, require_path, source_path
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,8 @@ def read_crosswalk_rows(spark: SparkSession, path: str) -> DataFrame:
     """Read raw crosswalk rows from a landed table or from Latin-1 CSV."""
     if is_landed(path):
         return read_landed(spark, path, "set_municipalities")
-    return read_delimited(spark, path, HEADERS, LATIN_1)
+    require_path(spark, path)
+    return read_delimited(spark, [path], HEADERS, LATIN_1)
 
 
 def set_states(links: DataFrame) -> DataFrame:

@@ -1,15 +1,12 @@
 """Large semicolon-separated files that share one header."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridgauge.errors import SourceError
 from gridgauge.functions.text import WHITE_SPACE
-from gridgauge.operators.ordering import with_running_totals
-from gridgauge.operators.shaping import with_columns_once
-from gridgauge.sources.layout import require_path
 
 # Semicolons between fields, a header row, and quotes escaped by doubling.
 DIALECT = {"sep": ";", "header": True, "quote": '"', "escape": '"'}
@@ -17,35 +14,31 @@ DIALECT = {"sep": ";", "header": True, "quote": '"', "escape": '"'}
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
-# Rejoining records across splits takes about this many times the work of a plain read. It pays
-# only for a file that is larger than a task should get, and on a cluster with cores to spare.
-REJOINING_COST = 25
-ONE_TASK_BYTES = 1024 * 1024 * 1024
+# Set this to "false" where no field holds a line break, to spare the pass that looks for them.
+LINE_BREAKS_SETTING = "spark.gridgauge.csv.quotedLineBreaks"
 
 _ENDS_WITHIN_QUOTES = r'\A(?:(?:"[^"]*+")*+(?!")[^;]*+;)*+(?:"[^"]*+")*+"'
 
 
 def read_delimited(
     spark: SparkSession,
-    path: str,
+    paths: Sequence[str],
     headers: Mapping[str, str],
     encoding: str,
     optional: Collection[str] = (),
-    always_split: bool = False,
 ) -> DataFrame:
     """Read the columns that ``headers`` maps to header names, all as text.
 
     Names are matched once stripped, in any order. Other columns, unnamed ones too, are dropped.
-    A file with quoted line breaks is split among tasks where that pays, or with ``always_split``.
+    In a file whose lines end with CRLF, Spark reads a quoted CRLF as a line feed.
     """
-    require_path(spark, path)
-    table = _read_table(spark, path, encoding, always_split)
+    table = _read_table(spark, list(paths), encoding)
     found = {name.strip(WHITE_SPACE): name for name in reversed(table.columns)}
     absent = [
         name for column, name in headers.items() if name not in found and column not in optional
     ]
     if absent:
-        raise SourceError(f"{path} lacks the columns {absent}; its header has {table.columns}.")
+        raise SourceError(f"{paths[0]} lacks the columns {absent}; its header has {table.columns}.")
     columns = {
         column: table[f"`{found[name]}`"] if name in found else F.lit(None).cast("string")
         for column, name in headers.items()
@@ -53,58 +46,20 @@ def read_delimited(
     return table.select(*(text.alias(column) for column, text in columns.items()))
 
 
-def _read_table(spark: SparkSession, path: str, encoding: str, always_split: bool) -> DataFrame:
-    """Spark's reader cannot split a file with quoted line breaks, so a first pass looks for any."""
-    line, file_size = F.col("value"), F.col("_metadata.file_size")
-    is_broken = line.contains('"') & line.rlike(_ENDS_WITHIN_QUOTES)
-    sizes = F.max(F.when(is_broken, file_size)), F.sum(F.octet_length(line))
-    largest, total = spark.read.text(path).agg(*map(F.zeroifnull, sizes)).first()
-    options = {**DIALECT, "encoding": encoding, "multiLine": largest > 0, "enforceSchema": False}
-    table = spark.read.options(**options).csv(path)
-    rejoining_per_core = REJOINING_COST * total / spark.sparkContext.defaultParallelism
-    if largest <= max(ONE_TASK_BYTES, rejoining_per_core) and not always_split:
-        return table
+def _read_table(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
+    """Spark's reader cannot split a file with quoted line breaks, so only such files stay whole."""
 
-    records = _records(spark, path, encoding)
-    if records.filter(F.col("number") == 1).select("text").distinct().count() > 1:
-        raise SourceError(f"The files of {path} do not share one header.")
-    schema = ", ".join(f"field_{position} string" for position in range(len(table.columns)))
-    fields = F.from_csv("text", schema, DIALECT)
-    parsed = with_columns_once(records.filter(F.col("number") > 1), fields=fields)
-    return parsed.select("fields.*").toDF(*table.columns)
+    def read(whole: bool) -> DataFrame:
+        return spark.read.csv(
+            paths, **DIALECT, encoding=encoding, multiLine=whole, enforceSchema=False
+        )
 
-
-def _records(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """The ``text`` of each record, and the ``number`` of its first line within its file.
-
-    Lines with an odd number of quotes open and close records in turn. A running count of them
-    therefore tells every task which lines belong together, wherever the file was split.
-    """
-    lines = with_running_totals(_lines(spark, path, encoding), ["file"], ["place"], ["odd", "used"])
-    is_odd, ends_open = F.col("odd") == 1, F.col("running_odd") % 2 == 1
-    is_stray = ~F.col("text").rlike(_ENDS_WITHIN_QUOTES) | (F.col("total_odd") % 2 == 1)
-    stray = lines.filter(is_odd & ends_open & is_stray).agg(F.min("file")).first()[0]
-    if stray:
-        raise SourceError(f"{stray} has an unpaired quote, so its records cannot be told apart.")
-
-    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))
-    rejoined = (
-        lines.filter(is_odd | ends_open)
-        .groupBy("file", F.ceil(F.col("running_odd") / 2))
-        .agg(F.min("running_used").alias("number"), F.array_join(in_order.text, "\n").alias("text"))
-    )
-    single = lines.filter(~is_odd & ~ends_open & (F.col("used") == 1))
-    records = rejoined.select("number", "text").union(single.select("running_used", "text"))
-    return records.withColumn("text", F.regexp_replace("text", r"\A\x{FEFF}|\r\z", ""))
-
-
-def _lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """Each line with its ``place``, and 1 in ``odd`` or ``used`` for odd quotes or any text."""
-    raw, text = F.col("value"), F.col("text")
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        (raw if encoding == UTF_8 else F.decode(raw.cast("binary"), encoding)).alias("text"),
-    )
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    return lines.withColumns({"odd": quotes % 2, "used": (~text.isin("", "\r")).cast("int")})
+    if spark.conf.get(LINE_BREAKS_SETTING, "true") == "false":
+        return read(whole=False)
+    line, file = F.col("value"), F.col("_metadata.file_path")
+    broken = spark.read.text(paths).filter(line.contains('"') & line.rlike(_ENDS_WITHIN_QUOTES))
+    unsplittable = broken.agg(F.collect_set(file)).first()[0]
+    if not unsplittable:
+        return read(whole=False)
+    stays_whole = file.isin(unsplittable)
+    return read(whole=True).filter(stays_whole).union(read(whole=False).filter(~stays_whole))

@@ -4,6 +4,8 @@ Spark's CSV reader applies one header to a whole folder and fails on a file that
 column. So each file is split into records and fields here, and read by its own header.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from gridgauge.sources.delimited import UTF_8
 from gridgauge.sources.files import read_files, report_skipped
 from gridgauge.sources.indicators import HEADERS, OPTIONAL_COLUMNS, type_reports
 from gridgauge.sources.layout import source_path
-from gridgauge.sources.pieces import TextFormat
+from gridgauge.sources.pieces import TextFormat, spread_files
 
 EXTENSIONS = ("csv", "CSV")
 
@@ -40,12 +42,12 @@ def delivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder or landed table of files into raw indicator rows, reporting skipped files."""
-    files = inspect_deliveries(read_files(spark, path, EXTENSIONS, DELIVERY_FORMAT))
+    files = inspect_deliveries(spread_files(read_files(spark, path, EXTENSIONS), DELIVERY_FORMAT))
     report_skipped(files.select("file_path", "reason").distinct(), "indicator files")
     return split_deliveries(files)
 
 
-def inspect_deliveries(files: DataFrame) -> DataFrame:
+def inspect_deliveries(files: DataFrame, optional: Sequence[str] = OPTIONAL_COLUMNS) -> DataFrame:
     """One row per file: its text and the position of each column, or the ``reason`` to skip it."""
     text = F.col("file_bytes").cast("string")
     first_record = F.regexp_substr(text, F.lit(_RECORD))
@@ -57,7 +59,7 @@ def inspect_deliveries(files: DataFrame) -> DataFrame:
         text.alias("text"),
         *(_position(name).alias(column) for column, name in HEADERS.items()),
     )
-    needed = [column for column in HEADERS if column not in OPTIONAL_COLUMNS]
+    needed = [column for column in HEADERS if column not in optional]
     reason = F.coalesce(
         F.when(~F.is_valid_utf8("text"), "not_utf8"),
         F.when(F.isnull("header"), "empty"),
@@ -79,6 +81,11 @@ def split_deliveries(inspected: DataFrame) -> DataFrame:
     return with_columns_once(rows, **values).select("file_path", *HEADERS)
 
 
+def record_count() -> Column:
+    """The number of rows that ``split_deliveries`` makes of an inspected file, if it is usable."""
+    return F.regexp_count("text", F.lit(_RECORD)) - 1
+
+
 def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(f"({_FIELD});"))
 

@@ -1,58 +1,63 @@
-"""Folders of files, read as one row per file, or per piece of a file if ``cut_as`` is given."""
+"""Folders of files, read as one row per file. Content is read only if a job asks for it."""
 
 import logging
 from collections.abc import Sequence
-from urllib.parse import unquote
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridgauge.errors import SourceError
-from gridgauge.sources.layout import FILE_SCHEMA, is_landed, require_path
-from gridgauge.sources.pieces import TextFormat, spread_files
+from gridgauge.sources.layout import is_landed, read_landed, require_path
 from gridgauge.storage import filesystem
-from gridgauge.storage.tables import local_rows, overwrite_table
-from gridgauge.storage.workspace import new_folder, observe
+from gridgauge.storage.tables import overwrite_table
+from gridgauge.storage.workspace import materialize, new_folder, observe
 
 log = logging.getLogger(__name__)
 
-_FILES_NAMED_IN_WARNING = 10
+_FILES_PER_WARNING = 1000
 
 
-def read_files(
-    spark: SparkSession, path: str, extensions: Sequence[str], cut_as: TextFormat | None = None
-) -> DataFrame:
+def read_files(spark: SparkSession, path: str, extensions: Sequence[str]) -> DataFrame:
     """A landed table of files, or a raw folder, which must hold a file with such an extension."""
+    if is_landed(path):
+        return read_landed_files(spark, path)
     require_path(spark, path)
+    pattern = f"*.{glob_choice(extensions)}"
+    files = scan_files(spark, path, pattern)
+    if files.select("file_path").isEmpty():
+        raise SourceError(f"No {pattern} file was found in {path}.")
+    return files
+
+
+def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """A landed table of files. Those of all sources have the same columns."""
+    return with_sizes(read_landed(spark, path, "station_files"))
+
+
+def read_every_file(spark: SparkSession, path: str) -> DataFrame:
+    """A landed table of files, or all under a raw folder, of any depth, with their paths in it."""
     if is_landed(path):
-        return spread_files(spark.read.schema(FILE_SCHEMA).parquet(path), cut_as)
-    return scan_files(spark, path, extensions, cut_as, required=True)
+        return read_landed_files(spark, path)
+    require_path(spark, path)
+    within = F.substr("path", F.lit(len(filesystem.qualified(spark, path)) + 2))
+    return scan_files(spark, path, "*", within, recursive=True)
 
 
 def scan_files(
     spark: SparkSession,
     folders: str,
-    extensions: Sequence[str],
-    cut_as: TextFormat | None = None,
-    path_parts: int = 1,
-    required: bool = False,
+    pattern: str,
+    file_path: Column | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
-    """Read each file directly inside the folders that a path or glob pattern names.
-
-    ``file_path`` keeps the last ``path_parts`` parts of each path.
-    """
-    pattern = f"*.{glob_choice(extensions)}"
-    found = filesystem.matching_paths(spark, folders)
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(found)
-    listed = [(unquote(uri),) for uri in scan.inputFiles()]
-    if required and not listed:
-        raise SourceError(f"No {pattern} file was found in {folders}.")
-
+    """Read the files that match a pattern, in the folders that a path or glob pattern names."""
+    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=recursive)
+    scan = reader.format("binaryFile").load(filesystem.matching_paths(spark, folders))
     # Spark lists a file of zero bytes but gives it no row, so those are added back.
-    files = as_file_rows(scan, path_parts)
-    listing = local_rows(spark, listed, "path string").select(_path_end(path_parts))
-    empty = listing.join(files, "file_path", "anti").withColumn("file_bytes", F.lit(b""))
-    return spread_files(files, cut_as).unionByName(empty, allowMissingColumns=True)
+    empty = materialize(filesystem.listed_files(scan).join(scan.select("path"), "path", "anti"))
+    empty = empty.withColumns({"length": F.lit(0).cast("long"), "content": F.lit(b"")})
+    return as_file_rows(scan.unionByName(empty, allowMissingColumns=True), file_path)
 
 
 def glob_choice(options: Sequence) -> str:
@@ -60,32 +65,38 @@ def glob_choice(options: Sequence) -> str:
     return "{" + ",".join(map(str, options)) + "}"
 
 
-def as_file_rows(scan: DataFrame, path_parts: int) -> DataFrame:
-    """Give the rows of a ``binaryFile`` scan or stream the columns of a landed table."""
+def path_end(parts: int) -> Column:
+    """The last parts of the ``path`` of a ``binaryFile`` row."""
+    return F.substring_index("path", "/", -parts)
+
+
+def as_file_rows(scan: DataFrame, file_path: Column | None = None) -> DataFrame:
+    """Give ``binaryFile`` rows the columns of ``read_files``. The default path is the name."""
     return scan.select(
-        _path_end(path_parts),
+        (path_end(1) if file_path is None else file_path).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("file_bytes"),
+        F.col("length").alias("size_bytes"),
     )
 
 
-def report_skipped(verdicts: DataFrame, kind: str) -> int:
-    """Store the ``file_path`` and ``reason`` of each skipped file, warn, and count them.
+def with_sizes(files: DataFrame) -> DataFrame:
+    """Add ``size_bytes`` to the rows of a landed table of files."""
+    return files.withColumn("size_bytes", F.length("file_bytes").cast("long"))
 
-    Rows without a reason are files that were read. The list goes to a table because it can be
-    as long as the input. The warning names the first few, and says where the rest are.
+
+def report_skipped(verdicts: DataFrame, kind: str, folder: str | None = None) -> int:
+    """Store the ``file_path`` and ``reason`` of each skipped file, warn of each, and count them.
+
+    Rows without a reason are files that were read. The table replaces any in ``folder``; without
+    one it lasts as long as the session's intermediate results.
     """
     skipped = verdicts.select("file_path", "reason").dropna(subset="reason")
     observed, observation = observe(skipped, files=F.count("*"))
-    folder = new_folder(verdicts.sparkSession, "skipped-files")
+    folder = folder or new_folder(verdicts.sparkSession, "skipped-files")
     stored = overwrite_table(observed, folder)
     count = observation.get["files"]
-    if count:
-        first = stored.orderBy("file_path").take(_FILES_NAMED_IN_WARNING)
-        named = "".join(f"\n  {path}: {reason}" for path, reason in first)
+    rows = stored.toLocalIterator() if count else iter(())
+    while named := "".join(f"\n  {path}: {why}" for path, why in islice(rows, _FILES_PER_WARNING)):
         log.warning("Skipped %d %s, listed with reasons in %s%s", count, kind, folder, named)
     return count
-
-
-def _path_end(parts: int) -> Column:
-    return F.substring_index("path", "/", -parts).alias("file_path")

@@ -12,9 +12,8 @@ from gridgauge.functions.numbers import parse_grouped_number, parse_whole_number
 from gridgauge.functions.reuse import built_once
 from gridgauge.functions.text import clean
 from gridgauge.operators.shaping import with_columns_once
-from gridgauge.operators.tasks import side_by_side
 from gridgauge.sources.delimited import UTF_8, read_delimited
-from gridgauge.sources.layout import is_landed, read_landed, source_path
+from gridgauge.sources.layout import is_landed, read_landed, require_path, source_path
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +30,8 @@ HEADERS = {
     "published_text": "DatGeracaoConjuntoDados",
 }
 OPTIONAL_COLUMNS = ("utility_tax_id",)
+# What a job can do without if it does not ask which report is the latest.
+OPTIONAL_IF_UNDATED = (*OPTIONAL_COLUMNS, "published_text")
 
 INDICATOR_COLUMNS = ("set_id", "set_name", "utility", "indicator", "year", "month", "value")
 REPORT_COLUMNS = (*INDICATOR_COLUMNS, "published_on")
@@ -40,29 +41,36 @@ def load_indicators(
     spark: SparkSession, data_dir: str, year: int = YEAR, indicators: Sequence[str] = INDICATORS
 ) -> DataFrame:
     """The typed reports of one year for the indicators in scope, repeats included."""
-    rows = indicator_rows(spark, data_dir)
-    reports = select_indicators(rows, year, indicators)
-    report_kept(*side_by_side(spark, rows.count, reports.count), year)
-    return reports
+    rows = indicator_rows(spark, data_dir, dated=False)
+    counted = filter_audit(rows, year, indicators).first()
+    report_kept(counted.rows_read, counted.rows_kept, year)
+    return select_indicators(rows, year, indicators)
 
 
 def indicator_filter_audit(
     spark: SparkSession, data_dir: str, year: int = YEAR, indicators: Sequence[str] = INDICATORS
 ) -> DataFrame:
     """Count the indicator rows read, lost to each filter in turn, and kept."""
-    return filter_audit(indicator_rows(spark, data_dir), year, indicators)
+    return filter_audit(indicator_rows(spark, data_dir, dated=False), year, indicators)
 
 
-def indicator_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_rows(spark: SparkSession, data_dir: str, dated: bool = True) -> DataFrame:
     """The raw indicator rows of a data folder."""
-    return read_indicators(spark, source_path(spark, data_dir, "indicator_rows"))
+    return read_indicators(spark, source_path(spark, data_dir, "indicator_rows"), dated)
 
 
-def read_indicators(spark: SparkSession, path: str) -> DataFrame:
+def read_indicators(spark: SparkSession, path: str, dated: bool = True) -> DataFrame:
     """Read raw indicator rows from a landed table or from UTF-8 CSV."""
     if is_landed(path):
         return read_landed(spark, path, "indicator_rows")
-    return read_delimited(spark, path, HEADERS, UTF_8, OPTIONAL_COLUMNS)
+    require_path(spark, path)
+    return read_indicator_csv(spark, [path], dated)
+
+
+def read_indicator_csv(spark: SparkSession, paths: Sequence[str], dated: bool = True) -> DataFrame:
+    """Read CSV files that share a header. It may lack the publication date unless ``dated``."""
+    optional = OPTIONAL_COLUMNS if dated else OPTIONAL_IF_UNDATED
+    return read_delimited(spark, paths, HEADERS, UTF_8, optional)
 
 
 def type_reports(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from gridgauge.sources.layout import SCHEMAS, find_source, is_landed
 log = logging.getLogger(__name__)
 
 _RAW_READERS = {
-    "indicator_rows": indicators.read_indicators,
+    "indicator_rows": partial(indicators.read_indicators, dated=False),
     "set_municipalities": crosswalk.read_crosswalk_rows,
     "population_sheets": population.read_population_sheets,
     "station_files": stations.read_station_archive,

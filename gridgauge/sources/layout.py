@@ -4,11 +4,14 @@ A source is either landed, as ``NAME.parquet``, or raw as its publisher ships it
 ``NAME.csv`` or the folder ``NAME``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from gridgauge.errors import SourceError
+from gridgauge.session import SETTINGS
 from gridgauge.storage import filesystem
 
+_BATCH_ROWS_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
+
 FILE_SCHEMA = "file_path string, modified_at timestamp_ntz, file_bytes binary"
 
 SCHEMAS = {
@@ -35,6 +38,9 @@ SCHEMAS = {
         "station_code string, station_name string, uf string, region_code string, "
         "latitude_text string, longitude_text string, altitude_text string, founded_text string"
     ),
+    "municipality_locations": (
+        "municipality_code string, latitude_text string, longitude_text string"
+    ),
 }
 
 
@@ -66,7 +72,18 @@ def require_path(spark: SparkSession, path: str) -> None:
 def read_landed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the landed form of a source with its declared schema."""
     require_path(spark, path)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return landed_reader(spark, name).parquet(path)
+
+
+def landed_reader(spark: SparkSession, name: str) -> DataFrameReader:
+    """A reader with the declared schema of a source.
+
+    Where each row is a whole file, Spark's usual batch of 4096 rows can fill a heap. That size is a
+    setting of the session and no option of a read, so it is lowered unless the caller chose one.
+    """
+    if SCHEMAS[name] == FILE_SCHEMA and spark.conf.get(_BATCH_ROWS_SETTING, None) is None:
+        spark.conf.set(_BATCH_ROWS_SETTING, SETTINGS[_BATCH_ROWS_SETTING])
+    return spark.read.schema(SCHEMAS[name])
 
 
 def require_source(spark: SparkSession, path: str, name: str) -> None:

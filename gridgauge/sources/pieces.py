@@ -27,32 +27,32 @@ class TextFormat:
         return F.decode(content, self.encoding)
 
 
-def spread_files(scan: DataFrame, cut_as: TextFormat | None = None) -> DataFrame:
-    """Shuffle a scan's files over all cores, the large ones in pieces if their format is given.
+def spread_files(files: DataFrame, cut_as: TextFormat | None = None) -> DataFrame:
+    """Deal files out for parsing, the large ones in pieces if their format is given.
 
-    Parsing costs far more than reading, so a few splits would leave most cores idle. A scan with
-    more splits than cores keeps them all busy as it is, and is not shuffled.
+    Pieces always go to many tasks. Whole files stay in the task that reads them, unless there are
+    so few such tasks that cores would stand idle, since parsing costs far more than reading.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > cores:
-        return scan
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
+    whole = files if cut_as is None else files.filter(~is_large)
+    if files.rdd.getNumPartitions() <= cores:
+        whole = whole.repartition(cores, "file_path")
     if cut_as is None:
-        return scan.repartition(cores, "file_path")
-    return cut_files(scan, cut_as).repartition(cores, "file_path", "piece").drop("piece")
+        return whole
+    pieces = cut_files(files.filter(is_large), cut_as).repartition(cores, "file_path", "piece")
+    return whole.unionByName(pieces.drop("piece"))
 
 
 def cut_files(
-    files: DataFrame,
-    text_format: TextFormat,
-    large_bytes: int = LARGE_FILE_BYTES,
-    records: int = RECORDS_PER_PIECE,
+    files: DataFrame, text_format: TextFormat, records: int = RECORDS_PER_PIECE
 ) -> DataFrame:
-    """Replace each large file by numbered pieces under the same path.
+    """Replace each file by numbered pieces under the same path.
 
     A piece is the file's head and some of its records, so it is read like any other file.
     """
     content, parts = F.col("file_bytes"), F.col("parts")
-    text = F.when(F.length(content) > large_bytes, text_format.decode(content))
+    text = text_format.decode(content)
     head_or_piece = rf"\A{text_format.head}|(?!\z)(?:{text_format.record}){{1,{records}}}+"
     split = files.withColumn("parts", F.regexp_extract_all(text, F.lit(head_or_piece), 0))
     sections = with_columns_once(

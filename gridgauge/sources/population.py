@@ -10,10 +10,11 @@ from gridgauge.functions.cells import contains_all, municipality_code, position_
 from gridgauge.functions.numbers import parse_grouped_number
 from gridgauge.functions.reuse import built_once
 from gridgauge.functions.text import clean, fold_text, is_missing
+from gridgauge.operators.joins import Lookup
 from gridgauge.sources.files import report_skipped
 from gridgauge.sources.layout import is_landed, read_landed, source_path
 from gridgauge.sources.workbooks import READERS, read_workbooks
-from gridgauge.storage.workspace import materialize, materialize_measuring
+from gridgauge.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +39,7 @@ def load_population(
     spark: SparkSession, data_dir: str, min_rows: int = NATIONAL_MIN_ROWS
 ) -> DataFrame:
     """Population by municipality code, from the table inside the national workbook."""
-    return national_population(population_sheets(spark, data_dir), min_rows)
+    return national_population(population_sheets(spark, data_dir), min_rows).rows
 
 
 def load_regional_population(
@@ -96,7 +97,7 @@ def read_population_sheets(spark: SparkSession, path: str) -> DataFrame:
     return rows.drop("reason")
 
 
-def national_population(rows: DataFrame, min_rows: int = NATIONAL_MIN_ROWS) -> DataFrame:
+def national_population(rows: DataFrame, min_rows: int = NATIONAL_MIN_ROWS) -> Lookup:
     """The table of the preferred workbook. Fails, saying why, if that has no usable one."""
     folder = _choose_workbook(rows)
     if folder.preferred is None:
@@ -120,20 +121,29 @@ def national_population(rows: DataFrame, min_rows: int = NATIONAL_MIN_ROWS) -> D
     table = rows.filter(
         (F.col("sheet_index") == header.sheet_index) & (F.col("row_index") > header.row_index)
     ).withColumns({name: F.lit(header[name]) for name in COLUMN_TOKENS})
-    municipalities, loaded = materialize_measuring(
-        table.filter(_is_kept()).select(*_population_columns()), rows=F.count("*")
-    )
-    log.info("Population: %d municipalities loaded from %s", loaded["rows"], place)
-    return municipalities
+    loaded = Lookup.of(table.filter(_is_kept()).select(*_population_columns()), rows=F.count("*"))
+    log.info("Population: %d municipalities loaded from %s", loaded.metrics["rows"], place)
+    return loaded
 
 
 def population_of_each_workbook(rows: DataFrame, min_rows: int = REGIONAL_MIN_ROWS) -> DataFrame:
     """Find the table in every decoded workbook, and report the workbooks that give none."""
+    tables, verdicts = tables_and_rejections(rows, min_rows)
+    report_skipped(verdicts, "workbooks")
+    return tables
+
+
+def tables_and_rejections(
+    rows: DataFrame, min_rows: int = REGIONAL_MIN_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """The kept rows of all decoded workbooks, and their paths with any ``reason`` to skip them."""
     headers = materialize(workbook_headers(rows.filter(F.isnull("reason")), min_rows))
     unusable = headers.select("file_path", F.nullif("status", F.lit("ok")).alias("reason"))
-    report_skipped(rows.select("file_path", "reason").unionByName(unusable), "workbooks")
     table = _rows_below(rows, headers.filter(F.col("status") == "ok")).filter(_is_kept())
-    return table.select("file_path", "sheet_name", "row_index", *_population_columns())
+    return (
+        table.select("file_path", "sheet_name", "row_index", *_population_columns()),
+        rows.select("file_path", "reason").unionByName(unusable),
+    )
 
 
 def header_candidates(rows: DataFrame, min_rows: int) -> DataFrame:

@@ -19,12 +19,19 @@ from gridgauge.functions.numbers import parse_measure
 from gridgauge.functions.reuse import built_once
 from gridgauge.functions.text import strip
 from gridgauge.operators.shaping import with_columns_once
+from gridgauge.operators.tasks import side_by_side
 from gridgauge.sources.delimited import LATIN_1
-from gridgauge.sources.files import glob_choice, read_files, report_skipped, scan_files
-from gridgauge.sources.layout import is_landed, read_landed, require_path, source_path
+from gridgauge.sources.files import (
+    glob_choice,
+    path_end,
+    read_files,
+    read_landed_files,
+    report_skipped,
+    scan_files,
+)
+from gridgauge.sources.layout import is_landed, require_path, source_path
 from gridgauge.sources.pieces import TextFormat, spread_files
 from gridgauge.storage import filesystem
-from gridgauge.storage.workspace import materialize
 
 EXTENSIONS = ("csv", "CSV")
 PREAMBLE_LINES = 8
@@ -55,9 +62,9 @@ STATION_COLUMNS = ("state", "station", "station_code")
 
 def load_station_readings(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Every hourly line of the readable files in one year's folder, typed but not filtered."""
-    files = inspect_files(station_files(spark, data_dir, year))
-    require_readable(materialize(files.select("file_path", "reason").distinct()), year)
-    return hourly_readings(files).select(
+    files = year_files(spark, data_dir, year)
+    require_readable(files, inspect_files(files), year)
+    return hourly_readings(inspect_files(for_parsing(files))).select(
         "file_path",
         *STATION_COLUMNS,
         "year",
@@ -98,27 +105,33 @@ def whole_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_files(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     """One year's station files of a data folder, to be parsed. A large one may come in pieces."""
+    return for_parsing(year_files(spark, data_dir, year))
+
+
+def year_files(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    """One row for each station file of a data folder, of one year."""
     return read_station_files(spark, source_path(spark, data_dir, "station_files"), year)
 
 
+def for_parsing(files: DataFrame) -> DataFrame:
+    """Station files dealt out over the tasks, the large ones in pieces."""
+    return spread_files(files, STATION_FORMAT)
+
+
 def read_station_files(spark: SparkSession, path: str, year: int) -> DataFrame:
-    """One year's files and pieces, from a landed table, a raw archive, or the year's raw folder."""
+    """One year's files, from a landed table, a raw archive, or the year's raw folder."""
     if is_landed(path):
-        return read_station_archive(spark, path, [year], STATION_FORMAT)
-    files = read_files(spark, year_folder(spark, path, year), EXTENSIONS, STATION_FORMAT)
-    return in_year_folder(files, year)
+        return read_station_archive(spark, path, [year])
+    return in_year_folder(read_files(spark, year_folder(spark, path, year), EXTENSIONS), year)
 
 
-def read_station_archive(
-    spark: SparkSession, path: str, years: Sequence[int] = (), cut_as: TextFormat | None = None
-) -> DataFrame:
+def read_station_archive(spark: SparkSession, path: str, years: Sequence[int] = ()) -> DataFrame:
     """The files of the given years, or of all, from a landed table or raw folders by year."""
     if is_landed(path):
-        files = only_station_files(read_landed(spark, path, "station_files"), years)
-        return spread_files(files, cut_as)
+        return only_station_files(read_landed_files(spark, path), years)
     require_path(spark, path)
     folders = glob_choice(years) if years else "[0-9]" * 4
-    return scan_files(spark, f"{path}/{folders}", EXTENSIONS, cut_as, path_parts=2)
+    return scan_files(spark, f"{path}/{folders}", f"*.{glob_choice(EXTENSIONS)}", path_end(2))
 
 
 def year_folder(spark: SparkSession, path: str, year: int) -> str:
@@ -188,13 +201,24 @@ def hourly_readings(inspected: DataFrame, keep_every_file: bool = False) -> Data
     )
 
 
-def require_readable(verdicts: DataFrame, year: int) -> int:
-    """Report the skipped files and fail if none is left. Returns the number of files found.
+def line_count() -> Column:
+    """The number of rows that ``hourly_readings`` makes of an inspected file, if it is readable."""
+    return F.size(F.filter(_lines(F.col("body")), lambda line: strip(line) != ""))
 
-    ``verdicts`` has one row per file, with its ``file_path`` and ``reason``.
+
+def require_readable(
+    files: DataFrame, verdicts: DataFrame, year: int, skipped_dir: str | None = None
+) -> int:
+    """Report the skipped files and fail if none is left. Returns the number of ``files``.
+
+    ``verdicts`` has one row for each skipped file, with its ``file_path`` and ``reason``.
     """
-    found = verdicts.count()
-    if report_skipped(verdicts, "station files") == found:
+    found, skipped = side_by_side(
+        files.sparkSession,
+        files.count,
+        lambda: report_skipped(verdicts, "station files", skipped_dir),
+    )
+    if skipped == found:
         raise SourceError(f"No readable station file for {year}: {found} found, all skipped.")
     return found
 

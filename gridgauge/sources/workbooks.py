@@ -22,6 +22,7 @@ from gridgauge.operators.tasks import ship_with_tasks
 from gridgauge.sources import xls, xlsx
 from gridgauge.sources.files import read_files, report_skipped
 from gridgauge.sources.layout import SCHEMAS, source_path
+from gridgauge.sources.pieces import spread_files
 from gridgauge.storage.workspace import materialize_measuring
 
 ship_with_tasks(__name__, xls.__name__, xlsx.__name__)
@@ -43,7 +44,7 @@ def decode_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_workbooks(spark: SparkSession, path: str, formats: Sequence[str] = ("xlsx",)) -> DataFrame:
     """The sheet rows of a folder or landed table of workbooks."""
-    return decode_workbooks(read_files(spark, path, list(READERS)), formats)
+    return decode_workbooks(spread_files(read_files(spark, path, list(READERS))), formats)
 
 
 def decode_workbooks(files: DataFrame, formats: Sequence[str]) -> DataFrame:

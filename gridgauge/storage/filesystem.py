@@ -1,11 +1,12 @@
 """Small file operations through Hadoop, so that any store Spark can read will do."""
 
-import time
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -29,14 +30,30 @@ def marked_folders(spark: SparkSession, pattern: str, stage: str = "COMPLETE") -
     return [marker.rsplit("/", 1)[0] for marker in matching_paths(spark, f"{pattern}/_{stage}")]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark's file sources spell it."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString().rstrip("/")
+
+
 def contains(spark: SparkSession, folder: str, path: str) -> bool:
     """Whether a path is the folder or lies within it."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
+
 
-    def qualified(name: str) -> str:
-        filesystem, location = _locate(spark, name)
-        return filesystem.makeQualified(location).toString().rstrip("/") + "/"
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
-    return qualified(path).startswith(qualified(folder))
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a scan. The list stays in the JVM."""
+    spark = scan.sparkSession
+    addresses = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(addresses, strings).toDF(), spark)
+    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    return listing.select(F.regexp_replace(decoded, r"^(\w+):///", "$1:/").alias("path"))
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -99,14 +116,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
-    """Give files modification times that rise by a second each, ending now."""
-    now = int(time.time())
-    for seconds_ago, path in enumerate(reversed(paths)):
-        filesystem, location = _locate(spark, path)
-        filesystem.setTimes(location, (now - seconds_ago) * 1000, -1)
-
-
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

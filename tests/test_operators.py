@@ -47,6 +47,14 @@ def test_a_lookup_is_broadcast_only_within_the_limit(facts_and_links, capsys, li
     assert_rows(joined, rows_of(facts.join(links, "key", "left")))
 
 
+@pytest.mark.parametrize("rows_per_salt", [10, 1000])
+def test_facts_are_shuffled_once_for_a_large_lookup(facts_and_links, capsys, rows_per_salt):
+    salted_left_join(*facts_and_links, ["key"], rows_per_salt).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("SortMergeJoin"), plan.count("Exchange hashpartitioning")) == (1, 2)
+    assert ("_salt" in plan) == (rows_per_salt == 10)
+
+
 def test_salting_spreads_a_hot_key_over_tasks(facts_and_links):
     facts, links = facts_and_links
     joined = salted_left_join(facts, links, ["key"], rows_per_salt=10)

@@ -147,7 +147,11 @@ def test_jobs_on_raw_files(spark, raw_dir, job, expected):
 @pytest.mark.usefixtures("like_a_cluster")
 def test_lookups_too_large_to_broadcast_give_the_same_table(spark, awkward_dir, monkeypatch, job):
     measure = Lookup.of
-    monkeypatch.setattr(Lookup, "of", lambda rows: replace(measure(rows), size_bytes=10**12))
+
+    def measure_as_huge(*arguments, **metrics):
+        return replace(measure(*arguments, **metrics), size_bytes=10**12)
+
+    monkeypatch.setattr(Lookup, "of", measure_as_huge)
     assert_matches_definition(job(spark, awkward_dir), "outage_table", awkward_dir)
 
 
@@ -165,6 +169,16 @@ def test_any_text_and_number_survives_the_export(spark, raw_dir, tmp_path):
     assert written["a\r\nb"] == "1" + "0" * 23 + ",0"
 
 
+def test_every_skipped_file_is_listed_beside_the_export(spark, raw_dir, tmp_path, job_log):
+    # These files are cut off on purpose.
+    names = [f"2025/bad {number}.csv" for number in range(11)]
+    write_files(Path(raw_dir, "station_files"), dict.fromkeys(names, b"REGIAO"))
+    build_outage_table(spark, raw_dir, str(tmp_path / "export"))
+    listed = spark.read.parquet(str(tmp_path / "export-skipped-files"))
+    assert_rows(listed, [("2025/4.csv", "empty"), *((name, "too_short") for name in names)])
+    assert all(name in job_log.text for name in names)
+
+
 def test_a_rerun_replaces_older_output(spark, raw_dir, tmp_path):
     output = write_files(tmp_path / "export", {"part-9.csv": b"stale", "_temporary/0": b""})
     build(spark, SourcePaths.in_folder(spark, raw_dir), output, 2025, ["FECIP"], heavy_rain_mm=9)

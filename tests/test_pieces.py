@@ -1,11 +1,11 @@
 """Large files are parsed in pieces, and give the same rows as when they are whole."""
 
+import re
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from gridgauge.errors import SourceError
 from gridgauge.plans.weather import load_state_weather, weather_coverage
 from gridgauge.sources import deliveries, stations
 from gridgauge.sources.delimited import LATIN_1, UTF_8, read_delimited
@@ -43,7 +43,7 @@ from tests.support.comparing import assert_rows, rows_of, skipped_files
 @pytest.mark.parametrize("records", [1, 7])
 def test_cuts_change_no_row(spark, awkward_dir, source, text_format, inspect, parse, records):
     files = spark.read.parquet(f"{awkward_dir}/{source}.parquet")
-    pieces = cut_files(files, text_format, large_bytes=0, records=records)
+    pieces = cut_files(files, text_format, records=records)
     assert pieces.count() > 10 * files.count()
     assert_rows(parse(inspect(pieces)), rows_of(parse(inspect(files))))
     verdicts = inspect(files).select("file_path", "reason")
@@ -89,7 +89,7 @@ def test_a_preamble_of_any_length_is_read_whole(spark, tmp_path):
 @pytest.mark.parametrize(
     "encoding, codec, line_end", [(UTF_8, "utf-8-sig", "\r\n"), (LATIN_1, "latin-1", "\n")]
 )
-def test_quoted_line_breaks_are_read_across_splits(
+def test_quoted_line_breaks_are_read_whatever_the_size_of_a_split(
     spark, tmp_path, settings, like_a_cluster, encoding, codec, line_end
 ):
     random = Random(3)
@@ -103,21 +103,28 @@ def test_quoted_line_breaks_are_read_across_splits(
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
     headers = {"number": "N", "first": "A", "second": "B"}
     folder = write_files(tmp_path, files)
-    table = read_delimited(spark, folder, headers, encoding, always_split=True)
-    assert table.rdd.getNumPartitions() > len(files)
-    assert_rows(table, rows)
+    expected = [tuple(text.replace(line_end, "\n") for text in row) for row in rows]
+    assert_rows(read_delimited(spark, [folder], headers, encoding), expected)
 
 
-@pytest.mark.parametrize(
-    "second_file, message",
-    [
-        # These files are broken on purpose.
-        (b'A\n5" pipe\n6" pipe\n', "b.csv has an unpaired quote"),
-        (b'A\n"never closed\nb\n', "b.csv has an unpaired quote"),
-        (b"A;B\n1;2\n", "do not share one header"),
-    ],
-)
-def test_a_split_read_refuses_to_guess(spark, tmp_path, second_file, message):
-    folder = write_files(tmp_path, {"a.csv": b'A\n"a\nb"\n', "b.csv": second_file})
-    with pytest.raises(SourceError, match=message):
-        read_delimited(spark, folder, {"first": "A"}, UTF_8, always_split=True)
+def test_a_clean_file_stays_split_beside_one_with_quoted_line_breaks(spark, tmp_path, settings):
+    files = {"a b.csv": b'A\n"two\nlines"\n5" pipe\n', "clean.csv": b"A\n" + b"x\n" * 10_000}
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    table = read_delimited(spark, [write_files(tmp_path, files)], {"first": "A"}, UTF_8)
+    assert table.select(F.spark_partition_id()).distinct().count() >= 10
+    assert_rows(table.groupBy("first").count(), [("two\nlines", 1), ('5" pipe', 1), ("x", 10_000)])
+
+
+def test_among_many_splits_only_a_huge_file_is_shuffled(spark, tmp_path, settings):
+    line = "2025/01/01;0000 UTC;10;3"
+    files = {f"2025/{n}.csv": station_file("AA", "A", "A1", [line]) for n in range(200)}
+    files["2025/huge.csv"] = station_file("AA", "B", "B1", [line] * 100_000)
+    write_files(tmp_path / "station_files", files)
+    settings({"spark.sql.files.maxPartitionBytes": "600k"})
+
+    readings = stations.load_station_readings(spark, str(tmp_path))
+    tasks = readings.filter("station = 'B'").groupBy(F.spark_partition_id()).count()
+    assert tasks.count() >= min(spark.sparkContext.defaultParallelism, 4)
+    plan = readings._jdf.queryExecution().executedPlan().toString()
+    [shuffle] = re.findall("Exchange .*", plan)
+    assert "piece" in shuffle

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from gridgauge.errors import SourceError
+from gridgauge.plans.current_values import current_indicator_values
 from gridgauge.plans.weather import load_state_weather, weather_coverage
 from gridgauge.sources import crosswalk, indicators
 from gridgauge.sources.deliveries import ingest_indicator_files
@@ -47,6 +48,14 @@ def test_an_absent_column_is_named(spark, tmp_path):
         indicators.load_indicators(spark, folder)
 
 
+def test_only_jobs_that_use_the_publication_date_need_it(spark, tmp_path):
+    rows = [[*row[:3], *row[4:8]] for row in (HEADER, report("1", "DEC", 2025, 1, "2"))]
+    folder = write_files(tmp_path, {"indicator_rows.csv": csv_file(rows)})
+    assert_rows(indicators.load_indicators(spark, folder), [("1", "N", "U", "DEC", 2025, 1, 2.0)])
+    with pytest.raises(SourceError, match="DatGeracaoConjuntoDados"):
+        current_indicator_values(spark, folder)
+
+
 def test_an_absent_source_is_named(spark, tmp_path):
     with pytest.raises(SourceError, match="has no set_municipalities"):
         crosswalk.load_crosswalk(spark, str(tmp_path))
