@@ -13,7 +13,7 @@ from gridgauge.plans.quarantine import quarantine
 from gridgauge.sources.deliveries import delivered_rows
 from gridgauge.sources.indicators import indicator_rows, valid_reports
 from gridgauge.storage import filesystem
-from gridgauge.storage.tables import PartitionedTable
+from gridgauge.storage.tables import RevisedTable
 from gridgauge.storage.workspace import materialize, new_folder
 
 _SCHEMA = (
@@ -81,8 +81,8 @@ class CurrentValueStore:
         return self._table.read().select(*REPORT_KEY, *WINNER_COLUMNS, "outcome")
 
     @property
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path, _SCHEMA, "year_month")
+    def _table(self) -> RevisedTable:
+        return RevisedTable(self.spark, self.path, _SCHEMA, "year_month")
 
 
 def _stored_form(winners: DataFrame) -> DataFrame:

@@ -17,10 +17,10 @@ from gridgauge.plans.weather import (
     state_months,
     station_months,
 )
-from gridgauge.sources.files import report_skipped
-from gridgauge.sources.stations import station_files
+from gridgauge.sources.files import report_skipped, with_sizes
+from gridgauge.sources.stations import for_parsing, year_files
 from gridgauge.storage import filesystem
-from gridgauge.storage.tables import PartitionedTable
+from gridgauge.storage.tables import RevisedTable
 from gridgauge.storage.workspace import materialize_measuring, new_folder
 
 # Files that arrive from this moment on are late for the first run.
@@ -45,7 +45,7 @@ def refresh_weather_from_new_files(
     first_run_at: datetime = FIRST_RUN_AT,
 ) -> DataFrame:
     """Store the weather of the early files, add the late ones, and show what they touched."""
-    files = station_files(spark, data_dir, year)
+    files = year_files(spark, data_dir, year)
     store = WeatherStore(spark, output_dir or new_folder(spark, "state-weather"))
     store.refresh(files.filter(F.col("modified_at") < first_run_at.isoformat()))
     store.refresh(files)
@@ -69,10 +69,10 @@ class WeatherStore:
     heavy_rain_mm: float = HEAVY_RAIN_MM
 
     @property
-    def table(self) -> PartitionedTable:
+    def table(self) -> RevisedTable:
         """The state-months, each with the first and last run that contributed to it."""
         path = f"{self.folder}/state_months"
-        return PartitionedTable(self.spark, path, _WEATHER_SCHEMA, "year_month")
+        return RevisedTable(self.spark, path, _WEATHER_SCHEMA, "year_month")
 
     def refresh(self, archive: DataFrame) -> None:
         """Take in what is new among all the files of an archive.
@@ -82,17 +82,21 @@ class WeatherStore:
         """
         if self._finished_runs():
             arrived = F.col("modified_at")
-            first_new = self._not_taken(archive).agg(F.min(arrived).cast("string")).first()[0]
+            first_new = self.new_arrivals(archive).agg(F.min(arrived).cast("string")).first()[0]
             archive = archive.filter(arrived.isNull() | (arrived >= first_new))
         self.add(archive)
 
+    def new_arrivals(self, archive: DataFrame) -> DataFrame:
+        """The path and time of each file that no run has taken yet."""
+        return self._not_taken(archive.select("file_path", "modified_at"))
+
     def add(self, files: DataFrame) -> None:
         """Parse the files that the ledger lacks, and revise the state-months that they reach."""
         run = len(self._finished_runs())
         if run:
             self._publish(run - 1)
             files = self._not_taken(files)
-        totals = file_months(files, self.heavy_rain_mm)
+        totals = file_months(for_parsing(with_sizes(files)), self.heavy_rain_mm)
         totals.write.mode("overwrite").parquet(self._run_folder(run))
         filesystem.mark(self.spark, self._run_folder(run))
         self._publish(run)
@@ -107,7 +111,9 @@ class WeatherStore:
         side_by_side(
             self.spark,
             lambda: self._revise(affected, ledger),
-            lambda: report_skipped(taken, "station files"),
+            lambda: report_skipped(
+                taken, "station files", f"{self.folder}/skipped_files/run={run}"
+            ),
         )
         filesystem.mark(self.spark, self._run_folder(run), "PUBLISHED")
 

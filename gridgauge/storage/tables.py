@@ -1,9 +1,10 @@
 """Plain partitioned Parquet tables that jobs bring up to date a few partitions at a time."""
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from gridgauge.storage import filesystem
 from gridgauge.storage.workspace import observe
 
+_SLOT = "slot"
+
 
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a whole table and return what it now holds."""
@@ -29,7 +32,7 @@ def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataF
 
 
 @dataclass(frozen=True)
-class PartitionedTable:
+class _Table(ABC):
     """A Parquet table with a folder for each value of one number or date column."""
 
     spark: SparkSession
@@ -39,30 +42,37 @@ class PartitionedTable:
 
     def partitions(self) -> set[str]:
         """The partitions in storage, as their folders spell them."""
-        folders = filesystem.matching_paths(self.spark, self._folder("*"))
-        return {folder.rsplit("=", 1)[1] for folder in folders}
-
-    def dates_from(self, first: date) -> list[date]:
-        """The partitions from this date on, of a table that is divided by date."""
-        self.recover()
-        return [day for day in map(date.fromisoformat, self.partitions()) if day >= first]
+        return set(self._folders())
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The whole table, or the given partitions without listing the files of the others."""
-        stored = self.partitions()
-        wanted = stored if partitions is None else stored & set(map(str, partitions))
+        folders = self._folders()
+        wanted = folders if partitions is None else folders.keys() & set(map(str, partitions))
         if not wanted:
             return local_rows(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, sorted(wanted)))
+        return reader.parquet(*(folders[name] for name in sorted(wanted))).drop(_SLOT)
 
-    def replace(self, rows: DataFrame, partitions: Collection = ()) -> None:
-        """Replace each partition that ``rows`` reach, and empty the rest of ``partitions``."""
-        written = self._overwrite(rows, [self.partition_column])["partitions"]
-        for partition in set(map(str, partitions)) - set(map(str, written)):
-            if filesystem.exists(self.spark, self._folder(partition)):
-                nothing = local_rows(self.spark, [], self.schema).drop(self.partition_column)
-                nothing.write.mode("overwrite").parquet(self._folder(partition))
+    @abstractmethod
+    def _folders(self) -> dict[str, str]:
+        """The folder that holds each partition's rows."""
+
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{self.partition_column}={partition}"
+
+    def _overwrite(self, rows: DataFrame, subfolders: Sequence[str], **metrics: Column) -> dict:
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        balanced = rows.hint("rebalance", self.partition_column)
+        observed, observation = observe(
+            balanced, partitions=F.collect_set(self.partition_column), **metrics
+        )
+        writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.partition_column, *subfolders).parquet(self.path)
+        return observation.get
+
+
+class PartitionedTable(_Table):
+    """A table that only grows."""
 
     def append(
         self, rows: DataFrame, batch_id: int, split_by: Sequence[str] = (), **metrics: Column
@@ -72,50 +82,48 @@ class PartitionedTable:
         Returns the named aggregates of the rows, and under ``partitions`` those they reached.
         """
         numbered = rows.withColumn("batch", F.lit(batch_id))
-        return self._overwrite(numbered, [self.partition_column, *split_by, "batch"], **metrics)
+        return self._overwrite(numbered, [*split_by, "batch"], **metrics)
 
-    def revise(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the given partitions by ``change`` applied to their rows.
+    def _folders(self) -> dict[str, str]:
+        folders = filesystem.matching_paths(self.spark, self._folder("*"))
+        return {folder.rsplit("=", 1)[1]: folder for folder in folders}
 
-        Spark swaps folders one by one, so a stop could lose rows that exist nowhere else. The
-        new rows are therefore staged first, and ``recover`` finishes an interrupted swap.
-        ``change`` must be safe to apply twice.
-        """
-        self.recover()
-        affected = sorted(self.partitions() & set(map(str, partitions)))
-        revised = change(self.read(affected))
-        if not affected:
-            self.replace(revised)
-            return
-        revised.write.mode("overwrite").parquet(self._staged_rows)
-        filesystem.write_text(self.spark, self._pending_swap, json.dumps(affected))
-        self.recover()
-
-    def recover(self) -> None:
-        """Finish a revision that is staged but not yet wholly swapped in."""
-        pending = filesystem.read_text(self.spark, self._pending_swap)
-        if pending:
-            staged = self.spark.read.schema(self.schema).parquet(self._staged_rows)
-            self.replace(staged, json.loads(pending))
-            filesystem.write_text(self.spark, self._pending_swap, "")
-
-    @property
-    def _staged_rows(self) -> str:
-        return f"{self.path}.staged"
-
-    @property
-    def _pending_swap(self) -> str:
-        return f"{self.path}.pending"
 
-    def _folder(self, partition: str) -> str:
-        return f"{self.path}/{self.partition_column}={partition}"
+class RevisedTable(_Table):
+    """A table whose partitions are replaced, several at once or not at all.
 
-    def _overwrite(self, rows: DataFrame, folders: list[str], **metrics: Column) -> dict:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        balanced = rows.hint("rebalance", self.partition_column)
-        observed, observation = observe(
-            balanced, partitions=F.collect_set(self.partition_column), **metrics
-        )
-        writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(folders).parquet(self.path)
-        return observation.get
+    Each partition has two slots, and a manifest names those in force. New rows are written once, to
+    the idle slots, and take effect with the next manifest. Manifests take turns between two files
+    as well, so a stop at any moment leaves the previous state whole.
+    """
+
+    def replace(self, rows: DataFrame, partitions: Collection = ()) -> None:
+        """Replace each partition that ``rows`` reach, and empty the rest of ``partitions``."""
+        version, slots = self._manifest()
+        in_first = [name for name, slot in slots.items() if slot == 0]
+        idle = F.col(self.partition_column).cast("string").isin(in_first).cast("int")
+        written = self._overwrite(rows.withColumn(_SLOT, idle), [_SLOT])["partitions"]
+        kept = {name: slots[name] for name in slots.keys() - set(map(str, partitions))}
+        switched = {name: 1 - slots.get(name, 1) for name in map(str, written)}
+        manifest = json.dumps({"version": version + 1, "slots": kept | switched}, sort_keys=True)
+        filesystem.write_text(self.spark, self._manifest_file(version + 1), manifest)
+
+    def revise(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the given partitions by ``change`` applied to their rows."""
+        self.replace(change(self.read(partitions)), partitions)
+
+    def _folders(self) -> dict[str, str]:
+        _, slots = self._manifest()
+        return {name: f"{self._folder(name)}/{_SLOT}={slot}" for name, slot in slots.items()}
+
+    def _manifest(self) -> tuple[int, dict[str, int]]:
+        """The latest version that was written whole, and the slot of each of its partitions."""
+        versions = {0: {}}
+        for turn in (0, 1):
+            with suppress(json.JSONDecodeError):
+                manifest = json.loads(filesystem.read_text(self.spark, self._manifest_file(turn)))
+                versions[manifest["version"]] = manifest["slots"]
+        return max(versions), versions[max(versions)]
+
+    def _manifest_file(self, version: int) -> str:
+        return f"{self.path}/_manifest-{version % 2}.json"

@@ -10,7 +10,7 @@ from gridgauge.defaults import HEAVY_RAIN_MM
 from gridgauge.functions.statistics import count_at_least, sum_or_zero
 from gridgauge.sources.feed import feed_stations, with_state
 from gridgauge.streaming.feed_ingest import LATE_AFTER_SECONDS, delay_seconds
-from gridgauge.streaming.inputs import replay
+from gridgauge.streaming.inputs import watch_source
 from gridgauge.streaming.job import StreamJob
 from gridgauge.streaming.reading_log import ReadingLog
 
@@ -22,7 +22,7 @@ def stream_daily_state_weather(
 ) -> DataFrame:
     """Stream the feed of a data folder into a stored table of weather per state and day."""
     job = DailyWeatherJob(spark, feed_stations(spark, data_dir), output_dir)
-    return job.catch_up(replay(spark, data_dir, "station_feed", job.folder))
+    return job.catch_up(watch_source(spark, data_dir, "station_feed", job.folder))
 
 
 class DailyWeatherJob(StreamJob):

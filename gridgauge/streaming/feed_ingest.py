@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gridgauge.functions.dates import timestamp_of
 from gridgauge.sources.feed import observed_at, type_messages
-from gridgauge.streaming.inputs import replay
+from gridgauge.streaming.inputs import watch_source
 from gridgauge.streaming.job import StreamJob
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
@@ -24,7 +24,7 @@ def stream_feed_ingest(
 ) -> DataFrame:
     """Stream the feed of a data folder into storage, one row per distinct message."""
     job = FeedIngestJob(spark, output_dir)
-    return job.catch_up(replay(spark, data_dir, "station_feed", job.folder))
+    return job.catch_up(watch_source(spark, data_dir, "station_feed", job.folder))
 
 
 class FeedIngestJob(StreamJob):
@@ -36,7 +36,7 @@ class FeedIngestJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.messages = self._table("messages", _SCHEMA, "received_on")
+        self.messages = self._log("messages", _SCHEMA, "received_on")
 
     def read(self) -> DataFrame:
         return self.messages.read().select(*_RESULT)

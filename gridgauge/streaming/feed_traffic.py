@@ -2,83 +2,61 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from gridgauge.functions.dates import day_of, hour_at, timestamp_of
 from gridgauge.operators.joins import Lookup, left_join
-from gridgauge.operators.ordering import greatest_row
 from gridgauge.sources.feed import feed_stations, type_messages
 from gridgauge.streaming.feed_ingest import with_route
-from gridgauge.streaming.inputs import replay
+from gridgauge.streaming.inputs import watch_source
 from gridgauge.streaming.job import StreamJob
 
-# How far a message's time of receipt may lag behind that of messages in earlier batches.
-MAX_DISORDER = "2 days"
-
-# Every batch commits each state partition, and a few thousand counts need only a few of them.
-STATE_PARTITIONS = 8
-
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_FIGURES = ("deliveries", "late", "invalid", "max_delay_seconds")
+_ROUTES = ("late", "invalid")
 
 
 def stream_feed_traffic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the feed of a data folder into stored counts per state and hour of receipt.
-
-    The messages are replayed in order of receipt, so that none falls behind the watermark.
-    """
+    """Stream the feed of a data folder into stored counts per state and hour of receipt."""
     job = FeedTrafficJob(spark, feed_stations(spark, data_dir), output_dir)
-    return job.catch_up(replay(spark, data_dir, "station_feed", job.folder, order_by="received_at"))
+    return job.catch_up(watch_source(spark, data_dir, "station_feed", job.folder))
 
 
 class FeedTrafficJob(StreamJob):
-    """Counts deliveries, repeats included, in windows that Spark's state store holds.
+    """Appends each batch's counts of deliveries, repeats included, and adds them up on reading.
 
-    Unlike the hour observed, the time of receipt only moves forward. So a watermark can close
-    old hours, and the state stays at a few days' counts however long the stream runs.
+    There is no state and no watermark, so a message counts whatever its time of receipt.
     """
 
     def __init__(self, spark: SparkSession, register: DataFrame, folder: str | None = None):
         super().__init__(spark, folder)
         self.states = Lookup.of(register.select("station_code", "state"))
-        self.updates = self._table(
-            "updates",
+        self.counts = self._log(
+            "counts",
             "state string, hour bigint, deliveries bigint, late bigint, invalid bigint, "
             "max_delay_seconds bigint, month_start date, batch bigint",
             "month_start",
         )
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """A query copies the session's settings as it starts, so the session keeps its own."""
-        settings = stream.sparkSession.conf
-        usual = settings.get(_PARTITIONS_SETTING)
-        settings.set(_PARTITIONS_SETTING, STATE_PARTITIONS)
-        try:
-            return super().start(stream, **trigger)
-        finally:
-            settings.set(_PARTITIONS_SETTING, usual)
-
     def read(self) -> DataFrame:
-        """The latest update of each state and hour. Unregistered stations have a null state."""
-        latest = greatest_row(self.updates.read(), ["state", "hour"], ["batch", *_FIGURES])
-        return latest.select("state", timestamp_of(F.col("hour")).alias("received_from"), *_FIGURES)
+        """The totals of each state and hour. Unregistered stations have a null state."""
+        received_from = timestamp_of(F.col("hour")).alias("received_from")
+        return self.counts.read().groupBy("state", received_from).agg(
+            *(F.sum(name).alias(name) for name in ("deliveries", *_ROUTES)),
+            F.max("max_delay_seconds").alias("max_delay_seconds"),
+        )
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        routed = left_join(with_route(type_messages(stream, [])), self.states, ["station_code"])
+    def take(self, messages: DataFrame, batch_id: int) -> None:
+        """Store the counts of a batch of raw messages."""
+        routed = left_join(with_route(type_messages(messages, [])), self.states, ["station_code"])
         received = hour_at(F.col("received_at").cast("date"), F.hour("received_at"))
-        counts = (
-            routed.withColumn("received", F.timestamp_seconds(received * 3600))
-            .withWatermark("received", MAX_DISORDER)
-            .groupBy("state", F.window("received", "1 hour"))
-            .agg(
-                F.count("*").alias("deliveries"),
-                *(F.count_if(F.col("route") == name).alias(name) for name in ("late", "invalid")),
-                F.max("delay_seconds").alias("max_delay_seconds"),
-            )
+        counts = routed.groupBy("state", received.alias("hour")).agg(
+            F.count("*").alias("deliveries"),
+            *(F.count_if(F.col("route") == name).alias(name) for name in _ROUTES),
+            F.max("delay_seconds").alias("max_delay_seconds"),
         )
-        hour = F.floor(F.unix_seconds("window.start") / 3600)
-        month_start = F.trunc(day_of(hour), "month").alias("month_start")
-        updates = counts.select("state", hour.alias("hour"), *_FIGURES, month_start)
-        return updates.writeStream.outputMode("update").foreachBatch(self.updates.append)
+        month_start = F.trunc(day_of(F.col("hour")), "month")
+        self.counts.append(counts.withColumn("month_start", month_start), batch_id)
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self.take)

@@ -1,69 +1,97 @@
-"""The sources as streams: folders to watch, and stored sources to replay."""
+"""The sources as streams.
+
+Spark never divides a file between batches, and one delivery may hold years. So each run first cuts
+the files that are new since the last one into the job's ``arrivals`` folder, and the job's stream
+reads that in batches of bounded size. Checkpoints record which files each step has taken. As for
+any file stream, a file must not change once it has landed.
+"""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from gridgauge.sources.files import as_file_rows, glob_choice
-from gridgauge.sources.indicators import read_indicators
-from gridgauge.sources.layout import SCHEMAS, is_landed, read_landed, source_path
+from gridgauge.sources.indicators import read_indicator_csv
+from gridgauge.sources.layout import SCHEMAS, is_landed, landed_reader, source_path
 from gridgauge.sources.stations import EXTENSIONS, in_year_folder, year_folder
 from gridgauge.storage import filesystem
 
-REPLAY_BATCHES = 3
+MAX_BATCH_BYTES = 16 * 1024**3
+# Nor does a batch take more than this share of all input, so a stop loses only part of the work.
+MAX_BATCH_SHARE = 0.4
 
+_FILES_CUT_AT_ONCE = 1000
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
+def watch_source(
+    spark: SparkSession, data_dir: str, name: str, job_folder: str, dated: bool = True
+) -> DataFrame:
+    """Stream every row that a landed source, or raw indicator CSV, holds by now.
+
+    ``dated`` is passed to ``read_indicator_csv``.
+    """
+    path = source_path(spark, data_dir, name)
+
+    def read(paths: list[str]) -> DataFrame:
+        if name == "indicator_rows" and not is_landed(path):
+            return read_indicator_csv(spark, paths, dated)
+        return landed_reader(spark, name).parquet(*paths)
+
+    # As a pattern, the path may name a single file as well as a folder.
+    parent, entry = path.rsplit("/", 1)
+    return _arrivals(_new_files(spark, f"{parent}/{glob_choice([entry])}"), read, name, job_folder)
+
+
+def watch_station_folder(spark: SparkSession, path: str, year: int, job_folder: str) -> DataFrame:
+    """Stream every raw station file that a year's folder holds by now."""
+
+    def read(paths: list[str]) -> DataFrame:
+        return in_year_folder(as_file_rows(spark.read.load(paths, "binaryFile")), year)
+
+    files = _new_files(spark, year_folder(spark, path, year), f"*.{glob_choice(EXTENSIONS)}")
+    return _arrivals(files, read, "station_files", job_folder)
+
+
 def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """Stream the Parquet files that land in a folder, with the declared schema of a source."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """Stream small Parquet files where they land, for a job that runs without a stop."""
+    reader = _file_stream(spark, maxFilesPerTrigger=files_per_batch)
+    return reader.schema(SCHEMAS[name]).parquet(folder)
 
 
-def watch_station_folder(
-    spark: SparkSession, path: str, year: int, files_per_batch: int = 1000
-) -> DataFrame:
-    """Stream the raw station files that land in a year's folder."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(
-        pathGlobFilter=f"*.{glob_choice(EXTENSIONS)}", maxFilesPerTrigger=files_per_batch
-    )
-    return in_year_folder(as_file_rows(reader.load(year_folder(spark, path, year)), 1), year)
-
-
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    job_folder: str,
-    batches: int = REPLAY_BATCHES,
-    order_by: str | None = None,
+def _new_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    reader = _file_stream(spark, maxFilesPerTrigger=_FILES_CUT_AT_ONCE, pathGlobFilter=pattern)
+    return reader.load(path, "binaryFile", _BINARY_FILE_SCHEMA).select("path")
+
+
+def _arrivals(
+    new_files: DataFrame, read: Callable[[list[str]], DataFrame], name: str, job_folder: str
 ) -> DataFrame:
-    """Stream the rows of a stored source, unchanged, in about this many batches.
+    spark, folder = new_files.sparkSession, f"{job_folder}/arrivals"
+    schema = StructType.fromDDL(SCHEMAS[name])
+    filesystem.make_folder(spark, folder)
 
-    A table of many files is streamed where it lies, unless it is to be put in order. Any other
-    source is first cut into files under the job's folder, once, so that a resumed job meets the
-    same files again.
-    """
-    path = source_path(spark, data_dir, name)
-    if name == "indicator_rows":
-        rows = read_indicators(spark, path)
-    else:
-        rows = read_landed(spark, path, name)
-    if order_by or not is_landed(path) or len(rows.inputFiles()) < batches:
-        path = f"{job_folder}/arrivals"
-        if not filesystem.is_marked(spark, path):
-            ordered = rows.orderBy(order_by) if order_by else rows
-            _cut_into_files(ordered, path, batches * spark.sparkContext.defaultParallelism)
-            filesystem.mark(spark, path)
-        rows = read_landed(spark, path, name)
-    return watch_table(spark, path, name, math.ceil(len(rows.inputFiles()) / batches))
-
-
-def _cut_into_files(rows: DataFrame, folder: str, count: int) -> None:
-    """A stream takes files oldest first, so dating them by name keeps the rows' stored order."""
-    spark = rows.sparkSession
-    rows_per_file = math.ceil(rows.count() / count)
-    rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    filesystem.date_in_order(spark, sorted(filesystem.matching_paths(spark, f"{folder}/part-*")))
+    def cut(files: DataFrame, batch_id: int) -> None:
+        # A file stream repeats files whose names hold brackets.
+        paths = sorted({filesystem.literal(row.path) for row in files.collect()})
+        if paths:
+            rows = read(paths).to(schema)
+            per_file = rows.count() * MAX_BATCH_SHARE / spark.sparkContext.defaultParallelism
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(per_file))
+            writer.mode("overwrite").parquet(f"{folder}/{batch_id}")
+
+    intake = new_files.writeStream.foreachBatch(cut).trigger(availableNow=True)
+    intake.start(checkpointLocation=f"{job_folder}/intake").awaitTermination()
+
+    _, size = filesystem.files_and_bytes(spark, folder)
+    batch_bytes = min(MAX_BATCH_BYTES, int(size * MAX_BATCH_SHARE) + 1)
+    reader = _file_stream(spark, maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
+    return reader.schema(schema).parquet(folder)
+
+
+def _file_stream(spark: SparkSession, **options) -> DataStreamReader:
+    """By default Spark may pass over a new file that is dated a week before the newest."""
+    return spark.readStream.options(maxFileAge="36500d", **options)

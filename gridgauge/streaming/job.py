@@ -5,17 +5,14 @@ then drop input, so Spark's state store could never forget anything. Such jobs k
 in partitioned tables, of which each batch reads and rewrites only the parts that it can affect.
 """
 
-import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gridgauge.storage.tables import PartitionedTable
+from gridgauge.storage.tables import PartitionedTable, RevisedTable
 from gridgauge.storage.workspace import new_folder
 
-log = logging.getLogger(__name__)
-
 
 class StreamJob(ABC):
     """A stream, its checkpoint and its tables, all under one folder.
@@ -34,11 +31,7 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that has arrived so far, stop, and return the stored result."""
-        query = self.start(stream, availableNow=True)
-        query.awaitTermination()
-        for progress in query.recentProgress:
-            if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                log.warning("Batch %d left out input behind the watermark", progress.batchId)
+        self.start(stream, availableNow=True).awaitTermination()
         return self.read()
 
     @abstractmethod
@@ -49,5 +42,8 @@ class StreamJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """How the stream reaches the tables. Spark repeats a batch that it stopped in."""
 
-    def _table(self, name: str, schema: str, partition_column: str) -> PartitionedTable:
+    def _log(self, name: str, schema: str, partition_column: str) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition_column)
+
+    def _table(self, name: str, schema: str, partition_column: str) -> RevisedTable:
+        return RevisedTable(self.spark, f"{self.folder}/{name}", schema, partition_column)

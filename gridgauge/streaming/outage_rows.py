@@ -11,7 +11,7 @@ from gridgauge.plans.outage_table import (
     balance_for_writing,
 )
 from gridgauge.sources.indicators import select_indicators
-from gridgauge.streaming.inputs import replay
+from gridgauge.streaming.inputs import watch_source
 from gridgauge.streaming.job import StreamJob
 
 
@@ -20,9 +20,10 @@ def stream_outage_table(
 ) -> DataFrame:
     """Stream the indicator rows of a data folder into a stored outage table."""
     sources = SourcePaths.in_folder(spark, data_dir)
-    lookups = OutageLookups.for_year(spark, sources, year, HEAVY_RAIN_MM)
+    skipped_dir = output_dir and f"{output_dir}/skipped_files"
+    lookups = OutageLookups.for_year(spark, sources, year, HEAVY_RAIN_MM, skipped_dir)
     job = OutageTableJob(spark, lookups, output_dir, year)
-    return job.catch_up(replay(spark, data_dir, "indicator_rows", job.folder))
+    return job.catch_up(watch_source(spark, data_dir, "indicator_rows", job.folder, dated=False))
 
 
 class OutageTableJob(StreamJob):

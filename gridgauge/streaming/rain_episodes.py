@@ -1,45 +1,56 @@
 """Each live station's wet hours, chained into episodes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridgauge.defaults import HEAVY_RAIN_MM
-from gridgauge.functions.dates import day_of, timestamp_of
+from gridgauge.functions.dates import timestamp_of
 from gridgauge.functions.statistics import count_at_least
 from gridgauge.operators.joins import Lookup, left_join
-from gridgauge.sources.feed import latest_readings
-from gridgauge.streaming.inputs import replay
+from gridgauge.sources.feed import latest_readings, usable_messages
+from gridgauge.streaming.inputs import watch_source
 from gridgauge.streaming.job import StreamJob
-from gridgauge.streaming.reading_log import ReadingLog, with_adjacent_days
+from gridgauge.streaming.shards import STATION_BUCKETS, StationShards, from_first_touched
 
 # A wet hour belongs to the episode of a wet hour at most this long before it.
 MAX_PAUSE_HOURS = 6
 
 
 def stream_rain_episodes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    buckets: int = STATION_BUCKETS,
 ) -> DataFrame:
     """Stream the feed of a data folder into a stored table of rain episodes."""
-    job = RainEpisodesJob(spark, output_dir)
-    return job.catch_up(replay(spark, data_dir, "station_feed", job.folder))
+    job = RainEpisodesJob(spark, output_dir, buckets)
+    return job.catch_up(watch_source(spark, data_dir, "station_feed", job.folder))
 
 
 class RainEpisodesJob(StreamJob):
-    """Takes back each station's episodes from the first that a batch can touch, and redoes them.
+    """Takes back the episodes that a batch can touch, and redoes them from a log of the readings.
 
-    That lets late messages merge episodes and corrections split them. The episodes are stored
-    by the month of their end, so earlier months are not even read.
+    That lets late messages merge episodes and corrections split them. Both tables are divided into
+    shards, an episode by its end, and only the shards of the hours to redo are rewritten.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, buckets: int = STATION_BUCKETS
+    ):
         super().__init__(spark, folder)
-        self.readings = ReadingLog(spark, self.folder, ["rain_mm"])
+        self.shards = StationShards.of_job(spark, self.folder, buckets)
+        self.readings = self._log(
+            "readings",
+            "station_code string, hour bigint, received_at timestamp_ntz, message_id bigint, "
+            "rain_mm double, shard bigint, batch bigint",
+            "shard",
+        )
         self.episodes = self._table(
             "episodes",
             "station_code string, first_hour bigint, last_hour bigint, wet_hours bigint, "
-            "total_rain_mm double, peak_rain_mm double, heavy_rain_hours bigint, end_month date",
-            "end_month",
+            "total_rain_mm double, peak_rain_mm double, heavy_rain_hours bigint, shard bigint",
+            "shard",
         )
 
     def read(self) -> DataFrame:
@@ -55,32 +66,31 @@ class RainEpisodesJob(StreamJob):
 
     def take(self, messages: DataFrame, batch_id: int) -> None:
         """Bring the episodes up to date with a batch of raw messages."""
-        days = self.readings.append(messages, batch_id)["days"]
-        if not days:
+        usable = usable_messages(messages, ["rain_mm"])
+        sharded = usable.withColumn("shard", self.shards.of(F.col("hour")))
+        earliest = F.collect_set(self.shards.of(F.col("hour") - MAX_PAUSE_HOURS))
+        logged = self.readings.append(sharded, batch_id, earliest=earliest)
+        if not logged["partitions"]:
             return
-        logged = self.readings.table.read(days).filter(F.col("batch") == batch_id)
-        changes = logged.groupBy("station_code").agg(F.min("hour").alias("first_change"))
-        months = self.episodes.dates_from(min(with_adjacent_days(days)).replace(day=1))
-        self.episodes.revise(months, lambda stored: self._redo(stored, changes))
-
-    def _redo(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        is_touched = F.col("last_hour") >= F.col("first_change") - MAX_PAUSE_HOURS
-        redo_from = F.min(F.least("first_change", F.when(is_touched, F.col("first_hour"))))
-        starts = Lookup.of(
-            changes.join(stored, "station_code", "left")
-            .groupBy("station_code")
-            .agg(redo_from.alias("redo_from"))
-        )
-        kept = left_join(stored, starts, ["station_code"]).filter(
-            F.isnull("redo_from") | (F.col("last_hour") < F.col("redo_from"))
+        batch = self.readings.read(logged["partitions"]).filter(F.col("batch") == batch_id)
+        later = from_first_touched(self.episodes.partitions(), logged["earliest"])
+        stretches = Lookup.of(
+            _stretches_to_redo(batch, self.episodes.read(later)),
+            shards=F.collect_set(self.shards.between(F.col("redo_from"), F.col("redo_until"))),
         )
-        # One station's late message reopens old days, but only its own hours are shuffled again.
-        log = self.readings.table
-        days = log.dates_from(starts.rows.agg(day_of(F.min("redo_from"))).first()[0])
-        messages = left_join(log.read(days), starts, ["station_code"]).filter("hour >= redo_from")
-        redone = rain_episodes(latest_readings(messages, ["rain_mm"]))
-        end_month = F.trunc(day_of(F.col("last_hour")), "month")
-        return kept.drop("redo_from").unionByName(redone.withColumn("end_month", end_month))
+        shards = set().union(*stretches.metrics["shards"])
+
+        def redo(stored: DataFrame) -> DataFrame:
+            def is_redone(hour: str) -> Column:
+                return F.col(hour).between(F.col("redo_from"), F.col("redo_until")).eqNullSafe(True)
+
+            kept = left_join(stored, stretches, ["station_code"]).filter(~is_redone("last_hour"))
+            log = left_join(self.readings.read(shards), stretches, ["station_code"])
+            redone = rain_episodes(latest_readings(log.filter(is_redone("hour")), ["rain_mm"]))
+            placed = redone.withColumn("shard", self.shards.of(F.col("last_hour")))
+            return kept.select(stored.columns).unionByName(placed)
+
+        self.episodes.revise(shards, redo)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.take)
@@ -101,3 +111,17 @@ def rain_episodes(readings: DataFrame) -> DataFrame:
         F.max(rain).alias("peak_rain_mm"),
         count_at_least(rain, HEAVY_RAIN_MM).alias("heavy_rain_hours"),
     ).drop("session_window")
+
+
+def _stretches_to_redo(readings: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Per station, the hours of its new readings and of every episode within a pause of them."""
+    first, last = F.col("first_new"), F.col("last_new")
+    changes = readings.groupBy("station_code").agg(
+        F.min("hour").alias("first_new"), F.max("hour").alias("last_new")
+    )
+    gap = F.greatest(first - F.col("last_hour"), F.col("first_hour") - last)
+    is_touched = gap <= MAX_PAUSE_HOURS
+    return changes.join(episodes, "station_code", "left").groupBy("station_code").agg(
+        F.min(F.least(first, F.when(is_touched, F.col("first_hour")))).alias("redo_from"),
+        F.max(F.greatest(last, F.when(is_touched, F.col("last_hour")))).alias("redo_until"),
+    )

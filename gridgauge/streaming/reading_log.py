@@ -1,4 +1,4 @@
-"""The live readings received so far, by day observed, for jobs that must look at them again."""
+"""The live readings received so far, for jobs that must look at them again."""
 
 from collections.abc import Collection
 from datetime import date
@@ -12,7 +12,7 @@ from gridgauge.storage.tables import PartitionedTable
 
 
 class ReadingLog:
-    """Typed usable messages. The log only grows, so whatever derives from it can be rebuilt."""
+    """Typed usable messages by day observed. It only grows, so all else can be rebuilt from it."""
 
     def __init__(self, spark: SparkSession, folder: str, measures: Collection[str]):
         self.measures = list(measures)

@@ -1,51 +1,53 @@
 """The stretches in which a live station went unheard."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gridgauge.functions.dates import day_of, timestamp_of
+from gridgauge.functions.dates import timestamp_of
 from gridgauge.operators.runs import group_chains
 from gridgauge.sources.feed import usable_messages
 from gridgauge.storage.workspace import materialize_measuring
-from gridgauge.streaming.inputs import replay
+from gridgauge.streaming.inputs import watch_source
 from gridgauge.streaming.job import StreamJob
+from gridgauge.streaming.shards import STATION_BUCKETS, StationShards, from_first_touched
 
 MIN_SILENT_HOURS = 6
 
-# The month under which a silence is stored until it ends.
-_NOT_RESUMED = date.max
-
 
 def stream_station_silences(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    buckets: int = STATION_BUCKETS,
 ) -> DataFrame:
     """Stream the feed of a data folder into a stored table of silences."""
-    job = SilencesJob(spark, output_dir)
-    return job.catch_up(replay(spark, data_dir, "station_feed", job.folder))
+    job = SilencesJob(spark, output_dir, buckets)
+    return job.catch_up(watch_source(spark, data_dir, "station_feed", job.folder))
 
 
 class SilencesJob(StreamJob):
-    """Stores each silence with the span of contact before it, by the month in which it ended.
+    """Stores each silence with the span of contact before it, in the shard in which it ended.
 
     A new message can only start a span, lengthen one or join two. So the table is all the state
-    there is, and a batch touches no silence that ended before its earliest hour.
+    there is. A batch touches only the buckets of its stations, each from its own earliest hour.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, buckets: int = STATION_BUCKETS
+    ):
         super().__init__(spark, folder)
+        self.shards = StationShards.of_job(spark, self.folder, buckets)
         self.silences = self._table(
             "silences",
             "station_code string, first_heard bigint, last_heard bigint, resumed bigint, "
-            "end_month date",
-            "end_month",
+            "shard bigint",
+            "shard",
         )
 
     def read(self) -> DataFrame:
         """The silences. One that has not ended runs to the latest hour heard from any station."""
-        horizon = self.silences.read([_NOT_RESUMED]).agg(F.max("last_heard")).first()[0]
+        horizon = self.silences.read(self.shards.open_ended()).agg(F.max("last_heard")).first()[0]
         last_heard, resumed = F.col("last_heard"), F.col("resumed")
         silences = self.silences.read().select(
             "station_code",
@@ -59,20 +61,22 @@ class SilencesJob(StreamJob):
         """Bring the silences up to date with a batch of raw messages."""
         # No silence fits between two hours of one such block, so each block is a single span.
         block = F.floor(F.col("hour") / (MIN_SILENT_HOURS + 1)).alias("block")
-        spans, earliest = materialize_measuring(
+        spans, touched = materialize_measuring(
             usable_messages(messages, [])
             .groupBy("station_code", block)
             .agg(F.min("hour").alias("first_heard"), F.max("hour").alias("last_heard"))
             .drop("block"),
-            month=F.trunc(day_of(F.min("first_heard")), "month"),
-        )
-        if earliest["month"] is None:
-            return
-        months = self.silences.dates_from(earliest["month"])
-        self.silences.revise(
-            months, lambda stored: _join_spans(spans.unionByName(stored.select(spans.columns)))
+            shards=F.collect_set(self.shards.of(F.col("first_heard"))),
         )
 
+        def merge(stored: DataFrame) -> DataFrame:
+            joined = _join_spans(spans.unionByName(stored.select(spans.columns)))
+            return joined.withColumn("shard", self.shards.of(F.col("resumed")))
+
+        if touched["shards"]:
+            reached = from_first_touched(self.silences.partitions(), touched["shards"])
+            self.silences.revise(reached, merge)
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.take)
 
@@ -82,5 +86,4 @@ def _join_spans(spans: DataFrame) -> DataFrame:
         spans, ["station_code"], "first_heard", MIN_SILENT_HOURS, end="last_heard"
     ).agg(F.min("first_heard").alias("first_heard"), F.max("last_heard").alias("last_heard"))
     resumed = F.lead("first_heard").over(Window.partitionBy("station_code").orderBy("run"))
-    end_month = F.coalesce(F.trunc(day_of(F.col("resumed")), "month"), F.lit(_NOT_RESUMED))
-    return joined.withColumn("resumed", resumed).withColumn("end_month", end_month).drop("run")
+    return joined.withColumn("resumed", resumed).drop("run")

@@ -7,9 +7,8 @@ from gridgauge.defaults import HEAVY_RAIN_MM, YEAR
 from gridgauge.plans.weather import STATE_MONTH, WEATHER_MEASURES
 from gridgauge.plans.weather_refresh import WeatherStore
 from gridgauge.sources.layout import is_landed, source_path
-from gridgauge.sources.pieces import spread_files
-from gridgauge.sources.stations import STATION_FORMAT, only_station_files
-from gridgauge.streaming.inputs import replay, watch_station_folder
+from gridgauge.sources.stations import only_station_files
+from gridgauge.streaming.inputs import watch_source, watch_station_folder
 from gridgauge.streaming.job import StreamJob
 
 
@@ -20,8 +19,8 @@ def stream_state_weather(
     job = StateWeatherJob(spark, output_dir, year)
     path = source_path(spark, data_dir, "station_files")
     if is_landed(path):
-        return job.catch_up(replay(spark, data_dir, "station_files", job.folder))
-    return job.catch_up(watch_station_folder(spark, path, year))
+        return job.catch_up(watch_source(spark, data_dir, "station_files", job.folder))
+    return job.catch_up(watch_station_folder(spark, path, year, job.folder))
 
 
 class StateWeatherJob(StreamJob):
@@ -43,7 +42,7 @@ class StateWeatherJob(StreamJob):
 
     def take(self, files: DataFrame, _batch_id: int) -> None:
         """Bring the weather up to date with a batch of files."""
-        self.store.add(spread_files(files, STATION_FORMAT))
+        self.store.add(files)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return only_station_files(stream, [self.year]).writeStream.foreachBatch(self.take)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gridgauge.defaults import HEAVY_RAIN_MM
 from gridgauge.sources.feed import feed_stations, observed_at, with_state
-from gridgauge.streaming.inputs import replay
+from gridgauge.streaming.inputs import watch_source
 from gridgauge.streaming.job import StreamJob
 from gridgauge.streaming.reading_log import ReadingLog, with_adjacent_days
 
@@ -19,7 +19,7 @@ def stream_storm_alerts(
 ) -> DataFrame:
     """Stream the feed of a data folder into a stored table of storm alerts."""
     job = StormAlertsJob(spark, feed_stations(spark, data_dir), output_dir)
-    return job.catch_up(replay(spark, data_dir, "station_feed", job.folder))
+    return job.catch_up(watch_source(spark, data_dir, "station_feed", job.folder))
 
 
 class StormAlertsJob(StreamJob):

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gridgauge.functions.dates import year_month
 from gridgauge.sources.indicators import valid_reports
-from gridgauge.streaming.inputs import replay
+from gridgauge.streaming.inputs import watch_source
 from gridgauge.streaming.job import StreamJob
 
 _REPORTS_SCHEMA = (
@@ -26,7 +26,7 @@ def stream_utility_year_to_date(
 ) -> DataFrame:
     """Stream the indicator rows of a data folder into stored totals per utility and year."""
     job = UtilityTotalsJob(spark, output_dir)
-    return job.catch_up(replay(spark, data_dir, "indicator_rows", job.folder))
+    return job.catch_up(watch_source(spark, data_dir, "indicator_rows", job.folder))
 
 
 class UtilityTotalsJob(StreamJob):
@@ -38,7 +38,7 @@ class UtilityTotalsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.reports = self._table("reports", _REPORTS_SCHEMA, "year_month")
+        self.reports = self._log("reports", _REPORTS_SCHEMA, "year_month")
         self.months = self._table("months", f"{_TOTALS_SCHEMA}, year_month bigint", "year_month")
         self.years = self._table("years", _TOTALS_SCHEMA, "year")
 

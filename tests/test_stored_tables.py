@@ -13,11 +13,12 @@ from gridgauge.plans.upsert import CurrentValueStore, upsert_indicator_deliverie
 from gridgauge.plans.weather_refresh import WeatherStore, refresh_weather_from_new_files
 from gridgauge.sources.indicators import valid_reports
 from gridgauge.sources.layout import FILE_SCHEMA, SCHEMAS
+from gridgauge.sources.stations import year_files
 from gridgauge.storage import workspace
-from gridgauge.storage.tables import PartitionedTable, local_rows
+from gridgauge.storage.tables import RevisedTable, local_rows
 from tests.support.building import file_rows, report, station_file
 from tests.support.comparing import assert_matches_definition, assert_rows
-from tests.support.running import Stopped, stop_after_write
+from tests.support.running import stop_after_write
 
 
 def data_files(folder: Path) -> set[Path]:
@@ -37,19 +38,20 @@ def test_a_cluster_must_name_a_shared_folder():
         workspace.shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_swap_that_stopped_halfway_loses_no_row(spark, tmp_path, monkeypatch):
-    table = PartitionedTable(spark, str(tmp_path / "table"), "n int, part int", "part")
-    table.replace(local_rows(spark, [(1, 1), (2, 1), (3, 2), (4, 3)], table.schema))
+def test_a_revision_is_written_once_and_takes_effect_whole_or_not_at_all(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path), "n int, part int", "part")
+    rows = [(1, 1), (2, 1), (3, 2)]
+    table.replace(local_rows(spark, [*rows, (4, 3)], table.schema))
+    with stop_after_write(1):
+        table.revise([1, 2], lambda stored: stored.filter("n = 1"))
+    # A manifest that is cut off on purpose, as a stop in the middle of writing it would leave it.
+    (tmp_path / "_manifest-0.json").write_text('{"slots": {"1"')
+    assert_rows(table.read(), [*rows, (4, 3)])
 
-    def clear_a_partition_and_stop(*_):
-        spark.range(0).write.mode("overwrite").parquet(f"{table.path}/part=1")
-        raise Stopped
-
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(PartitionedTable, "replace", clear_a_partition_and_stop)
-        table.revise([1, 2], lambda rows: rows.filter("n = 2"))
-    table.revise([3], lambda rows: rows)
+    before = data_files(tmp_path)
+    table.revise([1, 2], lambda stored: stored.filter("n = 2"))
     assert_rows(table.read(), [(2, 1), (4, 3)])
+    assert len(data_files(tmp_path) - before) == 1
 
 
 def test_rows_that_go_missing_in_the_quarantine_are_noticed(spark, awkward_dir, monkeypatch):
@@ -92,7 +94,7 @@ def test_merging_ignores_order_batching_and_repeats(spark, tmp_path, batches):
 @pytest.mark.parametrize(
     "job, name, stops",
     [
-        (upsert_indicator_deliveries, "values_after_deliveries", [1, 5, 5]),
+        (upsert_indicator_deliveries, "values_after_deliveries", [1, 4, 4]),
         (refresh_weather_from_new_files, "refreshed_weather", [1, 2, 3, 2, 3]),
     ],
 )
@@ -125,6 +127,14 @@ def test_a_refresh_parses_only_new_files(spark, tmp_path):
     assert data_files(tmp_path / "state_months/year_month=202501") == january
 
 
+def test_new_files_are_found_without_reading_any_content(spark, awkward_dir, tmp_path):
+    store, archive = WeatherStore(spark, str(tmp_path)), year_files(spark, awkward_dir, 2025)
+    store.add(archive.filter("file_path != '2025/2.csv'"))
+    new = store.new_arrivals(archive)
+    assert "file_bytes" not in new._jdf.queryExecution().executedPlan().toString()
+    assert_rows(new.select("file_path"), [("2025/2.csv",)])
+
+
 def test_a_backfill_finishes_and_rebuilds_year_by_year(spark, awkward_dir, tmp_path):
     sources, folder = SourcePaths.in_folder(spark, awkward_dir), str(tmp_path)
     backfill(spark, sources, folder, years=[2023, 2024])
@@ -137,6 +147,7 @@ def test_a_backfill_finishes_and_rebuilds_year_by_year(spark, awkward_dir, tmp_p
     assert data_files(tmp_path / "year=2024").isdisjoint(unfinished)
 
     before = data_files(tmp_path)
+    assert backfill(spark, SourcePaths(*["nowhere"] * 4), folder).count() > 0
     rebuilt = backfill(spark, sources, folder, years=[2023], rebuild=True, indicators=["NONE"])
     assert before - data_files(tmp_path) == finished
     assert_rows(rebuilt.select("year").distinct(), [(2024,), (2025,)])
