@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 
-_CURVE_STEPS = 2**31 - 1
+
+def is_located() -> Column:
+    """Whether a row has a possible ``latitude`` and ``longitude``; never null."""
+    return ((F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)).eqNullSafe(True)
 
 
 def great_circle_km(
@@ -27,13 +30,3 @@ def cartesian_km(latitude: Column, longitude: Column) -> tuple[Column, Column, C
         from_axis * F.sin(F.radians(longitude)),
         EARTH_RADIUS_KM * F.sin(F.radians(latitude)),
     )
-
-
-def curve_position(latitude: Column, longitude: Column) -> Column:
-    """The place on a Z-order curve, along which close points tend to stay close."""
-    return _spread_bits((longitude + 180) / 360) * 2 + _spread_bits((latitude + 90) / 360)
-
-
-def _spread_bits(fraction: Column) -> Column:
-    """Reading binary digits in base 4 puts a zero bit between each two of them."""
-    return F.conv(F.bin(F.floor(fraction * _CURVE_STEPS)), 4, 10).cast("long")

@@ -8,7 +8,9 @@ from gridgauge.plans import (
     continuity,
     current_values,
     dashboard,
+    file_ledger,
     live_rain,
+    local_conditions,
     municipalities,
     outage_table,
     quarantine,
@@ -20,6 +22,7 @@ from gridgauge.plans import (
     states,
     trends,
     upsert,
+    variance,
     weather,
     weather_effects,
     weather_quality,
@@ -81,6 +84,10 @@ JOBS = (
     live_rain.nearest_stations,
     live_rain.fill_rain_from_neighbours,
     live_rain.check_rain_gauges,
+    file_ledger.source_file_ledger,
+    local_conditions.municipal_weather,
+    local_conditions.compare_sets_with_peers,
+    local_conditions.outage_hotspots,
     municipalities.municipality_outage_profile,
     municipalities.population_vs_duration,
     municipalities.duration_by_population_band,
@@ -112,6 +119,7 @@ JOBS = (
     trends.set_duration_trends,
     trends.state_change_breakdown,
     upsert.upsert_indicator_deliveries,
+    variance.outage_variance_by_level,
     weather.load_state_weather,
     weather.station_month_weather,
     weather.weather_coverage,

@@ -1,107 +1,134 @@
-"""Exact nearest neighbours on the globe, however unevenly the points are spread.
+"""Exact nearest neighbours, however unevenly the points are spread.
 
-Points next to each other on a space-filling curve give each site a radius that is sure to hold
-enough neighbours. Each site then searches a grid whose cells suit its own radius, so the
-number of comparisons stays small in dense clusters and in empty regions alike.
+The targets next to a site on a space-filling curve give it a radius that is sure to hold enough of
+them. Each site then searches a grid whose cells suit its own radius, so the number of comparisons
+stays small in dense clusters and in empty regions alike. Points on one site share one search.
 """
 
-import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridgauge.functions.geography import (
-    EARTH_RADIUS_KM,
-    cartesian_km,
-    curve_position,
-    great_circle_km,
-)
 from gridgauge.operators.joins import splittable_join
-from gridgauge.operators.ordering import first_rows
-from gridgauge.storage.workspace import materialize_measuring
+from gridgauge.operators.ordering import first_rows, with_running_totals
+from gridgauge.operators.spaces import GLOBE, Space
+from gridgauge.storage.workspace import materialize, materialize_measuring
 
-# Distances that agree to this many decimals of a kilometre tie, and the smaller id wins.
+# Distances that agree to this many decimals tie, and the smaller target wins.
 DISTANCE_DECIMALS = 6
 
-_SITE = ["latitude", "longitude"]
+_TIE_MARGIN = 2 * 10**-DISTANCE_DECIMALS
 _AXES = ("x", "y", "z")
+_PLACE = ["scope", "site"]
 
 
-def nearest_neighbours(points: DataFrame, id_column: str, count: int) -> DataFrame:
-    """For each point, its ``count`` nearest others: ``place``, ``neighbour``, ``distance_km``.
+def nearest_neighbours(
+    points: DataFrame, id_column: str, count: int, space: Space = GLOBE
+) -> DataFrame:
+    """For each point, its ``count`` nearest others: ``place``, ``neighbour`` and ``distance``.
 
-    ``points`` has a unique id and a valid ``latitude`` and ``longitude``. Points on one site
-    share one search, which looks for a spare neighbour since no point may be its own.
+    ``points`` has a unique id and valid coordinates.
     """
-    points = points.select(id_column, *_SITE)
-    # However many points share a site, only those with the smallest ids can be chosen.
-    eligible = first_rows(points.toDF("neighbour", *_SITE), _SITE, ["neighbour"], count + 1)
-    pairs = _within_radius(_with_search_radius(eligible, count))
-
-    order = ["rounded_km", "neighbour"]
-    pairs = pairs.withColumn("rounded_km", F.round("distance_km", DISTANCE_DECIMALS))
-    nearest = (
-        first_rows(pairs, _SITE, order, count + 1)
-        .groupBy(_SITE)
-        .agg(F.sort_array(F.collect_list(F.struct(*order, "distance_km"))).alias("nearest"))
-    )
-    others = F.slice(F.filter("nearest", lambda near: near.neighbour != F.col(id_column)), 1, count)
-    chosen = splittable_join(points, nearest, _SITE).select(
-        id_column, F.posexplode(others).alias("position", "near")
-    )
+    points, own = points.select(id_column, *space.coordinates), F.col(id_column)
+    found = with_nearest(points, points.withColumn("target", own), count + 1, space)
+    others = F.slice(F.filter("nearest", lambda near: near.target != own), 1, count)
+    chosen = found.select(own, F.posexplode(others).alias("position", "near"))
     place = (F.col("position") + 1).alias("place")
-    return chosen.select(id_column, place, "near.neighbour", "near.distance_km")
+    return chosen.select(own, place, F.col("near.target").alias("neighbour"), "near.distance")
+
+
+def with_nearest(
+    points: DataFrame, targets: DataFrame, count: int, space: Space, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``nearest``: up to ``count`` structs of ``target`` and ``distance``, the nearest first.
 
+    Both sides have valid coordinates, and ``targets`` a ``target`` of any type that can be sorted.
+    Only targets that agree on the non-null columns ``within`` count; a point with none is left out.
+    """
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.struct(F.lit(0), *within).alias("scope"), space.site())
 
-def _with_search_radius(points: DataFrame, count: int) -> DataFrame:
-    """Add a ``radius`` that holds ``count`` other points, and all that tie with them."""
-    latitude, longitude = map(F.col, _SITE)
-    order = ["curve", *_SITE, "neighbour"]
-    stretches = (
-        points.withColumn("curve", curve_position(latitude, longitude))
-        .repartitionByRange(*order)
-        .withColumn("stretch", F.spark_partition_id())
+    # However many targets share a site, only the smallest can be chosen.
+    eligible = first_rows(placed(targets).select(*_PLACE, "target"), _PLACE, ["target"], count)
+    sites = placed(points).select(_PLACE).distinct()
+    both = materialize(eligible.unionByName(sites, allowMissingColumns=True))
+    eligible = both.dropna(subset="place").drop("place")
+
+    pairs = _within_radius(_with_search_radius(both, count, space), eligible, space)
+    nearest = first_rows(pairs, _PLACE, ["rounded", "target"], count).groupBy(_PLACE).agg(
+        F.sort_array(F.collect_list(F.struct("rounded", "target", "distance"))).alias("nearest")
+    )
+    return splittable_join(placed(points), nearest, _PLACE).select(*points.columns, "nearest")
+
+
+def sites_within(points: DataFrame, radius: float, space: Space = GLOBE) -> DataFrame:
+    """Each distinct ``site`` of the points with every ``other`` in the radius, itself included."""
+    sites = materialize(points.select(F.lit(0).alias("scope"), space.site()).distinct())
+    searching = sites.withColumn("radius", F.lit(radius + _TIE_MARGIN))
+    pairs = _within_radius(searching, sites.withColumn("target", F.col("site")), space)
+    return pairs.filter(F.col("rounded") <= radius).select("site", F.col("target").alias("other"))
+
+
+def _with_search_radius(sites_and_targets: DataFrame, count: int, space: Space) -> DataFrame:
+    """Give each site a ``radius`` that holds ``count`` targets, or all, and any that tie with them.
+
+    The curve is cut into blocks of ``count`` targets. A site looks at its own and those beside it.
+    """
+    is_target = F.isnotnull("place")
+    on_curve = sites_and_targets.select(*_PLACE, "place").withColumns(
+        {"curve": space.curve(F.col("site")), "n": is_target.cast("int")}
+    )
+    counted = with_running_totals(on_curve, ["scope"], ["curve", "site", "place"], ["n"])
+    block = F.floor((F.col("running_n") - 1) / count)
+    around = (
+        counted.filter(is_target)
+        .withColumn("block", F.explode(F.array(block - 1, block, block + 1)))
+        .groupBy("scope", "block")
+        .agg(F.collect_list("site").alias("around"))
     )
-    around = Window.partitionBy("stretch").orderBy(order).rowsBetween(-count, count)
-    distances = F.transform(
-        "around", lambda site: great_circle_km(latitude, longitude, site.latitude, site.longitude)
+    sites = counted.filter(~is_target).select(*_PLACE, block.alias("block"))
+    distances = F.sort_array(
+        F.transform("around", lambda other: space.distance(F.col("site"), other))
     )
-    # Position 0 is the point itself. A stretch with too few points gives no bound at all.
-    bound = F.coalesce(F.get(F.sort_array(distances), count), F.lit(math.pi * EARTH_RADIUS_KM))
-    return stretches.withColumn("around", F.collect_list(F.struct(*_SITE)).over(around)).select(
-        *points.columns, (bound + 2 * 10**-DISTANCE_DECIMALS).alias("radius")
+    radius = F.array_max(F.slice(distances, 1, count)) + _TIE_MARGIN
+    return splittable_join(sites, around, ["scope", "block"]).select(
+        *_PLACE, radius.alias("radius")
     )
 
 
-def _within_radius(points: DataFrame) -> DataFrame:
-    """Pair each site with every point inside its radius.
+def _within_radius(sites: DataFrame, targets: DataFrame, space: Space) -> DataFrame:
+    """Pair each site with every target inside its radius, with their ``distance``, and ``rounded``.
 
     Cubes at a site's ``level`` are at least as wide as its search ball, so it probes at most
-    eight. Points are filed once under each level in use, of which there are under forty.
+    eight. Targets are filed once under each level in use, of which there are under forty.
     """
     radius, width = F.col("radius"), F.pow(F.lit(2), "level")
-    position = dict(zip(_AXES, cartesian_km(*map(F.col, _SITE))))
-    points, used = materialize_measuring(
-        points.withColumns({**position, "level": F.ceil(F.log2(2 * radius))}),
+    position = dict(zip(_AXES, space.position(F.col("site"))))
+    probes, used = materialize_measuring(
+        sites.withColumns({**position, "level": F.ceil(F.log2(2 * radius))}),
         levels=F.collect_set("level"),
     )
 
     def cube(coordinate: Column) -> Column:
         return F.floor(coordinate / width)
 
-    probes = points.filter(F.col("place") == 1).select(*_SITE, "radius", "level", *_AXES)
     for axis in _AXES:
         reached = F.sequence(cube(F.col(axis) - radius), cube(F.col(axis) + radius))
         probes = probes.withColumn(axis, F.explode(reached))
-    filed = points.withColumn("level", F.explode(F.lit(used["levels"]).cast("array<long>"))).select(
-        "neighbour",
-        F.struct(*_SITE).alias("other"),
+    levels = F.lit(used["levels"]).cast("array<long>")
+    filed = targets.withColumn("level", F.explode(levels)).select(
+        "scope",
+        "target",
+        F.col("site").alias("other"),
         "level",
-        *(cube(F.col(axis)).alias(axis) for axis in _AXES),
+        *(cube(coordinate).alias(axis) for axis, coordinate in position.items()),
     )
-    distance = great_circle_km(*map(F.col, [*_SITE, "other.latitude", "other.longitude"]))
+    distance = space.distance(F.col("site"), F.col("other"))
     return (
-        probes.join(filed, ["level", *_AXES])
+        probes.join(filed, ["scope", "level", *_AXES])
         .filter(distance <= radius)
-        .select(*_SITE, "neighbour", distance.alias("distance_km"))
+        .select(*_PLACE, "target", distance.alias("distance"))
+        .withColumn("rounded", F.round("distance", DISTANCE_DECIMALS))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridgauge.defaults import YEAR
 from gridgauge.functions.dates import day_of, timestamp_of
+from gridgauge.functions.geography import is_located
 from gridgauge.operators.nearest import nearest_neighbours
 from gridgauge.sources.feed import feed_readings, feed_stations, observed_at
 from gridgauge.storage.workspace import materialize
@@ -55,11 +56,9 @@ def peak_24_hour_rain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_stations(spark: SparkSession, data_dir: str, count: int = NEIGHBOURS) -> DataFrame:
     """The nearest other stations of each live station that has possible coordinates."""
-    located = feed_stations(spark, data_dir).filter(
-        (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
-    )
+    located = feed_stations(spark, data_dir).filter(is_located())
     neighbours = nearest_neighbours(located, "station_code", count)
-    return neighbours.withColumnRenamed("neighbour", "neighbour_code")
+    return neighbours.withColumnsRenamed({"neighbour": "neighbour_code", "distance": "distance_km"})
 
 
 def fill_rain_from_neighbours(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:

@@ -50,11 +50,11 @@ def duration_by_population_band(
     )
 
 
-def municipality_profiles(parts: OutageParts, indicators: Sequence[str] = INDICATORS) -> DataFrame:
-    """Profile the municipalities served by a set that reported one of the indicators."""
+def municipality_outages(parts: OutageParts, indicators: Sequence[str]) -> DataFrame:
+    """The sets, and their mean outages, of each municipality with a report of these indicators."""
     sets = parts.values(indicators).groupBy("set_id").agg(*mean_parts("DEC"), *mean_parts("FEC"))
     served = parts.crosswalk().select("set_id", "municipality_code").dropna().distinct()
-    outages = (
+    return (
         splittable_join(served, sets, ["set_id"])
         .groupBy("municipality_code")
         .agg(
@@ -63,6 +63,11 @@ def municipality_profiles(parts: OutageParts, indicators: Sequence[str] = INDICA
             pooled_mean("FEC").alias("mean_fec"),
         )
     )
+
+
+def municipality_profiles(parts: OutageParts, indicators: Sequence[str] = INDICATORS) -> DataFrame:
+    """Profile the municipalities served by a set that reported one of the indicators."""
+    outages = municipality_outages(parts, indicators)
     return outages.join(parts.municipalities(), "municipality_code", "left").select(
         "municipality_code",
         "municipality_name",

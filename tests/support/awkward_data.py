@@ -43,6 +43,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "station_files": _archive(random),
         "station_feed": _feed(random),
         "feed_stations": _register(random),
+        "municipality_locations": _seats(random),
     }
 
 
@@ -191,6 +192,7 @@ def _archive(random: Random) -> list[tuple]:
             body,
             STATION_HEADER if usual else swapped,
             random.choice(["\n", "\r\n", "\r"]),
+            ["-30,05", "-29", "-31.5", "95", "", "-10", "-30,05"][number % 7],
         )
         rows.append((f"{year}/{number}.csv", datetime(2026, random.choice([1, 2]), 1), content))
     return rows
@@ -229,3 +231,8 @@ def _register(random: Random) -> list[tuple]:
         for number, place in enumerate(places, start=1)
     ]
     return [station for station in register if station[0] != "T5"]
+
+
+def _seats(random: Random) -> list[tuple]:
+    latitudes = ["-30,05"] * 6 + [str(-33 + 0.3 * step) for step in range(14)] + ["60", "91", None]
+    return [(code, random.choice(latitudes), "-51,17") for code in [*CODES, "0000000", " 1"]]

@@ -90,14 +90,16 @@ def towns(count: int, state_code: str = "99") -> list[list[str]]:
     return [["ZZ", state_code, str(number), f"Vila {number}", "1.000"] for number in range(count)]
 
 
-def station_file(state, name, code, lines, header=STATION_HEADER, line_end="\n") -> bytes:
+def station_file(
+    state, name, code, lines, header=STATION_HEADER, line_end="\n", latitude="-30,05"
+) -> bytes:
     """An archive file with the usual preamble."""
     preamble = [
         "REGIAO:;S",
         f"UF:;{state}",
         f"ESTACAO:;{name}",
         f"CODIGO (WMO):;{code}",
-        "LATITUDE:;-30,05",
+        f"LATITUDE:;{latitude}",
         "LONGITUDE:;-51,17",
         "ALTITUDE:;41,18",
         "DATA DE FUNDACAO:;22/09/00",

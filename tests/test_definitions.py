@@ -10,6 +10,7 @@ from gridgauge.plans import (
     current_values,
     dashboard,
     live_rain,
+    local_conditions,
     municipalities,
     outage_table,
     quarantine,
@@ -20,6 +21,7 @@ from gridgauge.plans import (
     states,
     trends,
     upsert,
+    variance,
     weather,
     weather_effects,
     weather_quality,
@@ -60,6 +62,10 @@ DEFINITIONS = {
     live_rain.nearest_stations: "nearest_stations",
     live_rain.fill_rain_from_neighbours: "rain_estimates",
     live_rain.check_rain_gauges: "rain_gauge_checks",
+    local_conditions.municipal_weather: "municipal_weather",
+    local_conditions.compare_sets_with_peers: "peer_comparison",
+    local_conditions.outage_hotspots: "outage_hotspots",
+    variance.outage_variance_by_level: "variance_by_level",
     municipalities.municipality_outage_profile: "municipality_outage_profile",
     municipalities.population_vs_duration: "population_vs_duration",
     municipalities.duration_by_population_band: "duration_by_population_band",

@@ -40,6 +40,7 @@ def barren_dir(tmp_path_factory):
         station_files=file_rows({"2025/a.csv": station_file("AA", "A", "A1", [])}),
         station_feed=[],
         feed_stations=[],
+        municipality_locations=[],
     )
 
 
@@ -57,6 +58,7 @@ def test_every_job_copes_with_having_nothing_to_do(barren_results, job):
         "workbook_header_candidates": 1,
         "population_load_audit": 1,
         "station_catalog": 1,
+        "source_file_ledger": 2,
         "station_file_layouts": 1,
         "indicator_filter_audit": 1,
         "crosswalk_fanout_profile": 1,
