@@ -28,7 +28,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.2
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 60,
+        depth: int = 4,
+        rate: float = 0.2,
     ) -> "BoostedTrees":
         """Grow the trees level by level under logistic loss.
 
@@ -56,7 +61,9 @@ class BoostedTrees:
                 model.features[tree, width - 1 : 2 * width - 1] = features
                 model.thresholds[tree, width - 1 : 2 * width - 1] = edges[features, bins]
                 nodes = 2 * nodes + (binned[features[nodes], everyone] > bins[nodes])
-            slope, curvature = (np.bincount(nodes, part, inner + 1) for part in (slopes, curvatures))
+            slope, curvature = (
+                np.bincount(nodes, part, inner + 1) for part in (slopes, curvatures)
+            )
             model.leaves[tree] = -rate * slope / (curvature + _RIDGE)
             margins += model.leaves[tree, nodes]
         return model

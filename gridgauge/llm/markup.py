@@ -24,10 +24,10 @@ _ENDED_BY |= {"td": ["td", "th"], "th": ["td", "th"], "tr": ["td", "th", "tr"]}
 
 # Words by which class names, ids and roles mark what surrounds an article.
 _FURNITURE_WORDS = _names(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sidebar social sponsor "
-    "sponsored subscribe widget"
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies reply share "
+    "sidebar social sponsor sponsored subscribe widget"
 )
 # Names such as "has-sidebar" or "tag-social" describe the page, and not their element.
 _DESCRIPTIONS = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)[-_]\S*")
@@ -44,7 +44,7 @@ _DEEPEST = 256
 
 
 class TagPath(NamedTuple):
-    """The block elements around a text, as ``tag`` or ``tag.class``, and any furniture among them."""
+    """The block elements around a text, as ``tag`` or ``tag.class``, and their furniture marks."""
 
     steps: tuple[str, ...] = ()
     furniture: frozenset[str] = frozenset()
@@ -113,7 +113,9 @@ def _open(opened: list[_Element], name: str, attributes: str) -> None:
     is_block = name in _BLOCKS
     path = TagPath((*steps, name + label) if is_block else steps, furniture | marks)
     depth = len(opened) if is_block else parent.block_depth
-    opened.append(_Element(name, path, depth, parent.is_link or name == "a" and "href" in attributes))
+    opened.append(
+        _Element(name, path, depth, parent.is_link or name == "a" and "href" in attributes)
+    )
 
 
 def _close(opened: list[_Element], name: str) -> None:

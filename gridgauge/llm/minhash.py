@@ -41,7 +41,7 @@ class MinHash:
 
     Documents are linked if the Jaccard similarity of their sets is at least ``percent`` percent.
     A pair of similarity ``s`` shares no bucket with chance ``(1 - s**band_rows)**bands``: by
-    default 3 in a million at 0.8, and 7 in a billion at 0.85. A lower threshold needs shorter bands.
+    default 3 in a million at 0.8, and 7 in a billion at 0.85. Shorten the bands to go lower.
     """
 
     shingle_words: int = 5
@@ -75,7 +75,9 @@ class MinHash:
     def least_agreement(self) -> int:
         """On how many minima two signatures must agree for their sets to be compared."""
         count, share = self.bands * self.band_rows, self.percent / 100
-        chances = (math.comb(count, k) * share**k * (1 - share) ** (count - k) for k in range(count))
+        chances = (
+            math.comb(count, k) * share**k * (1 - share) ** (count - k) for k in range(count)
+        )
         return sum(tail <= _SIGNATURE_RISK for tail in accumulate(chances))
 
 
@@ -92,7 +94,9 @@ def duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash()) -> Data
         linkable = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
         same_set = linkable.groupBy("digest", "n_shingles", "signature", "buckets")
         originals = keep(same_set.agg(F.min("doc_id").alias("node")))
-        roots = _roots(documents, originals, _links_of_shared_ids(linkable, originals), minhash, keep)
+        roots = _roots(
+            documents, originals, _links_of_shared_ids(linkable, originals), minhash, keep
+        )
 
         components = _with_root(originals.select("digest", "node"), roots).drop("node")
         placed = splittable_join(
@@ -157,7 +161,9 @@ def _roots(
     """The ``root`` of each original ``node`` that is not the smallest of its component."""
     weight = (F.col("n_shingles") + _ROW_WEIGHT).alias("weight")
     banded = originals.select("node", weight, F.explode("buckets").alias("bucket"))
-    extremes = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+    extremes = banded.groupBy("bucket").agg(
+        F.min("node").alias("leader"), F.max("node").alias("last")
+    )
     shared = extremes.filter("leader < last").drop("last")
     members = keep(splittable_join(banded, shared, ["bucket"]))
 
@@ -168,7 +174,9 @@ def _roots(
     def links(groups: DataFrame) -> DataFrame:
         tiles = deal_into_tiles(keep(groups.distinct()), minhash.tile_shingles)
         filled = splittable_join(tiles, contents, ["node"])
-        return _confirmed_links(filled.select(*TILE, "is_probe", "root", "signature", "text"), minhash)
+        return _confirmed_links(
+            filled.select(*TILE, "is_probe", "root", "signature", "text"), minhash
+        )
 
     around_leaders = members.selectExpr(
         "leader AS group", "node", "weight", "node AS root", "node = leader AS probes"
@@ -214,7 +222,9 @@ def _confirmed_links(tiles: DataFrame, minhash: MinHash) -> DataFrame:
             likely = apart[agreement >= least_agreement]
             if len(likely):
                 sets = sets or _renumbered(minhash.sets(tile["text"].combine_chunks()))
-                joined = np.unique(roots[likely[_are_similar(sets, probe, likely, minhash.percent)]])
+                joined = np.unique(
+                    roots[likely[_are_similar(sets, probe, likely, minhash.percent)]]
+                )
                 found += [(roots[probe], root) for root in joined]
                 roots[np.isin(roots, joined)] = roots[probe]
         return pa.table(list(np.array(found, np.int64).reshape(-1, 2).T), names=["a", "b"])

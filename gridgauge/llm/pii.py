@@ -66,7 +66,8 @@ class SpanClassifier:
             counts = np.array([row["count"] for row in rows], float)
             estimates = weak_supervision.estimate_accuracies(votes, counts)
             accuracies[kind] = dict(zip((one.name for one in family.labelers), estimates.tolist()))
-            weights[kind] = weak_supervision.fit_classifier(votes, traits, counts, estimates).tolist()
+            fitted = weak_supervision.fit_classifier(votes, traits, counts, estimates)
+            weights[kind] = fitted.tolist()
         return cls(accuracies, weights)
 
     def margin(self, candidate: Column) -> Column:
@@ -105,7 +106,9 @@ def _spans(text: str, classifier: SpanClassifier) -> Column:
     least = float(logit(ACCEPTED_CHANCE))
     accepted = F.filter(_candidates(text), lambda candidate: classifier.margin(candidate) >= least)
     found = F.concat(_certain(text), spans.in_order(accepted, KINDS))
-    return spans.without_repeats(spans.in_order(found, KINDS, "start", "end", "kind"), "start", "end")
+    return spans.without_repeats(
+        spans.in_order(found, KINDS, "start", "end", "kind"), "start", "end"
+    )
 
 
 @built_once
@@ -125,7 +128,9 @@ def _certain(text: str) -> Column:
 
 def _passes_luhn(digits_from_right: Column) -> Column:
     weighted = F.transform(digits_from_right, lambda digit, i: digit.cast("int") * (1 + i % 2))
-    total = F.aggregate(weighted, F.lit(0), lambda sofar, n: sofar + F.when(n > 9, n - 9).otherwise(n))
+    total = F.aggregate(
+        weighted, F.lit(0), lambda sofar, n: sofar + F.when(n > 9, n - 9).otherwise(n)
+    )
     return total % 10 == 0
 
 
@@ -135,7 +140,8 @@ def _candidates(text: str) -> Column:
 
     def vote(match: Column, labeler: Labeler) -> Column:
         seen = match[labeler.looks_at]
-        return F.when(seen.rlike(labeler.accepts), 1).when(seen.rlike(labeler.rejects), -1).otherwise(0)
+        accepts, rejects = seen.rlike(labeler.accepts), seen.rlike(labeler.rejects)
+        return F.when(accepts, 1).when(rejects, -1).otherwise(0)
 
     def judged(match: Column) -> Column:
         votes = {

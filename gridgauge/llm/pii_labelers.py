@@ -8,7 +8,7 @@ NEVER, OTHERWISE = "(?!)", ""
 
 
 class Labeler(NamedTuple):
-    """Looks at a span's ``value``, ``before`` or ``after``, and votes by the first pattern found."""
+    """Looks at a span's ``value``, ``before`` or ``after``, and votes by what it finds."""
 
     name: str
     looks_at: str
@@ -29,22 +29,22 @@ def _any_of(words: str) -> str:
 
 # Gazetteers: common given and family names of several languages, and other telling words.
 _GIVEN_NAMES = _any_of(
-    "Ahmed Alice Ana Andrea Anna Antonio Barbara Carlos Carmen Charles Daniel David Elizabeth Emily "
-    "Emma Fatima Francisco Hans James Jane Jean Jennifer Jessica João John José Joseph Juan Julia "
-    "Laura Linda Lucas Luis Maria María Marie Mary Michael Mohammed Olivia Patricia Paul Pedro "
-    "Peter Pierre Priya Richard Robert Sarah Sofia Sophie Susan Thomas Wei William"
+    "Ahmed Alice Ana Andrea Anna Antonio Barbara Carlos Carmen Charles Daniel David Elizabeth "
+    "Emily Emma Fatima Francisco Hans James Jane Jean Jennifer Jessica João John José Joseph Juan "
+    "Julia Laura Linda Lucas Luis Maria María Marie Mary Michael Mohammed Olivia Patricia Paul "
+    "Pedro Peter Pierre Priya Richard Robert Sarah Sofia Sophie Susan Thomas Wei William"
 )
 _FAMILY_NAMES = _any_of(
-    "Ali Anderson Bernard Brown Chen Costa Davis Doe Dubois Fernández Fischer Garcia García González "
-    "Johnson Jones Khan Kim Kumar Lee López Martin Martínez Meyer Miller Moreau Müller Nguyen "
-    "Oliveira Patel Pereira Rodríguez Rossi Santos Schmidt Schneider Silva Singh Smith Souza Taylor "
-    "Wang Weber Williams Wilson Zhang"
+    "Ali Anderson Bernard Brown Chen Costa Davis Doe Dubois Fernández Fischer Garcia García "
+    "González Johnson Jones Khan Kim Kumar Lee López Martin Martínez Meyer Miller Moreau Müller "
+    "Nguyen Oliveira Patel Pereira Rodríguez Rossi Santos Schmidt Schneider Silva Singh Smith "
+    "Souza Taylor Wang Weber Williams Wilson Zhang"
 )
 _TITLES = _any_of("Mr Mrs Ms Dr Prof Herr Frau Mme Sr Sra")
 _STREETS = _any_of("Street Avenue Road Boulevard Lane Drive Court Place St Ave Rd Blvd")
 _PLACES_AND_BODIES = _any_of(
-    "Airport Avenue Bank City College Company Corporation County Foundation Hospital Inc Institute "
-    "License Ltd Museum Park River Road School States Street University"
+    "Airport Avenue Bank City College Company Corporation County Foundation Hospital Inc "
+    "Institute License Ltd Museum Park River Road School States Street University"
 )
 _MAIL_HOSTS = _any_of("gmail gmx hotmail icloud mail outlook proton yahoo")
 _CALLING_CODES = _any_of("1 7 31 33 34 39 44 49 52 55 61 81 86 91 351")

@@ -78,7 +78,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document, by a model that has not seen the labels of one third of them."""
     documents, held_out = read_corpus(spark, data_dir), fold(3) == 1
-    model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels").filter(~held_out))
+    model = toxicity.fit_toxicity(
+        documents, read_table(spark, data_dir, "labels").filter(~held_out)
+    )
     return _score_report(documents, held_out, toxicity.toxicity_score(model, "text"), TOXIC_FROM)
 
 
@@ -104,7 +106,10 @@ def _span_report(found: DataFrame, rule_kinds: Sequence[str]) -> DataFrame:
     every = F.col("spans")
     return found.select(
         "doc_id",
-        *(F.size(spans.of_kinds(every, kind)).cast("long").alias(f"n_{kind}") for kind in rule_kinds),
+        *(
+            F.size(spans.of_kinds(every, kind)).cast("long").alias(f"n_{kind}")
+            for kind in rule_kinds
+        ),
         F.sha2(spans.listed(spans.of_kinds(every, *rule_kinds)), 256).alias("base_sha256"),
         spans.listed(every).alias("spans"),
     )

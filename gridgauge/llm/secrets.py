@@ -74,7 +74,9 @@ def secret_spans(
     The allow-list suppresses only the last kind. By default it passes numbers, strings of words
     such as identifiers and paths, UUIDs and placeholders.
     """
-    runs = {name: Search(f"{kind.pattern}{{{window},}}") for name, kind in CHARACTER_CLASSES.items()}
+    runs = {
+        name: Search(f"{kind.pattern}{{{window},}}") for name, kind in CHARACTER_CLASSES.items()
+    }
 
     def holds(match: Column) -> Column:
         assigned = F.regexp_extract(match["value"], _ASSIGNED, 1)
@@ -122,10 +124,12 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
         counts, enters, leaves = state["counts"], move["enters"], move["leaves"]
         fall = F.when(leaves >= 0, rise[counts[leaves] - 1]).otherwise(0)
         total = state["total"] - fall + rise[counts[enters] - (enters == leaves).cast("int")]
+
+        def recounted(count: Column, code: Column) -> Column:
+            return count + (code == enters).cast("int") - (code == leaves).cast("int")
+
         return F.struct(
-            F.transform(
-                counts, lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int")
-            ).alias("counts"),
+            F.transform(counts, recounted).alias("counts"),
             total.alias("total"),
             F.when(move["is_full"], F.least(state["least"], total)).alias("least"),
         )

@@ -92,7 +92,9 @@ def fold_before_each(numbers: Column, combine: Callable[[Column, Column], Column
 
     def in_blocks(items: Column) -> Column:
         side = F.sqrt(F.size(items)).cast("int") + 1
-        return F.transform(F.sequence(F.lit(0), side - 1), lambda i: F.slice(items, i * side + 1, side))
+        return F.transform(
+            F.sequence(F.lit(0), side - 1), lambda i: F.slice(items, i * side + 1, side)
+        )
 
     def fold_blocks(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda x, y: combine(x, y)))

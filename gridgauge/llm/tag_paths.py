@@ -69,7 +69,8 @@ def _with_score(path: Column) -> Column:
         linked = _total(blocks, lambda block: block["linked"]) / length
         text_ratio, punctuation_ratio = length / F.size(blocks), marks / F.size(blocks)
         bonus = F.when(_article_depth(path["steps"]) > 0, _ARTICLE_BONUS).otherwise(1.0)
-        score = F.sqrt(length * text_ratio) * (1 + F.log1p(punctuation_ratio)) * (1.1 - linked) * bonus
+        prose = F.sqrt(length * text_ratio) * (1 + F.log1p(punctuation_ratio))
+        score = prose * (1.1 - linked) * bonus
         return F.when((linked <= _MOST_LINKED) | _is_headline(path["steps"]), score).otherwise(0.0)
 
     length = _total(blocks, lambda block: F.length(block["text"]))
@@ -80,7 +81,9 @@ def _content(paths: Column, threshold: float) -> Column:
     def select(best: Column, scores: Column) -> Column:
         def along_page(block: Column) -> Column:
             around = {step: F.get(scores, block["place"] + step) for step in _KERNEL}
-            return sum(weight * F.coalesce(around[step], F.lit(0.0)) for step, weight in _KERNEL.items())
+            return sum(
+                weight * F.coalesce(around[step], F.lit(0.0)) for step, weight in _KERNEL.items()
+            )
 
         def is_content(path: Column) -> Column:
             nearby = _total(path["blocks"], along_page) / F.size(path["blocks"]) / best["score"]
@@ -117,7 +120,9 @@ def _kinship(steps: Column, best: Column) -> Column:
 
     agree = F.zip_with(steps, best, lambda one, other: one.eqNullSafe(other))
     shared = F.array_position(F.concat(agree, F.array(F.lit(False))), False) - 1
-    return F.pow(0.5, F.greatest(bind(shared, distance) - _is_headline(steps).cast("int"), F.lit(0)))
+    return F.pow(
+        0.5, F.greatest(bind(shared, distance) - _is_headline(steps).cast("int"), F.lit(0))
+    )
 
 
 def _article_depth(steps: Column) -> Column:

@@ -59,7 +59,9 @@ def fit_classifier(
     masses = np.concatenate([counts, _HIDDEN_VOTES_WEIGHT * counts])
 
     strengths = logit(accuracies) - logit(SILENT_CHANCE)
-    prior = np.concatenate([[logit(SILENT_CHANCE)], strengths, -strengths, np.zeros(traits.shape[1])])
+    prior = np.concatenate(
+        [[logit(SILENT_CHANCE)], strengths, -strengths, np.zeros(traits.shape[1])]
+    )
 
     def loss(weights: np.ndarray) -> float:
         margins = examples @ weights

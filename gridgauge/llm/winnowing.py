@@ -77,7 +77,9 @@ def drop_contaminated(
     overlap = benchmark_overlap(documents, benchmark, window_words)
     leaks = store(overlap.filter(F.size("hit_words") > 0).select(*_DOCUMENT).distinct())
     same_text = F.xxhash64(or_empty(documents["text"])) == leaks["text_hash"]
-    return documents.join(leaks, documents["doc_id"].eqNullSafe(leaks["doc_id"]) & same_text, "anti")
+    return documents.join(
+        leaks, documents["doc_id"].eqNullSafe(leaks["doc_id"]) & same_text, "anti"
+    )
 
 
 def winnow(grams: Ragged, span: int) -> np.ndarray:
@@ -113,7 +115,9 @@ def _fingerprints(
     ahead = np.minimum(words.bounds[rows + 1] - first, width)
 
     def lists(places: np.ndarray, sizes: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(running_total(sizes).astype(np.int32), words.spelled(places))
+        return pa.ListArray.from_arrays(
+            running_total(sizes).astype(np.int32), words.spelled(places)
+        )
 
     columns = {
         "width": np.full(len(chosen), width, np.int32),
@@ -156,13 +160,15 @@ def _document_fingerprints(documents: DataFrame, items: DataFrame, gram_words: i
         for batch in small_batches(batches):
             words = Words.of(batch["text"], NON_ALPHANUMERIC)
             hashes = words.hashes()
-            found = [_fingerprints(words, hashes, width, gram_words, bits.value) for width in widths]
+            found = [
+                _fingerprints(words, hashes, width, gram_words, bits.value) for width in widths
+            ]
             columns = {"n_words": hashes.sizes, "fingerprints": _by_row(found, len(batch))}
             yield pa.record_batch({name: batch[name] for name in _DOCUMENT} | columns)
 
     keyed = ids_and_texts(documents).withColumn("text_hash", F.xxhash64("text"))
-    schema = f"doc_id long, text_hash long, n_words long, fingerprints array<struct<{_FINGERPRINTS}>>"
-    return keyed.mapInArrow(scan, schema)
+    counts = "doc_id long, text_hash long, n_words long"
+    return keyed.mapInArrow(scan, f"{counts}, fingerprints array<struct<{_FINGERPRINTS}>>")
 
 
 def _by_row(found: Sequence[tuple[np.ndarray, pa.StructArray]], row_count: int) -> pa.Array:

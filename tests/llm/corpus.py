@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = (
-    "spans score label node root group row place kept rows length offset part text_hash digest kind "
-    "start end piece salt number fingerprint width"
+    "spans score label node root group row place kept rows length offset part text_hash digest "
+    "kind start end piece salt number fingerprint width"
 ).split()
 
 ODD_TEXTS = [None, "", " \t\n", "x", "\x00", "😀 é 漢字   İ ß", "﻿mark", "y" * 100_000]
@@ -18,10 +18,12 @@ _SYLLABLES = "ba co de fi gu ha jo ki lu me no pa qui ro su ta vé wo xa zü".sp
 
 def prose(seed, words: int) -> str:
     chance = random.Random(seed)
-    return " ".join(
-        "".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) + chance.choice([""] * 8 + [",", "."])
-        for _ in range(words)
-    )
+
+    def word() -> str:
+        syllables = chance.choices(_SYLLABLES, k=chance.randint(1, 4))
+        return "".join(syllables) + chance.choice([""] * 8 + [",", "."])
+
+    return " ".join(word() for _ in range(words))
 
 
 def with_edits(text: str, seed, count: int) -> str:

@@ -17,7 +17,9 @@ CLASSIFIERS = [(fit_quality, quality_score), (fit_toxicity, toxicity_score)]
 
 
 def label_rows(spark, pairs):
-    return spark.createDataFrame([(i, y, y) for i, y in pairs], "doc_id long, quality int, toxic int")
+    return spark.createDataFrame(
+        [(i, y, y) for i, y in pairs], "doc_id long, quality int, toxic int"
+    )
 
 
 def scores(table, score, model):
@@ -43,7 +45,9 @@ def test_trees_learn_a_rule_of_two_features_and_descend_like_a_loop():
 
 
 def test_statistics_of_a_small_text():
-    found = {name: row[0] for name, row in text_statistics(pa.array(["Ab ab #\nAb ab #\nend."])).items()}
+    found = {
+        name: row[0] for name, row in text_statistics(pa.array(["Ab ab #\nAb ab #\nend."])).items()
+    }
     assert (found["bytes"], found["words"], found["lines"], found["longest_word"]) == (20, 7, 3, 4)
     assert (found["symbol_share"], found["upper_case_share"]) == (0.1, 0.1)
     assert (found["repeated_word_share"], found["repeated_line_share"]) == (4 / 7, 1 / 3)

@@ -18,7 +18,8 @@ def smallest_reachable(nodes, links):
 def exact_groups(rows, width):
     def shingle_set(text):
         words = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+        starts = range(max(len(words) - width + 1, 1))
+        return {tuple(words[at : at + width]) for at in starts} - {()}
 
     sets, holders, links = [shingle_set(text) for _, text in rows], defaultdict(list), []
     for one, own in enumerate(sets):
@@ -68,6 +69,8 @@ def test_stars_find_the_components_of_chains_and_hubs(spark):
     chain = chance.sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 200))]
     links += [(chance.randrange(300, 400), chance.randrange(300, 400)) for _ in range(60)]
-    found = star_components(spark.createDataFrame([*links, *links[:5], (None, 1)], "a long, b long"))
+    found = star_components(
+        spark.createDataFrame([*links, *links[:5], (None, 1)], "a long, b long")
+    )
     roots = smallest_reachable({node for link in links for node in link}, links)
     assert in_any_order(found.collect()) == in_any_order(p for p in roots.items() if p[0] != p[1])

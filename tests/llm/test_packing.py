@@ -65,7 +65,9 @@ def test_a_search_that_is_cut_short_still_places_everything(steps):
     assert bin_count(plan) <= bin_count(best_fit(histogram, 256))
 
 
-def test_pieces_hold_every_token_and_fill_their_sequences(documents, word_tokenizer, like_a_cluster):
+def test_pieces_hold_every_token_and_fill_their_sequences(
+    documents, word_tokenizer, like_a_cluster
+):
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, *(prose(n, n % 40) for n in range(300))]
     rows = [*enumerate(texts), (None, "no id"), *[(5, "a repeated row")] * 200]
     packed = pack(cut_into_pieces(documents(rows), word_tokenizer, 0, 64), 64).collect()

@@ -45,9 +45,13 @@ def test_rules_agree_with_plain_patterns(documents):
 
 
 def test_very_long_runs_neither_overflow_the_stack_nor_take_quadratic_time(documents):
-    texts = ["7" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "Aa " * 20_000, "x@" + "b." * 100_000]
+    texts = [
+        "7" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "Aa " * 20_000, "x@" + "b." * 100_000
+    ]
     rows = sorted(find_personal_data(documents(texts)).collect())
-    assert [list(map(tuple, row.spans)) for row in rows] == [[], [], [], [], [("email", 0, 200_001)]]
+    assert [list(map(tuple, row.spans)) for row in rows] == [
+        [], [], [], [], [("email", 0, 200_001)]
+    ]
 
 
 def test_masking_covers_rules_and_classifier_and_leaves_the_rest(documents):
@@ -83,7 +87,8 @@ def test_repeated_rows_null_ids_and_no_rows(documents):
 def test_a_labeler_that_the_others_contradict_loses_trust(documents):
     texts = ["call about order +44 20 7946 0000", "call +44 20 7946 0001"] * 100
     accuracies = SpanClassifier.fit(documents(texts)).accuracies["telephone"]
-    assert accuracies["product_context"] < weak_supervision.PRIOR_ACCURACY < accuracies["usual_shape"]
+    prior = weak_supervision.PRIOR_ACCURACY
+    assert accuracies["product_context"] < prior < accuracies["usual_shape"]
 
 
 def test_accuracies_and_a_telling_trait_are_recovered_without_labels():
@@ -96,5 +101,5 @@ def test_accuracies_and_a_telling_trait_are_recovered_without_labels():
 
     estimates = weak_supervision.estimate_accuracies(rows[:, :4], counts)
     assert estimates == pytest.approx(accuracies, abs=0.02)
-    telling, idle = weak_supervision.fit_classifier(rows[:, :4], rows[:, 4:], counts, estimates)[-2:]
+    *_, telling, idle = weak_supervision.fit_classifier(rows[:, :4], rows[:, 4:], counts, estimates)
     assert telling > 1 and abs(idle) < 0.2

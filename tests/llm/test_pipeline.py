@@ -36,7 +36,8 @@ def data_dir(tmp_path_factory):
 
 def test_each_decision_reaches_the_packed_tokens(spark, data_dir, word_tokenizer):
     packed = corpus_pipeline.run(spark, data_dir).collect()
-    expected, whole = CLEAN | {400: f"{prose(400, 100)} [EMAIL]"}, Tokenizer.from_file(word_tokenizer)
+    expected = CLEAN | {400: f"{prose(400, 100)} [EMAIL]"}
+    whole = Tokenizer.from_file(word_tokenizer)
     assert sorted((row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in packed) == [
         (doc_id, whole.encode(text).ids + [0]) for doc_id, text in expected.items()
     ]
@@ -44,7 +45,8 @@ def test_each_decision_reaches_the_packed_tokens(spark, data_dir, word_tokenizer
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_stages_take_odd_rows_extra_columns_and_no_rows(spark, data_dir, name):
-    stage, schema = dict(corpus_pipeline.STAGES)[name], read_table(spark, data_dir, "documents").schema
+    stage = dict(corpus_pipeline.STAGES)[name]
+    schema = read_table(spark, data_dir, "documents").schema
     pairs = [*enumerate(ODD_TEXTS), (None, CLEAN[4]), (50, CLEAN[5]), (50, CLEAN[5])]
     docs = spark.createDataFrame([(*pair, None, None, None) for pair in pairs], schema)
     docs = store(docs.withColumns({column: F.lit("extra") for column in CLASHING_COLUMNS}))

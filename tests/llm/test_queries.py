@@ -44,7 +44,9 @@ def checksum(ids):
 )
 def test_span_reports_need_no_python(spark, sample_dir, table, query, kinds, rule_spans):
     result = query(spark, sample_dir)
-    assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString()
+    )
     texts = table("documents", "doc_id", "text")
     for row, (doc_id, text) in zip(sorted(result.collect()), texts, strict=True):
         entries = [":".join(map(str, span)) for span in rule_spans(text)]
@@ -81,8 +83,11 @@ def test_near_duplicates(spark, sample_dir, table):
 
 
 def test_benchmark_contamination(spark, sample_dir, table):
-    overlap = exact_overlap(table("documents", "doc_id", "text"), table("benchmark", "item_id", "text"))
-    assert in_any_order(queries.benchmark_contamination(spark, sample_dir).collect()) == in_any_order(
+    overlap = exact_overlap(
+        table("documents", "doc_id", "text"), table("benchmark", "item_id", "text")
+    )
+    found = queries.benchmark_contamination(spark, sample_dir).collect()
+    assert in_any_order(found) == in_any_order(
         (doc_id, words, len(hits), len(items), digest(items), bool(hits))
         for doc_id, words, hits, items in overlap
     )
@@ -99,7 +104,10 @@ def test_page_texts(spark, sample_dir, table):
 
 @pytest.mark.parametrize(
     ("query", "label", "folds", "held_out", "accuracy"),
-    [(queries.quality_scores, "quality", 5, 0, 0.97), (queries.toxicity_scores, "toxic", 3, 1, 0.93)],
+    [
+        (queries.quality_scores, "quality", 5, 0, 0.97),
+        (queries.toxicity_scores, "toxic", 3, 1, 0.93),
+    ],
 )
 def test_held_out_accuracy(spark, sample_dir, table, query, label, folds, held_out, accuracy):
     labels, rows = dict(table("labels", "doc_id", label)), query(spark, sample_dir).collect()

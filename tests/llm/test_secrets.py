@@ -16,7 +16,8 @@ RANDOM_KEY = "q7Zp2LmX9vRt4KcB8nWy3HdF6sJg1EaU"
 
 
 def rule_spans(text):
-    assigned = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assigned = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [(assigned, 2, 8), ("AKIA[A-Z0-9]+", 0, 16), ("[0-9a-f]+", 0, 32)]
     found = [
         (kind, *match.span())
@@ -37,9 +38,12 @@ def entropy_values(documents, texts, **options):
 
 def test_rules_agree_with_plain_patterns(documents):
     chance = random.Random(1)
-    parts = "token Secret API_KEY apikey passwd = : \" ' AKIA 0123ABCD 00ff00ff00ff00ff x 😀 ſecret".split()
+    parts = "token Secret API_KEY apikey passwd = : \" ' ſecret".split()
+    parts += "AKIA 0123ABCD 00ff00ff00ff00ff x 😀".split()
     texts = ["".join(chance.choices([*parts, " ", "\n"], k=60)) for _ in range(300)]
-    texts += [*ODD_TEXTS, "token=secret: abcdefghij", "f" * 31, "f" * 32, "é token=abcdefgh " * 5000]
+    texts += [
+        *ODD_TEXTS, "token=secret: abcdefghij", "f" * 31, "f" * 32, "é token=abcdefgh " * 5000
+    ]
     rows = sorted(find_secrets(documents(texts)).collect())
     found = [[tuple(span) for span in row.spans if span.kind != "entropy"] for row in rows]
     assert found == [rule_spans(text) for text in texts]

@@ -13,7 +13,8 @@ LINKS = "<ul>" + "<li><a href='/x'>Another page</a></li>" * 30 + "</ul>"
 
 CASES = {
     "semantic tags": (
-        f"<!DOCTYPE html><head><title>Site</title><style>p{{}}</style></head><body class='has-sidebar'>"
+        "<!DOCTYPE html><head><title>Site</title><style>p{}</style></head>"
+        "<body class='has-sidebar'>"
         f"<header><h1>Site</h1></header><nav>{LINKS}</nav><div id='cookie-notice'>{REMARK}</div>"
         f"<main><article><header><h1>Title</h1></header><div class=ad>{REMARK}</div>{BODY}"
         f"<form><label>Name</label></form></article><section class='comments'>"
@@ -27,13 +28,17 @@ CASES = {
         f"<div class='y'><div class='u'><p>{REMARK}</p></div></div><div class='i'>(c) Site.</div>",
         TEXT,
     ),
-    "a form around the page": (f"<form><p>Log in</p><article><h1>Title</h1>{BODY}</article></form>", TEXT),
+    "a form around the page": (
+        f"<form><p>Log in</p><article><h1>Title</h1>{BODY}</article></form>", TEXT
+    ),
     "an article shorter than its advert": (
         f"<div class='ad'>{REMARK}</div><article><h1>Hi</h1><p><b>Of.<br><p>A</article>",
         "Hi Of. A",
     ),
     "references and white space": ("<p> a&amp;b &lt;p&gt;\n\t&#x1F600;&eacute; </p>", "a&b <p> 😀é"),
-    "inline markup": ("<P>un<B>broken</B> <a title='a>b' href=x>link</a><br/>1 < 2", "unbroken link 1 < 2"),
+    "inline markup": (
+        "<P>un<B>broken</B> <a title='a>b' href=x>link</a><br/>1 < 2", "unbroken link 1 < 2"
+    ),
     "unread parts": (
         "<p>a<script>var t='</p><p>x'</script><!-- <p>y --><span hidden>z</span>b</p>",
         "ab",
@@ -44,7 +49,9 @@ CASES = {
     "only furniture": (f"<nav>{LINKS}</nav><footer>{REMARK}</footer>", ""),
     "a cut-off tag": ("<p>kept</p><a href='", "kept"),
     "deep nesting": ("<div>" * 5000 + "deep", "deep"),
-    "many blocks": ("<article>" + "<p>word, word.</p>" * 20_000, " ".join(["word, word."] * 20_000)),
+    "many blocks": (
+        "<article>" + "<p>word, word.</p>" * 20_000, " ".join(["word, word."] * 20_000)
+    ),
     "empty": ("", ""),
     "null": (None, ""),
 }
@@ -53,7 +60,9 @@ CASES = {
 @pytest.fixture(scope="module")
 def pages(spark):
     rows = [(name, html) for name, (html, _) in CASES.items()]
-    table = spark.createDataFrame([*rows, (None, "twice"), (None, "twice")], "url string, html string")
+    table = spark.createDataFrame(
+        [*rows, (None, "twice"), (None, "twice")], "url string, html string"
+    )
     return table.withColumns({"text": F.lit("extra"), "score": F.lit("extra")})
 
 

@@ -44,7 +44,9 @@ def test_a_tokenizer_that_cuts_would_disturb_gets_whole_texts(spark, byte_tokeni
     assert not Vocabulary.load(spark, str(tmp_path / "prefixed.json")).takes_fragments
 
 
-def test_files_hold_every_document_in_order(spark, documents, byte_tokenizer, tmp_path, like_a_cluster):
+def test_files_hold_every_document_in_order(
+    spark, documents, byte_tokenizer, tmp_path, like_a_cluster
+):
     texts = [*ODD_TEXTS, *(prose(n, 30 * n) for n in range(40))]
     rows = [((7 * place) % 101 - 50, text) for place, text in enumerate(texts)]
     rows += [(None, "no id"), (3000, "twice"), (3000, "twice"), (3000, "other"), (2**62, "far")]

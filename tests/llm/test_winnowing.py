@@ -25,11 +25,14 @@ def exact_overlap(rows, items):
         places = [(at, at + width) for width in widths for at in range(len(words) - width + 1)]
         found = [(start, end) for start, end in places if words[start:end] in owners]
         item_ids = {str(i) for start, end in found for i in owners[words[start:end]] - {None}}
-        yield doc_id, len(words), sorted({n for span in found for n in range(*span)}), sorted(item_ids)
+        hit = {position for span in found for position in range(*span)}
+        yield doc_id, len(words), sorted(hit), sorted(item_ids)
 
 
 def test_winnowing_keeps_the_minimum_of_each_window():
-    hashes = Ragged.of_sizes(np.array([7, 4, 9, 8, 6, 6, 9, 1, 2, 5, 3, 4], np.uint64), [7, 2, 0, 3])
+    hashes = Ragged.of_sizes(
+        np.array([7, 4, 9, 8, 6, 6, 9, 1, 2, 5, 3, 4], np.uint64), [7, 2, 0, 3]
+    )
     assert winnow(hashes, 3).tolist() == [1, 4, 5, 10]
 
 
@@ -45,8 +48,9 @@ def test_hits_equal_those_of_trying_every_window(spark, documents, vocabulary, l
     texts = [*ODD_TEXTS, "a " * 300, prose(1, 9), prose(1, 10).upper(), prose(2, 12)]
     texts += [babble(n) + item_texts[n % 9][n % 4 * 2 :] + " " + babble(n) for n in range(120)]
     rows = [*enumerate(texts), (None, prose(1, 40)), (9, texts[9]), (9, prose(1, 25))]
-    found = benchmark_overlap(documents(rows), spark.createDataFrame(items, ITEMS)).drop("text_hash")
-    assert in_any_order(found.collect()) == in_any_order(exact_overlap(rows, items))
+    found = benchmark_overlap(documents(rows), spark.createDataFrame(items, ITEMS))
+    found = found.drop("text_hash").collect()
+    assert in_any_order(found) == in_any_order(exact_overlap(rows, items))
 
 
 def test_only_contaminated_rows_are_dropped(spark, documents):
