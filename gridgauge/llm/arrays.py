@@ -25,6 +25,11 @@ class Ragged(NamedTuple):
         """Cut the values into rows of these sizes."""
         return cls(values, running_total(sizes))
 
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> "Ragged":
+        """The rows of a matrix."""
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     @classmethod
     def of_binary(cls, column: pa.Array, dtype="u1") -> "Ragged":
         """View each string or binary value, none of them null, as a row of numbers."""

@@ -3,10 +3,11 @@
 1. Each document's shingle set gets a signature, the minima of many universal hash functions.
    Documents with equal sets collapse into one.
 2. Documents that agree on a whole band of the signature share a bucket.
-3. Each is compared with the leaders of its buckets. That joins a large group of near copies with
-   a number of comparisons that is linear in its size.
+3. Each is compared with the leaders of its buckets, the members likeliest to be near the others.
+   That joins a large group of near copies with a number of comparisons linear in its size.
 4. Where a bucket still spans several components, the documents outside its largest one are
-   compared with all the others, in bounded tiles. So no link within a bucket is lost.
+   compared with all the others, in bounded tiles. If they are many, ``prefix_filter`` first divides
+   the bucket exactly. So no link within a bucket is lost.
 
 A comparison looks at the signatures first, and confirms on the full sets of 64-bit shingle hashes.
 """
@@ -22,7 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridgauge.llm.arrays import Ragged, mix, small_batches
+from gridgauge.llm.arrays import Ragged, mix, small_batches, text_function
+from gridgauge.llm.prefix_filter import rare_shingle_buckets
 from gridgauge.llm.stars import star_components
 from gridgauge.llm.tables import Keep, ids_and_texts, scratch_tables, store
 from gridgauge.llm.tiles import TILE, deal_into_tiles
@@ -48,11 +50,12 @@ class MinHash:
     percent: int = 80
     bands: int = 32
     band_rows: int = 5
-    tile_shingles: int = 400_000
+    tile_shingles: int = 100_000
 
     def sets(self, texts: pa.Array) -> Ragged:
         """The distinct shingles of each text."""
-        return shingles(Words.of(texts, WHITE_SPACE).hashes(), self.shingle_words).tally()[0]
+        values, bounds = shingles(Words.of(texts, WHITE_SPACE).hashes(), self.shingle_words)
+        return Ragged(values.view(np.int64), bounds).tally()[0]
 
     def signatures(self, sets: Ragged) -> np.ndarray:
         """Per set, the minimum of each hash function ``a * x + b`` modulo 2**32, with odd ``a``."""
@@ -65,8 +68,9 @@ class MinHash:
             row[filled] = np.minimum.reduceat(hashed, starts)
         return np.ascontiguousarray(minima.T)
 
-    def band_keys(self, signatures: np.ndarray) -> np.ndarray:
-        """Per signature, a 64-bit key for each band."""
+    def band_keys(self, sets: Ragged) -> np.ndarray:
+        """Per set, a 64-bit key for each band of its signature."""
+        signatures = self.signatures(sets)
         keys = mix(np.arange(1, self.bands + 1, dtype=np.uint64))
         for row in range(self.band_rows):
             keys = mix(keys + signatures[:, row :: self.band_rows])
@@ -92,11 +96,10 @@ def duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash()) -> Data
     with scratch_tables(documents.sparkSession) as keep:
         sketches = keep(_sketches(documents, minhash))
         linkable = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-        same_set = linkable.groupBy("digest", "n_shingles", "signature", "buckets")
+        same_set = linkable.groupBy("digest", "n_shingles", "buckets")
         originals = keep(same_set.agg(F.min("doc_id").alias("node")))
-        roots = _roots(
-            documents, originals, _links_of_shared_ids(linkable, originals), minhash, keep
-        )
+        known = _links_of_shared_ids(linkable, originals)
+        roots = _roots(documents, originals, known, minhash, keep)
 
         components = _with_root(originals.select("digest", "node"), roots).drop("node")
         placed = splittable_join(
@@ -120,33 +123,39 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     repeated = documents.join(store(unusual.filter("kept").select("doc_id")), "doc_id", "left_semi")
     place = F.row_number().over(Window.partitionBy("row.doc_id").orderBy(F.desc("row.text")))
     numbered = repeated.select(F.struct("*").alias("row")).withColumn("place", place)
-    return plain.union(numbered.filter("place = 1").select("row.*")).to(documents.schema)
+    return plain.union(numbered.filter("place = 1").select("row.*"))
 
 
 def _sketches(documents: DataFrame, minhash: MinHash) -> DataFrame:
-    """Per row: its set's size and 128-bit digest, a byte of each minimum, and its buckets."""
-
-    def by_row(matrix: np.ndarray) -> Ragged:
-        return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+    """Per row: the size and a 128-bit digest of its set, and its buckets."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = minhash.sets(batch["text"])
-            signatures = minhash.signatures(sets)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": sets.sizes,
                     "digest": [xxhash.xxh3_128_digest(sets.row(i)) for i in range(len(batch))],
-                    "signature": by_row(signatures.astype(np.uint8)).to_binary(),
-                    "buckets": by_row(minhash.band_keys(signatures)).to_lists(),
+                    "buckets": Ragged.of_matrix(minhash.band_keys(sets)).to_lists(),
                 }
             )
 
-    schema = "doc_id long, n_shingles long, digest binary, signature binary, buckets array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, buckets array<long>"
     return documents.mapInArrow(sketch, schema)
 
 
+def _contents(documents: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ``text`` of these nodes, with a byte of each minimum as its ``signature``."""
+
+    def signatures(texts: pa.Array) -> pa.Array:
+        minima = minhash.signatures(minhash.sets(texts))
+        return Ragged.of_matrix(minima.astype(np.uint8)).to_binary()
+
+    texts = splittable_join(documents.toDF("node", "text"), nodes, ["node"], "semi").distinct()
+    return texts.withColumn("signature", text_function(signatures, "binary")("text"))
+
+
 def _links_of_shared_ids(sketches: DataFrame, originals: DataFrame) -> DataFrame:
     """Links from an id that has several different texts to the originals of those texts."""
     pairs = sketches.select("doc_id", "digest").distinct()
@@ -159,36 +168,57 @@ def _roots(
     documents: DataFrame, originals: DataFrame, known: DataFrame, minhash: MinHash, keep: Keep
 ) -> DataFrame:
     """The ``root`` of each original ``node`` that is not the smallest of its component."""
-    weight = (F.col("n_shingles") + _ROW_WEIGHT).alias("weight")
-    banded = originals.select("node", weight, F.explode("buckets").alias("bucket"))
-    extremes = banded.groupBy("bucket").agg(
-        F.min("node").alias("leader"), F.max("node").alias("last")
-    )
-    shared = extremes.filter("leader < last").drop("last")
-    members = keep(splittable_join(banded, shared, ["bucket"]))
-
-    signatures = originals.select("node", "signature").join(members, "node", "left_semi")
-    texts = documents.withColumnRenamed("doc_id", "node")
-    contents = keep(splittable_join(texts, signatures, ["node"]).distinct())
-
-    def links(groups: DataFrame) -> DataFrame:
-        tiles = deal_into_tiles(keep(groups.distinct()), minhash.tile_shingles)
-        filled = splittable_join(tiles, contents, ["node"])
-        return _confirmed_links(
-            filled.select(*TILE, "is_probe", "root", "signature", "text"), minhash
-        )
-
-    around_leaders = members.selectExpr(
-        "leader AS group", "node", "weight", "node AS root", "node = leader AS probes"
-    )
-    first = star_components(links(around_leaders).union(known), keep)
-
-    followers = keep(_with_root(members.filter("node != leader"), first))
-    second = star_components(links(_unsettled_groups(followers)), keep)
+    members = keep(_shared_buckets(originals, keep))
+    contents = keep(_contents(documents, members, minhash))
+
+    def links(groups: DataFrame, tile_weight: int) -> DataFrame:
+        tiles = splittable_join(deal_into_tiles(groups, tile_weight), contents, ["node"])
+        compared = tiles.select(*TILE, "is_probe", "root", "signature", "text")
+        return _confirmed_links(compared, minhash)
+
+    led = members.withColumn("group", F.explode("leaders"))
+    led = led.selectExpr("group", "node", "weight", "node AS root", "node = group AS probes")
+    # With a single probe, small tiles cost no more copies than large ones.
+    led_links = links(keep(led.distinct()), minhash.tile_shingles // 16)
+    first = star_components(led_links.union(known), keep)
+
+    followers = keep(_with_root(members.filter("NOT array_contains(leaders, node)"), first))
+    groups = _without_crowds(keep(_unsettled_groups(followers)), contents, minhash, keep)
+    second = star_components(links(groups, minhash.tile_shingles), keep)
     moved = _with_root(first.toDF("original", "node"), second).select("original", "root")
     return second.union(moved)
 
 
+def _shared_buckets(originals: DataFrame, keep: Keep) -> DataFrame:
+    """The members of every bucket that has several, each with the bucket's ``leaders``.
+
+    One leader has the most company over all its buckets, as the source of edited copies has. The
+    other has the smallest set, and so is the nearest to documents that share just a passage.
+    """
+    weight = (F.col("n_shingles") + _ROW_WEIGHT).alias("weight")
+    banded = originals.select("node", weight, F.explode("buckets").alias("bucket"))
+    sizes = banded.groupBy("bucket").count()
+    shared = splittable_join(banded, sizes.filter("count > 1"), ["bucket"])
+    members = keep(shared.withColumn("solitude", -F.sum("count").over(Window.partitionBy("node"))))
+    orders = [("solitude", "weight", "node"), ("weight", "solitude", "node")]
+    firsts = F.array_distinct(F.array(*(F.min(F.struct(*order))["node"] for order in orders)))
+    leaders = members.groupBy("bucket").agg(firsts.alias("leaders"))
+    return splittable_join(members.select("bucket", "node", "weight"), leaders, ["bucket"])
+
+
+def _without_crowds(groups: DataFrame, texts: DataFrame, minhash: MinHash, keep: Keep) -> DataFrame:
+    """Replace each group whose probes overflow a tile by smaller groups that hold all its links."""
+    loads = groups.filter("probes").groupBy("group").agg(F.sum("weight").alias("load"))
+    crowds = keep(loads.filter(F.col("load") > minhash.tile_shingles).select("group"))
+    if crowds.isEmpty():
+        return groups
+    crowded = keep(groups.join(crowds, "group", "semi").select("node", "weight", "root").distinct())
+    set_of = text_function(lambda some: minhash.sets(some).to_lists(), "array<long>")
+    sets = texts.join(crowded, "node", "semi").select("node", set_of("text").alias("shingles"))
+    buckets = keep(rare_shingle_buckets(keep(sets), minhash.percent, keep).join(crowded, "node"))
+    return keep(groups.join(crowds, "group", "anti").union(_unsettled_groups(buckets)))
+
+
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = splittable_join(rows, roots, ["node"], "left")
     return joined.withColumn("root", F.coalesce("root", "node"))
@@ -204,7 +234,8 @@ def _unsettled_groups(members: DataFrame) -> DataFrame:
     largest = F.max_by("root", F.struct("count", "root")).alias("group")
     buckets = sizes.groupBy("bucket").agg(largest, F.count("*").alias("components"))
     unsettled = splittable_join(members, buckets.filter("components > 1"), ["bucket"])
-    return unsettled.selectExpr("group", "node", "weight", "root", "root != group AS probes")
+    groups = unsettled.selectExpr("group", "node", "weight", "root", "root != group AS probes")
+    return groups.distinct()
 
 
 def _confirmed_links(tiles: DataFrame, minhash: MinHash) -> DataFrame:
@@ -222,9 +253,8 @@ def _confirmed_links(tiles: DataFrame, minhash: MinHash) -> DataFrame:
             likely = apart[agreement >= least_agreement]
             if len(likely):
                 sets = sets or _renumbered(minhash.sets(tile["text"].combine_chunks()))
-                joined = np.unique(
-                    roots[likely[_are_similar(sets, probe, likely, minhash.percent)]]
-                )
+                confirmed = likely[_are_similar(sets, probe, likely, minhash.percent)]
+                joined = np.unique(roots[confirmed])
                 found += [(roots[probe], root) for root in joined]
                 roots[np.isin(roots, joined)] = roots[probe]
         return pa.table(list(np.array(found, np.int64).reshape(-1, 2).T), names=["a", "b"])

@@ -40,8 +40,7 @@ def fit_quality(
     """
 
     def as_lists(texts: pa.Array) -> pa.Array:
-        matrix = _matrix(texts)
-        return Ragged.of_sizes(matrix.ravel(), [matrix.shape[1]] * len(matrix)).to_lists()
+        return Ragged.of_matrix(_matrix(texts)).to_lists()
 
     described = labelled_sample(documents, labels, label, max_rows).select(
         "doc_id", "label", text_function(as_lists, "array<double>")("text").alias("statistics")

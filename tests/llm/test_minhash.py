@@ -1,9 +1,12 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 from gridgauge.llm.minhash import MinHash, drop_near_duplicates, duplicate_groups
+from gridgauge.llm.prefix_filter import rare_shingle_buckets
 from gridgauge.llm.stars import star_components
+from gridgauge.llm.tables import store
 from tests.llm.corpus import ODD_TEXTS, in_any_order, prose, with_edits
 
 
@@ -50,6 +53,19 @@ def test_groups_equal_those_of_comparing_all_pairs(documents, like_a_cluster):
     assert in_any_order(found.collect()) == in_any_order(exact_groups(rows, 4))
 
 
+def test_rare_shingles_keep_similar_sets_together_and_part_a_crowd(spark):
+    chance = random.Random(2)
+    sets = [set(chance.sample(range(14), chance.randint(1, 12))) for _ in range(150)]
+    sets += [{*range(100, 170), *range(n * 1000, n * 1000 + 10)} for n in range(1, 100)]
+    table = spark.createDataFrame(enumerate(map(list, sets)), "node long, shingles array<long>")
+    buckets = defaultdict(set)
+    for bucket, node in rare_shingle_buckets(table, 80, store).collect():
+        buckets[node].add(bucket)
+    assert max(buckets) < 150
+    for (a, one), (b, other) in combinations(enumerate(sets), 2):
+        assert 5 * len(one & other) < 4 * len(one | other) or buckets[a] & buckets[b]
+
+
 def test_one_row_of_each_group_stays(documents):
     text = prose(1, 200)
     rows = [(5, text), (2, with_edits(text, 1, 1)), (7, text), (8, "twice"), (8, "twice")]
