@@ -1,8 +1,8 @@
 """Token ids of whole texts, from a ``tokenizers`` vocabulary file.
 
-Prose repeats its words, and the library spends most of its time on each occurrence. So a batch of
-texts is cut where no token can cross, and each distinct fragment is encoded once. A fragment that
-is one plain word needs no further splitting, and goes straight to the tokenizer's model.
+Prose repeats its words, and the library spends most of its time on each occurrence. So texts are
+cut where no token can cross, and a worker encodes each distinct fragment once. A fragment that is
+one plain word needs no further splitting, and goes straight to the tokenizer's model.
 """
 
 import os
@@ -20,19 +20,21 @@ from tokenizers import Tokenizer
 from gridgauge.errors import SetupError
 from gridgauge.llm.arrays import Ragged, chunks
 
-_BATCH_BYTES = 32 * 1024 * 1024
+_BATCH_BYTES = 16 * 1024 * 1024
+_REMEMBERED_FRAGMENTS = 450_000
+_REMEMBERED_BYTES = 8 * 1024 * 1024
 _FRAGMENT_BATCH_BYTES = 512 * 1024
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # A tokenizer gets fragments only if they give it the same ids as the whole of this text.
-_PROBE = "It's A McTest, ÀßÿÖ  of the 12.5 cuts.\n\nÉté é   ΟΔΟΣ, 漢字 x..., y.\n \tend. "
+_PROBE = "It's A McTest, ÀßÿÖ  of the 12.5 cuts.\n\nÉté é   ΟΔΟΣ, 漢字 x..., y.\n \tend.\nNew "
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer that the executors can rebuild, though only the submitting host has its file."""
 
-    definition: Broadcast
+    shared: Broadcast
     size: int
     takes_fragments: bool
 
@@ -43,22 +45,28 @@ class Vocabulary:
         tokenizer = _build(definition)
         added = [f"a {token.content} b" for token in tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([_PROBE, *added])
-        whole, cut = (next(_encode(tokenizer, probe, cut))[1].values for cut in (False, True))
-        shared = spark.sparkContext.broadcast(definition)
-        return cls(shared, tokenizer.get_vocab_size(), np.array_equal(whole, cut))
+        whole, cut = (next(_Encoder(tokenizer, cuts).encode(probe))[1] for cuts in (False, True))
+        takes_fragments = np.array_equal(whole.values, cut.values)
+        shared = spark.sparkContext.broadcast({"definition": definition})
+        return cls(shared, tokenizer.get_vocab_size(), takes_fragments)
 
     def encode(
         self, batches: Iterable[pa.RecordBatch], end_id: int
     ) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
         """Small batches in order, each with the ids of its non-null ``text``, then ``end_id``."""
-        tokenizer = None
         for batch in batches:
-            tokenizer = tokenizer or _build(self.definition.value)
             for part in (batch[rows] for rows in chunks(batch["text"], _BATCH_BYTES)):
-                for rows, ids in _encode(tokenizer, part["text"], self.takes_fragments):
+                for rows, ids in self._encoder().encode(part["text"]):
                     ended = np.insert(ids.values, ids.bounds[1:], end_id)
                     yield part[rows], Ragged.of_sizes(ended, ids.sizes + 1)
 
+    def _encoder(self) -> "_Encoder":
+        """A worker keeps its copy of a broadcast between tasks, and with it what it has encoded."""
+        held = self.shared.value
+        if "encoder" not in held:
+            held["encoder"] = _Encoder(_build(held["definition"]), self.takes_fragments)
+        return held["encoder"]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in a folder, which defaults to ``$TOKENIZER_DIR``."""
@@ -75,22 +83,48 @@ def _build(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array, cut: bool) -> Iterator[tuple[slice, Ragged]]:
-    slices = chunks(texts)
-    fragments, first_fragments = zip(*(_fragments(texts[rows], cut) for rows in slices))
-    encoded = pa.chunked_array(fragments).dictionary_encode()
-    del fragments
-    distinct = encoded.chunk(0).dictionary.cast(pa.string())
-    is_word = pc.match_substring_regex(distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False) & cut
-    parts = [
-        *_encode_fully(tokenizer, distinct.filter(~is_word)),
-        *_encode_words(tokenizer, distinct.filter(is_word)),
-    ]
-    by_route = Ragged.of_sizes(*map(np.concatenate, zip(*parts)))
-    known = by_route.take(np.argsort(np.argsort(is_word, kind="stable"), kind="stable"))
-    for rows, chunk, first in zip(slices, encoded.chunks, first_fragments, strict=True):
-        ids = known.take(chunk.indices.to_numpy())
-        yield rows, Ragged(ids.values, ids.bounds[first])
+class _Encoder:
+    """A tokenizer, and the ids of the first fragments that it met, the common ones among them."""
+
+    def __init__(self, tokenizer: Tokenizer, cuts: bool):
+        self.tokenizer, self.cuts = tokenizer, cuts
+        self.seen, self.known = pa.array([], pa.binary()), Ragged.of_sizes(np.zeros(0, "<u4"), [])
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
+        """Runs of rows, and the ids of their texts."""
+        slices = chunks(texts)
+        fragments, first_fragments = zip(*(_fragments(texts[rows], self.cuts) for rows in slices))
+        numbered = pa.chunked_array([self.seen, *fragments]).dictionary_encode().chunks
+        del fragments
+        # The hash table was the largest thing in this worker, and Arrow would hold on to its room.
+        pa.default_memory_pool().release_unused()
+        known = self._learn(numbered[-1].dictionary)
+        for rows, chunk, first in zip(slices, numbered[-len(slices) :], first_fragments):
+            ids = known.take(chunk.indices.to_numpy())
+            yield rows, Ragged(ids.values, ids.bounds[first])
+
+    def _learn(self, distinct: pa.Array) -> Ragged:
+        """The ids of distinct fragments that begin with those already seen."""
+        new = distinct[len(self.seen) :].cast(pa.string())
+        is_word = np.asarray(pc.match_substring_regex(new, _PLAIN_WORD)) & self.cuts
+        parts = [
+            *_encode_fully(self.tokenizer, new.filter(~is_word)),
+            *_encode_words(self.tokenizer, new.filter(is_word)),
+        ]
+        if not parts:
+            return self.known
+        places = np.where(is_word, np.sum(~is_word) + np.cumsum(is_word), np.cumsum(~is_word)) - 1
+        ids, bounds = Ragged.of_sizes(*map(np.concatenate, zip(*parts))).take(places)
+        known = Ragged(
+            np.append(self.known.values, ids),
+            np.append(self.known.bounds, len(self.known.values) + bounds[1:]),
+        )
+
+        fitting = np.searchsorted(Ragged.of_binary(distinct).bounds, _REMEMBERED_BYTES) - 1
+        count = min(fitting, _REMEMBERED_FRAGMENTS)
+        self.seen = distinct[:count]
+        self.known = Ragged(known.values[: known.bounds[count]], known.bounds[: count + 1])
+        return known
 
 
 def _fragments(texts: pa.Array, cut: bool) -> tuple[pa.Array, np.ndarray]:
@@ -99,12 +133,12 @@ def _fragments(texts: pa.Array, cut: bool) -> tuple[pa.Array, np.ndarray]:
     begins = np.zeros(len(data) + 1, bool)
     if cut and len(data) > 2:
         earlier, previous, current = data[:-2], data[1:-1], data[2:]
-        lower_case = previous | 0x20
-        after_letter = (lower_case >= ord("a")) & (lower_case <= ord("z"))
+        is_letter = (data | 0x20) - ord("a") < 26
         # U+00C0 to U+07FF, whose first byte is 0xC3 to 0xDF, hold no white space.
         after_visible = (previous > 0x20) & (previous < 0x7F) | (earlier > 0xC2) & (earlier < 0xE0)
         begins[2:-1] = after_visible & ((current == ord(" ")) | (current == ord("\n")))
-        begins[2:-1] |= after_letter & ((current == ord(",")) | (current == ord(".")))
+        begins[2:-1] |= is_letter[1:-1] & ((current == ord(",")) | (current == ord(".")))
+        begins[2:-1] |= begins[1:-2] & (previous == ord("\n")) & is_letter[2:]
     begins[bounds] = True
     starts = np.flatnonzero(begins)
     return Ragged(data, np.append(starts, len(data))).to_binary(), np.searchsorted(starts, bounds)

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from gridgauge.errors import OutputError, SourceError
-from gridgauge.llm import varbyte
+from gridgauge.llm import tokenizing, varbyte
 from gridgauge.llm.token_files import decode_file, read_token_files, write_token_files
 from gridgauge.llm.tokenizing import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, in_any_order, prose
@@ -26,12 +26,13 @@ def test_lengths_lie_apart_from_the_data():
 
 
 @pytest.mark.parametrize("name", ["byte_tokenizer", "word_tokenizer"])
-def test_fragments_give_the_ids_of_whole_texts(spark, request, name):
+def test_fragments_give_the_ids_of_whole_texts(spark, request, monkeypatch, name):
     path, chance = request.getfixturevalue(name), np.random.default_rng(0)
     parts = [*"aZs't,.1é漢Σ  \n\t\r\x1f\x85\xa0́ 　😀", "'ll", "<|endoftext|>"]
     texts = ["".join(chance.choice(parts, size % 40)) for size in range(4000)]
     vocabulary, whole = Vocabulary.load(spark, path), Tokenizer.from_file(path)
-    batches = vocabulary.encode([pa.record_batch({"text": texts})], end_id=9)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_FRAGMENTS", 2000)
+    batches = vocabulary.encode(pa.table({"text": texts}).to_batches(500), end_id=9)
     found = [row for _, ids in batches for row in ids.to_lists().to_pylist()]
     assert vocabulary.takes_fragments
     assert found == [whole.encode(text, add_special_tokens=False).ids + [9] for text in texts]
