@@ -31,6 +31,7 @@ _FURNITURE_WORDS = _names(
 )
 # Names such as "has-sidebar" or "tag-social" describe the page, and not their element.
 _DESCRIPTIONS = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)[-_]\S*")
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]+")
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
@@ -58,7 +59,10 @@ class _Element(NamedTuple):
 
 
 def text_blocks(page: str) -> Iterator[tuple[TagPath, str, int]]:
-    """Each non-empty block in page order: its path, its tidied text, and its linked characters."""
+    """Each non-empty block in page order: its path, its tidied text, and its linked characters.
+
+    The path of a box or list item that is mostly links ends in ``a``.
+    """
     opened, parts, linked = [_Element("", TagPath(), 0, False)], [], 0
     for text, closing, name, attributes in _tokens(page):
         inner = opened[-1]
@@ -70,7 +74,9 @@ def text_blocks(page: str) -> Iterator[tuple[TagPath, str, int]]:
             parts.append(" ")
         elif parts and (name in _BLOCKS or name is None):
             if tidy := " ".join("".join(parts).split()):
-                yield block.path, tidy, min(linked, len(tidy))
+                is_link = block.name not in _LEAVES and linked > len(tidy) / 2
+                steps = block.path.steps + ("a",) * is_link
+                yield block.path._replace(steps=steps), tidy, min(linked, len(tidy))
             parts, linked = [], 0
         if closing:
             _close(opened, name)
@@ -107,7 +113,8 @@ def _open(opened: list[_Element], name: str, attributes: str) -> None:
     elif name == "main":
         furniture &= {"hidden"}
     elif name == "article":
-        furniture -= {"form"}
+        # No article belongs in these, so they wrap the whole page or were never closed.
+        furniture -= {"form", "header", "menu", "nav"}
     elif name == "h1" and any(step.startswith(("article", "main")) for step in steps):
         furniture -= {"header"}
     is_block = name in _BLOCKS
@@ -128,11 +135,11 @@ def _close(opened: list[_Element], name: str) -> None:
 
 
 def _describe(attributes: str) -> tuple[str, frozenset[str]]:
-    """An element's first class name without digits, and the marks of furniture that it bears."""
+    """An element's first class name or its id, and the marks of furniture that it bears."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     marks = _FURNITURE_WORDS.intersection(re.findall("[a-z]+", _DESCRIPTIONS.sub("", naming)))
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         marks |= {"hidden"}
-    first_class = re.search("[a-z_-]+", values.get("class", ""))
-    return f".{first_class[0]}" if first_class else "", marks
+    label = [*values.get("class", "").split(), values.get("id", "").rstrip("0123456789")][0]
+    return f".{_SERIAL_NUMBER.sub('', label)}" if label else "", marks

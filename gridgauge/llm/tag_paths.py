@@ -10,6 +10,7 @@ Python only splits a page into blocks. Spark's array functions then work within
 """
 
 from collections import defaultdict
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,9 @@ THRESHOLD = 0.45
 
 # The weights of the previous block, the block itself and the next.
 _KERNEL = {-1: 0.15, 0: 0.7, 1: 0.15}
+# Factors for a path inside an article element, and for one in the same box as the headline.
 _ARTICLE_BONUS = 4.0
+_HEADLINE_BONUS = 4.0
 _MOST_LINKED = 0.7
 _PUNCTUATION = "[.,;:!?。，、！？]"
 
@@ -46,7 +49,9 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     """
     parsed = text_function(_paths_of_pages, _PATHS_TYPE)("html")
     with_paths = pages.drop("text").withColumn("text", parsed).drop("html")
-    scored = F.transform("text", _with_score)
+    scored = bind(
+        _headline_box(F.col("text")), lambda box: F.transform("text", lambda p: _with_score(p, box))
+    )
     return with_paths.withColumn("text", bind(scored, lambda paths: _content(paths, threshold)))
 
 
@@ -60,7 +65,13 @@ def _paths_of_pages(pages: pa.Array) -> pa.Array:
     return pa.array(map(paths, pages.to_pylist()), pa.list_(_PATH))
 
 
-def _with_score(path: Column) -> Column:
+def _headline_box(paths: Column) -> Column:
+    """The steps to the element that holds the first headline outside the furniture, if any."""
+    headlines = F.filter(paths, lambda path: ~path["is_furniture"] & _is_headline(path["steps"]))
+    return F.filter(F.get(headlines, 0)["steps"], lambda step: ~step.startswith("h"))
+
+
+def _with_score(path: Column, headline_box: Column) -> Column:
     """Add ``score``: 0 for furniture and lists of links, and else the path's fused ratios."""
     blocks = path["blocks"]
 
@@ -69,6 +80,8 @@ def _with_score(path: Column) -> Column:
         linked = _total(blocks, lambda block: block["linked"]) / length
         text_ratio, punctuation_ratio = length / F.size(blocks), marks / F.size(blocks)
         bonus = F.when(_article_depth(path["steps"]) > 0, _ARTICLE_BONUS).otherwise(1.0)
+        under_headline = F.slice(path["steps"], 1, F.array_size(headline_box)) == headline_box
+        bonus *= F.when(under_headline, _HEADLINE_BONUS).otherwise(1.0)
         prose = F.sqrt(length * text_ratio) * (1 + F.log1p(punctuation_ratio))
         score = prose * (1.1 - linked) * bonus
         return F.when((linked <= _MOST_LINKED) | _is_headline(path["steps"]), score).otherwise(0.0)
@@ -120,9 +133,8 @@ def _kinship(steps: Column, best: Column) -> Column:
 
     agree = F.zip_with(steps, best, lambda one, other: one.eqNullSafe(other))
     shared = F.array_position(F.concat(agree, F.array(F.lit(False))), False) - 1
-    return F.pow(
-        0.5, F.greatest(bind(shared, distance) - _is_headline(steps).cast("int"), F.lit(0))
-    )
+    between = bind(shared, distance) - _is_headline(steps).cast("int")
+    return F.pow(0.5, F.greatest(between, F.lit(0)))
 
 
 def _article_depth(steps: Column) -> Column:
@@ -138,5 +150,5 @@ def _is_headline(steps: Column) -> Column:
     return F.exists(steps, lambda step: step.startswith("h1"))
 
 
-def _total(items: Column, amount) -> Column:
+def _total(items: Column, amount: Callable[[Column], Column]) -> Column:
     return F.aggregate(items, F.lit(0.0), lambda total, item: total + amount(item))

@@ -28,9 +28,18 @@ CASES = {
         f"<div class='y'><div class='u'><p>{REMARK}</p></div></div><div class='i'>(c) Site.</div>",
         TEXT,
     ),
+    "unmarked comments that outweigh the article": (
+        f"<div class=c1><h1>Title</h1>{BODY}</div><div class=c2>{f'<p>{FIRST}</p>' * 4}</div>",
+        TEXT,
+    ),
+    "a menu in the same kind of box as the text": (
+        f"<div><a href=1>Home</a> <a href=2>News</a></div><div>{FIRST}</div><div>End.</div>",
+        f"{FIRST} End.",
+    ),
     "a form around the page": (
         f"<form><p>Log in</p><article><h1>Title</h1>{BODY}</article></form>", TEXT
     ),
+    "a menu that is never closed": (f"<nav>{LINKS}<article><h1>Title</h1>{BODY}", TEXT),
     "an article shorter than its advert": (
         f"<div class='ad'>{REMARK}</div><article><h1>Hi</h1><p><b>Of.<br><p>A</article>",
         "Hi Of. A",
