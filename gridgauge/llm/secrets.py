@@ -51,6 +51,7 @@ KINDS = (*RULE_KINDS, "entropy")
 
 # Sums of logarithms are kept as whole multiples of this, so that no error builds up on the way.
 _UNIT = 2.0**-32
+_STRETCH_CHARS = 1000
 
 
 def find_secrets(
@@ -84,8 +85,7 @@ def secret_spans(
 
     def looks_random(run: Column) -> Column:
         tests = {
-            name: peak_entropy(run["value"], kind.alphabet, window)
-            >= kind.share * math.log2(min(window, len(kind.alphabet)))
+            name: _has_random_window(run["value"], kind, window)
             for name, kind in CHARACTER_CLASSES.items()
         }
         allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
@@ -100,6 +100,21 @@ def secret_spans(
     return spans.without_repeats(spans.in_order(found, KINDS, *order), *order)
 
 
+def _has_random_window(run: Column, kind: CharacterClass, window: int) -> Column:
+    """A long run is scanned in overlapping stretches, so that memory does not grow with it."""
+    least = kind.share * math.log2(min(window, len(kind.alphabet)))
+
+    def scan(content: Column) -> Column:
+        def is_random(start: Column) -> Column:
+            stretch = F.substring(content, start, _STRETCH_CHARS + window - 1).cast("string")
+            return peak_entropy(stretch, kind.alphabet, window) >= least
+
+        starts = F.sequence(F.lit(1), F.length(content) - window + 1, F.lit(_STRETCH_CHARS))
+        return F.exists(starts, is_random)
+
+    return bind(run.cast("binary"), scan)
+
+
 def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     """The greatest Shannon entropy, in bits, of any window of a string over the alphabet.
 

@@ -65,7 +65,7 @@ def test_incremental_entropy_equals_counting_each_window_anew(documents):
 def test_entropy_finds_keys_that_no_rule_knows(documents):
     chance = random.Random(3)
     keys = ["".join(chance.choices(string.ascii_letters + string.digits, k=40)) for _ in range(50)]
-    keys += ["9F3C7A1E5B8D2046C1A7E3F9", "A" * 300 + RANDOM_KEY + "A" * 300]
+    keys += ["9F3C7A1E5B8D2046C1A7E3F9", "A" * 985 + RANDOM_KEY + "A" * 300, RANDOM_KEY * 200_000]
     texts = [f"{prose(key, 50)} 😀 {key}." for key in keys]
     assert entropy_values(documents, texts) == [[key] for key in keys]
 
