@@ -8,6 +8,7 @@ Throughout, an edge leads from a ``node`` to a smaller ``parent``.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from gridgauge.storage.workspace import materialize
 
 ship_with_tasks(__name__)
 
+_BATCHES_HELD = 200
+
 
 def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
     """Label each ``node`` with the smallest node of its ``component``, which itself has no row."""
@@ -62,11 +65,12 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace one task's edges by stars that connect the same nodes."""
-    held = list(batches)
-    if not held:
-        return
-    edges = pa.Table.from_batches(held)
+    """Replace a task's edges, a bounded number at a time, by stars that connect the same nodes."""
+    while held := list(islice(batches, _BATCHES_HELD)):
+        yield _stars(pa.Table.from_batches(held))
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
     names = pc.unique(pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)).sort()
     node, parent = (pc.index_in(edges[end], names).to_numpy() for end in ("node", "parent"))
 
@@ -77,4 +81,4 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while (root != root[root]).any():
             root = root[root]
     leaves = np.flatnonzero(root != np.arange(len(names)))
-    yield pa.record_batch([names.take(leaves), names.take(root[leaves])], schema=edges.schema)
+    return pa.record_batch([names.take(leaves), names.take(root[leaves])], schema=edges.schema)
