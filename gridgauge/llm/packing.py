@@ -19,7 +19,8 @@ from gridgauge.llm.tables import ids_and_texts, store
 from gridgauge.llm.tokenizing import Vocabulary
 
 SEQUENCE_TOKENS = 2048
-_SALTS = 256
+
+_LEAST_SALTS, _PIECES_PER_SALT = 4096, 10_000
 
 
 def cut_into_pieces(
@@ -69,10 +70,11 @@ def pack(
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
     slots = _slots(pieces.sparkSession, complete_bins(histogram, capacity, search_steps))
 
+    salts = max(_LEAST_SALTS, max(histogram.values(), default=0) // _PIECES_PER_SALT)
     nth = F.col("number") - F.col("first_number")
     is_mine = (F.col("length") == F.col("slot_length")) & (nth >= 0) & (nth < F.col("places"))
     return (
-        _numbered_by_length(pieces)
+        _numbered_by_length(pieces, salts)
         .join(F.broadcast(slots), is_mine)
         .withColumn("nth", nth)
         .select(
@@ -83,9 +85,9 @@ def pack(
     )
 
 
-def _numbered_by_length(pieces: DataFrame) -> DataFrame:
+def _numbered_by_length(pieces: DataFrame, salts: int) -> DataFrame:
     """Each piece as ``row``, numbered from 0 within its length. Salts split a common length."""
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_SALTS))
+    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts))
     salted = pieces.select("length", salt.alias("salt"), F.struct("*").alias("row"))
     through_salt = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     counted = salted.groupBy("length", "salt").count()

@@ -87,7 +87,7 @@ FAMILIES = {
         ),
     ),
     "telephone": Family(
-        Search(r"[+(0-9](?<![\w.-].)(?:[ ().-]{0,2}+[0-9]){6,}+(?!\w)"),
+        Search(r"[+(0-9](?<![\w.-].)(?:[ ().-]{0,2}+[0-9]){6,14}(?!\w|[.-]\d)"),
         (
             _shape(
                 r"^(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,5}[ .-]\d{4}$"

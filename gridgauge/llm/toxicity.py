@@ -116,16 +116,13 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
 
     def fit(toxic: Column, rows: Column) -> Column:
         """The log-likelihood of some rows' labels under their own rate."""
-        return sum(
-            F.when(n > 1e-9, n * F.log(n / rows)).otherwise(0) for n in (toxic, rows - toxic)
-        )
-
-    all_rows, all_toxic = map(
-        F.lit, examples.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
-    )
-    partial = examples.select("text", "label").mapInArrow(
-        count, "term long, rows long, toxic double"
-    )
+        classes = (toxic, rows - toxic)
+        return sum(F.when(n > 1e-9, n * F.log(n / rows)).otherwise(0) for n in classes)
+
+    overall = examples.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
+    all_rows, all_toxic = map(F.lit, overall)
+    schema = "term long, rows long, toxic double"
+    partial = examples.select("text", "label").mapInArrow(count, schema)
     rows, toxic = F.sum("rows"), F.sum("toxic")
     apart = fit(toxic, rows) + fit(all_toxic - toxic, all_rows - rows)
     tested = partial.groupBy("term").agg((2 * (apart - fit(all_toxic, all_rows))).alias("evidence"))

@@ -45,6 +45,7 @@ def with_nearest(
 
     Both sides have valid coordinates, and ``targets`` a ``target`` of any type that can be sorted.
     Only targets that agree on the non-null columns ``within`` count; a point with none is left out.
+    Both sides are read twice.
     """
 
     def placed(rows: DataFrame) -> DataFrame:
@@ -53,9 +54,7 @@ def with_nearest(
     # However many targets share a site, only the smallest can be chosen.
     eligible = first_rows(placed(targets).select(*_PLACE, "target"), _PLACE, ["target"], count)
     sites = placed(points).select(_PLACE).distinct()
-    both = materialize(eligible.unionByName(sites, allowMissingColumns=True))
-    eligible = both.dropna(subset="place").drop("place")
-
+    both = eligible.drop("target").unionByName(sites, allowMissingColumns=True)
     pairs = _within_radius(_with_search_radius(both, count, space), eligible, space)
     nearest = first_rows(pairs, _PLACE, ["rounded", "target"], count).groupBy(_PLACE).agg(
         F.sort_array(F.collect_list(F.struct("rounded", "target", "distance"))).alias("nearest")
@@ -77,7 +76,7 @@ def _with_search_radius(sites_and_targets: DataFrame, count: int, space: Space)
     The curve is cut into blocks of ``count`` targets. A site looks at its own and those beside it.
     """
     is_target = F.isnotnull("place")
-    on_curve = sites_and_targets.select(*_PLACE, "place").withColumns(
+    on_curve = sites_and_targets.withColumns(
         {"curve": space.curve(F.col("site")), "n": is_target.cast("int")}
     )
     counted = with_running_totals(on_curve, ["scope"], ["curve", "site", "place"], ["n"])

@@ -59,6 +59,7 @@ def test_masking_covers_rules_and_classifier_and_leaves_the_rest(documents):
         "😀 write to a.b@example.com﻿ or 10.0.0.1": "😀 write to [EMAIL]﻿ or [IP]",
         "4111111111111111@example.com!": "[CARD]!",
         "Call (555) 010-4477 today": "Call [TELEPHONE] today",
+        "+1 (555) 010-4477 192.0.2.100": "[TELEPHONE] [IP]",
         "mail kim [at] example [dot] org now": "mail [MAILBOX] now",
         "Contact Maria Silva or Dr. Okonkwo.": "Contact [PERSON] or [PERSON].",
         "my name is Xolani Dlamini": "my name is [PERSON]",

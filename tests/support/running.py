@@ -16,7 +16,7 @@ def run_ahead(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[Ca
     """
     tests = [test for test in request.session.items if test.module is request.module]
     jobs = [test.callspec.params["job"] for test in tests if "job" in test.fixturenames]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         yield {job: pool.submit(run, job) for job in dict.fromkeys(jobs)}
         pool.shutdown(cancel_futures=True)
 
