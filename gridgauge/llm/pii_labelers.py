@@ -87,7 +87,10 @@ FAMILIES = {
         ),
     ),
     "telephone": Family(
-        Search(r"[+(0-9](?<![\w.-].)(?:[ ().-]{0,2}+[0-9]){6,14}(?!\w|[.-]\d)"),
+        # Four groups of four digits are taken whole, or three of them would pass for a telephone.
+        Search(
+            r"[+(0-9](?<![\w.-].)(?:\d{3}(?: \d{4}){3}|(?:[ ().-]{0,2}+[0-9]){6,14})(?!\w|[.-]\d)"
+        ),
         (
             _shape(
                 r"^(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,5}[ .-]\d{4}$"
