@@ -1,6 +1,6 @@
 """Connected components by alternating large-star and small-star (Kiveris and others, 2014)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridgauge.llm.tables import Keep, store
@@ -12,13 +12,18 @@ def star_components(links: DataFrame, keep: Keep = store) -> DataFrame:
 
     Roots themselves get no row. Loops, repeated links and links with a null end are ignored. A
     node's neighbours are never gathered: their minimum is an aggregate, and the join that hands it
-    out can be split, so a hub with a third of all links is spread over many tasks.
+    out can be split, so a hub with a third of all links is spread over many tasks. A step that
+    would move no link is left out, and with it its shuffles.
     """
     edges = links.filter(F.col("a") != F.col("b"))
     edges = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = keep(edges.distinct())
-    while not _are_stars(edges):
-        edges = keep(_small_star(keep(_large_star(edges))))
+    while any(flaws := _flaws(edges)):
+        if flaws.chains:
+            edges = keep(_large_star(edges))
+        # Large-star leaves each node as many links to smaller ones as it had, so it adds no fork.
+        if flaws.forks:
+            edges = keep(_small_star(edges))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -37,8 +42,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether each node with a smaller neighbour has no other link."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.max("is_high").alias("leaf"))
-    return not degrees.filter("leaf AND links > 1").count()
+def _flaws(edges: DataFrame) -> Row:
+    """Count the nodes that keep the edges from being stars around their smallest nodes.
+
+    ``chains`` have both a smaller and a larger neighbour; ``forks`` have several smaller ones.
+    """
+    ends = edges.selectExpr("stack(2, high, 1, 0, low, 0, 1) AS (node, down, up)")
+    degrees = ends.groupBy("node").agg(F.sum("down").alias("down"), F.sum("up").alias("up"))
+    return degrees.selectExpr(
+        "count_if(down > 0 AND up > 0) AS chains", "count_if(down > 1) AS forks"
+    ).first()

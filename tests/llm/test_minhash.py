@@ -3,6 +3,8 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
+
 from gridgauge.llm.minhash import MinHash, drop_near_duplicates, duplicate_groups
 from gridgauge.llm.prefix_filter import rare_shingle_buckets
 from gridgauge.llm.stars import star_components
@@ -90,3 +92,20 @@ def test_stars_find_the_components_of_chains_and_hubs(spark):
     )
     roots = smallest_reachable({node for link in links for node in link}, links)
     assert in_any_order(found.collect()) == in_any_order(p for p in roots.items() if p[0] != p[1])
+
+
+@pytest.mark.parametrize(
+    ("links", "steps"),
+    [([(1, 2), (1, 3)], 0), ([(1, 2), (2, 3)], 1), ([(1, 3), (2, 3)], 1)],
+    ids=["star", "chain", "fork"],
+)
+def test_stars_take_no_step_that_moves_nothing(spark, links, steps):
+    tables = []
+
+    def keep(rows):
+        tables.append(store(rows))
+        return tables[-1]
+
+    found = star_components(spark.createDataFrame(links, "a long, b long"), keep)
+    assert sorted(found.collect()) == [(2, 1), (3, 1)]
+    assert len(tables) == 1 + steps
