@@ -36,7 +36,10 @@ def deal_into_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
         slices(F.col("weight")).alias("member_slices"),
         F.count("*").alias("rows"),
     )
-    sized = splittable_join(members, sizes.filter("rows > 1 AND probe_slices > 0"), ["group"])
+    # Members are often exploded from a small table, and Spark's estimate ignores the explosion.
+    # Left to choose, it would collect them all in one process to broadcast them.
+    compared = sizes.filter("rows > 1 AND probe_slices > 0").hint("merge")
+    sized = splittable_join(members, compared, ["group"])
     as_member = places(False, "member_slices", "probe_slices")
     as_both = F.concat(as_member, places(True, "probe_slices", "member_slices"))
     copies = F.when(F.col("probes"), as_both).otherwise(as_member)

@@ -56,6 +56,12 @@ def test_the_search_equals_comparing_all_pairs(spark, radius, like_a_cluster):
     assert in_any_order(found) == in_any_order([*counts, (None, "extra", None)])
 
 
+def test_the_permuted_tables_are_never_broadcast(spark, capsys):
+    pairs = close_pairs(spark.range(1000).select(F.xxhash64("id").alias("fingerprint")))
+    pairs.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+
+
 def test_no_rows(documents):
     fingerprints = documents([]).select(simhash("text").alias("fingerprint"))
     assert with_neighbour_counts(fingerprints).collect() == []
