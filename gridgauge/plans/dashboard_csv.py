@@ -28,6 +28,9 @@ HEADERS = {
     "station_count": "NumEstacoes",
 }
 
+# A quoted field may hold a line break, so a file cannot be split and one task reads all of it.
+ROWS_PER_FILE = 250_000
+
 _DECIMALS = ("value", "population", "mean_rain_mm", "max_gust_ms")
 _INTEGERS = ("year", "month", "heavy_rain_hours", "station_count")
 _FORMAT = {**DIALECT, "encoding": UTF_8, "lineSep": "\n"}
@@ -42,13 +45,14 @@ def with_decimal_commas(rows: DataFrame) -> DataFrame:
 def write_dashboard_csv(table: DataFrame, folder: str) -> None:
     """Write the table as a folder of CSV files with decimal commas, replacing an older export.
 
-    Refuses a folder that holds anything else, since that would be lost too.
+    No file has more than ``ROWS_PER_FILE`` records. Refuses a folder that holds anything but an
+    export, since that would be lost too.
     """
     spark = table.sparkSession
     if count_matching(spark, f"{folder}/*") > count_matching(spark, f"{folder}/{_EXPORT_FILES}"):
         raise OutputError(f"{folder} holds more than an earlier export, so it is not replaced.")
     fields = with_decimal_commas(table.select(*HEADERS)).toDF(*HEADERS.values())
-    fields.write.mode("overwrite").options(
+    fields.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).options(
         **_FORMAT, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv(folder)
 

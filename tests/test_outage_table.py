@@ -10,7 +10,7 @@ import pytest
 from gridgauge import cli
 from gridgauge.errors import OutputError, SourceError
 from gridgauge.operators.joins import Lookup
-from gridgauge.plans import audits, states, weather
+from gridgauge.plans import audits, dashboard_csv, states, weather
 from gridgauge.plans.outage_table import (
     SourcePaths,
     build,
@@ -169,6 +169,19 @@ def test_any_text_and_number_survives_the_export(spark, raw_dir, tmp_path):
     assert written["a\r\nb"] == "1" + "0" * 23 + ",0"
 
 
+def test_no_file_of_the_export_outgrows_its_reader(spark, raw_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(dashboard_csv, "ROWS_PER_FILE", 4)
+    names = [f"first line\nline {number}" for number in range(50)]
+    rows = [report("x", "DEC", 2025, 1, "1", name=name) for name in names]
+    write_tables(Path(raw_dir), indicator_rows=rows)
+    exported = export_dashboard_csv(spark, raw_dir, str(tmp_path / "export"))
+
+    assert_rows(exported.select("set_name"), [(name,) for name in names])
+    assert len(exported_records(tmp_path / "export")) == 50
+    files = (tmp_path / "export").glob("*.csv")
+    assert max(path.read_text("utf-8").count("first line") for path in files) == 4
+
+
 def test_every_skipped_file_is_listed_beside_the_export(spark, raw_dir, tmp_path, job_log):
     # These files are cut off on purpose.
     names = [f"2025/bad {number}.csv" for number in range(11)]
