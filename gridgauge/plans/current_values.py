@@ -5,11 +5,13 @@ after them, however many raw reports the set has.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridgauge.functions.dates import period_of
+from gridgauge.operators.grouping import Reduce, reduce_by_key
 from gridgauge.operators.ordering import greatest_row
 from gridgauge.sources.indicators import in_years, indicator_rows, valid_reports
 
@@ -31,7 +33,7 @@ MEASURE_COLUMNS = {
 
 def current_indicator_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning report for each set, indicator and month, and how many reports there were."""
-    return current_values(valid_reports(indicator_rows(spark, data_dir)))
+    return current_values(indicator_rows(spark, data_dir))
 
 
 def set_month_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +42,29 @@ def set_month_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.select("set_id", "year", "month", "utility", *MEASURE_COLUMNS.values())
 
 
-def current_values(reports: DataFrame) -> DataFrame:
-    """Reduce valid reports to the winner of each key."""
-    winners = greatest_row(reports, REPORT_KEY, PRECEDENCE, report_count=F.count("*"))
+def reduce_reports(
+    rows: DataFrame,
+    reduce: Reduce,
+    indicators: Sequence[str] | None = None,
+    years: int | Sequence[int] | None = None,
+    keys: Sequence[str] = REPORT_KEY,
+) -> DataFrame:
+    """Reduce the valid reports among raw rows by key, in tasks of bounded size."""
+
+    def in_scope(raw: DataFrame) -> DataFrame:
+        return valid_reports(raw if years is None else in_years(raw, years), indicators)
+
+    return reduce_by_key(rows, keys, reduce, in_scope)
+
+
+def current_values(
+    rows: DataFrame,
+    indicators: Sequence[str] | None = None,
+    years: int | Sequence[int] | None = None,
+) -> DataFrame:
+    """Reduce the valid reports among raw rows to the winner of each key."""
+    pick = partial(greatest_row, ranked_by=PRECEDENCE, report_count=F.count("*"))
+    winners = reduce_reports(rows, pick, indicators, years)
     return winners.select(*REPORT_KEY, *WINNER_COLUMNS, "report_count")
 
 
@@ -53,9 +75,8 @@ def current_series(
 
     Names and utilities are read and shuffled only if asked for; they cannot change a value.
     """
-    reports = valid_reports(indicator_rows(spark, data_dir), indicators)
-    winners = greatest_row(reports, REPORT_KEY, PRECEDENCE if with_labels else PRECEDENCE[:2])
-    return with_period(winners)
+    pick = partial(greatest_row, ranked_by=PRECEDENCE if with_labels else PRECEDENCE[:2])
+    return with_period(reduce_reports(indicator_rows(spark, data_dir), pick, indicators))
 
 
 def set_months(
@@ -66,13 +87,16 @@ def set_months(
     with_utility: bool = False,
 ) -> DataFrame:
     """The values in force side by side, for every set and month that has one of them."""
-    rows = indicator_rows(spark, data_dir)
-    reports = valid_reports(rows if years is None else in_years(rows, years), indicators)
     report = F.struct(*PRECEDENCE[: 3 if with_utility else 2])
+
     # Choosing the winners and turning them into columns share one aggregation.
-    winners = reports.groupBy("set_id", "year", "month").agg(
-        *(F.max(F.when(F.col("indicator") == code, report)).alias(code) for code in indicators)
-    )
+    def pick(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return reports.groupBy(*keys).agg(
+            *(F.max(F.when(F.col("indicator") == code, report)).alias(code) for code in indicators)
+        )
+
+    rows = indicator_rows(spark, data_dir)
+    winners = reduce_reports(rows, pick, indicators, years, keys=("set_id", "year", "month"))
     columns = [F.col(f"{code}.value").alias(MEASURE_COLUMNS[code]) for code in indicators]
     if with_utility:
         columns.append(F.coalesce(*(f"{code}.utility" for code in indicators)).alias("utility"))

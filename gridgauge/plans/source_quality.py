@@ -1,5 +1,7 @@
 """Faults that pass every format check but still distort the results."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from gridgauge.defaults import INDICATORS
 from gridgauge.functions.dates import period_start
 from gridgauge.functions.statistics import ratio_if_positive
 from gridgauge.operators.joins import splittable_join
-from gridgauge.plans.current_values import MEASURE_COLUMNS, REPORT_KEY, set_months, with_period
+from gridgauge.plans.current_values import MEASURE_COLUMNS, reduce_reports, set_months, with_period
 from gridgauge.plans.outage_parts import OutageParts
-from gridgauge.sources.indicators import indicator_rows, valid_reports
+from gridgauge.sources.indicators import indicator_rows
 from gridgauge.sources.population import load_regional_population
 from gridgauge.sources.stations import whole_archive
 from gridgauge.storage.workspace import materialize
@@ -43,17 +45,17 @@ def utility_reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     A figure is credited to the utility that published it first, or the first by name on one day.
     """
     publisher = F.when(F.isnotnull("utility"), F.struct("published_on", "utility"))
-    figures = (
-        valid_reports(indicator_rows(spark, data_dir), INDICATORS)
-        .dropna(subset="published_on")
-        .groupBy(*REPORT_KEY)
-        .agg(
+
+    def summarize(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
+        dated = reports.dropna(subset="published_on")
+        return dated.groupBy(*keys).agg(
             F.min(publisher)["utility"].alias("utility"),
             F.min("published_on").alias("first_published"),
             (F.min("value") != F.max("value")).alias("was_changed"),
         )
-        .dropna(subset="utility")
-    )
+
+    rows = indicator_rows(spark, data_dir)
+    figures = reduce_reports(rows, summarize, INDICATORS).dropna(subset="utility")
     delay = F.datediff("first_published", F.last_day(period_start(F.col("period"))))
     return (
         with_period(figures)

@@ -9,7 +9,7 @@ from gridgauge.defaults import YEAR
 from gridgauge.operators.joins import splittable_join
 from gridgauge.plans.current_values import current_values
 from gridgauge.sources.crosswalk import crosswalk, set_states
-from gridgauge.sources.indicators import in_years, indicator_rows, valid_reports
+from gridgauge.sources.indicators import indicator_rows
 from gridgauge.storage.workspace import materialize
 
 # Each level above the single months, and the column by which it divides the level before it.
@@ -18,8 +18,8 @@ LEVELS = {"state": "state", "utility": "utility", "set": "set_id"}
 
 def outage_variance_by_level(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Split the variance of log(1 + value) into nested sums of squares, per indicator."""
-    rows = in_years(indicator_rows(spark, data_dir), year)
-    values = current_values(valid_reports(rows, ["DEC", "FEC"])).dropna(subset="utility")
+    rows = indicator_rows(spark, data_dir)
+    values = current_values(rows, ["DEC", "FEC"], year).dropna(subset="utility")
     y, months, mean = F.log1p("value"), F.col("months"), F.col("mean")
     sets = materialize(
         values.filter(F.col("value") >= 0)
