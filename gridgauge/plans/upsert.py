@@ -1,11 +1,14 @@
 """The stored table of current indicator values, kept up to date from later deliveries."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridgauge.functions.dates import year_month
+from gridgauge.operators.grouping import Prepare, reduce_by_key
 from gridgauge.operators.ordering import greatest_row
 from gridgauge.operators.tasks import side_by_side
 from gridgauge.plans.current_values import PRECEDENCE, REPORT_KEY, WINNER_COLUMNS
@@ -20,6 +23,7 @@ _SCHEMA = (
     "set_id string, indicator string, year bigint, month bigint, value double, set_name string, "
     "utility string, published_on date, outcome string, year_month bigint"
 )
+_MONTH = ("year", "month")
 
 
 def upsert_indicator_deliveries(
@@ -30,7 +34,7 @@ def upsert_indicator_deliveries(
     store = CurrentValueStore(spark, f"{folder}/current_values")
     _, delivered = side_by_side(
         spark,
-        lambda: store.start(valid_reports(indicator_rows(spark, data_dir))),
+        lambda: store.start(indicator_rows(spark, data_dir), valid_reports),
         lambda: quarantine(materialize(delivered_rows(spark, data_dir)), f"{folder}/deliveries"),
     )
     store.merge(delivered.valid)
@@ -41,16 +45,21 @@ def upsert_indicator_deliveries(
 class CurrentValueStore:
     """The winning report of each key, with a folder per month.
 
-    ``outcome`` tells how a key compares with the start: inserted, updated or unchanged.
+    ``outcome`` tells how a key compares with the start: inserted, updated or unchanged. One
+    shuffle serves both to pick the winners and to gather each month's rows for writing.
     """
 
     spark: SparkSession
     path: str
 
-    def start(self, reports: DataFrame) -> None:
-        """Write the starting table from valid reports, unless an earlier run finished that."""
+    def start(self, rows: DataFrame, prepare: Prepare | None = None) -> None:
+        """Write the starting table, unless an earlier run finished that.
+
+        The rows are valid reports, or else ``prepare`` turns them into such.
+        """
         if not filesystem.is_marked(self.spark, self.path, "STARTED"):
-            winners = greatest_row(reports, REPORT_KEY, PRECEDENCE)
+            pick = partial(greatest_row, ranked_by=PRECEDENCE)
+            winners = reduce_by_key(rows, REPORT_KEY, pick, prepare, together=_MONTH)
             self._table.replace(_stored_form(winners.withColumn("outcome", F.lit("unchanged"))))
             filesystem.mark(self.spark, self.path, "STARTED")
 
@@ -62,17 +71,7 @@ class CurrentValueStore:
 
         def compete(stored: DataFrame) -> DataFrame:
             contenders = stored.unionByName(reports, allowMissingColumns=True)
-            incumbent = F.struct(F.struct(*PRECEDENCE).alias("report"), "outcome")
-            winners = greatest_row(
-                contenders,
-                REPORT_KEY,
-                PRECEDENCE,
-                incumbent=F.max(F.when(F.isnotnull("outcome"), incumbent)),
-            )
-            before = F.coalesce("incumbent.outcome", F.lit("inserted"))
-            is_beaten = F.struct(*PRECEDENCE) > F.col("incumbent.report")
-            outcome = F.when(is_beaten & (before == "unchanged"), "updated").otherwise(before)
-            return _stored_form(winners.withColumn("outcome", outcome))
+            return _stored_form(reduce_by_key(contenders, REPORT_KEY, _settle, together=_MONTH))
 
         self._table.revise(reports.agg(F.collect_set(year_month())).first()[0], compete)
 
@@ -82,7 +81,19 @@ class CurrentValueStore:
 
     @property
     def _table(self) -> RevisedTable:
-        return RevisedTable(self.spark, self.path, _SCHEMA, "year_month")
+        return RevisedTable(self.spark, self.path, _SCHEMA, "year_month", rebalance=False)
+
+
+def _settle(contenders: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The winner of each key, with its ``outcome``. Only stored rows come with an outcome."""
+    incumbent = F.struct(F.struct(*PRECEDENCE).alias("report"), "outcome")
+    winners = greatest_row(
+        contenders, keys, PRECEDENCE, incumbent=F.max(F.when(F.isnotnull("outcome"), incumbent))
+    )
+    before = F.coalesce("incumbent.outcome", F.lit("inserted"))
+    is_beaten = F.struct(*PRECEDENCE) > F.col("incumbent.report")
+    outcome = F.when(is_beaten & (before == "unchanged"), "updated").otherwise(before)
+    return winners.withColumn("outcome", outcome)
 
 
 def _stored_form(winners: DataFrame) -> DataFrame:

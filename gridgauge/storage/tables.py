@@ -33,12 +33,17 @@ def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataF
 
 @dataclass(frozen=True)
 class _Table(ABC):
-    """A Parquet table with a folder for each value of one number or date column."""
+    """A Parquet table with a folder for each value of one number or date column.
+
+    Rows are shuffled by that column before they are written. A job that already deals them out
+    that way can turn ``rebalance`` off.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition_column: str
+    rebalance: bool = True
 
     def partitions(self) -> set[str]:
         """The partitions in storage, as their folders spell them."""
@@ -62,7 +67,7 @@ class _Table(ABC):
 
     def _overwrite(self, rows: DataFrame, subfolders: Sequence[str], **metrics: Column) -> dict:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        balanced = rows.hint("rebalance", self.partition_column)
+        balanced = rows.hint("rebalance", self.partition_column) if self.rebalance else rows
         observed, observation = observe(
             balanced, partitions=F.collect_set(self.partition_column), **metrics
         )

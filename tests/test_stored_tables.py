@@ -4,8 +4,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gridgauge.errors import ReconciliationError, SetupError
+from gridgauge.operators import grouping
 from gridgauge.plans import quarantine
 from gridgauge.plans.backfill import backfill
 from gridgauge.plans.outage_table import SourcePaths
@@ -60,6 +62,39 @@ def test_rows_that_go_missing_in_the_quarantine_are_noticed(spark, awkward_dir,
         quarantine.quarantine_indicator_rows(spark, awkward_dir)
 
 
+def test_many_current_values_are_shuffled_once_for_each_write(spark, tmp_path, monkeypatch, capsys):
+    write, shuffles = DataFrameWriter.parquet, []
+
+    def count_then_write(writer, path):
+        writer._df.explain()
+        shuffles.append(capsys.readouterr().out.count("Exchange"))
+        write(writer, path)
+
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_then_write)
+    rows = [report(str(n), "DEC", 2025, 1 + n % 2, "1") for n in range(600)]
+    reports = valid_reports(local_rows(spark, rows, SCHEMAS["indicator_rows"]))
+    store = CurrentValueStore(spark, str(tmp_path))
+    store.start(reports)
+    store.merge(reports)
+    assert shuffles == [1, 1] and store.read().count() == 600
+
+
+def test_merging_in_small_tasks_gives_the_same_table(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 200)
+    merged = upsert_indicator_deliveries(spark, awkward_dir, str(tmp_path))
+    assert_matches_definition(merged, "values_after_deliveries", awkward_dir)
+
+
+def test_a_month_gets_as_many_files_as_its_size_needs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 200)
+    rows = [report(str(n), "DEC", 2025, 1 if n < 10 else 2, "1") for n in range(1600)]
+    store = CurrentValueStore(spark, str(tmp_path))
+    store.start(valid_reports(local_rows(spark, rows, SCHEMAS["indicator_rows"])))
+    assert len(data_files(tmp_path / "year_month=202501")) == 1
+    assert len(data_files(tmp_path / "year_month=202502")) >= 8
+
+
 @pytest.mark.parametrize(
     "batches", [[[0, 1, 2, 3]], [[3], [2], [1], [0]], [[0, 2], [1, 3], [0, 2]]]
 )
