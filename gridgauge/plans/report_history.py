@@ -1,5 +1,7 @@
 """How the reports of a set changed over time: revisions, new labels and missing months."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,33 +10,13 @@ from gridgauge.functions.dates import period_start
 from gridgauge.functions.text import fold_text
 from gridgauge.operators.runs import group_runs
 from gridgauge.operators.shaping import with_columns_once
-from gridgauge.plans.current_values import REPORT_KEY, current_series, with_period
+from gridgauge.plans.current_values import current_series, reduce_reports, with_period
 from gridgauge.sources.indicators import indicator_rows, valid_reports
 
 
 def indicator_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every publication day that changed a figure, with the value before and after."""
-    days = (
-        valid_reports(indicator_rows(spark, data_dir))
-        .groupBy(*REPORT_KEY, "published_on")
-        .agg(F.max("value").alias("new_value"))
-    )
-    history = Window.partitionBy(*REPORT_KEY).orderBy("published_on")
-    # Undated reports sort first, so the test for a previous date leaves them out on both sides.
-    changes = days.withColumns(
-        {
-            "previous_published_on": F.lag("published_on").over(history),
-            "old_value": F.lag("new_value").over(history),
-        }
-    ).filter(F.isnotnull("previous_published_on") & (F.col("new_value") != F.col("old_value")))
-    return changes.select(
-        *REPORT_KEY,
-        F.row_number().over(history).cast("long").alias("revision"),
-        "published_on",
-        "previous_published_on",
-        "old_value",
-        "new_value",
-    )
+    return reduce_reports(indicator_rows(spark, data_dir), _revisions)
 
 
 def set_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +63,26 @@ def missing_indicator_months(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _revisions(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
+    days = reports.groupBy(*keys, "published_on").agg(F.max("value").alias("new_value"))
+    history = Window.partitionBy(*keys).orderBy("published_on")
+    # Undated reports sort first, so the test for a previous date leaves them out on both sides.
+    changes = days.withColumns(
+        {
+            "previous_published_on": F.lag("published_on").over(history),
+            "old_value": F.lag("new_value").over(history),
+        }
+    ).filter(F.isnotnull("previous_published_on") & (F.col("new_value") != F.col("old_value")))
+    return changes.select(
+        *keys,
+        F.row_number().over(history).cast("long").alias("revision"),
+        "published_on",
+        "previous_published_on",
+        "old_value",
+        "new_value",
+    )
+
+
 def _merge_equal_labels(spans: DataFrame) -> DataFrame:
     """Join each set's successive spans that have the same ``label``."""
     label = F.col("label")
