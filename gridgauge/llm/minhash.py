@@ -35,6 +35,8 @@ from gridgauge.operators.joins import splittable_join
 _SIGNATURE_RISK = 1e-7
 # What a document weighs in a tile beside its shingles, so that tiles of short texts stay small.
 _ROW_WEIGHT = 500
+# Up to so many ids are broadcast to pick their texts, which spares the corpus a shuffle.
+_BROADCAST_IDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -145,13 +147,15 @@ def _sketches(documents: DataFrame, minhash: MinHash) -> DataFrame:
     return documents.mapInArrow(sketch, schema)
 
 
-def _contents(documents: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ``text`` of these nodes, with a byte of each minimum as its ``signature``."""
+def _contents(documents: DataFrame, members: DataFrame, minhash: MinHash, keep: Keep) -> DataFrame:
+    """The ``text`` of these members' nodes, with a byte of each minimum as its ``signature``."""
 
     def signatures(texts: pa.Array) -> pa.Array:
         minima = minhash.signatures(minhash.sets(texts))
         return Ragged.of_matrix(minima.astype(np.uint8)).to_binary()
 
+    nodes = keep(members.select("node").distinct())
+    nodes = F.broadcast(nodes) if nodes.count() <= _BROADCAST_IDS else nodes.hint("merge")
     texts = splittable_join(documents.toDF("node", "text"), nodes, ["node"], "semi").distinct()
     return texts.withColumn("signature", text_function(signatures, "binary")("text"))
 
@@ -169,7 +173,7 @@ def _roots(
 ) -> DataFrame:
     """The ``root`` of each original ``node`` that is not the smallest of its component."""
     members = keep(_shared_buckets(originals, keep))
-    contents = keep(_contents(documents, members, minhash))
+    contents = keep(_contents(documents, members, minhash, keep))
 
     def links(groups: DataFrame, tile_weight: int) -> DataFrame:
         tiles = splittable_join(deal_into_tiles(groups, tile_weight), contents, ["node"])

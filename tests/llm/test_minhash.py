@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from gridgauge.llm import tables
 from gridgauge.llm.minhash import MinHash, drop_near_duplicates, duplicate_groups
 from gridgauge.llm.prefix_filter import rare_shingle_buckets
 from gridgauge.llm.stars import star_components
@@ -109,3 +110,25 @@ def test_stars_take_no_step_that_moves_nothing(spark, links, steps):
     found = star_components(spark.createDataFrame(links, "a long, b long"), keep)
     assert sorted(found.collect()) == [(2, 1), (3, 1)]
     assert len(tables) == 1 + steps
+
+
+def test_a_few_candidates_are_fetched_without_shuffling_the_corpus(
+    documents, like_a_cluster, monkeypatch, capsys
+):
+    def explain_then_store(rows, folder=None):
+        if "signature" in rows.columns:
+            rows.explain()
+        return store(rows, folder)
+
+    monkeypatch.setattr(tables, "store", explain_then_store)
+    texts = [prose(0, 300), with_edits(prose(0, 300), 0, 1), prose(1, 300)]
+    groups = duplicate_groups(documents(texts)).select("doc_id", "component_id")
+    assert dict(groups.collect()) == {0: 0, 1: 0, 2: 2}
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == ["BroadcastHashJoin"]
+
+
+def test_candidates_too_many_to_broadcast_give_the_same_groups(documents, monkeypatch):
+    monkeypatch.setattr("gridgauge.llm.minhash._BROADCAST_IDS", 1)
+    texts = [prose(0, 300), with_edits(prose(0, 300), 0, 1), prose(1, 300)]
+    groups = duplicate_groups(documents(texts)).select("doc_id", "component_id")
+    assert dict(groups.collect()) == {0: 0, 1: 0, 2: 2}
